@@ -1,7 +1,9 @@
 """Comparing Spark's rows with those of a SQL statement run by DuckDB."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -40,3 +42,16 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert not extra and not missing, (
         f"{extra.total()} unexpected, such as {list(extra)[:2]}; {missing.total()} missing, such as {list(missing)[:2]}"
     )
+
+
+def sorted_rows(rows: DataFrame) -> list[tuple]:
+    """The rows as tuples, with arrays as tuples too, sorted with nulls first."""
+    return sorted(bag(rows).elements(), key=lambda row: [(value is not None, value) for value in row])
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan with which Spark ends up running the rows."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]

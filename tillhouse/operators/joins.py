@@ -25,7 +25,7 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     aggregate by the same key, below or above the join, would prevent that, so the key is passed through an
     expression that leaves its value alone and hides how it is partitioned.
     """
-    unpartitioned = {name: F.expr(f"IF(`{name}` IS NULL, NULL, `{name}`)") for name in on}
+    unpartitioned = {name: F.greatest(name, name) for name in on}
     return rows.join(summary.withColumns(unpartitioned), list(on), how).withColumns(unpartitioned)
 
 

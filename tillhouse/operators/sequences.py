@@ -9,7 +9,6 @@ same either way, and the rows are shuffled once.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,21 +23,11 @@ _MAX_BLOCKS = 65_536
 _SAMPLES_PER_BLOCK = 16
 
 Values = Mapping[str, Column]
+_Fold = Callable[[str], Column]
 
 
-class _Fold(NamedTuple):
-    """One kind of running value: as a window function, and as an aggregate over a block's values and positions."""
-
-    in_order: Callable[[str], Column]
-    of_block: Callable[[str, Column], Column]
-
-
-_SUM = _Fold(F.sum, lambda name, _: F.sum(name))
-_MAX = _Fold(F.max, lambda name, _: F.max(name))
-_LAST = _Fold(
-    lambda name: F.last(name, ignorenulls=True),
-    lambda name, position: F.max_by(name, F.when(F.col(name).isNotNull(), position)),
-)
+def _last(name: str) -> Column:
+    return F.last(name, ignorenulls=True)
 
 
 class KeyOrder:
@@ -55,11 +44,11 @@ class KeyOrder:
 
     def previous(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
         """Add a struct of the given columns of the row before; null on a key's first row."""
-        return self._scan(rows, {name: (_LAST, F.struct(*columns))}, inclusive=False, backwards=False)
+        return self._scan(rows, {name: (_last, F.struct(*columns))}, inclusive=False, backwards=False)
 
     def following(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
         """Add a struct of the given columns of the row after; null on a key's last row."""
-        return self._scan(rows, {name: (_LAST, F.struct(*columns))}, inclusive=False, backwards=True)
+        return self._scan(rows, {name: (_last, F.struct(*columns))}, inclusive=False, backwards=True)
 
     def running(
         self,
@@ -71,7 +60,7 @@ class KeyOrder:
         backwards: bool = False,
     ) -> DataFrame:
         """Add sums, maxima and last non-null values over the key's rows so far; null while there is no value."""
-        kinds = ((_SUM, sums), (_MAX, maxima), (_LAST, lasts))
+        kinds = ((F.sum, sums), (F.max, maxima), (_last, lasts))
         folds = {name: (fold, value) for fold, values in kinds for name, value in (values or {}).items()}
         return self._scan(rows, folds, inclusive, backwards)
 
@@ -84,15 +73,18 @@ class KeyOrder:
         def folded(frame: DataFrame, groups: list[str], order: list[Column], with_own_row: bool) -> DataFrame:
             window = Window.partitionBy(*groups).orderBy(*order)
             window = window.rowsBetween(Window.unboundedPreceding, 0 if with_own_row else -1)
-            return frame.withColumns({name: fold.in_order(name).over(window) for name, (fold, _) in folds.items()})
+            return frame.withColumns({name: fold(name).over(window) for name, (fold, _) in folds.items()})
 
         rows = rows.withColumns({name: value for name, (_, value) in folds.items()})
         if self._cuts is None:
             return folded(rows, self.keys, in_order, inclusive)
 
+        def last_of_block(name: str) -> Column:
+            return (F.min_by if backwards else F.max_by)(name, F.when(F.col(name).isNotNull(), F.struct(*self.order)))
+
         blocked = self._with_block(rows)
         blocks = [*self.keys, "_block"]
-        summaries = [fold.of_block(name, F.struct(*self.order)).alias(name) for name, (fold, _) in folds.items()]
+        summaries = [(last_of_block if fold is _last else fold)(name).alias(name) for name, (fold, _) in folds.items()]
         totals = blocked.where("_cuts IS NOT NULL").groupBy(*blocks).agg(*summaries)
         carried = folded(totals, self.keys, [direction("_block")], False).withColumn("_carried", F.lit(True))
         both = blocked.drop("_cuts").unionByName(carried, allowMissingColumns=True)

@@ -66,7 +66,7 @@ def export_differences(exports: DataFrame, key: Sequence[str], date_column: str,
     Each row is the new image on its own day and the old image on the next export's day. One aggregate then brings the
     two together for all exports at once, and folds repeated rows.
     """
-    next_day = " ".join(f"WHEN {day} THEN {following}" for day, following in zip(days, [*days[1:], "NULL"]))
+    next_day = " ".join(f"WHEN {day} THEN {following}" for day, following in zip(days, [*days[1:], "INT(NULL)"]))
     row = F.struct(*exports.drop(date_column).columns)
     rows = exports.select(F.struct(*key).alias("key"), F.unix_date(date_column).alias("day"), row.alias("row"))
     sides = f"stack(2, day, NULL, row, CASE day {next_day} END, row, NULL) AS (day, before, after)"

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -43,6 +43,15 @@ def _parts(folder: Location, column: str) -> dict[str, str]:
     return {"" if value == _EMPTY_VALUE else value: name for value, name in found.items()}
 
 
+def _with_empty_value(rows: DataFrame, column: str) -> DataFrame:
+    """Spark reads the partition of the empty text back as null; rows are never split by a column that can be null."""
+    return rows.withColumn(column, F.coalesce(column, F.lit("")))
+
+
+def _reader(spark: SparkSession, file_format: str, schema: StructType) -> DataFrameReader:
+    return spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format]).schema(schema)
+
+
 def _stored_schema(folder: Location) -> StructType:
     return StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
 
@@ -93,11 +102,12 @@ class BatchFolder:
         """Store rows as the next complete version of a table, and return them as stored."""
         version = max(self.batches(), default=-1) + 1
         self.append(rows, version, partition_by, always)
-        return self.read_batch(version)
+        stored = self.read_batch(version)
+        return _with_empty_value(stored, partition_by) if partition_by else stored
 
     def read_batch(self, batch_id: int) -> DataFrame:
         path = self.path_of(batch_id)
-        return self._reader(_stored_schema(Location(self.spark, path))).load(path)
+        return _reader(self.spark, self.file_format, _stored_schema(Location(self.spark, path))).load(path)
 
     def read_newest(self, before: int | None = None) -> DataFrame | None:
         """The newest batch, or the newest with a number below ``before``; None if there is none."""
@@ -110,15 +120,12 @@ class BatchFolder:
             raise FileNotFoundError(f"nothing has been stored in {self.location.path}")
         schema = _stored_schema(Location(self.spark, self.path_of(max(batch_ids)))).add(BATCH, LongType())
         paths = [self.path_of(number) for number in batch_ids]
-        return self._reader(schema).option("basePath", self.location.path).load(paths)
+        return _reader(self.spark, self.file_format, schema).option("basePath", self.location.path).load(paths)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.read_numbered(self.batches()).drop(BATCH)
 
-    def _reader(self, schema: StructType):
-        return self.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format]).schema(schema)
-
 
 class SplitFolder:
     """One :class:`BatchFolder` per value of a column, ``path/<column>=<value>``, all filled by a single write."""
@@ -167,4 +174,5 @@ class SplitFolder:
         paths = [part.path_of(number) for part in parts for number in part.batches()[-1 if newest_only else 0 :]]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self._finished._reader(schema).option("basePath", self.location.path).load(paths)
+        stored = _reader(self.spark, self.file_format, schema).option("basePath", self.location.path).load(paths)
+        return _with_empty_value(stored, self.column)
