@@ -38,7 +38,9 @@ class _Dice(Random):
         sent, rows, seq, arrived = [], [], 0, T0 + 10 * DAY - count * 4000
         for _ in range(count):
             sent.append(self.choice(sent) if sent and self.random() < 0.08 else message(self))
-            seq, arrived = seq + self.randint(1, 9), arrived + self.choice([0, 0, 0.001, 1000, 2500, 5000, 10_000, 30_000])
+            seq, arrived = seq + self.randint(1, 9), arrived + self.choice(
+                [0, 0, 0.001, 1000, 2500, 5000, 10_000, 30_000]
+            )
             rows.append({"seq": seq, "arrived_at": moment(arrived), **sent[-1]})
         return rows
 
@@ -100,7 +102,7 @@ def _images(dice: _Dice) -> dict[str, dict]:
     amount, code = lambda: dice.choice(_AMOUNTS), lambda *codes: dice.choice([*codes, *codes, "9999", None])
     user, order, sku, line = dice.link(25), dice.link(20), dice.link(4), dice.link(60)
     payment = {"order_id": order, "sku_id": sku, "payment_type": code("1101", "1102"), "total_amount": amount(),
-               "callback_time": dice.time_text()}
+               "user_id": user, "callback_time": dice.time_text()}
     return {
         "order_info": {"user_id": user, "province_id": dice.link(3), "total_amount": amount(),
                        "order_status": code("1001", "1002", "1003", "1006"), "create_time": dice.time_text(),
@@ -109,7 +111,9 @@ def _images(dice: _Dice) -> dict[str, dict]:
                          "order_price": amount(), "sku_num": dice.choice(["1", " 3", "", None]),
                          "create_time": dice.time_text(), "split_total_amount": amount(),
                          "split_activity_amount": amount(), "split_coupon_amount": amount()},
-        "order_detail_activity": {"order_detail_id": line, "activity_id": dice.link(5), "activity_rule_id": dice.link(5)},
+        "order_detail_activity": {
+            "order_detail_id": line, "activity_id": dice.link(5), "activity_rule_id": dice.link(5)
+        },
         "order_detail_coupon": {"order_detail_id": line, "coupon_id": dice.link(5)},
         "payment_info": {**payment, "payment_status": code("1601", "1602", "1602")},
         "refund_payment": {**payment, "refund_status": code("1602", "1602", "1602")},
@@ -117,7 +121,12 @@ def _images(dice: _Dice) -> dict[str, dict]:
                               "refund_reason_type": code("1301", "1306"), "refund_num": dice.key(3),
                               "refund_amount": amount(), "refund_status": code("705", "0705", "0705"),
                               "create_time": dice.time_text()},
-        "cart_info": {"user_id": user, "sku_id": sku, "sku_num": dice.choice(["1", "5", " -2 ", "N/A", "", None])},
+        "cart_info": {"user_id": user, "sku_id": sku, "sku_num": dice.choice(["1", "5", " -2 ", "N/A", "", None]),
+                      "is_ordered": code("0", "1")},
+        "coupon_use": {"coupon_id": dice.link(5), "user_id": user, "get_time": dice.time_text(),
+                       "used_time": dice.time_text()},
+        "coupon_info": {"id": dice.key(4), "coupon_name": dice.choice(_TEXTS)},
+        "activity_info": {"id": dice.key(4), "activity_name": dice.choice(_TEXTS)},
         "comment_info": {"user_id": user, "sku_id": sku, "appraise": code("1201", "1203", "1306"),
                          "comment_txt": dice.choice(_TEXTS)},
         "favor_info": {"user_id": user, "ts_ms": "7", "seq": None},
@@ -126,7 +135,9 @@ def _images(dice: _Dice) -> dict[str, dict]:
         "user_info_sup_msg": {"uid": user, "height": dice.link(9), "weight": dice.link(9), "unit_height": "cm"},
         "sku_info": {"id": dice.key(9), "sku_name": dice.choice(_TEXTS), "spu_id": dice.link(3), "price": amount()},
         "wallet_transfer": {"address": dice.choice(["0xAB", "0xab", "0xcd", "", None]),
-                            "value": dice.choice([hex(2**256 - 1), str(10**40), "0x0F", "007", "0x", "0X1", "-1", " 1", None]),
+                            "value": dice.choice(
+                                [hex(2**256 - 1), str(10**40), "0x0F", "007", "0x", "0X1", "-1", " 1", None]
+                            ),
                             "data": dice.choice(["0x", "0x" + "é" * 63, "zz" + "a\n" * 70, None]),
                             "block_timestamp": dice.choice(["1740787200", "0", "1" * 13, "5\n", "", None, None]),
                             "timestamp": dice.choice(["1740787201", "-5", None])},
@@ -171,7 +182,9 @@ def _rules() -> list[dict]:
         return rule(seq, "dim", op, at, source_table=source, sink_table=sink, sink_columns=columns, sink_row_key=key)
 
     def fact(seq, op, at, source, source_type, sink, columns):
-        return rule(seq, "fact", op, at, source_table=source, source_type=source_type, sink_table=sink, sink_columns=columns)
+        return rule(
+            seq, "fact", op, at, source_table=source, source_type=source_type, sink_table=sink, sink_columns=columns
+        )
 
     return [
         dim(1, "r", 0, "user_info", "people", "id,name, gender,user_level,name"),
@@ -211,7 +224,7 @@ def write_awkward_shop(folder: Path, seed: int = 1) -> str:
     tables = {
         "page_log": dice.topic(700, _view),
         "app_log": dice.topic(600, _log_line),
-        "db_changes": dice.topic(1500, _change),
+        "db_changes": dice.topic(1800, _change),
         "order_feed": dice.topic(400, _feed_message),
         "cart_snapshots": _cart_exports(dice),
         "route_config": _rules(),
@@ -229,14 +242,22 @@ def write_awkward_shop(folder: Path, seed: int = 1) -> str:
             *[("category3", "1", "手机", "1"), ("category3", "2", "tea", "2"), ("category3", "10", "tea", "1")],
             *[("category3", "3", "tea", "3"), ("category3", "4", "Tea", None)],
         ),
-        "base_dic": _records("dic_code info", *[(code, {"dic_name": f"name {code}"}) for code in codes], ("1306", None)),
+        "base_dic": _records(
+            "dic_code info", *[(code, {"dic_name": f"name {code}"}) for code in codes], ("1306", None)
+        ),
         "category_compare_dic": _records(
             "id category_name search_category",
             *[(5, "phones", "性价比"), (2, "phones", "科技与数码"), (3, "drinks", None), (4, "drinks", "性价比"), (1, None, "x")],
         ),
         "word_lists": [
-            *[{"word": word, "list_name": "sensitive"} for word in ("tea", " TEA ", "teapot", "坏", "坏蛋", "d t", "(", "", None)],
-            *[{"word": word, "list_name": "lexicon"} for word in ("手机", "手机", "手机壳", "苹果", "果手", "茶 ", "red", "", None)],
+            *[
+                {"word": word, "list_name": "sensitive"}
+                for word in ("tea", " TEA ", "teapot", "坏", "坏蛋", "d t", "(", "", None)
+            ],
+            *[
+                {"word": word, "list_name": "lexicon"}
+                for word in ("手机", "手机", "手机壳", "苹果", "果手", "茶 ", "red", "", None)
+            ],
         ],
         "documents": [{"doc_id": number, "text": text} for number, text in enumerate(_TEXTS * 2 + _TERMS)],
     }

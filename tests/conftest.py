@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ def spark(tmp_path_factory):
     """The time zone has daylight saving and a half-hour offset, so that any dependence on it shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -39,6 +40,30 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="module")
+def _pool():
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def with_other_cases(request, spark, _pool):
+    """Run ``check(session, **parameters)`` for this case of a parametrized test.
+
+    Jobs on a few rows leave most cores idle, so the first case starts all selected ones, each in a session of its own.
+    """
+    pool, started = _pool
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(check, spark.newSession(), **case.callspec.params)
+        started[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample shop at several scales."""

@@ -1,12 +1,14 @@
-"""Every query that has a SQL definition returns exactly its rows."""
+"""Every query that has a SQL definition returns exactly its rows, and every query copes with empty tables."""
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
+from tests.rows import deliver
 from tillhouse.catalog import QUERIES
 from tillhouse.operators.sequences import MIN_BLOCK_ROWS
 from tillhouse.operators.words import MAX_BROADCAST_CHARACTERS
 from tillhouse.plans.definitions import definition, has_definition
+from tillhouse.sources.schemas import SCHEMAS
 
 each_query = pytest.mark.parametrize("query", [query for query in QUERIES if has_definition(query.__name__)])
 
@@ -15,13 +17,39 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_BLOCK_ROWS: "1"
 
 
 @each_query
-def test_on_the_sample_shop(spark, shop, query):
-    assert_same_rows(query(spark, shop), run_sql(definition(query.__name__), shop))
+def test_on_the_sample_shop(with_other_cases, shop, query):
+    def check(spark, query):
+        settings = spark.conf.getAll
+        assert_same_rows(query(spark, shop), run_sql(definition(query.__name__), shop))
+        assert spark.conf.getAll == settings
+
+    with_other_cases(check)
 
 
 @each_query
-def test_on_awkward_rows_as_if_they_were_many(spark, configure, awkward_shop, query):
-    configure(AS_IF_LARGE)
-    expected = run_sql(definition(query.__name__), awkward_shop)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_shop), expected)
+def test_on_awkward_rows_as_if_they_were_many(with_other_cases, awkward_shop, query):
+    def check(spark, query):
+        for name, value in AS_IF_LARGE.items():
+            spark.conf.set(name, value)
+        expected = run_sql(definition(query.__name__), awkward_shop)
+        assert expected.num_rows > 0
+        assert_same_rows(query(spark, awkward_shop), expected)
+
+    with_other_cases(check)
+
+
+@pytest.fixture(scope="module")
+def empty_shop(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        deliver(folder, name, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_empty_tables(with_other_cases, empty_shop, query):
+    def check(spark, query):
+        rows = query(spark, empty_shop)
+        assert (rows.where("row_count > 0") if query.__name__ == "warehouse_full_refresh" else rows).collect() == []
+
+    with_other_cases(check)

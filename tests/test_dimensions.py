@@ -9,7 +9,9 @@ from tillhouse.sources.tables import read_table
 
 
 def _dim_rule(seq, op, table, at=0):
-    return rule(seq, "dim", op, at, source_table=table, sink_table=f"dim_{table}", sink_columns="a,b", sink_row_key="id")
+    return rule(
+        seq, "dim", op, at, source_table=table, sink_table=f"dim_{table}", sink_columns="a,b", sink_row_key="id"
+    )
 
 
 def test_empty_values_keep_the_old_ones_and_a_late_write_stays_deleted(spark, tmp_path):
@@ -30,7 +32,9 @@ def test_empty_values_keep_the_old_ones_and_a_late_write_stays_deleted(spark, tm
 
 def test_a_generation_has_exactly_the_tables_of_the_live_rules(spark, tmp_path):
     def tables_in(generation):
-        return sorted(path.name.split("=")[1] for path in (tmp_path / f"dims/batch={generation}").glob("source_table=*"))
+        return sorted(
+            path.name.split("=")[1] for path in (tmp_path / f"dims/batch={generation}").glob("source_table=*")
+        )
 
     def rebuild():
         report = rebuild_dimension_tables(spark, str(tmp_path), f"{tmp_path}/dims")

@@ -22,7 +22,9 @@ def check(spark, kind, expression, expected):
 def test_only_plain_digits_read_as_numbers(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     unreadable = dict.fromkeys(["", "N/A", "1e3", ".5", "5.", "1,5", "5\n", "٣", "- 1", "9" * 30, None])
-    readable = {" 7 ": Decimal("7.00"), "+0.125": Decimal("0.13"), "-0.125": Decimal("-0.13"), "1.0049": Decimal("1.00")}
+    readable = {
+        " 7 ": Decimal("7.00"), "+0.125": Decimal("0.13"), "-0.125": Decimal("-0.13"), "1.0049": Decimal("1.00")
+    }
     check(spark, "string", amount("x"), readable | unreadable)
     check(spark, "string", integer("x"), {" -12 ": -12, "+007": 7, "1.0": None} | unreadable)
 
@@ -66,7 +68,12 @@ def test_row_keys_and_buckets(spark):
     rows = frame(spark, "a string, b int, c string", [("é", 2, None)])
     keys = rows.select(row_key("abc", "|"), row_key("ab", "", ["b"]), row_key("ab", hash_whole=True)).first()
     assert tuple(keys) == ("é|2|", "é" + hashed("2"), hashed("é_2"))
-    check(spark, "string", hash_bucket("x", 7, {"Hot": "9000"}), {"hOT": "9000", "é": f"{int(hashed('é')[-3:], 16) % 7:04}"})
+    check(
+        spark,
+        "string",
+        hash_bucket("x", 7, {"Hot": "9000"}),
+        {"hOT": "9000", "é": f"{int(hashed('é')[-3:], 16) % 7:04}"},
+    )
     with pytest.raises(ValueError, match="aren't part"):
         row_key(["a"], hashed_fields=["b"])
     with pytest.raises(ValueError, match="4096"):

@@ -11,7 +11,11 @@ from tillhouse.plans.texts.comments import stream_comments
 from tillhouse.plans.texts.searches import stream_keywords
 from tillhouse.plans.trade.payments import stream_settled_lines
 from tillhouse.plans.trade.windows import stream_province_orders
-from tillhouse.plans.traffic.windows import stream_closed_page_counts, stream_home_and_detail_visitors, stream_page_views
+from tillhouse.plans.traffic.windows import (
+    stream_closed_page_counts,
+    stream_home_and_detail_visitors,
+    stream_page_views,
+)
 
 HOME = {"page_id": "home"}
 
@@ -44,14 +48,18 @@ def test_a_replay_is_continued_live_from_its_checkpoint(spark, tmp_path):
     stream_home_and_detail_visitors(spark, run_on(tmp_path, "page_log")).finish()
     with live(spark, tmp_path, "page_log", stream_home_and_detail_visitors) as send:
         job = send(view(2, at=MINUTE, page=HOME), view(3, "mid_2", at=MINUTE, page=HOME))
-    assert sorted_rows(job.read().select("stt", "home_uv_ct")) == [("2025-03-01 00:00:00", 1), ("2025-03-01 00:01:00", 1)]
+    assert sorted_rows(job.read().select("stt", "home_uv_ct")) == [
+        ("2025-03-01 00:00:00", 1), ("2025-03-01 00:01:00", 1)
+    ]
 
 
 def test_a_late_first_visit_moves_the_count_and_publishes_both_windows(spark, tmp_path):
     deliver(tmp_path, "page_log", [view(1, at=HOUR, page=HOME), view(2, "mid_2", at=2 * HOUR, page=HOME)])
     deliver(tmp_path, "page_log", [view(3, at=0, page=HOME), view(4, "mid_2", at=3 * HOUR, page=HOME)])
     stream_home_and_detail_visitors(spark, run_on(tmp_path, "page_log", batch_limit=1)).finish()
-    published = [{line["stt"][11:]: line["home_uv_ct"] for line in json_lines(tmp_path / f"output/batch={n}")} for n in (0, 1)]
+    published = [
+        {line["stt"][11:]: line["home_uv_ct"] for line in json_lines(tmp_path / f"output/batch={n}")} for n in (0, 1)
+    ]
     assert published == [{"01:00:00": 1, "02:00:00": 1}, {"00:00:00": 1, "01:00:00": 0}]
 
 
@@ -61,7 +69,9 @@ def test_a_later_version_publishes_the_corrected_total(spark, tmp_path):
     with live(spark, tmp_path, "order_feed", stream_province_orders, str(tmp_path)) as send:
         send(version(1, "a", split_total_amount="10.10", **line), version(2, "b", split_total_amount="5", **line))
         send(version(3, "a", at=None), version(4, "a", split_total_amount="7.25", **line))
-    figures = [(line["province_name"], line["order_count"], line["order_amount"]) for line in json_lines(tmp_path / "output")]
+    figures = [
+        (line["province_name"], line["order_count"], line["order_amount"]) for line in json_lines(tmp_path / "output")
+    ]
     assert figures == [("North", 1, 15.1), ("North", 1, 12.25)]
 
 
@@ -87,7 +97,9 @@ def test_the_payment_join_forgets_rows_that_can_no_longer_match(spark, tmp_path)
         return change(seq, "order_detail", "c", {"order_id": order}, at=at)
 
     def payment(seq, order, at):
-        return change(seq, "payment_info", "u", {"order_id": order, "payment_status": "1602"}, {"payment_status": "1601"}, at)
+        return change(
+            seq, "payment_info", "u", {"order_id": order, "payment_status": "1602"}, {"payment_status": "1601"}, at
+        )
 
     with live(spark, tmp_path, "db_changes", stream_settled_lines) as send:
         send(*[line(seq, "old", 0) for seq in range(10, 30)])

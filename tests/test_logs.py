@@ -1,4 +1,5 @@
 import json
+from operator import itemgetter
 
 from tests.comparing import sorted_rows
 from tests.rows import DAY, T0, deliver, log_line, run_on
@@ -8,32 +9,42 @@ from tillhouse.plans.traffic.windows import stream_page_views
 from tillhouse.streaming.run import StreamRun
 
 
+def _without_nulls(value):
+    if isinstance(value, dict):
+        return {name: _without_nulls(member) for name, member in value.items() if member is not None}
+    return list(map(_without_nulls, value)) if isinstance(value, list) else value
+
+
 def test_what_each_output_of_the_split_holds(spark, tmp_path):
-    common, repaired = ({"mid": "m", "is_new": flag, "extra": [1]} for flag in "10")
+    common = {"mid": "m", "is_new": "1"}
     launch = {"common": common, "start": {"entry": "icon"}, "displays": [{"item": "9"}], "ts": T0}
     page = {"common": common, "page": {"page_id": "首页"}, "trial": {"group": None}, "ts": T0 + DAY}
     err, shown, done = {"error_code": 7, "msg": "a\nb"}, [{"item": "1"}, {"item": "2"}], [{"action_id": "tap"}]
     full = page | {"err": err, "displays": shown, "actions": done}
     lines = [launch | {"err": err}, full, page | {"displays": []}, "cut off, made up for the test {", None]
     deliver(tmp_path, "app_log", [log_line(seq, line) for seq, line in enumerate(lines)])
+    stream_log_split(spark, run_on(tmp_path, "app_log")).finish()
 
-    messages = stream_log_split(spark, run_on(tmp_path, "app_log")).finish().collect()
-    values = {(row.output, row.seq, row.pos): row.value if row.output == "dirty" else json.loads(row.value) for row in messages}
-    context = {"common": repaired, "page": page["page"]}
-    assert values == {
-        ("err", 0, 0): launch | {"err": err},
-        ("start", 0, 0): launch,
-        ("err", 1, 0): full | {"common": repaired},
-        ("page", 1, 0): page | {"common": repaired},
-        ("display", 1, 0): context | {"display": shown[0], "ts": T0 + DAY},
-        ("display", 1, 1): context | {"display": shown[1], "ts": T0 + DAY},
-        ("action", 1, 0): context | {"action": done[0]},
-        ("page", 2, 0): page | {"common": repaired, "displays": []},
-        ("dirty", 3, 0): lines[3],
-        ("dirty", 4, 0): None,
-    }
+    def stored(output):
+        rows = spark.read.parquet(f"{tmp_path}/output/{output}").drop("arrived_at", "batch").collect()
+        return sorted((_without_nulls(row.asDict(recursive=True)) for row in rows), key=itemgetter("seq"))
+
+    device = {"mid": "m", "claimed_new": "1"}
+    launched = device | {"seq": 0, "ts": T0, "common": {"is_new": "1"}, "start": launch["start"]}
+    launched["displays"] = launch["displays"]
+    viewed = device | {"seq": 1, "ts": T0 + DAY, "common": {"is_new": "0"}, "page": page["page"]}
+    trial = {"undeclared": {"trial": '{"group":null}'}}
+    assert stored("start") == [launched | {"undeclared": {}}]
+    assert stored("page") == [viewed | trial, viewed | trial | {"seq": 2}]
+    assert stored("display") == [viewed | {"pos": pos, "display": element} for pos, element in enumerate(shown)]
+    assert stored("action") == [viewed | {"pos": 0, "action": done[0]}]
+    assert stored("err") == [
+        launched | {"err": err, "line": json.dumps(lines[0])},
+        viewed | {"err": err, "displays": shown, "actions": done, "line": json.dumps(full)},
+    ]
+    assert stored("dirty") == [{"seq": 3, "reason": "malformed", "line": lines[3]}, {"seq": 4, "reason": "empty"}]
 
-    downstream = StreamRun(f"{tmp_path}/output/output=page", f"{tmp_path}/windows", f"{tmp_path}/progress", "messages")
+    downstream = StreamRun(f"{tmp_path}/output/page", f"{tmp_path}/windows", f"{tmp_path}/progress")
     windows = stream_page_views(spark, downstream).finish()
     assert sorted_rows(windows.select("cur_date", "is_new", "uv_ct", "pv_ct")) == [("2025-03-02", "0", 1, 2)]
 
@@ -44,7 +55,9 @@ def test_the_archive_files_lines_unchanged_by_the_chosen_time_member(spark, tmp_
         "day=19700101": ['{"at": null}'],
         "day=error_bucket": ["", '{"at": 1.5}', f'{{"at": {10**18}}}'],
     }
-    deliver(tmp_path, "app_log", [log_line(1, line) for lines in by_folder.values() for line in lines] + [log_line(2, None)])
+    deliver(
+        tmp_path, "app_log", [log_line(1, line) for lines in by_folder.values() for line in lines] + [log_line(2, None)]
+    )
     stream_archive(spark, run_on(tmp_path, "app_log"), time_member="at").finish()
     written = {
         folder.name: [line for path in folder.rglob("part-*") for line in path.read_text(encoding="utf-8").splitlines()]

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, sorted_rows
 from tests.rows import DAY, frame, read_rows, table, view
@@ -47,7 +46,9 @@ def test_age_bands_ignore_held_out_birthdays(spark):
         views = [view(1, uid=uid, page={"item_type": "keyword", "item": term}) for uid, term in searched.items()]
         pages = table(spark, "page_log", [*views, view(2, uid="11"), view(3, uid="12"), view(4, uid=""), view(5)])
         catalogue = table(spark, "dim_sku_info", []), table(spark, "dim_base", [])
-        return predict_age_bands(pages, frame(spark, "id string, birthday string", birthdays), *catalogue, REPORTING_DAY)
+        return predict_age_bands(
+            pages, frame(spark, "id string, birthday string", birthdays), *catalogue, REPORTING_DAY
+        )
 
     predicted = predict(born(30))
     assert {row[0]: row[1:] for row in sorted_rows(predicted) if row[0] not in "2379"} == {
@@ -70,7 +71,9 @@ def test_ratings_depend_on_the_text_alone(spark):
         return predict_ratings(frame(spark, "id string, appraise string, comment_txt string", taught + asked))
 
     predicted = {row.id: (row.true_code, row.predicted_code) for row in predict("1202").collect()}
-    assert [predicted[key] for key in ("1", "15", "9", "11")] == [("1201", "1201"), ("1202", "1203"), (None, "1203"), (None, "1201")]
+    assert [predicted[key] for key in ("1", "15", "9", "11")] == [
+        ("1201", "1201"), ("1202", "1203"), (None, "1203"), (None, "1201")
+    ]
     assert_same_rows(predict("1201").drop("true_code"), predict("1202").drop("true_code"))
 
 
@@ -91,7 +94,9 @@ def test_segments_explain_most_of_the_spread_of_exact_counts(spark, shop):
     ]
     assert len({row[1:] for row in rows}) == len({row[1:-1] for row in rows})
     points, segments = np.log1p([row[1:-1] for row in rows]), np.array([row[-1] for row in rows])
-    within = sum(points[segments == segment].var(axis=0).sum() * (segments == segment).sum() for segment in set(segments))
+    within = sum(
+        points[segments == segment].var(axis=0).sum() * (segments == segment).sum() for segment in set(segments)
+    )
     assert set(segments) <= set(range(6)) and within <= 0.3 * points.var(axis=0).sum() * len(points)
 
 

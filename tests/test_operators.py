@@ -31,11 +31,18 @@ def test_picks_keep_a_whole_row_with_its_nulls(spark):
     assert sorted_rows(earliest(rows, ["k"], ["t"])) == [(None, 1, None), ("a", 1, "x")]
 
 
-@pytest.mark.parametrize(("keys", "inclusive", "backwards"), [(["k"], True, False), (["k"], False, True), ([], False, False)])
+@pytest.mark.parametrize(
+    ("keys", "inclusive", "backwards"), [(["k"], True, False), (["k"], False, True), ([], False, False)]
+)
 def test_running_values(spark, either_path, keys, inclusive, backwards):
     dice = Random(1)
     data = [
-        (dice.choice(["hot", None, str(dice.randrange(30))]), dice.randrange(4), n, dice.choice([None, dice.randrange(99)]))
+        (
+            dice.choice(["hot", None, str(dice.randrange(30))]),
+            dice.randrange(4),
+            n,
+            dice.choice([None, dice.randrange(99)]),
+        )
         for n in range(400)
     ]
     expected, seen = Counter(), {}
@@ -54,7 +61,9 @@ def test_neighbours_in_a_selection_that_empties_blocks(spark, either_path):
     rows = spark.range(500).selectExpr("'hot' AS k", "id")
     order, kept = KeyOrder(rows, ["k"], ["id"]), [3, 4, 250, 499]
     paired = order.following(order.previous(rows.where(F.col("id").isin(kept)), "before", "id"), "after", "id")
-    assert sorted_rows(paired.select("id", "before.id", "after.id")) == list(zip(kept, [None, *kept], [*kept[1:], None]))
+    assert sorted_rows(paired.select("id", "before.id", "after.id")) == list(
+        zip(kept, [None, *kept], [*kept[1:], None])
+    )
 
 
 def test_a_hot_key_with_one_time_spreads_over_tasks(spark, configure):
@@ -89,7 +98,9 @@ def test_as_of_join(spark, either_path):
     rows = [(dice.choice(["hot", "hot", "a", "b", None]), dice.randrange(20), n) for n in range(150)]
     versions = [(dice.choice(["hot", "a"]), dice.randrange(3, 20), n, dice.choice([n, None])) for n in range(60)]
     expected = Counter(
-        (*row, max(((t, n, v) for k, t, n, v in versions if k == row[0] and t <= row[1]), default=[None])[-1]) for row in rows
+        (
+            *row, max(((t, n, v) for k, t, n, v in versions if k == row[0] and t <= row[1]), default=[None])[-1]
+        ) for row in rows
     )
     left, right = frame(spark, "k string, t int, id int", rows), frame(spark, "k string, t int, n int, v int", versions)
     assert bag(as_of_join(left, right, "k", "t", "id", "n")) == expected
@@ -103,10 +114,10 @@ def test_interval_join_includes_both_ends_and_pairs_once(spark):
     assert bag(interval_join(*sides, "k", "s", "t", before_ms=7, after_ms=2)) == expected
 
 
-@pytest.mark.parametrize("most_per_list", [1000, 20])
-def test_holds(spark, most_per_list):
+@pytest.mark.parametrize(("most_per_list", "span"), [(1000, 70), (20, 70), (5, 250)])
+def test_holds(spark, either_path, most_per_list, span):
     dice = Random(4)
-    data = sorted((dice.choice(["hot"] * 9 + ["a", "b"]), dice.randrange(70), n) for n in range(110))
+    data = sorted((dice.choice(["hot"] * 9 + ["a", "b"]), dice.randrange(span), n) for n in range(110))
     expected = []
     for _, rows in groupby(data, key=lambda row: row[0]):
         start = None
@@ -120,7 +131,9 @@ def test_holds(spark, most_per_list):
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain = Random(5).sample(range(1000, 1300), 300)
     edges = [*zip(chain, chain[1:]), *[(500, leaf) for leaf in range(100, 140)], (7, 7), (8, 9), (9, 8), (8, None)]
-    expected = [(9, 8), *[(node, 100) for node in [*range(101, 140), 500]], *[(node, 1000) for node in range(1001, 1300)]]
+    expected = [
+        (9, 8), *[(node, 100) for node in [*range(101, 140), 500]], *[(node, 1000) for node in range(1001, 1300)]
+    ]
     assert sorted_rows(connected_components(frame(spark, "a int, b int", edges))) == expected
 
 
@@ -140,19 +153,22 @@ def test_page_rank_with_dead_ends_and_an_unreached_node(spark):
     assert sorted_rows(page_rank(spark.range(2).toDF("node"), links.limit(0), 2, 0.85)) == [(0, 0.5), (1, 0.5)]
 
 
-def test_frequent_values_keep_their_bounds_when_counters_overflow(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
+def test_frequent_values_keep_their_bounds_when_counters_overflow(spark):
     dice = Random(6)
     values = [dice.choice([None, str(int(dice.paretovariate(0.6))), str(dice.random())]) for _ in range(9000)]
-    rows = frame(spark, "a string, rare string, none string", [(value, "x" if value == "9" else None, None) for value in values])
-    found = {(row.kind, row.value): row for row in frequent_values(rows, min_share=0.03, error=0.02).collect()}
+    rows = frame(
+        spark, "a string, rare string, none string", [(value, "x" if value == "9" else None, None) for value in values]
+    )
+    found = {
+        (row.kind, row.value): row for row in frequent_values(rows.repartition(3), min_share=0.03, error=0.02).collect()
+    }
 
     counts = Counter(filter(None, values))
     assert {("a", value) for value, count in counts.items() if count >= 0.03 * counts.total()} < set(found)
     assert found.pop(("rare", "x")).estimate == counts["9"]
     for (_, value), row in found.items():
         assert row.kind_total == counts.total()
-        assert 0 <= counts[value] - row.estimate <= 0.02 * counts.total()
+        assert 0 <= row.estimate - counts[value] <= 0.02 * counts.total()
 
 
 def test_wide_integers_sum_exactly(spark):
@@ -160,7 +176,9 @@ def test_wide_integers_sum_exactly(spark):
     numbers = [2**256 - 1] * 50 + [dice.getrandbits(dice.randint(1, 256)) for _ in range(200)]
     data = [("big", dice.choice([str(number), hex(number), f"0x00{number:X}"])) for number in numbers]
     data += [(None, text) for text in ("0x", "0X1", "-1", "1.5", " 1", "1\n", "")] + [("small", None), ("small", "007")]
-    sums = sum_wide_integers(frame(spark, "k string, v string", data), ["k"], "v").withColumn("u", shift_point("total", 18))
+    sums = sum_wide_integers(frame(spark, "k string, v string", data), ["k"], "v").withColumn(
+        "u", shift_point("total", 18)
+    )
     whole, fraction = divmod(sum(numbers), 10**18)
     assert sorted_rows(sums) == [
         (None, 7, 7, "0", "0." + "0" * 18),

@@ -1,5 +1,8 @@
 """A streaming job gives the same rows however its input is cut into batches, and wherever it fails on the way."""
 
+from pathlib import Path
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,6 +28,7 @@ STREAMING_QUERIES = {
         catalog.cart_add_fact,
         catalog.cart_user_window,
         catalog.payment_interval_join,
+        catalog.payment_user_window,
         catalog.user_base_label_job,
     ],
     "app_log": [
@@ -58,41 +62,58 @@ STREAMING_QUERIES = {
 ON_SPARKS_FILE_SINK = {catalog.cart_add_fact, catalog.payment_interval_join, catalog.user_base_label_job}
 
 
+@pytest.fixture(scope="module")
+def rig():
+    """Gives each session's replays fixed locations, and makes writes fail below the folders listed as ``failing``."""
+    rig = SimpleNamespace(folders={}, failing=set())
+    replay, rename = StreamRun.replay, Location.rename
+
+    def fixed_replay(spark, data_dir, topic):
+        return run_on(rig.folders[spark], topic) if spark in rig.folders else replay(spark, data_dir, topic)
+
+    def rename_and_die(source, target):
+        rename(source, target)
+        if not rig.failing.isdisjoint(Path(target.path).parents):
+            raise RuntimeError("failure made up for the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamRun, "replay", fixed_replay)
+        patch.setattr(Location, "rename", rename_and_die)
+        yield rig
+
+
 @pytest.mark.parametrize(
     ("topic", "query"), [(topic, query) for topic, queries in STREAMING_QUERIES.items() for query in queries]
 )
-def test_three_runs_with_a_failure_after_every_write(spark, awkward_shop, tmp_path, monkeypatch, topic, query):
-    name = query.__name__
-    expected = run_sql(definition(name), awkward_shop) if has_definition(name) else query(spark, awkward_shop)
-    messages = pq.read_table(f"{awkward_shop}/{topic}.parquet").sort_by("seq")
-    third = messages.num_rows // 3
-    monkeypatch.setattr(StreamRun, "replay", lambda *_: run_on(tmp_path, topic))
-
-    deliver(tmp_path, topic, messages[:third])
-    query(spark, awkward_shop)
+def test_three_runs_with_a_failure_after_every_write(with_other_cases, rig, awkward_shop, tmp_path, topic, query):
+    def check(spark, topic, query):
+        name, folder = query.__name__, tmp_path / query.__name__
+        expected = run_sql(definition(name), awkward_shop) if has_definition(name) else query(spark, awkward_shop)
+        messages = pq.read_table(f"{awkward_shop}/{topic}.parquet").sort_by("seq")
+        third = messages.num_rows // 3
+        rig.folders[spark] = folder
 
-    deliver(tmp_path, topic, messages[third : 2 * third])
-    failures = _run_failing_after_each_write(lambda: query(spark, awkward_shop))
-    assert failures > 0 or query in ON_SPARKS_FILE_SINK
+        deliver(folder, topic, messages[:third])
+        query(spark, awkward_shop)
 
-    deliver(tmp_path, topic, messages[2 * third :])
-    assert_same_rows(query(spark, awkward_shop), expected)
+        deliver(folder, topic, messages[third : 2 * third])
+        rig.failing.add(folder)
+        failures = _restart_until_through(lambda: query(spark, awkward_shop))
+        rig.failing.remove(folder)
+        assert failures > 0 or query in ON_SPARKS_FILE_SINK
 
+        deliver(folder, topic, messages[2 * third :])
+        assert_same_rows(query(spark, awkward_shop), expected)
 
-def _run_failing_after_each_write(run) -> int:
-    """Restart a job that dies whenever it has stored something, until it gets through; returns how often it died."""
-    rename = Location.rename
+    with_other_cases(check)
 
-    def rename_and_die(source, target):
-        rename(source, target)
-        raise RuntimeError("failure made up for the test")
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Location, "rename", rename_and_die)
-        for failures in range(30):
-            try:
-                run()
-                return failures
-            except StreamingQueryException as error:
-                assert "failure made up for the test" in str(error)
+def _restart_until_through(run) -> int:
+    """Restart a job that dies whenever it has stored something, until it gets through; returns how often it died."""
+    for failures in range(30):
+        try:
+            run()
+            return failures
+        except StreamingQueryException as error:
+            assert "failure made up for the test" in str(error)
     raise AssertionError("the job makes no progress between failures")

@@ -1,5 +1,4 @@
 import shutil
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -7,7 +6,6 @@ import pytest
 from tests.comparing import sorted_rows
 from tests.rows import frame
 from tillhouse.operators.picks import summed
-from tillhouse.session import materialize, scratch_folder, scratch_scope
 from tillhouse.sinks.folders import BatchFolder, SplitFolder
 from tillhouse.sinks.tables import KeyedTable
 
@@ -30,13 +28,17 @@ def test_parts_take_any_value_and_stay_inside_their_folder(spark, tmp_path):
     folder.append(frame(spark, "n int, kind string", list(enumerate(values))), 0, always=["no rows"])
     assert folder.values() == sorted([*values, "no rows"])
     assert sorted_rows(folder.read().drop("batch")) == list(enumerate(values))
-    assert [sorted_rows(folder.part(value).read()) for value in [*values, "no rows"]] == [[(n,)] for n in range(5)] + [[]]
+    assert [sorted_rows(folder.part(value).read()) for value in [*values, "no rows"]] == [
+        [(n,)] for n in range(5)
+    ] + [[]]
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
 
 
 def test_the_newest_batch_wins_and_a_tombstone_hides_its_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"], fan_in=2)
-    batches = [[("a", 1, False), (None, 1, False), ("b", 1, False)], [("a", None, True), (None, 2, False)], [("b", 3, False)]]
+    batches = [
+        [("a", 1, False), (None, 1, False), ("b", 1, False)], [("a", None, True), (None, 2, False)], [("b", 3, False)]
+    ]
     for number, rows in enumerate(batches):
         table.upsert(frame(spark, "k string, v int, is_deleted boolean", rows), number)
     assert sorted_rows(table.read()) == [(None, 2), ("b", 3)]
@@ -53,18 +55,10 @@ def test_compacted_sums_count_each_batch_once_without_the_superseded_folders(spa
         table.upsert(frame(spark, "k string, v int", [(key, 2**number)]).selectExpr("k", "DECIMAL(v) AS v"), number)
 
     superseded = set(table.superseded())
-    shutil.copytree(tmp_path / "all", tmp_path / "kept", ignore=lambda at, names: [n for n in names if f"{at}/{n}" in superseded])
+    shutil.copytree(
+        tmp_path / "all", tmp_path / "kept", ignore=lambda at, names: [n for n in names if f"{at}/{n}" in superseded]
+    )
     kept = sums_at(tmp_path / "kept")
     assert len(list((tmp_path / "kept").rglob("batch=*"))) == 3
     assert dict(sorted_rows(kept.read())) == dict(sorted_rows(table.read())) == expected
     assert sorted_rows(kept.changes(10)) == [(key, expected[key] - 2**10, -1), (key, expected[key], 1)]
-
-
-def test_scratch_lies_in_the_shared_folder_and_a_scope_releases_only_its_own(spark):
-    lasting = scratch_folder(spark, "lasting")
-    with scratch_scope():
-        files = [Path(name.removeprefix("file://")) for name in materialize(spark.range(3), "scoped").inputFiles()]
-        assert all(path.exists() for path in files)
-    assert not any(path.exists() for path in files)
-    assert lasting.startswith(spark.sparkContext.getCheckpointDir())
-    assert Path(lasting.removeprefix("file:")).is_dir()

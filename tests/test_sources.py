@@ -41,7 +41,9 @@ def test_a_line_is_parsed_once_however_many_filters_follow(spark, shop):
 
 def test_kafka_records_decode_to_the_declared_columns(spark):
     def decoded(topic, *messages):
-        rows = [(key, value and json.dumps(value).encode(), 2, n, moment(T0)) for n, (key, value) in enumerate(messages)]
+        rows = [
+            (key, value and json.dumps(value).encode(), 2, n, moment(T0)) for n, (key, value) in enumerate(messages)
+        ]
         records = frame(spark, "key binary, value binary, partition int, offset bigint, timestamp timestamp", rows)
         result = decode(from_kafka(records), topic)
         assert result.schema.simpleString() == SCHEMAS[topic].simpleString()
@@ -50,7 +52,9 @@ def test_kafka_records_decode_to_the_declared_columns(spark):
     feed = decoded("order_feed", (b'{"id":"7"}', {"id": "7", "sku_num": 2, "ts_ms": 5}), (b'{"id":"7"}', None))
     assert [(row.id, row.sku_num, row.ts_ms) for row in feed.collect()] == [("7", "2", 5), ("7", None, None)]
     envelope = {"before": None, "after": {"id": 1, "note": None}, "source": {"table": "t"}, "op": "c", "ts_ms": 5}
-    assert [row.after for row in decoded("db_changes", (None, envelope), (b"1", None)).collect()] == [{"id": "1", "note": None}]
+    assert [row.after for row in decoded("db_changes", (None, envelope), (b"1", None)).collect()] == [
+        {"id": "1", "note": None}
+    ]
     page = decoded("page_log", (None, {"common": {"mid": "m", "uid": "u"}, "ts": 5})).first()
     assert (page.mid, page.common.uid, page.page) == ("m", "u", None)
     assert decoded("app_log", (None, "any text")).first().line == '"any text"'
@@ -81,7 +85,7 @@ def test_an_output_is_not_continued_from_another_checkpoint(spark, tmp_path):
 
 def test_camel_case_names(spark, shop):
     assert [camel_case(name) for name in ("id", "snap_date", "a__b_", "category3_id", "keepThis_x")] == [
-        *("id", "snapDate", "aB", "category3Id", "keepThisX")
+        "id", "snapDate", "aB", "category3Id", "keepThisX",
     ]
     assert "sku_name" in load_table(spark, table_path(shop, "dim_sku_info"), rename=False).columns
     with pytest.raises(ValueError, match="collide"):

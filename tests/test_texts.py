@@ -20,7 +20,9 @@ def any_dictionary_size(request, configure):
 
 def test_overlapping_words_are_all_found(spark, any_dictionary_size):
     texts = frame(spark, "id int, text string", list(enumerate(["ushers 👍坏蛋", "x" * 30_000 + "he", "a+b", "", None])))
-    found = with_words_found(texts, "id", "text", _words(spark, "he", "he", "she", "hers", "👍坏", "a.b", "", None), "hits")
+    found = with_words_found(
+        texts, "id", "text", _words(spark, "he", "he", "she", "hers", "👍坏", "a.b", "", None), "hits"
+    )
     assert [row[-1] for row in sorted_rows(found)] == [("he", "hers", "she", "👍坏"), ("he",), (), (), ()]
     assert {row[-1] for row in sorted_rows(with_words_found(texts, "id", "text", _words(spark), "hits"))} == {()}
 
@@ -35,7 +37,9 @@ def test_longest_match_segments(spark, any_dictionary_size):
 def test_the_splitter_works_from_sql_and_in_the_keyword_stream(spark, tmp_path):
     splitter = lexicon_splitter(_words(spark, "手机", "苹果"))
     register_splitter(spark, "split_words", splitter)
-    words = spark.sql("SELECT pos, keyword FROM VALUES ('苹果手机 Pro'), (NULL) AS searches(term), LATERAL split_words(term)")
+    words = spark.sql(
+        "SELECT pos, keyword FROM VALUES ('苹果手机 Pro'), (NULL) AS searches(term), LATERAL split_words(term)"
+    )
     assert sorted_rows(words) == [(0, "苹果"), (1, "手机"), (2, "pro")]
 
     deliver(tmp_path, "page_log", [view(1, page={"last_page_id": "search", "item_type": "keyword", "item": "手机苹果手机"})])

@@ -40,7 +40,9 @@ def test_a_batch_rewrites_only_the_lines_that_it_touches(spark, tmp_path):
     deliver(tmp_path, "db_changes", [*lines, _order(5, "1"), coupon(6, "a")])
     deliver(tmp_path, "db_changes", [coupon(7, "b"), _line(8, "c", "no such order")])
     run = run_on(tmp_path, "db_changes", batch_limit=1)
-    assert sorted_rows(stream_order_lines(spark, run).finish().select("id", "coupon_id")) == [("a", None), ("b", "7"), ("d", None)]
+    assert sorted_rows(stream_order_lines(spark, run).finish().select("id", "coupon_id")) == [
+        ("a", None), ("b", "7"), ("d", None)
+    ]
     rewritten = BatchFolder(spark, run.output).read_batch(1).select("id", "is_deleted")
     assert sorted_rows(rewritten) == [("a", False), ("b", False), ("c", True)]
 
@@ -77,7 +79,9 @@ def test_corrections_follow_each_message_that_changes_a_line(spark, tmp_path):
         _line(9, "a", "no such order", at=8),
     ]
     topic = order_join_correction_stream(spark, deliver(tmp_path, "db_changes", messages))
-    assert [row[1:] for row in sorted_rows(topic.select("seq", "cause_seq", "is_tombstone", "province_id", "activity_id"))] == [
+    assert [
+        row[1:] for row in sorted_rows(topic.select("seq", "cause_seq", "is_tombstone", "province_id", "activity_id"))
+    ] == [
         (2, False, "north", None),
         *[(3, True, None, None), (3, False, "north", "sale")],
         *[(7, True, None, None), (7, False, "south", "sale")],
@@ -109,9 +113,14 @@ def test_current_lines_survive_restarts_repeats_and_any_order(spark, awkward_sho
 
 
 def test_expired_versions_are_forgotten(spark, tmp_path):
-    arrivals = [[("a", 0, "1"), ("b", 0, "1"), ("c", 1500, "1"), ("d", 2000, "1")], [("a", 2000, "5"), ("c", 3499, "5")]]
+    arrivals = [
+        [("a", 0, "1"), ("b", 0, "1"), ("c", 1500, "1"), ("d", 2000, "1")], [("a", 2000, "5"), ("c", 3499, "5")]
+    ]
     for batch, rows in enumerate(arrivals):
-        messages = [version(10 * batch + n, line, arrived=at, split_total_amount=paid) for n, (line, at, paid) in enumerate(rows)]
+        messages = [
+            version(10 * batch + n, line, arrived=at, split_total_amount=paid)
+            for n, (line, at, paid) in enumerate(rows)
+        ]
         deliver(tmp_path, "order_feed", messages)
     run = run_on(tmp_path, "order_feed", batch_limit=1)
     accounts = stream_expiring_bookings(spark, run, lifetime_ms=2000).finish()
@@ -129,7 +138,9 @@ def test_a_hold_spans_batches_and_is_forgotten_once_passed_on(spark, tmp_path):
 
 
 def test_the_wall_clock_books_into_the_present(spark, tmp_path):
-    deliver(tmp_path, "order_feed", [version(1, "a", split_total_amount="9"), version(2, "a", split_total_amount="2.5")])
+    deliver(
+        tmp_path, "order_feed", [version(1, "a", split_total_amount="9"), version(2, "a", split_total_amount="2.5")]
+    )
     (window,) = stream_sku_bookings(spark, run_on(tmp_path, "order_feed"), clock="wall").finish().collect()
     assert (window.booking_count, window.order_amount) == (3, Decimal("2.50"))
     assert timedelta(0) < datetime.now(UTC) - datetime.fromisoformat(f"{window.stt}Z") < timedelta(minutes=5)

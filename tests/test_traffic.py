@@ -58,7 +58,9 @@ def test_dwell_quantiles_are_values_near_their_rank(spark, data_dir, views):
         if row["during_time"] is not None and row["during_time"] >= 0:
             groups[row["page_id"], row["vc"]].append(row["during_time"])
     estimates = approx_dwell_quantiles(spark, data_dir).collect()
-    assert {(row.page_id, row.vc): row.view_count for row in estimates} == {key: len(times) for key, times in groups.items()}
+    assert {(row.page_id, row.vc): row.view_count for row in estimates} == {
+        key: len(times) for key, times in groups.items()
+    }
     for row in estimates:
         times, n = sorted(groups[row.page_id, row.vc]), row.view_count
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
@@ -96,10 +98,16 @@ def test_browse_rank_equals_twenty_matrix_steps(spark, data_dir, views):
 
 def test_a_load_writes_only_the_days_that_it_touches_and_only_once(spark, tmp_path):
     def load(number, **span):
-        return sorted_rows(load_daily_traffic(spark, str(tmp_path), f"{tmp_path}/daily", number, **span).drop("ch", "dur_sum"))
+        return sorted_rows(
+            load_daily_traffic(spark, str(tmp_path), f"{tmp_path}/daily", number, **span).drop("ch", "dur_sum")
+        )
 
-    deliver(tmp_path, "page_log", [view(1, at=0), view(2, at=DAY), view(3, at=2 * DAY), view(9, at=1), view(10, at=2 * DAY)])
+    deliver(
+        tmp_path, "page_log", [view(1, at=0), view(2, at=DAY), view(3, at=2 * DAY), view(9, at=1), view(10, at=2 * DAY)]
+    )
     cutoff = moment(T0 + 9)
     assert load(1, until=cutoff) == [(f"2025-03-0{day}", 1, 1, 1) for day in (1, 2, 3)]
-    assert load(2, since=cutoff) == load(2, since=cutoff) == [("2025-03-01", 2, 1, 2), ("2025-03-02", 1, 1, 1), ("2025-03-03", 2, 1, 2)]
+    assert load(2, since=cutoff) == load(2, since=cutoff) == [
+        ("2025-03-01", 2, 1, 2), ("2025-03-02", 1, 1, 1), ("2025-03-03", 2, 1, 2)
+    ]
     assert [path.name for path in (tmp_path / "daily/cur_date=2025-03-02").iterdir()] == ["batch=1"]

@@ -12,7 +12,11 @@ from tillhouse.plans.wallets.transfers import hex_amount_totals, with_event_time
 def test_totals_equal_those_of_python_integers(spark, request, data):
     data_dir = request.getfixturevalue(data)
     messages = sorted(read_rows(data_dir, "db_changes"), key=lambda message: (message["ts_ms"], message["seq"]))
-    images = {row["after"]["id"]: row["after"] for row in messages if row["source"]["table"] == "wallet_transfer" and row["after"]}
+    images = {
+        row["after"]["id"]: row["after"]
+        for row in messages
+        if row["source"]["table"] == "wallet_transfer" and row["after"]
+    }
     values = defaultdict(list)
     for image in images.values():
         address, value = image.get("address"), image.get("value")
@@ -22,7 +26,9 @@ def test_totals_equal_those_of_python_integers(spark, request, data):
     for address, texts in values.items():
         readable = [text for text in texts if re.fullmatch("0x[0-9a-fA-F]+|[0-9]+", text)]
         total = sum(int(text, 16 if text.startswith("0x") else 10) for text in readable)
-        expected[address] = (len(texts), len(texts) - len(readable), str(total), f"{total // 10**18}.{total % 10**18:018}")
+        expected[address] = (
+            len(texts), len(texts) - len(readable), str(total), f"{total // 10**18}.{total % 10**18:018}"
+        )
     assert {row[0]: row[1:] for row in sorted_rows(hex_amount_totals(spark, data_dir))} == expected
 
 

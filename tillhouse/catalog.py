@@ -1,6 +1,7 @@
 """Everything that can be run by name."""
 
 from tillhouse.plans.audits.changelog import changelog_integrity_audit, partition_gap_report
+from tillhouse.plans.audits.orders import order_amount_reconciliation
 from tillhouse.plans.audits.tuning import bucket_skew_report, late_row_audit
 from tillhouse.plans.dimensions.history import user_dim_history
 from tillhouse.plans.dimensions.lookups import (
@@ -24,6 +25,7 @@ from tillhouse.plans.ingest.capture import (
     snapshot_change_capture,
     stream_database,
 )
+from tillhouse.plans.ingest.forwarding import stream_to_kafka
 from tillhouse.plans.ingest.routing import (
     fact_route_job,
     fact_route_live_rules,
@@ -75,7 +77,13 @@ from tillhouse.plans.texts.searches import (
     search_term_segments,
     stream_keywords,
 )
-from tillhouse.plans.trade.carts import cart_add_fact, cart_user_window, stream_cart_additions, stream_cart_users
+from tillhouse.plans.trade.carts import (
+    cart_abandonment_by_sku,
+    cart_add_fact,
+    cart_user_window,
+    stream_cart_additions,
+    stream_cart_users,
+)
 from tillhouse.plans.trade.corrections import order_join_correction_stream, stream_line_corrections
 from tillhouse.plans.trade.facts import (
     order_cancel_fact,
@@ -97,8 +105,15 @@ from tillhouse.plans.trade.feed import (
     stream_expiring_bookings,
     stream_held_lines,
 )
-from tillhouse.plans.trade.payments import payment_interval_join, stream_settled_lines
+from tillhouse.plans.trade.payments import (
+    payment_interval_join,
+    payment_user_window,
+    stream_payers,
+    stream_settled_lines,
+)
+from tillhouse.plans.trade.promotions import coupon_redemption_report, promotion_discount_report
 from tillhouse.plans.trade.reports import (
+    category_refund_rates,
     category_sales_ranking,
     export_province_totals,
     olap_json_export,
@@ -120,7 +135,7 @@ from tillhouse.plans.traffic.estimates import (
     approx_unique_visitors,
     store_visitor_sketches,
 )
-from tillhouse.plans.traffic.journeys import session_funnel_daily, sku_browse_rank, visitor_retention
+from tillhouse.plans.traffic.journeys import page_flow_daily, session_funnel_daily, sku_browse_rank, visitor_retention
 from tillhouse.plans.traffic.visits import (
     first_visit_of_day_stream,
     page_log_dedup_stream,
@@ -148,6 +163,7 @@ JOBS = (
     route_by_rule_history,
     stream_json_changelog,
     stream_changelog_figures,
+    stream_to_kafka,
     stream_archive,
     quarantine_lines,
     stream_log_split,
@@ -168,6 +184,7 @@ JOBS = (
     stream_expiring_bookings,
     stream_held_lines,
     stream_settled_lines,
+    stream_payers,
     export_province_totals,
     stream_province_orders,
     stream_sku_orders,
@@ -220,6 +237,7 @@ QUERIES = (
     dim_table_lifecycle,
     cart_add_fact,
     cart_user_window,
+    cart_abandonment_by_sku,
     order_join_correction_stream,
     order_detail_fact,
     order_cancel_fact,
@@ -230,8 +248,12 @@ QUERIES = (
     order_retraction_expiring,
     order_hold_latest,
     payment_interval_join,
+    payment_user_window,
     trade_daily_by_province,
     category_sales_ranking,
+    category_refund_rates,
+    promotion_discount_report,
+    coupon_redemption_report,
     olap_json_export,
     status_transitions,
     order_status_history,
@@ -243,6 +265,7 @@ QUERIES = (
     approx_dwell_quantiles,
     approx_hot_keys,
     session_funnel_daily,
+    page_flow_daily,
     visitor_retention,
     sku_browse_rank,
     first_visit_of_day_stream,
@@ -276,6 +299,7 @@ QUERIES = (
     event_time_extract,
     changelog_integrity_audit,
     partition_gap_report,
+    order_amount_reconciliation,
     late_row_audit,
     bucket_skew_report,
     warehouse_full_refresh,

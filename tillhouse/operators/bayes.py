@@ -10,12 +10,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
+from tillhouse.session import materialize, side_by_side
 
 # Log probabilities are added as whole millionths, so a prediction doesn't depend on the order of addition.
 _SCALE = 1_000_000
 
 
+def _log_likelihoods(labelled: DataFrame, features: DataFrame, classes: Sequence[str], min_subjects: int) -> DataFrame:
+    """Per ``feature``, its smoothed log probability in each class, as the array ``likelihoods``."""
+    key = labelled.columns[0]
+    weights = {f"weight_{slot}": F.when(F.col("label") == name, F.col("weight")) for slot, name in enumerate(classes)}
+    sums = [F.coalesce(F.sum(weight), F.lit(0)).alias(name) for name, weight in weights.items()]
+    counts = features.join(labelled, key).groupBy("feature").agg(F.count("*").alias("subjects"), *sums)
+    counts = materialize(counts.where(F.col("subjects") >= min_subjects), "model")
+
+    vocabulary, *totals = counts.agg(F.count("*"), *[F.sum(name) for name in weights]).first()
+    likelihoods = [
+        f"BIGINT({_SCALE} * ln(({name} + 1) / {max(1, (total or 0) + vocabulary)}))"
+        for name, total in zip(weights, totals)
+    ]
+    return counts.selectExpr("feature", f"array({', '.join(likelihoods)}) AS likelihoods")
+
+
 def classify(
     subjects: DataFrame, features: DataFrame, key: str, classes: Sequence[str], min_subjects: int = 3
 ) -> DataFrame:
@@ -24,19 +40,16 @@ def classify(
     ``features`` has one row per ``key`` and ``feature``, with a whole number ``weight``. A feature counts once
     ``min_subjects`` labelled subjects have it. A subject without such features gets the commonest class.
     """
-    slots = range(len(classes))
     labelled = subjects.where("label IS NOT NULL").select(key, "label")
-    per_class = [F.sum(F.when(F.col("label") == classes[k], F.col("weight")).otherwise(0)).alias(f"n{k}") for k in slots]
-    counts = features.join(labelled, key).groupBy("feature").agg(F.count("*").alias("subjects"), *per_class)
-    counts = materialize(counts.where(F.col("subjects") >= min_subjects), "model")
-    vocabulary, *totals = counts.agg(F.count("*"), *[F.sum(f"n{k}") for k in slots]).first()
-    sizes = labelled.agg(*[F.count_if(F.col("label") == name) for name in classes]).first()
-
-    likelihoods = counts.selectExpr(
-        "feature", *[f"BIGINT({_SCALE} * ln((n{k} + 1) / {max(1, (totals[k] or 0) + vocabulary)})) AS l{k}" for k in slots]
+    model, class_sizes = side_by_side(
+        subjects.sparkSession,
+        lambda: _log_likelihoods(labelled, features, classes, min_subjects),
+        labelled.agg(*[F.count_if(F.col("label") == name) for name in classes]).first,
     )
-    evidence = features.join(likelihoods, "feature").groupBy(key)
-    scores = evidence.agg(F.array(*[F.expr(f"sum(weight * l{k})") for k in slots]).alias("_evidence"))
-    posterior = F.array(*[F.expr(f"coalesce(_evidence[{k}], 0) + {int(_SCALE * math.log1p(sizes[k]))}") for k in slots])
+    sums = ", ".join(f"sum(weight * likelihoods[{slot}])" for slot in range(len(classes)))
+    evidence = features.join(model, "feature").groupBy(key).agg(F.expr(f"array({sums}) AS _evidence"))
+
+    priors = [int(_SCALE * math.log1p(size)) for size in class_sizes]
+    posterior = F.array(*[F.expr(f"coalesce(_evidence[{slot}], 0) + {prior}") for slot, prior in enumerate(priors)])
     best = F.element_at(F.lit(list(classes)), F.array_position(posterior, F.array_max(posterior)).cast("int"))
-    return subjects.join(scores, key, "left").withColumn("predicted", best).drop("_evidence")
+    return subjects.join(evidence, key, "left").withColumn("predicted", best).drop("_evidence")

@@ -1,58 +1,33 @@
 """The most frequent values of several columns, in one scan and in memory that doesn't grow with the data."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-
-def _add_values(counters: pa.Table | None, values: pa.Array, capacity: int) -> pa.Table:
-    """Count values into a Misra-Gries summary: on overflow, all counters lose the count of the first one too many."""
-    counted = pa.table(pc.value_counts(values).flatten(), names=["value", "count"])
-    if counters is not None:
-        merged = pa.concat_tables([counters, counted]).group_by("value", use_threads=False).aggregate([("count", "sum")])
-        counted = pa.table({"value": merged["value"], "count": merged["count_sum"]})
-    if counted.num_rows <= capacity:
-        return counted
-    counts = counted["count"].to_numpy()
-    remaining = counts - np.partition(counts, -capacity - 1)[-capacity - 1]
-    return pa.table({"value": counted["value"], "count": remaining}).filter(remaining > 0)
+# The tasks' sketches are first merged in this many lanes, so that no single task receives them all.
+_LANES = 256
 
 
 def frequent_values(rows: DataFrame, min_share: float, error: float) -> DataFrame:
     """For each text column (``kind``), the values that hold at least ``min_share`` of its non-null rows.
 
-    ``kind_total`` is exact. An ``estimate`` is never too high, and at most ``error * kind_total`` too low, so values
-    that fall short by up to that much may be listed too. Each task keeps about ``1 / error`` counters per column, and
-    only those are shuffled.
+    ``kind_total`` is exact. An ``estimate`` is never too low, and at most ``error * kind_total`` too high; values
+    that fall short by up to that much may be listed too. Only Spark's frequent-items sketches are shuffled.
     """
     if not 0 < error < min_share:
         raise ValueError("the error must lie between 0 and the smallest share")
-    kinds, capacity = rows.columns, math.ceil(1 / error)
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters, totals = {}, dict.fromkeys(kinds, 0)
-        for batch in batches:
-            for kind in kinds:
-                values = batch[kind].drop_null()
-                counters[kind] = _add_values(counters.get(kind), values, capacity)
-                totals[kind] += len(values)
-        schema = pa.schema({"kind": pa.string(), "value": pa.string(), "count": pa.int64()})
-        for kind, kept in counters.items():
-            # The task's exact total travels as the count of the null value.
-            summary = [*kept.to_pylist(), {"value": None, "count": totals[kind]}]
-            yield pa.RecordBatch.from_pylist([{"kind": kind, **counter} for counter in summary], schema)
-
-    summaries = rows.mapInArrow(summarize, "kind string, value string, count bigint")
-    sums = materialize(summaries.groupBy("kind", "value").agg(F.sum("count").alias("estimate")), "counters")
-    totals = sums.where("value IS NULL").select("kind", F.col("estimate").alias("kind_total"))
-    estimates = sums.where("value IS NOT NULL").join(totals, "kind")
-    return estimates.where(F.col("estimate") >= (min_share - error) * F.col("kind_total"))
+    # A sketch is off by less than 4 / counters of its rows, which leaves half the error for the threshold.
+    counters = math.ceil(8 / error)
+    threshold = min_share - error / 2
+
+    values = rows.unpivot([], rows.columns, "kind", "value").where("value IS NOT NULL")
+    lanes = values.groupBy("kind", F.spark_partition_id() % _LANES).agg(
+        F.expr("count(*) AS row_count"), F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch")
+    )
+    kinds = lanes.groupBy("kind").agg(
+        F.expr("sum(row_count) AS kind_total"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
+    )
+    most_listed = math.ceil(1 / (min_share - error))
+    leaders = f"inline(approx_top_k_estimate(sketch, {min(most_listed, counters)})) AS (value, estimate)"
+    return kinds.selectExpr("kind", leaders, "kind_total").where(F.col("estimate") >= threshold * F.col("kind_total"))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import attach
 from tillhouse.session import checkpoint, materialize
 
+_MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the undirected edges in two columns, each ``node`` with its component's smallest node as ``root``.
@@ -49,26 +51,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """The ``score`` of each ``node`` under weighted edges from ``source`` to ``target``; the scores add up to 1.
 
     A node without edges spreads its score evenly. What is spread is whatever didn't flow along edges, which each
-    pass observes while it is written, so it costs no extra scan.
+    pass observes while it is written, so it costs no extra scan. The edges stay where they are as long as the
+    scores fit a broadcast; beyond that, both are shuffled.
     """
-    node_count = nodes.count()
+    node_count, score_bytes = nodes.selectExpr("count(*)", "sum(octet_length(CAST(node AS STRING)) + 32)").first()
     if node_count == 0:
         return nodes.withColumn("score", F.lit(0.0))
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     shares = attach(edges, leaving, ["source"]).select(
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
     )
-    shares = materialize(shares, "shares")
+    # An empty loop keeps a node in the table of scores even if nothing leads to it.
+    shares = materialize(shares.union(nodes.selectExpr("node", "node AS target", "0D AS share")), "shares")
 
-    spread = 1 / node_count
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
     for _ in range(iterations):
-        flows = shares.join(received, "node", "left").select(
-            F.col("target").alias("node"), (F.col("share") * (F.expr("coalesce(received, 0)") + spread)).alias("flow")
-        )
+        flows = shares.join(F.broadcast(scores) if score_bytes <= _MAX_BROADCAST_BYTES else scores, "node")
+        sums = flows.groupBy("target").agg(F.expr("sum(share * score) AS received"))
         observed = Observation()
-        sums = flows.groupBy("node").agg(F.sum("flow").alias("received"))
-        received = checkpoint(sums.observe(observed, F.sum("received").alias("flowed")))
-        spread = (1 - (observed.get["flowed"] or 0.0)) / node_count
-    scored = nodes.join(received, "node", "left").withColumn("score", F.expr("coalesce(received, 0)") + spread)
-    return scored.drop("received")
+        received = checkpoint(sums.observe(observed, F.expr("sum(received) AS flowed")))
+        spread = (1 - observed.get["flowed"]) / node_count
+        scores = received.selectExpr("target AS node", f"received + {spread}D AS score")
+    return nodes.join(scores, "node")

@@ -43,23 +43,29 @@ def _by_walking(rows: DataFrame, key: str, time: str, length: int) -> DataFrame:
 
 
 def _by_doubling(rows: DataFrame, key: str, time: str, length: int) -> DataFrame:
-    """Link each time to the first one a hold later, and follow the links in jumps that double with every pass."""
-    times = materialize(rows.select(key, F.col(time).alias("at")).distinct(), "times")
-    ends = times.select(key, (F.col("at") + length).alias("at"), F.col("at").alias("begun"))
-    timeline = times.unionByName(ends, allowMissingColumns=True).withColumn("is_row", F.col("begun").isNull())
-    linked = KeyOrder(timeline, [key], ["at", "is_row"]).running(
-        timeline, lasts={"target": F.when(F.col("is_row"), F.col("at"))}, backwards=True
+    """Link each time to the first one a hold later, and follow the links in jumps that double with every pass.
+
+    A time that follows a pause of a whole hold is sure to begin one, so no chain has to be followed across a pause.
+    """
+    times = rows.select(key, F.col(time).alias("at")).distinct()
+    # Each time stands on the timeline twice: as itself, and as the end of the hold that it would begin.
+    both = f"stack(2, 2 * at + 1, true, 2 * (at + {length}), false) AS (position, is_time)"
+    timeline = materialize(times.selectExpr(key, "at", both), "timeline")
+    order = KeyOrder(timeline, [key], ["position"])
+    counted = materialize(order.running(timeline, sums={"recent": F.expr("IF(is_time, 1, -1)")}), "timeline")
+    next_time = F.expr("IF(is_time, struct(IF(recent = 1, NULL, at) AS target), NULL)")
+    links = order.running(counted, lasts={"next": next_time}, backwards=True).groupBy(key, "at").agg(
+        F.expr("bool_or(is_time AND recent = 1) AS is_start"), F.expr("max(IF(is_time, NULL, next.target)) AS target")
     )
-    links = linked.where("NOT is_row AND target IS NOT NULL").selectExpr(key, "begun AS at", "target")
 
     jumps = materialize(links, "jumps")
-    starts = times.groupBy(key).agg(F.min("at").alias("at"))
-    while not jumps.isEmpty():
-        reached = starts.join(jumps, [key, "at"]).selectExpr(key, "target AS at")
-        starts = materialize(starts.union(reached), "starts")
+    while not (leaving := jumps.where("is_start AND target IS NOT NULL")).isEmpty():
         onward = jumps.selectExpr(key, "at AS target", "target AS further")
-        jumps = materialize(jumps.join(onward, [key, "target"]).selectExpr(key, "at", "further AS target"), "jumps")
+        reached = leaving.selectExpr(key, "target AS at", "true AS is_reached")
+        doubled = jumps.join(onward, [key, "target"], "left").join(reached, [key, "at"], "left")
+        is_start = "is_start OR is_reached IS NOT NULL AS is_start"
+        jumps = materialize(doubled.selectExpr(key, "at", is_start, "further AS target"), "jumps")
 
-    marked = times.join(starts.withColumn("start", F.col("at")), [key, "at"], "left")
-    held = KeyOrder(times, [key], ["at"]).running(marked, maxima={HOLD_START: F.col("start")})
+    placed = jumps.withColumn("position", F.expr("2 * at + 1"))
+    held = order.running(placed, maxima={HOLD_START: F.expr("IF(is_start, at, NULL)")})
     return attach(rows, held.select(key, F.col("at").alias(time), HOLD_START), [key, time])

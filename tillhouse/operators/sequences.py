@@ -13,8 +13,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
-
 MIN_BLOCK_ROWS = "spark.tillhouse.minBlockRows"
 
 _DEFAULT_MIN_BLOCK_ROWS = 50_000
@@ -33,13 +31,15 @@ def _last(name: str) -> Column:
 class KeyOrder:
     """The order of the rows within each key, for use on ``rows`` or on any selection of them.
 
-    ``order`` must tell a key's rows apart. Without ``keys``, all rows form one sequence. ``rows`` is read more than
-    once, so it should be a scan or a materialized table.
+    ``order`` must tell a key's rows apart; if it is a single column, that must not be null. Without ``keys``, all
+    rows form one sequence. ``rows`` is read more than once, so it should be a scan or a materialized table.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
+        names = ", ".join(f"`{name}`" for name in order)
+        self._position = names if len(order) == 1 else f"struct({names})"
         self._cuts, self._most_cuts = self._find_cuts(rows)
 
     def previous(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -80,7 +80,8 @@ class KeyOrder:
             return folded(rows, self.keys, in_order, inclusive)
 
         def last_of_block(name: str) -> Column:
-            return (F.min_by if backwards else F.max_by)(name, F.when(F.col(name).isNotNull(), F.struct(*self.order)))
+            pick = F.min_by if backwards else F.max_by
+            return pick(name, F.when(F.col(name).isNotNull(), F.expr(self._position)))
 
         blocked = self._with_block(rows)
         blocks = [*self.keys, "_block"]
@@ -98,7 +99,8 @@ class KeyOrder:
     def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """The positions at which large keys are cut, and the most that one key has.
 
-        They come from a sample whose size depends on the number of blocks only, never on the number of rows.
+        They come from a sample whose size depends on the number of blocks only, never on the number of rows. All
+        keys together have about one cut per block, which bounds what is collected and broadcast.
         """
         settings = rows.sparkSession.conf
         blocks = min(_MAX_BLOCKS, _BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
@@ -108,13 +110,15 @@ class KeyOrder:
         if row_count <= block_rows:
             return None, 0
         step = min(_SAMPLES_PER_BLOCK, block_rows)
-        positions = rows.select(self._key_hash().alias("_key_hash"), F.struct(*self.order).alias("position"))
+        positions = rows.select(self._key_hash().alias("_key_hash"), F.expr(self._position).alias("position"))
         in_order = F.sort_array(F.collect_list("position"))
         every_step = F.filter(in_order, lambda _, index: (index > 0) & (index % step == 0))
         sample = positions.sample(step / block_rows, seed=0)
-        cuts = materialize(sample.groupBy("_key_hash").agg(every_step.alias("_cuts")).where("size(_cuts) > 0"), "cuts")
-        most = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        return (cuts, most) if most else (None, 0)
+        cuts = sample.groupBy("_key_hash").agg(every_step.alias("_cuts")).where("size(_cuts) > 0")
+        found = cuts.toArrow()
+        if found.num_rows == 0:
+            return None, 0
+        return rows.sparkSession.createDataFrame(found, cuts.schema), max(map(len, found["_cuts"]))
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Number each row's block by a binary search in its key's cuts; null for keys that aren't cut."""
@@ -122,10 +126,9 @@ class KeyOrder:
             rows = rows.join(F.broadcast(self._cuts), self._key_hash() == F.col("_key_hash"), "left")
         else:
             rows = rows.withColumn("_cuts", self._cuts.select("_cuts").scalar())
-        position = "struct({})".format(", ".join(f"`{name}`" for name in self.order))
         rows = rows.withColumn("_block", F.expr("IF(_cuts IS NULL, NULL, 0)"))
         for power in reversed(range(self._most_cuts.bit_length())):
             stride = 2**power
-            passed = f"get(_cuts, _block + {stride - 1}) <= {position}"
+            passed = f"get(_cuts, _block + {stride - 1}) <= {self._position}"
             rows = rows.withColumn("_block", F.expr(f"IF({passed}, _block + {stride}, _block)"))
         return rows.drop("_key_hash")

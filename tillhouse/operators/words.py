@@ -61,7 +61,11 @@ def with_words_found(texts: DataFrame, key: str, text: str, dictionary: DataFram
         for word in words.value:
             automaton.add_word(word, word)
         automaton.make_automaton()
+
+        def hits(value: str | None) -> list[str]:
+            return sorted({word for _, word in automaton.iter(value)}) if value and automaton else []
+
         for batch in batches:
-            yield batch.map(lambda value: sorted({hit for _, hit in automaton.iter(value)}) if value and automaton else [])
+            yield batch.map(hits)
 
     return texts.withColumn(name, find(text))

@@ -23,7 +23,7 @@ def integrity_report(changes: DataFrame) -> DataFrame:
     messages = row_changes(changes).select(
         source_table().alias("source_table"),
         changed_row()["id"].alias("row_id"),
-        *("op", *CHANGE_ORDER, _image_digest("before"), _image_digest("after")),
+        "op", *CHANGE_ORDER, _image_digest("before"), _image_digest("after"),
     )
     copies = messages.dropna(subset=row).groupBy(*row, "op", "ts_ms", "before", "after")
     distinct = materialize(copies.agg(F.min("seq").alias("seq"), F.count("*").alias("copies")), "messages")
@@ -48,7 +48,8 @@ def daily_coverage(changes: DataFrame) -> DataFrame:
     counts = materialize(counts, "counts")
     days = counts.selectExpr("sequence(min(day), max(day))").scalar()
     tables = counts.select("source_table").dropna().distinct().withColumn("days", days)
-    calendar = tables.selectExpr("source_table", "explode(days) AS day").withColumn("day_id", day_digits("day").cast("int"))
+    calendar = tables.selectExpr("source_table", "explode(days) AS day")
+    calendar = calendar.withColumn("day_id", day_digits("day").cast("int"))
     return calendar.join(counts, ["source_table", "day"], "left").selectExpr(
         "source_table", "day_id", "coalesce(count, 0) AS message_count", "count IS NULL AS is_gap"
     )

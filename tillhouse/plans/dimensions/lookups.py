@@ -25,7 +25,7 @@ def look_up(rows: DataFrame, dimension: DataFrame, on: str, key: str = "id") ->
 
 
 def stream_product_views(spark: SparkSession, run: StreamRun, data_dir: str) -> StreamJob:
-    """Publish product page views with their sku. The dimension is read anew for every batch, so changes show at once."""
+    """Publish product page views with their sku. Every batch reads the dimension anew, so changes show at once."""
     topic = BatchFolder(spark, run.output)
 
     def step(views: DataFrame, batch_id: int) -> None:

@@ -13,37 +13,54 @@ from tillhouse.sources.changelog import CHANGE_ORDER, SHOP_DATABASE, changed_row
 from tillhouse.sources.tables import read_table
 
 SKU_ATTRIBUTES = (
-    *("sku_name", "spu_id", "spu_name", "trademark_id", "trademark_name"),
-    *("category3_id", "category3_name", "category2_id", "category2_name", "category1_id", "category1_name"),
+    "sku_name", "spu_id", "spu_name", "trademark_id", "trademark_name",
+    "category3_id", "category3_name", "category2_id", "category2_name", "category1_id", "category1_name",
 )
 
 _BEFORE_ALL_CHANGES = -(2**63)
 
 
-def wide_skus(skus: DataFrame, spus: DataFrame, dim_base: DataFrame) -> DataFrame:
-    """Each sku with its model, trademark and categories. A broken link leaves null what depends on it."""
+def read_catalogue(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The skus, the models and the small dimensions, as they stand now."""
+    return [read_table(spark, data_dir, name) for name in ("dim_sku_info", "dim_spu_info", "dim_base")]
+
+
+def _renamed(skus: DataFrame) -> DataFrame:
+    return skus.selectExpr("id AS sku_id", "sku_name", "spu_id", "tm_id AS trademark_id", "category3_id")
+
+
+def _described(rows: DataFrame, spus: DataFrame, dim_base: DataFrame) -> DataFrame:
+    """Each link is a join with a stored table, whose size Spark knows. A broken one leaves null what depends on it."""
     level3, level2, level1 = category_levels(dim_base)
-    paths = level3.join(level2, "category2_id", "left").join(
-        level1.withColumn("full_path", F.lit(True)), "category1_id", "left"
-    )
     return (
-        skus.withColumnsRenamed({"id": "sku_id", "tm_id": "trademark_id"})
-        .join(spus.selectExpr("id AS spu_id", "spu_name"), "spu_id", "left")
+        rows.join(spus.selectExpr("id AS spu_id", "spu_name"), "spu_id", "left")
         .join(small_dimension(dim_base, "trademark"), "trademark_id", "left")
-        .join(paths, "category3_id", "left")
-        .selectExpr("sku_id", *SKU_ATTRIBUTES, "full_path IS NOT NULL AS full_path")
+        .join(level3, "category3_id", "left")
+        .join(level2, "category2_id", "left")
+        .join(level1.withColumn("has_top", F.lit(True)), "category1_id", "left")
     )
 
 
+def with_sku_attributes(rows: DataFrame, skus: DataFrame, spus: DataFrame, dim_base: DataFrame) -> DataFrame:
+    """Add the name, model, trademark and categories of each row's ``sku_id``."""
+    return _described(rows.join(_renamed(skus), "sku_id", "left"), spus, dim_base).drop("has_top")
+
+
+def wide_skus(skus: DataFrame, spus: DataFrame, dim_base: DataFrame) -> DataFrame:
+    """Each sku with its model, trademark and categories, and whether the path through these is complete."""
+    described = _described(_renamed(skus), spus, dim_base)
+    return described.selectExpr("sku_id", *SKU_ATTRIBUTES, "has_top IS NOT NULL AS full_path")
+
+
 def sku_wide_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sku, model, trademark and the three category levels as one product dimension."""
-    return wide_skus(*[read_table(spark, data_dir, name) for name in ("dim_sku_info", "dim_spu_info", "dim_base")])
+    return wide_skus(*read_catalogue(spark, data_dir))
 
 
 def top_categories(skus: DataFrame, dim_base: DataFrame) -> DataFrame:
     """The ``category1_id`` of each ``sku_id`` whose categories lead to one."""
     level3, level2, _ = category_levels(dim_base)
-    return skus.join(level3.join(level2, "category2_id"), "category3_id").selectExpr("id AS sku_id", "category1_id")
+    return skus.join(level3, "category3_id").join(level2, "category2_id").selectExpr("id AS sku_id", "category1_id")
 
 
 def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def capture_exports(
     next run resumes.
     """
     topic = BatchFolder(spark, output, "text")
-    exports = read_table(spark, data_dir, table) if table in SCHEMAS else spark.read.parquet(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    exports = read_as(spark, path, table) if table in SCHEMAS else spark.read.parquet(path)
     captured = max(topic.batches(), default=None)
     if captured is not None:
         exports = exports.where(F.col(date_column) >= F.date_from_unix_date(F.lit(captured)))
@@ -167,6 +168,6 @@ def database_log_capture(spark: SparkSession, data_dir: str, snapshot_ms: int |
         snapshot_ms = read_table(spark, data_dir, "db_changes").selectExpr("(min(ts_ms) + max(ts_ms)) DIV 2").first()[0]
     topic = stream_database(spark, StreamRun.replay(spark, data_dir, "db_changes"), snapshot_ms).finish()
     return topic.withColumn("row_id", changed_row()["id"]).selectExpr(
-        *("seq", "source['db'] AS source_db", "source['table'] AS source_table", "row_id", "op", "ts_ms"),
-        *("source['snapshot'] <=> 'true' AS is_snapshot", "to_json(before) AS before", "to_json(after) AS after"),
+        "seq", "source['db'] AS source_db", "source['table'] AS source_table", "row_id", "op", "ts_ms",
+        "source['snapshot'] <=> 'true' AS is_snapshot", "to_json(before) AS before", "to_json(after) AS after",
     )

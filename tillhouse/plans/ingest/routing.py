@@ -56,11 +56,13 @@ def route_by_rule_history(spark: SparkSession, data_dir: str, output: str) -> Da
     periods = rule_periods(read_table(spark, data_dir, "route_config"))
     matched = _routable(read_table(spark, data_dir, "db_changes")).join(periods, IDENTITY["fact"])
     routed = matched.where("ts_ms >= from_ms AND (until_ms IS NULL OR ts_ms < until_ms)")
-    records = routed.select("seq", "rule_seq", "ts_ms", keep_entries("after", "sink_columns").alias("record"), "sink_table")
+    record = keep_entries("after", "sink_columns").alias("record")
+    records = routed.select("seq", "rule_seq", "ts_ms", record, "sink_table")
     return BatchFolder(spark, output, "json").publish(records, "sink_table")
 
 
 def fact_route_live_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change with the rule that was in force at its time, and the columns that this rule kept."""
     routed = route_by_rule_history(spark, data_dir, scratch_folder(spark, "routed"))
-    return routed.select("seq", "rule_seq", "sink_table", comma_list(F.map_keys("record")).alias("kept_columns"), "ts_ms")
+    kept_columns = comma_list(F.map_keys("record")).alias("kept_columns")
+    return routed.select("seq", "rule_seq", "sink_table", kept_columns, "ts_ms")

@@ -23,7 +23,7 @@ def stream_changelog_figures(spark: SparkSession, run: StreamRun) -> StreamJob:
     """
     keys = ["source_db", "source_table", "op"]
     messages = without_bootstrap(require_envelopes(run.read(spark, "db_changes"))).selectExpr(
-        *("source['db'] AS source_db", "source['table'] AS source_table", "op"),
+        "source['db'] AS source_db", "source['table'] AS source_table", "op",
         "timestamp_millis(ts_ms) AS event_time",
         *[f"coalesce(array_compact(map_values({side})), array()) AS {side}" for side in ("before", "after")],
     )

@@ -29,7 +29,7 @@ def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_views(lines: DataFrame) -> DataFrame:
     """The records that aren't launches, flat and with the new-visitor flag repaired. Each line is parsed once."""
     records = valid_records(lines, "page", "start").selectExpr(
-        *("seq", "mid", "ts", "common.is_new AS claimed_new", "start IS NOT NULL AS is_launch"),
+        "seq", "mid", "ts", "common.is_new AS claimed_new", "start IS NOT NULL AS is_launch",
         *[f"common.{name}" for name in _DEVICE],
         *[f"page.{name}" for name in _PAGE],
     )
@@ -53,8 +53,8 @@ def log_page_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_error_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app's error reports with their device and page."""
     return records_with(read_lines(spark, data_dir), "err", "page", "start").selectExpr(
-        *("seq", "mid", "common.vc", "common.os", "page.page_id"),
-        *("start IS NOT NULL AS at_start", "err.error_code", "err.msg", "ts"),
+        "seq", "mid", "common.vc", "common.os", "page.page_id",
+        "start IS NOT NULL AS at_start", "err.error_code", "err.msg", "ts",
     )
 
 

@@ -19,7 +19,7 @@ def daily_traffic(lines: DataFrame) -> DataFrame:
         "session_count": "start IS NULL AND coalesce(page.last_page_id, '') = ''",
     }
     records = valid_records(lines, "page", "start", "err").withColumn("line", digest("line")).selectExpr(
-        *("seq", "line", "mid", "ts", "common.ch", "common.vc", "common.is_new"),
+        "seq", "line", "mid", "ts", "common.ch", "common.vc", "common.is_new",
         *[f"{condition} AS {name}" for name, condition in counted.items()],
     )
     distinct = records.groupBy(*records.drop("seq").columns).agg(F.min("seq").alias("seq"))
@@ -50,7 +50,7 @@ def click_through(lines: DataFrame, within_ms: int = 1_800_000) -> DataFrame:
     """
     opened = "struct(page.item, page.from_pos_id AS pos_id, page.from_pos_seq AS pos_seq)"
     records = valid_records(lines, "page", "start", "displays").where("start IS NULL").select(
-        *("common.sid", "ts", "displays"),
+        "common.sid", "ts", "displays",
         F.when(F.expr("array_size(displays) > 0"), digest("line")).alias("line"),
         F.expr(f"IF(page.page_id = 'good_detail' AND page.from_pos_id IS NOT NULL, {opened}, NULL) AS tap"),
     )

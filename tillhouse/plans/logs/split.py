@@ -1,100 +1,91 @@
-"""Splitting the raw app log into one topic per kind of event.
+"""Splitting the raw app log into one typed topic per kind of event.
 
-Each output is a folder of messages whose ``value`` is JSON, with unknown members kept. Other jobs read it with the
-input format ``messages``; the page output is a page log.
+JSON is parsed here and nowhere after: every output is Parquet, and the page output is a page log that the traffic
+jobs read as it is. Members that the schema doesn't declare travel along as text, in the map ``undeclared``.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.logs.visitors import first_records, with_repaired_flag
-from tillhouse.session import materialize
-from tillhouse.sinks.folders import BATCH, SplitFolder
+from tillhouse.session import cached, materialize, side_by_side
+from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sinks.tables import KeyedTable
-from tillhouse.sources.applog import parse_lines
+from tillhouse.sources.applog import parse_lines, undeclared_members
+from tillhouse.sources.schemas import LOG_MEMBERS
 from tillhouse.sources.tables import use_all_cores
-from tillhouse.sources.topics import evaluated_once
 from tillhouse.streaming.run import StreamJob, StreamRun
 
 OUTPUTS = ("page", "start", "display", "action", "err", "dirty")
 
-_REPAIRED_COMMON = """to_variant_object(transform_values(
-    CAST(member AS MAP<STRING, VARIANT>), (field, content) -> IF(field = 'is_new', CAST(is_new AS VARIANT), content)))"""
-_REPAIRED_MEMBERS = f"""IF(is_new <=> claimed_new, members,
-    transform_values(members, (name, member) -> IF(name = 'common', {_REPAIRED_COMMON}, member)))"""
-
-# How many messages a line gives to each output.
-_COUNTS = {
-    "dirty": "INT(NOT is_valid)",
-    "err": "INT(is_valid AND has_err)",
-    "start": "INT(is_valid AND has_start)",
-    "page": "INT(is_valid AND NOT has_start)",
-    "display": "IF(is_valid AND NOT has_start, displays, 0)",
-    "action": "IF(is_valid AND NOT has_start, actions, 0)",
-}
-
-_CONTEXT = "'common', members['common'], 'page', members['page']"
-_VALUE = f"""CASE output
-    WHEN 'err' THEN to_json(members)
-    WHEN 'start' THEN to_json(map_filter(members, (name, member) -> name <> 'err'))
-    WHEN 'page' THEN to_json(map_filter(members, (name, member) ->
-        NOT (name = 'err' OR (name = 'displays' AND displays > 0) OR (name = 'actions' AND actions > 0))))
-    WHEN 'display' THEN to_json(named_struct({_CONTEXT}, 'display', get(shown, pos), 'ts', ts))
-    WHEN 'action' THEN to_json(named_struct({_CONTEXT}, 'action', get(done, pos)))
-    END"""
-
-
-def classify(lines: DataFrame) -> DataFrame:
-    """Each line with what decides its outputs. A line that is no valid record has no device, flag or time."""
-    return parse_lines(lines, "start", "err", "displays", "actions").selectExpr(
-        *("seq", "arrived_at", "line", "reason IS NULL AS is_valid"),
-        "IF(reason IS NULL, mid, NULL) AS mid",
-        "IF(reason IS NULL, common.is_new, NULL) AS claimed_new",
-        "IF(reason IS NULL, ts, NULL) AS ts",
-        *("start IS NOT NULL AS has_start", "err IS NOT NULL AS has_err"),
-        *[f"coalesce(array_size({name}), 0) AS {name}" for name in ("displays", "actions")],
-    )
+# What every event says about its record. ``common.is_new`` is repaired; ``claimed_new`` is what the device sent.
+_CONTEXT = ("seq", "arrived_at", "mid", "ts", "claimed_new", "common", "page")
 
 
-def split_messages(records: DataFrame) -> DataFrame:
-    """The messages of classified and repaired lines, each with its ``output`` and its position ``pos`` in the line."""
-    members = F.expr("from_json(IF(is_valid, line, NULL), 'MAP<STRING, VARIANT>')")
-    repaired = records.withColumn("members", evaluated_once(members)).withColumn("members", F.expr(_REPAIRED_MEMBERS))
-    lists = repaired.selectExpr(
-        "*",
-        "try_cast(members['displays'] AS ARRAY<VARIANT>) AS shown",
-        "try_cast(members['actions'] AS ARRAY<VARIANT>) AS done",
-    )
-    kinds = ", ".join(f"array_repeat('{output}', {count})" for output, count in _COUNTS.items())
-    messages = lists.selectExpr("*", f"explode(array({kinds})) AS kind").selectExpr("*", "posexplode(kind) AS (pos, output)")
-    return messages.selectExpr(
-        *("seq", "arrived_at", "pos", "mid", "claimed_new", "is_new", "ts"), f"coalesce({_VALUE}, line) AS value", "output"
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its members, or the ``reason`` why it is dirty. Only dirty lines and errors keep their text."""
+    return parse_lines(lines, *LOG_MEMBERS).withColumns(
+        {
+            "claimed_new": F.col("common.is_new"),
+            "undeclared": F.when(F.expr("reason IS NULL"), undeclared_members("line")),
+            "line": F.expr("IF(reason IS NOT NULL OR err IS NOT NULL, line, NULL)"),
+        }
     )
 
 
+def events_by_kind(records: DataFrame) -> dict[str, DataFrame]:
+    """Valid records with their repaired ``is_new`` as the rows of each output but the dirty one."""
+    records = records.withColumn("common", F.col("common").withField("is_new", F.col("is_new")))
+    pages = records.where("start IS NULL")
+    return {
+        "page": pages.selectExpr(*_CONTEXT, "undeclared"),
+        "start": records.where("start IS NOT NULL").selectExpr(*_CONTEXT, "start", "displays", "actions", "undeclared"),
+        "display": pages.selectExpr(*_CONTEXT, "posexplode(displays) AS (pos, display)"),
+        "action": pages.selectExpr(*_CONTEXT, "posexplode(actions) AS (pos, action)"),
+        "err": records.where("err IS NOT NULL").selectExpr(*_CONTEXT, "err", "start", "displays", "actions", "line"),
+    }
+
+
+def _index(name: str, rows: DataFrame) -> DataFrame:
+    """The columns that all outputs can share."""
+    if name == "dirty":
+        return rows.selectExpr("seq", f"'{name}' AS output", "0 AS pos")
+    pos = "pos" if "pos" in rows.columns else "0 AS pos"
+    return rows.selectExpr("seq", f"'{name}' AS output", pos, "mid", "common.is_new", "ts", "claimed_new")
+
+
 def stream_log_split(spark: SparkSession, run: StreamRun) -> StreamJob:
-    """Validate the raw log, repair the new-visitor flag, and split it into ``output=<kind>`` folders.
+    """Validate the raw log, repair the new-visitor flag, and split it into one folder per kind of event.
 
-    The folders are append-only, and a message bears the flag as it was known when it was written. Reading the job's
-    result settles the ``is_new`` column once more, since a device's true first record may have come later.
+    The folders are append-only, and an event bears the flag as it was known when it was written. The job's result
+    lists the events of all folders and settles ``is_new`` once more, since a device's true first record may have
+    come later.
     """
     firsts = KeyedTable(spark, run.state("first_records"), ["mid"], first_records)
-    outputs = SplitFolder(spark, run.output, "output")
+    outputs = {name: BatchFolder(spark, f"{run.output}/{name}") for name in OUTPUTS}
 
     def step(lines: DataFrame, batch_id: int) -> None:
-        records = materialize(classify(use_all_cores(lines)), "records")
-        firsts.upsert(records.where("is_valid"), batch_id)
+        parsed = materialize(parsed_lines(use_all_cores(lines)), "records")
+        records = parsed.where("reason IS NULL").drop("reason")
+        firsts.upsert(records, batch_id)
         _, known = firsts.before_and_after(batch_id)
-        outputs.append(split_messages(with_repaired_flag(records, known)), batch_id, always=OUTPUTS)
+        with cached(with_repaired_flag(records, known)) as repaired:
+            dirty = parsed.where("reason IS NOT NULL").select("seq", "arrived_at", "reason", "line")
+            events = events_by_kind(repaired) | {"dirty": dirty}
+            side_by_side(spark, *[partial(outputs[name].append, rows, batch_id) for name, rows in events.items()])
 
     def read() -> DataFrame:
-        messages = outputs.read().drop(BATCH)
-        return with_repaired_flag(messages, firsts.read()) if len(outputs.batches()) > 1 else messages
+        listed = [_index(name, folder.read()) for name, folder in outputs.items()]
+        events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listed)
+        if len(outputs["page"].batches()) > 1:
+            events = with_repaired_flag(events, firsts.read())
+        return events.drop("claimed_new")
 
     return StreamJob(run.for_each_batch(run.read(spark, "app_log"), step), read)
 
 
 def log_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each message in the page, start, display, action, error and dirty outputs."""
-    messages = stream_log_split(spark, StreamRun.replay(spark, data_dir, "app_log")).finish()
-    return messages.select("seq", "output", "pos", "mid", "is_new", "ts")
+    """One row for each event in the page, start, display, action, error and dirty outputs."""
+    return stream_log_split(spark, StreamRun.replay(spark, data_dir, "app_log")).finish()

@@ -28,8 +28,8 @@ COMBINATION = ("uid", "ar", *LISTED, "vc", "term")
 def user_views(records: DataFrame) -> DataFrame:
     """Page views or log records as a user with device details and search ``term``; ``os`` loses its release."""
     return records.selectExpr(
-        *("seq", "arrived_at", "ts", f"coalesce(common.uid, '{NOT_GIVEN}') AS uid"),
-        *("common.ar", "substring_index(common.os, ' ', 1) AS os", "common.ch", "common.md", "common.ba", "common.vc"),
+        "seq", "arrived_at", "ts", f"coalesce(common.uid, '{NOT_GIVEN}') AS uid",
+        "common.ar", "substring_index(common.os, ' ', 1) AS os", "common.ch", "common.md", "common.ba", "common.vc",
         "IF(page.item_type = 'keyword', page.item, NULL) AS term",
     ).where("uid <> ''")
 
@@ -94,17 +94,19 @@ def running_profiles(views: DataFrame, seen: DataFrame, seen_before: DataFrame |
     grown = seen.where(F.col("attribute").isin(*LISTED)).select("uid", "seq", F.struct(*lists).alias("lists"))
     terms = seen.where("attribute = 'term'").selectExpr("uid", "seq", "1 AS terms")
     counted = None if seen_before is None else seen_before.where("attribute = 'view'").select("uid", "seq", "views")
-    marks = with_stored(grown.unionByName(terms, allowMissingColumns=True), counted).withColumn("is_view", F.lit(False))
+    marks = with_stored(grown.unionByName(terms, allowMissingColumns=True), counted)
 
-    own = views.selectExpr("uid", "seq", "true AS is_view", "1L AS views")
-    profiles = KeyOrder(own, ["uid"], ["seq", "is_view"]).running(
+    # What a view adds to the profile stands just ahead of the view itself.
+    marks = marks.withColumn("position", F.expr("2 * seq")).drop("seq")
+    own = views.selectExpr("uid", "seq", "2 * seq + 1 AS position", "1L AS views")
+    profiles = KeyOrder(own, ["uid"], ["position"]).running(
         own.unionByName(marks, allowMissingColumns=True),
-        sums={"pv": F.col("views"), "term_count": F.col("terms")},
+        sums={"views": F.col("views"), "terms": F.col("terms")},
         lasts={"lists": F.col("lists")},
     )
-    return profiles.where("is_view").selectExpr(
-        *("seq", "uid", "pv", *[f"coalesce(lists.{name}, '') AS {name}" for name in LISTED]),
-        "coalesce(term_count, 0) AS term_count",
+    listed = [f"coalesce(lists.{name}, '') AS {name}" for name in LISTED]
+    return profiles.where("seq IS NOT NULL").selectExpr(
+        "seq", "uid", "views AS pv", *listed, "coalesce(terms, 0) AS term_count"
     )
 
 
@@ -114,7 +116,9 @@ def stream_running_profiles(spark: SparkSession, run: StreamRun) -> StreamJob:
     topic = BatchFolder(spark, run.output)
 
     def step(views: DataFrame, batch_id: int) -> None:
-        counted = views.selectExpr("*", "'' AS view", "1L AS views")
+        alike = views.groupBy("uid", *LISTED, "term").agg(F.expr("min(seq) AS seq"), F.expr("count(*) AS views"))
+        # Every view has the attribute 'view', whose one value therefore counts them all.
+        counted = alike.withColumn("view", F.lit(""))
         seen.upsert(sightings(counted, [*LISTED, "term", "view"], "seq", "views"), batch_id)
         before, after = seen.before_and_after(batch_id, on=["uid"])
         topic.append(running_profiles(views, after, before), batch_id)

@@ -13,9 +13,16 @@ from tillhouse.functions.times import epoch_day, second_text, window_start
 from tillhouse.operators.joins import interval_join
 from tillhouse.operators.picks import latest
 from tillhouse.plans.profiles.browsing import COMBINATION, LISTED, NOT_GIVEN, sightings, user_views
-from tillhouse.plans.profiles.scores import DEVICE_WEIGHT, SEARCH_WEIGHT, device_scores, search_scores, with_search_class
+from tillhouse.plans.profiles.scores import (
+    DEVICE_WEIGHT,
+    SEARCH_WEIGHT,
+    device_scores,
+    read_term_classes,
+    search_scores,
+    with_search_class,
+)
 from tillhouse.plans.trade.facts import ORDER_CANCELLED
-from tillhouse.session import materialize
+from tillhouse.session import materialize, side_by_side
 from tillhouse.sinks.tables import KeyedTable, with_stored
 from tillhouse.sources.applog import valid_records
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, changed_row, entries, of_table, read_extracts
@@ -43,17 +50,19 @@ def base_labels(changes: DataFrame, day: date, within_ms: int = 300_000, delay_m
     users, measures = users.where("uid <> ''"), measures.where("uid <> ''")
     pairs = interval_join(users, measures, "uid", "ts_ms", "measured_ms", within_ms, within_ms, delay_ms)
     return pairs.withColumn("born", birth_date("birthday")).select(
-        *("seq", "sup_seq", "uid", "uname", *_CONTACT),
+        "seq", "sup_seq", "uid", "uname", *_CONTACT,
         F.coalesce("gender", F.lit(NOT_GIVEN)).alias("gender"),
         F.col("born").cast("string").alias("birthday"),
         age_on("born", day).alias("age"),
         decade("born").alias("decade"),
         zodiac_sign("born").alias("zodiac_sign"),
-        *(*_MEASURES, "ts_ms"),
+        *_MEASURES, "ts_ms",
     )
 
 
-def stream_base_labels(spark: SparkSession, run: StreamRun, day: date = REPORTING_DAY, delay_ms: int = 3000) -> StreamJob:
+def stream_base_labels(
+    spark: SparkSession, run: StreamRun, day: date = REPORTING_DAY, delay_ms: int = 3000
+) -> StreamJob:
     """Publish users with their age on ``day``, decade, zodiac sign and body measures."""
     return run.append_files(base_labels(run.read(spark, "db_changes"), day, delay_ms=run.delay(delay_ms)))
 
@@ -85,16 +94,18 @@ def _window_profiles(news: DataFrame, known: DataFrame | None) -> DataFrame:
     return rows.withColumns(running).where("is_new").drop("is_new")
 
 
-def _scored(profiles: DataFrame, dictionaries: list[DataFrame], device_weight: float, search_weight: float) -> DataFrame:
+def _scored(profiles: DataFrame, classes: DataFrame, device_weight: float, search_weight: float) -> DataFrame:
     """Searches only say something about a user who has used a single term."""
     decisive = profiles.withColumns(
-        {"stt": second_text("window_ms"), "judge_os": F.array_min("os"), "term": F.expr("IF(term_count = 1, term, NULL)")}
-    )
-    return with_search_class(decisive, *dictionaries).selectExpr(
-        *("uid", "stt", "pv", *[f"array_join({name}, ',') AS {name}" for name in LISTED], "term_count"),
-        *("judge_os", *device_scores(device_weight)),
-        *("search_category", *search_scores(search_weight)),
+        {
+            "stt": second_text("window_ms"),
+            "judge_os": F.array_min("os"),
+            "term": F.expr("IF(term_count = 1, term, NULL)"),
+        }
     )
+    listed = [f"array_join({name}, ',') AS {name}" for name in LISTED]
+    scores = ["judge_os", *device_scores(device_weight), "search_category", *search_scores(search_weight)]
+    return with_search_class(decisive, classes).selectExpr("uid", "stt", "pv", *listed, "term_count", *scores)
 
 
 def stream_device_search_labels(
@@ -109,10 +120,17 @@ def stream_device_search_labels(
     labels = KeyedTable(spark, run.output, ["stt", "uid"])
 
     def step(news: DataFrame, batch_id: int) -> None:
-        windows = materialize(_window_profiles(news, profiles.lookup(news, batch_id)), "profiles")
-        profiles.upsert(latest(windows, ["uid"], ["window_ms"]), batch_id)
-        dictionaries = [read_table(spark, data_dir, name) for name in ("dim_base", "category_compare_dic")]
-        labels.upsert(_scored(windows, dictionaries, device_weight, search_weight), batch_id)
+        # Once the classes are written, Spark knows that they are few, and the profiles aren't shuffled by term.
+        windows, classes = side_by_side(
+            spark,
+            lambda: materialize(_window_profiles(news, profiles.lookup(news, batch_id)), "profiles"),
+            lambda: materialize(read_term_classes(spark, data_dir), "classes"),
+        )
+        side_by_side(
+            spark,
+            lambda: profiles.upsert(latest(windows, ["uid"], ["window_ms"]), batch_id),
+            lambda: labels.upsert(_scored(windows, classes, device_weight, search_weight), batch_id),
+        )
 
     views = user_views(valid_records(run.read(spark, "app_log"), "page")).selectExpr(
         "*", f"to_json(array({', '.join(COMBINATION)})) AS record", "unix_millis(arrived_at) AS arrived_ms"
@@ -135,7 +153,7 @@ def _current_users(changes: DataFrame, day: date) -> DataFrame:
 
 
 def wide_profiles(changes: DataFrame, pages: DataFrame, day: date) -> DataFrame:
-    """One row per current user. Every source is reduced to one row per user first, so the joins share one partitioning."""
+    """One row per current user. Every source is first reduced to a row per user, so the joins share a partitioning."""
     extracts = [
         Extract("measures", "user_info_sup_msg", ("uid", "height", "weight")),
         Extract("orders", "order_info", ("user_id", "order_status", "total_amount")),
@@ -154,8 +172,8 @@ def wide_profiles(changes: DataFrame, pages: DataFrame, day: date) -> DataFrame:
     for part in (body, buying, browsing, searching):
         profile = profile.join(part, "uid", "left")
     return profile.fillna(0, ["order_count", "pv", "active_days"]).selectExpr(
-        *("uid", "user_level", "gender", "age", "height", "weight", "order_count"),
-        *(f"CAST(coalesce(order_amount, 0) AS {TOTAL}) AS order_amount", "pv", "active_days", "top_term"),
+        "uid", "user_level", "gender", "age", "height", "weight", "order_count",
+        f"CAST(coalesce(order_amount, 0) AS {TOTAL}) AS order_amount", "pv", "active_days", "top_term",
     )
 
 

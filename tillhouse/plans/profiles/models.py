@@ -102,8 +102,8 @@ def behaviour_segments(pages: DataFrame, segments: int = 6, seed: int = 1) -> Da
     points = materialize(users.groupBy(*ACTIVITY).count(), "points").withColumn("features", point)
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", solver="row", tol=0.01).fit(points)
-    return model.transform(users.withColumn("features", point)).drop("features")
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", solver="row", tol=0.01)
+    return k_means.fit(points).transform(users.withColumn("features", point)).drop("features")
 
 
 def user_behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> DataFrame:

@@ -33,7 +33,9 @@ SEARCH_SCORES = {
 }
 
 
-def _band_scores(prefix: str, column: str, table: Mapping[str, Sequence[float]], weight: float, other: str) -> list[str]:
+def _band_scores(
+    prefix: str, column: str, table: Mapping[str, Sequence[float]], weight: float, other: str
+) -> list[str]:
     """Select expressions that look up a column's weighted score for each band, to three decimals, half up."""
 
     def weighted(score: float) -> Decimal:
@@ -55,15 +57,23 @@ def search_scores(weight: float = SEARCH_WEIGHT) -> list[str]:
     return _band_scores("search", "search_category", SEARCH_SCORES, weight, other="0D")
 
 
-def with_search_class(rows: DataFrame, dim_base: DataFrame, preferences: DataFrame) -> DataFrame:
-    """Add the top category and the preference class of a ``term`` that is the name of a finest category."""
+def term_classes(dim_base: DataFrame, preferences: DataFrame) -> DataFrame:
+    """The name of each finest category as a search ``term``, with its top category and that one's preference class."""
     level3, level2, level1 = category_levels(dim_base)
     paths = level3.join(level2, "category2_id").join(level1, "category1_id")
     named = paths.selectExpr("category3_name AS term", "category3_id", "category1_name AS b1_category")
     classes = earliest(preferences.withColumnRenamed("category_name", "b1_category"), ["b1_category"], ["id"])
     terms = latest(named, ["term"], ["category3_id"]).join(classes, "b1_category", "left")
-    classed = rows.join(terms.select("term", "b1_category", "search_category"), "term", "left")
-    return classed.fillna({"search_category": UNKNOWN_CLASS})
+    return terms.select("term", "b1_category", "search_category")
+
+
+def read_term_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return term_classes(read_table(spark, data_dir, "dim_base"), read_table(spark, data_dir, "category_compare_dic"))
+
+
+def with_search_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add what :func:`term_classes` knows of each row's ``term``."""
+    return rows.join(classes, "term", "left").fillna({"search_category": UNKNOWN_CLASS})
 
 
 def device_age_scores(spark: SparkSession, data_dir: str, weight: float = DEVICE_WEIGHT) -> DataFrame:
@@ -76,5 +86,4 @@ def search_age_scores(spark: SparkSession, data_dir: str, weight: float = SEARCH
     """Each search term with its top category, preference class and six age band scores."""
     searches = read_table(spark, data_dir, "page_log").where("page.item_type = 'keyword' AND page.item IS NOT NULL")
     terms = searches.groupBy(F.col("page.item").alias("term")).agg(F.count("*").alias("views"))
-    dictionaries = [read_table(spark, data_dir, name) for name in ("dim_base", "category_compare_dic")]
-    return with_search_class(terms, *dictionaries).selectExpr("*", *search_scores(weight))
+    return with_search_class(terms, read_term_classes(spark, data_dir)).selectExpr("*", *search_scores(weight))

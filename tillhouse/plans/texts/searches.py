@@ -23,7 +23,8 @@ def _searches(pages: DataFrame) -> DataFrame:
 def keyword_counts(pages: DataFrame, splitter: Splitter = keywords, delay_ms: int | None = None) -> DataFrame:
     """How often each keyword was searched for per window, over a table or a stream. ``delay_ms`` sets a watermark."""
     results = _searches(pages).where("page.last_page_id = 'search'")
-    words = results.select(F.timestamp_millis("ts").alias("event_time"), F.explode(splitter(F.col("term"))).alias("keyword"))
+    keyword = F.explode(splitter(F.col("term"))).alias("keyword")
+    words = results.select(F.timestamp_millis("ts").alias("event_time"), keyword)
     if delay_ms is not None:
         words = words.withWatermark("event_time", f"{delay_ms} milliseconds")
     counts = words.groupBy(F.window("event_time", f"{KEYWORD_WINDOW_MS} milliseconds"), "keyword").count()
@@ -32,7 +33,7 @@ def keyword_counts(pages: DataFrame, splitter: Splitter = keywords, delay_ms: in
 
 
 def stream_keywords(spark: SparkSession, run: StreamRun, delay_ms: int = 0, splitter: Splitter = keywords) -> StreamJob:
-    """Publish the three-second keyword counts as JSON lines; a later line for a window and keyword replaces the earlier."""
+    """Publish the three-second keyword counts as JSON lines; the last line for a window and keyword holds."""
     table = KeyedTable(spark, run.output, ["stt", "keyword"], file_format="json")
     counts = keyword_counts(run.read(spark, "page_log"), splitter, run.delay(delay_ms))
     return StreamJob(run.for_each_update(counts, table.upsert), table.read)
@@ -56,15 +57,20 @@ def search_blocklist_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocked_terms(read_table(spark, data_dir, "page_log"), read_word_list(spark, data_dir, "sensitive"))
 
 
+def _one_row_per_segment(terms: DataFrame, *others: str) -> DataFrame:
+    """An inner explode would make Spark split every term twice, once just to filter out those without segments."""
+    return terms.selectExpr("term", "posexplode_outer(segments) AS (pos, keyword)", *others).where("pos IS NOT NULL")
+
+
 def search_term_segments(spark: SparkSession, data_dir: str, lexicon: str = "lexicon") -> DataFrame:
     """Search terms split into keywords by longest match in the word list named ``lexicon``."""
     terms = _searches(read_table(spark, data_dir, "page_log")).select("term").distinct()
     segmented = with_segments(terms, "term", read_word_list(spark, data_dir, lexicon))
-    return segmented.selectExpr("term", "posexplode(segments) AS (pos, keyword)")
+    return _one_row_per_segment(segmented)
 
 
 def search_smart_segments(spark: SparkSession, data_dir: str, lexicon: str = "lexicon") -> DataFrame:
     """Search terms split into keywords, with overlapping words resolved and numbers joined to their measure words."""
     terms = materialize(_searches(read_table(spark, data_dir, "page_log")).groupBy("term").count(), "terms")
     segmented = with_best_segments(terms, "term", "count", read_word_list(spark, data_dir, lexicon))
-    return segmented.selectExpr("term", "posexplode(segments) AS (pos, keyword)", "count AS views")
+    return _one_row_per_segment(segmented, "count AS views")

@@ -1,10 +1,12 @@
-"""Cart changes: the pieces that each one adds, and the users who make them."""
+"""Cart changes: the pieces that each one adds, the users who make them, and what becomes of the carts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import integer
-from tillhouse.sources.changelog import entries, of_table
+from tillhouse.operators.picks import latest
+from tillhouse.sources.changelog import CHANGE_ORDER, changed_row, entries, of_table
+from tillhouse.sources.tables import read_table
 from tillhouse.streaming.firsts import DailyFirsts
 from tillhouse.streaming.run import StreamJob, StreamRun
 from tillhouse.streaming.totals import Windows
@@ -35,7 +37,7 @@ def _cart_users(changes: DataFrame) -> DataFrame:
 
 
 CART_USERS = DailyFirsts(
-    Windows("ts_ms", 5000, [], "cart_add_uu_ct", lambda sums: sums.select("stt", "edt", "cur_date", "cart_add_uu_ct")),
+    Windows.plain("ts_ms", 5000, [], ["cart_add_uu_ct"]),
     entity=["user_id"],
     select=_cart_users,
     count_firsts=lambda firsts: firsts.selectExpr("ts_ms", "1 AS cart_add_uu_ct"),
@@ -50,3 +52,27 @@ def stream_cart_users(spark: SparkSession, run: StreamRun, delay_ms: int = 0) ->
 def cart_user_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users at their first cart change of the day, in five-second windows."""
     return stream_cart_users(spark, StreamRun.replay(spark, data_dir, "db_changes")).finish()
+
+
+def cart_outcomes(changes: DataFrame, skus: DataFrame) -> DataFrame:
+    """Per sku, its cart rows by what their last message says: ordered, removed without an order, or still waiting."""
+    messages = of_table(changes, "cart_info").withColumn("cart", changed_row()).selectExpr(
+        *[f"cart['{name}'] AS {name}" for name in ("id", "sku_id", "sku_num")],
+        "CASE WHEN cart['is_ordered'] = '1' THEN 'ordered' WHEN op = 'd' THEN 'removed' ELSE 'waiting' END AS fate",
+        *CHANGE_ORDER,
+    )
+    carts = latest(messages.where("id IS NOT NULL"), ["id"], CHANGE_ORDER).where("sku_id IS NOT NULL")
+    waiting_pieces = F.sum(F.when(F.expr("fate = 'waiting'"), integer("sku_num")))
+    figures = carts.groupBy("sku_id").agg(
+        F.expr("count(*) AS cart_count"),
+        *[F.expr(f"count_if(fate = '{fate}') AS {fate}_count") for fate in ("ordered", "removed", "waiting")],
+        F.coalesce(waiting_pieces, F.lit(0)).alias("waiting_pieces"),
+    )
+    return figures.join(skus.selectExpr("id AS sku_id", "sku_name"), "sku_id", "left").selectExpr(
+        "sku_id", "sku_name", *figures.columns[1:], "(cart_count - ordered_count) / cart_count AS abandonment_rate"
+    )
+
+
+def cart_abandonment_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each sku's cart rows were ordered, removed or left waiting."""
+    return cart_outcomes(read_table(spark, data_dir, "db_changes"), read_table(spark, data_dir, "dim_sku_info"))

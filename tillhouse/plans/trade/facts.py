@@ -57,8 +57,8 @@ REFUNDS = Extract(
     "refunds",
     "order_refund_info",
     (
-        *("user_id", "order_id", "sku_id", "create_time"),
-        *("refund_type", "refund_reason_type", "refund_reason_txt", "refund_num", "refund_amount"),
+        "user_id", "order_id", "sku_id", "create_time",
+        "refund_type", "refund_reason_type", "refund_reason_txt", "refund_num", "refund_amount",
     ),
 )
 
@@ -142,9 +142,9 @@ def paid_lines(lines: DataFrame, succeeded: DataFrame, dictionary: DataFrame, ta
     )
     paid = attach(lines.drop("ts_ms"), latest(named.drop("row_key"), ["order_id"], CHANGE_ORDER), ["order_id"])
     return paid.withColumn("source_table", F.lit(table)).selectExpr(
-        *("source_table", "id AS order_detail_id", *_LINE_CONTEXT),
-        *("payment_type_code", "payment_type_name", "callback_time"),
-        *(*_LINE_MEASURES, "split_total_amount AS split_payment_amount", "ts_ms"),
+        "source_table", "id AS order_detail_id", *_LINE_CONTEXT,
+        "payment_type_code", "payment_type_name", "callback_time",
+        *_LINE_MEASURES, "split_total_amount AS split_payment_amount", "ts_ms",
     )
 
 
@@ -179,9 +179,9 @@ def refund_requests(inputs: Inputs, dictionary: DataFrame) -> DataFrame:
         names = code_names(dictionary, f"{entry}_code", f"{entry}_name")
         refunds = refunds.withColumnRenamed(entry, f"{entry}_code").join(names, f"{entry}_code")
     return refunds.withColumn("date_id", date_text(integer("create_time"))).select(
-        *("id", "user_id", "order_id", "sku_id", "province_id", "date_id", "create_time"),
-        *("refund_type_code", "refund_type_name", "refund_reason_type_code", "refund_reason_type_name"),
-        *("refund_reason_txt", "refund_num", "refund_amount", "ts_ms"),
+        "id", "user_id", "order_id", "sku_id", "province_id", "date_id", "create_time",
+        "refund_type_code", "refund_type_name", "refund_reason_type_code", "refund_reason_type_name",
+        "refund_reason_txt", "refund_num", "refund_amount", "ts_ms",
     )
 
 
@@ -217,9 +217,9 @@ def completed_refunds(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
         .join(requests.select("order_id", "sku_id", "refund_num"), ["order_id", "sku_id"])
         .join(orders.selectExpr("id AS order_id", *ORDERS.entries), "order_id")
         .selectExpr(
-            *("id", "user_id", "order_id", "sku_id", "province_id"),
-            *("payment_type AS payment_type_code", "payment_type_name", "callback_time"),
-            *("refund_num", "total_amount AS refund_amount", "ts_ms"),
+            "id", "user_id", "order_id", "sku_id", "province_id",
+            "payment_type AS payment_type_code", "payment_type_name", "callback_time",
+            "refund_num", "total_amount AS refund_amount", "ts_ms",
         )
     )
 

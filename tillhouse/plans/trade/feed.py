@@ -16,6 +16,7 @@ from tillhouse.functions.numbers import TOTAL, amount_or_zero, total
 from tillhouse.operators.holds import HOLD_START, with_hold_start
 from tillhouse.operators.picks import latest
 from tillhouse.operators.sequences import KeyOrder
+from tillhouse.session import side_by_side
 from tillhouse.sinks.folders import BatchFolder, SplitFolder
 from tillhouse.sinks.tables import DELETED, KeyedTable, with_stored
 from tillhouse.sources.schemas import ORDER_LINE
@@ -109,9 +110,12 @@ def stream_expiring_bookings(spark: SparkSession, run: StreamRun, lifetime_ms: i
             f"total_amount - IF({withdraws}, before.total_amount, 0) AS booked_amount",
             "struct(arrived_us, seq, total_amount) AS last",
         )
-        accounts.upsert(entries, batch_id)
         alive = rows.where(F.col("arrived_us") > rows.agg(F.max("arrived_us")).scalar() - lifetime_us)
-        memory.append(latest(alive.drop("is_new"), ["id"], arrival), batch_id)
+        side_by_side(
+            spark,
+            lambda: accounts.upsert(entries, batch_id),
+            lambda: memory.append(latest(alive.drop("is_new"), ["id"], arrival), batch_id),
+        )
 
     def read() -> DataFrame:
         overcount = F.expr(f"CAST(booked_amount - last.total_amount AS {TOTAL})")

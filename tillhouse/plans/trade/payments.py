@@ -1,26 +1,36 @@
-"""Payments matched, as they happen, with the order lines that they settle."""
+"""Payments as they happen: matched with the order lines that they settle, and counted by the users who make them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import interval_join
 from tillhouse.plans.trade.facts import PAYMENT_SUCCEEDED
 from tillhouse.sources.changelog import entries, of_table, status_reached
+from tillhouse.streaming.firsts import DailyFirsts
 from tillhouse.streaming.run import StreamJob, StreamRun
+from tillhouse.streaming.totals import Windows
+
+
+def _successes(changes: DataFrame) -> DataFrame:
+    return of_table(changes, "payment_info").where(status_reached("payment_status", PAYMENT_SUCCEEDED))
 
 
 def settled_lines(
     changes: DataFrame, before_ms: int = 1_800_000, after_ms: int = 5000, delay_ms: int | None = None
 ) -> DataFrame:
-    """Each successful payment with each line of its order written from ``before_ms`` ahead of it to ``after_ms`` past."""
-    succeeded = of_table(changes, "payment_info").where(status_reached("payment_status", PAYMENT_SUCCEEDED))
-    payments = succeeded.selectExpr("seq AS payment_seq", "ts_ms AS paid_ms", *entries("order_id", "payment_type"))
+    """Each successful payment with each line of its order written from ``before_ms`` earlier to ``after_ms`` later."""
+    payments = _successes(changes).selectExpr(
+        "seq AS payment_seq", "ts_ms AS paid_ms", *entries("order_id", "payment_type")
+    )
     lines = of_table(changes, "order_detail").where("op = 'c'").selectExpr(
-        *("seq AS line_seq", "ts_ms AS ordered_ms", "after['id'] AS order_detail_id"),
+        "seq AS line_seq",
+        "ts_ms AS ordered_ms",
+        "after['id'] AS order_detail_id",
         *entries("order_id", "sku_id", "split_total_amount"),
     )
     pairs = interval_join(payments, lines, "order_id", "paid_ms", "ordered_ms", before_ms, after_ms, delay_ms)
     return pairs.selectExpr(
-        *("payment_seq", "line_seq", "order_id", "order_detail_id", "sku_id", "split_total_amount", "payment_type"),
+        "payment_seq", "line_seq", "order_id", "order_detail_id", "sku_id", "split_total_amount", "payment_type",
         "paid_ms - ordered_ms AS wait_ms",
     )
 
@@ -33,3 +43,28 @@ def stream_settled_lines(spark: SparkSession, run: StreamRun, delay_ms: int = 30
 def payment_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful payments with the order lines created in the half hour before them."""
     return stream_settled_lines(spark, StreamRun.replay(spark, data_dir, "db_changes")).finish()
+
+
+def _count_payers(firsts: DataFrame) -> DataFrame:
+    """A user has one row per day here, so the window over a user is small."""
+    is_new = F.col("day") == F.min("day").over(Window.partitionBy("user_id"))
+    return firsts.select("ts_ms", F.lit(1).alias("payer_ct"), is_new.cast("int").alias("new_payer_ct"))
+
+
+PAYERS = DailyFirsts(
+    Windows.plain("ts_ms", 10_000, [], ["payer_ct", "new_payer_ct"]),
+    entity=["user_id"],
+    select=lambda changes: _successes(changes).selectExpr(*entries("user_id"), "ts_ms").where("user_id <> ''"),
+    count_firsts=_count_payers,
+    across_days=True,
+)
+
+
+def stream_payers(spark: SparkSession, run: StreamRun, delay_ms: int = 3000) -> StreamJob:
+    """Publish the ten-second counts of users at their first payment of the day, and at their first ever."""
+    return PAYERS.over_stream(run, run.read(spark, "db_changes"), delay_ms)
+
+
+def payment_user_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily unique and first-time payers in ten-second windows."""
+    return stream_payers(spark, StreamRun.replay(spark, data_dir, "db_changes")).finish()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import TOTAL, amount, integer, total
 from tillhouse.functions.times import day_text, epoch_day
 from tillhouse.operators.joins import match_keys
+from tillhouse.operators.picks import summed
 from tillhouse.plans.dimensions.names import with_province_name
-from tillhouse.plans.dimensions.products import top_categories
+from tillhouse.plans.dimensions.products import read_catalogue, top_categories, with_sku_attributes
 from tillhouse.plans.trade.facts import ORDER_CANCELLED, PAYMENT_SUCCEEDED, REFUND_DONE
 from tillhouse.plans.trade.feed import last_versions, versions
 from tillhouse.session import materialize, scratch_folder
@@ -32,7 +33,7 @@ _EXPORTED = {
 
 
 def order_summaries(changes: DataFrame) -> DataFrame:
-    """One row per order with its amounts and whether it is paid. All four tables meet in one aggregate, not in joins."""
+    """One row per order with its amounts and whether it is paid. The tables meet in one aggregate, not in joins."""
     images = last_messages(extract_messages(changes, _TRADE_EXTRACTS))
     order = F.struct(epoch_day(integer("create_time")).alias("day"), "province_id", "user_id", "order_status")
     is_refunded = F.expr(f"extract = 'refund' AND refund_status = '{REFUND_DONE}'")
@@ -42,7 +43,8 @@ def order_summaries(changes: DataFrame) -> DataFrame:
         F.sum(F.when(F.expr("extract = 'line'"), amount("split_total_amount"))).alias("order_amount"),
         F.sum(F.when(is_refunded, amount("refund_amount"))).alias("refund_amount"),
     )
-    return per_order.where("image IS NOT NULL").select("order_id", "image.*", "is_paid", "order_amount", "refund_amount")
+    orders = per_order.where("image IS NOT NULL")
+    return orders.select("order_id", "image.*", "is_paid", "order_amount", "refund_amount")
 
 
 def daily_trade(changes: DataFrame, dim_base: DataFrame) -> DataFrame:
@@ -65,6 +67,31 @@ def trade_daily_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_trade(read_table(spark, data_dir, "db_changes"), read_table(spark, data_dir, "dim_base"))
 
 
+def refund_rates(changes: DataFrame, skus: DataFrame, spus: DataFrame, dim_base: DataFrame) -> DataFrame:
+    """Per top category and trademark, what was sold and what was refunded. Skus are described after summing."""
+    extracts = [
+        Extract("line", "order_detail", ("sku_id", "sku_num", "split_total_amount")),
+        Extract("refund", "order_refund_info", ("sku_id", "refund_status", "refund_num", "refund_amount")),
+    ]
+    images = last_messages(extract_messages(changes, extracts))
+    measures = {
+        "sold_pieces": integer("sku_num"),
+        "sold_amount": amount("split_total_amount"),
+        "refunded_pieces": integer("refund_num"),
+        "refunded_amount": amount("refund_amount"),
+    }
+    moves = images.where(f"extract = 'line' OR refund_status = '{REFUND_DONE}'").withColumns(measures)
+    per_sku = with_sku_attributes(summed(moves.select("sku_id", *measures), ["sku_id"]), skus, spus, dim_base)
+    groups = ["category1_id", "category1_name", "trademark_id", "trademark_name"]
+    figures = summed(per_sku.select(*groups, *measures), groups)
+    return figures.selectExpr("*", "try_divide(DOUBLE(refunded_amount), DOUBLE(sold_amount)) AS refund_rate")
+
+
+def category_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of sales that is refunded, per top category and trademark."""
+    return refund_rates(read_table(spark, data_dir, "db_changes"), *read_catalogue(spark, data_dir))
+
+
 def _daily_sales(lines: DataFrame, dimension: str) -> DataFrame:
     sales = lines.groupBy(epoch_day("ts_ms").alias("day"), dimension).agg(
         F.expr("count(DISTINCT order_id) AS order_count"), total(amount("split_total_amount")).alias("order_amount")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import window_start
 from tillhouse.plans.dimensions.names import with_province_name
-from tillhouse.plans.dimensions.products import SKU_ATTRIBUTES, sku_wide_dimension
+from tillhouse.plans.dimensions.products import SKU_ATTRIBUTES, read_catalogue, with_sku_attributes
 from tillhouse.plans.trade.feed import AMOUNTS, Ledger, last_versions, versions
+from tillhouse.session import side_by_side
 from tillhouse.sinks.tables import SIGN, KeyedTable
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.run import StreamJob, StreamRun
@@ -25,14 +27,14 @@ CLOCKS = {"arrival": "arrived_at", "wall": "current_timestamp()"}
 def _current_amounts(
     spark: SparkSession, run: StreamRun, dimension: str, measures: Mapping[str, str]
 ) -> Callable[[DataFrame, int], DataFrame]:
-    """Contributions that leave only each line's last version in the sums, and count every version in its window."""
+    """Contributions that leave only each line's last version in the sums. A replaced version still opens its window."""
     last = KeyedTable(spark, run.state("last_versions"), ["id"], last_versions)
 
     def contribute(new: DataFrame, batch_id: int) -> DataFrame:
         last.upsert(new, batch_id)
         signed = [f"IF({SIGN} > 0, {amount}, -{amount}) AS {measure}" for measure, amount in measures.items()]
-        booked = last.changes(batch_id).selectExpr("ts_ms", dimension, "0 AS version_count", *signed)
-        return booked.unionByName(new.selectExpr("ts_ms", dimension, "1 AS version_count"), allowMissingColumns=True)
+        booked = last.changes(batch_id).selectExpr("ts_ms", dimension, *signed)
+        return booked.unionByName(new.select("ts_ms", dimension), allowMissingColumns=True)
 
     return contribute
 
@@ -40,20 +42,26 @@ def _current_amounts(
 def stream_province_orders(spark: SparkSession, run: StreamRun, data_dir: str, delay_ms: int = 0) -> StreamJob:
     """Publish the ten-second order counts and amounts per province."""
     amounts = _current_amounts(spark, run, "province_id", {"order_amount": "total_amount"})
-    seen = KeyedTable(spark, run.state("orders_seen"), ["ts_ms", "province_id", "order_id"], lambda rows: rows.distinct())
+    keys = ["ts_ms", "province_id", "order_id"]
+    seen = KeyedTable(spark, run.state("orders_seen"), keys, lambda rows: rows.distinct())
 
-    def contribute(new: DataFrame, batch_id: int) -> DataFrame:
+    def first_seen(new: DataFrame, batch_id: int) -> DataFrame:
         orders = new.where("order_id IS NOT NULL").withColumn("ts_ms", window_start("ts_ms", WINDOW_MS))
-        seen.upsert(orders.select(*seen.keys), batch_id)
-        first_seen = seen.changes(batch_id).selectExpr("ts_ms", "province_id", f"{SIGN} AS order_count")
-        return amounts(new.drop("order_id"), batch_id).unionByName(first_seen, allowMissingColumns=True)
+        seen.upsert(orders.select(*keys), batch_id)
+        return seen.changes(batch_id).selectExpr("ts_ms", "province_id", f"{SIGN} AS order_count")
+
+    def contribute(new: DataFrame, batch_id: int) -> DataFrame:
+        booked, counted = side_by_side(
+            spark, partial(amounts, new.drop("order_id"), batch_id), partial(first_seen, new, batch_id)
+        )
+        return booked.unionByName(counted, allowMissingColumns=True)
 
     def present(sums: DataFrame) -> DataFrame:
         named = with_province_name(sums, read_table(spark, data_dir, "dim_base"))
         return named.select("stt", "province_id", "edt", "cur_date", "province_name", "order_count", "order_amount")
 
-    stream = versions(run.read(spark, "order_feed"), ["ts_ms", "province_id", "order_id"], ["total_amount"])
-    windows = Windows("ts_ms", WINDOW_MS, ["province_id"], "version_count", present)
+    stream = versions(run.read(spark, "order_feed"), keys, ["total_amount"])
+    windows = Windows("ts_ms", WINDOW_MS, ["province_id"], present)
     return stream_totals(run, stream, windows, contribute, run.delay(delay_ms))
 
 
@@ -67,11 +75,11 @@ def stream_sku_orders(spark: SparkSession, run: StreamRun, data_dir: str, delay_
     measures = dict(zip(("original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount"), AMOUNTS))
 
     def present(sums: DataFrame) -> DataFrame:
-        described = sums.join(sku_wide_dimension(spark, data_dir), "sku_id", "left")
+        described = with_sku_attributes(sums, *read_catalogue(spark, data_dir))
         return described.select("stt", "sku_id", "edt", "cur_date", *SKU_ATTRIBUTES, *measures)
 
     stream = versions(run.read(spark, "order_feed"), ["ts_ms", "sku_id"], AMOUNTS)
-    windows = Windows("ts_ms", WINDOW_MS, ["sku_id"], "version_count", present)
+    windows = Windows("ts_ms", WINDOW_MS, ["sku_id"], present)
     return stream_totals(run, stream, windows, _current_amounts(spark, run, "sku_id", measures), run.delay(delay_ms))
 
 
@@ -98,7 +106,7 @@ def stream_sku_bookings(spark: SparkSession, run: StreamRun, clock: str = "arriv
 
     columns = [f"unix_millis({CLOCKS[clock]}) AS clock_ms", "sku_id"]
     stream = versions(run.read(spark, "order_feed"), columns, ["total_amount"])
-    windows = Windows("clock_ms", WINDOW_MS, ["sku_id"], "booking_count", present)
+    windows = Windows("clock_ms", WINDOW_MS, ["sku_id"], present)
     return stream_totals(run, stream, windows, contribute, delay_ms=None)
 
 

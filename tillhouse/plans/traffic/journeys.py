@@ -1,4 +1,4 @@
-"""How visitors move: through the purchase funnel, from product to product, and back to the shop on later days."""
+"""How visitors move: through the purchase funnel, between pages and products, and back to the shop on later days."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,6 +50,26 @@ def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_funnel(read_table(spark, data_dir, "page_log"))
 
 
+def page_flows(pages: DataFrame) -> DataFrame:
+    """Per day, the moves from one page to another and their share of all that leave it; entries leave no page."""
+    moves = pages.where("page.page_id IS NOT NULL").select(
+        epoch_day("ts").alias("day"),
+        F.expr("nullif(page.last_page_id, '') AS from_page"),
+        F.expr("page.page_id AS to_page"),
+        "mid",
+    )
+    counts = moves.groupBy("day", "from_page", "to_page").agg(
+        F.expr("count(*) AS move_count"), F.expr("count(DISTINCT mid) AS device_count")
+    )
+    share = F.col("move_count") / F.sum("move_count").over(Window.partitionBy("day", "from_page"))
+    return counts.select(day_text("day").alias("cur_date"), *counts.columns[1:], share.alias("move_share"))
+
+
+def page_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visitors enter the app, and where they go from each page, per day."""
+    return page_flows(read_table(spark, data_dir, "page_log"))
+
+
 def retention(pages: DataFrame) -> DataFrame:
     """Per day of first visit and days since, the devices that were active. A device's group is one row per day."""
     active = pages.select("mid", epoch_day("ts").alias("day")).distinct()
@@ -57,8 +77,8 @@ def retention(pages: DataFrame) -> DataFrame:
     counts = visits.groupBy("cohort", "day").agg(F.count("*").alias("active_count"))
     sized = counts.withColumn("cohort_size", F.max("active_count").over(Window.partitionBy("cohort")))
     return sized.withColumn("cohort_date", day_text("cohort")).selectExpr(
-        *("cohort_date", "CAST(day - cohort AS INT) AS day_offset"),
-        *("active_count", "cohort_size", "active_count / cohort_size AS retention"),
+        "cohort_date", "CAST(day - cohort AS INT) AS day_offset",
+        "active_count", "cohort_size", "active_count / cohort_size AS retention",
     )
 
 

@@ -14,25 +14,20 @@ RETURN_AFTER_DAYS = 8
 _SEGMENT = ["vc", "ch", "ar", "is_new"]
 
 
-def _windows(length_ms: int, dimensions: list[str], measures: list[str], count: str) -> Windows:
-    columns = ["stt", *dimensions, "edt", "cur_date", *measures]
-    return Windows("ts", length_ms, dimensions, count, lambda sums: sums.select(*columns))
-
-
 def _segmented_views(pages: DataFrame) -> DataFrame:
     return pages.selectExpr(
-        *("seq", "mid", "ts", *[f"common.{name}" for name in _SEGMENT]),
+        "seq", "mid", "ts", *[f"common.{name}" for name in _SEGMENT],
         "IF(coalesce(page.last_page_id, '') = '', 1, 0) AS sv_ct",
         "coalesce(page.during_time, 0) AS dur_sum",
     )
 
 
 PAGE_VIEWS = DailyFirsts(
-    _windows(10_000, _SEGMENT, ["uv_ct", "sv_ct", "pv_ct", "dur_sum"], count="pv_ct"),
+    Windows.plain("ts", 10_000, _SEGMENT, ["uv_ct", "sv_ct", "pv_ct", "dur_sum"]),
     entity=["mid"],
     select=_segmented_views,
-    count_firsts=lambda firsts: firsts.selectExpr("ts", *_SEGMENT, "1 uv_ct", "0 sv_ct", "0 pv_ct", "0 dur_sum"),
-    count_all=lambda views: views.selectExpr("ts", *_SEGMENT, "0 uv_ct", "sv_ct", "1 pv_ct", "dur_sum"),
+    count_firsts=lambda firsts: firsts.selectExpr("ts", *_SEGMENT, "1 AS uv_ct"),
+    count_all=lambda views: views.selectExpr("ts", *_SEGMENT, "sv_ct", "1 AS pv_ct", "dur_sum"),
 )
 
 
@@ -42,14 +37,14 @@ def stream_page_views(spark: SparkSession, run: StreamRun, delay_ms: int = 1000)
 
 
 def traffic_page_view_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitors, sessions, views and viewing time per app version, channel, area and visitor kind in ten-second windows."""
+    """Visitors, sessions, views and viewing time in ten-second windows, by version, channel, area and visitor kind."""
     return stream_page_views(spark, StreamRun.replay(spark, data_dir, "page_log")).finish()
 
 
 _ENTRY_PAGES = ("home", "good_detail")
 
 HOME_AND_DETAIL_VISITORS = DailyFirsts(
-    _windows(3000, [], [f"{page}_uv_ct" for page in _ENTRY_PAGES], count="home_uv_ct + good_detail_uv_ct"),
+    Windows.plain("ts", 3000, [], [f"{page}_uv_ct" for page in _ENTRY_PAGES]),
     entity=["mid", "page_id"],
     select=lambda pages: pages.where(F.col("page.page_id").isin(*_ENTRY_PAGES)).select("mid", "page.page_id", "ts"),
     count_firsts=lambda firsts: firsts.selectExpr(
@@ -70,7 +65,8 @@ def home_detail_visitor_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logins(pages: DataFrame) -> DataFrame:
     """A known user's view that follows the login page, or opens a session already logged in."""
-    return pages.where("common.uid <> '' AND coalesce(page.last_page_id, '') IN ('', 'login')").select("common.uid", "ts")
+    logins = pages.where("common.uid <> '' AND coalesce(page.last_page_id, '') IN ('', 'login')")
+    return logins.select("common.uid", "ts")
 
 
 def _count_logins(firsts: DataFrame) -> DataFrame:
@@ -81,7 +77,7 @@ def _count_logins(firsts: DataFrame) -> DataFrame:
 
 
 LOGINS = DailyFirsts(
-    _windows(3 * 3_600_000, [], ["uu_ct", "back_ct"], count="uu_ct"),
+    Windows.plain("ts", 3 * 3_600_000, [], ["uu_ct", "back_ct"]),
     entity=["uid"],
     select=_logins,
     count_firsts=_count_logins,
@@ -104,7 +100,7 @@ def stream_closed_page_counts(
 ) -> StreamJob:
     """Append each window's page counts once, when the watermark closes it; rows that come later are dropped.
 
-    Unlike the other window jobs this one never revises a row, so the delay also applies between the batches of a replay.
+    Unlike the other window jobs it never revises a row, so the delay also applies between the batches of a replay.
     """
     views = run.read(spark, "page_log").selectExpr(
         "timestamp_millis(ts) AS event_time", "page.page_id", "coalesce(page.during_time, 0) AS during_time"

@@ -28,7 +28,7 @@ from tillhouse.sources.tables import check_schema, read_table
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table: ``build`` makes it from its ``inputs``, which are source tables or earlier warehouse tables."""
+    """A warehouse table: ``build`` makes it from its ``inputs``, which are sources or earlier warehouse tables."""
 
     layer: str
     inputs: tuple[str, ...]
@@ -45,7 +45,8 @@ def _cancellations(lines: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _payments(lines: DataFrame, changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     succeeded = read_extracts(changes, [facts.successes(table) for table in facts.PAYMENT_TABLES])
-    return reduce(DataFrame.union, [facts.paid_lines(lines, rows, dictionary, table) for table, rows in succeeded.items()])
+    paid = [facts.paid_lines(lines, rows, dictionary, table) for table, rows in succeeded.items()]
+    return reduce(DataFrame.union, paid)
 
 
 def _refunds(changes: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
-"""Session set-up, and the shared scratch space in which jobs cut their lineage."""
+"""Session set-up, the shared scratch space in which jobs cut their lineage, and running Spark jobs side by side."""
 
 from __future__ import annotations
 
 import sys
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sinks.files import TemporaryFolder
+from tillhouse.sinks.files import NO_SUCCESS_MARKER, TemporaryFolder
 
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -54,6 +56,16 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of independent actions, run at once so that one's tasks fill the cores that another leaves idle.
+
+    They belong to the caller's job group and scratch scope. A failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The application's folder below ``spark.checkpoint.dir``; only a local session may leave that unset."""
     context = spark.sparkContext
@@ -87,14 +99,26 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, so that later steps get its size and can prune its columns."""
+    """Compute ``rows`` once into a scratch table on shared storage, where it survives the loss of an executor.
+
+    Unlike after ``checkpoint()``, later steps know the table's size and can prune its columns.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` on shared storage, where it survives the loss of an executor."""
+    """Cut the lineage of ``rows`` on shared storage. It is the lighter way for the passes of a loop."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of the block. Their lineage stays, so lost ones are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

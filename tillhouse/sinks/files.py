@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 
+# The write option for folders whose completeness is known in another way.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Location:
     """A file or folder, addressed as Spark addresses it."""
@@ -13,11 +17,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self.path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._path = self._path_class(child.path)
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -25,11 +33,20 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def is_posix(self) -> bool:
+        """Whether this lies on a local or mounted disk, and not on HDFS or an object store."""
+        return self._system.getScheme() == "file"
+
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if the folder doesn't exist."""
+        """The names of the folder's entries; none if it doesn't exist. All cross from the JVM in one call."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def rename(self, target: Location) -> None:
         """Give this entry the name ``target``, which must be free."""
@@ -53,6 +70,9 @@ class Location:
         finally:
             stream.close()
 
+    def _java(self, class_name: str):
+        return getattr(self.spark.sparkContext._jvm, class_name)
+
 
 class TemporaryFolder(Location):
     """A new folder with a unique name, removed when it is released or the application ends.
@@ -62,9 +82,10 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+        self._made = self._path
+        self.make_folder()
+        self._system.deleteOnExit(self._made)
 
     def release(self) -> None:
-        self._system.delete(self._path, True)
-        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

@@ -10,14 +10,14 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tillhouse.sinks.files import Location
+from tillhouse.sinks.files import NO_SUCCESS_MARKER, Location
 
 BATCH = "batch"
 
@@ -39,7 +39,7 @@ def _part_name(column: str, value: str) -> str:
 def _parts(folder: Location, column: str) -> dict[str, str]:
     """The names of a folder's partition folders by their values."""
     prefix = f"{column}="
-    found = {unquote(name[len(prefix) :]): name for name in folder.names() if name.startswith(prefix)}
+    found = {unquote(name.removeprefix(prefix)): name for name in folder.names() if name.startswith(prefix)}
     return {"" if value == _EMPTY_VALUE else value: name for value, name in found.items()}
 
 
@@ -48,32 +48,8 @@ def _with_empty_value(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.coalesce(column, F.lit("")))
 
 
-def _reader(spark: SparkSession, file_format: str, schema: StructType) -> DataFrameReader:
-    return spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format]).schema(schema)
-
-
-def _stored_schema(folder: Location) -> StructType:
-    return StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
-
-
-def _stage(
-    rows: DataFrame, root: Location, file_format: str, column: str | None, always: Iterable[str], options: dict
-) -> Location:
-    """Write rows to a new hidden folder, with their schema, so that even an empty batch can be read."""
-    staged = root / f"_staged-{uuid.uuid4().hex}"
-    writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format], **options)
-    (writer.partitionBy(column) if column else writer).save(staged.path)
-    (staged / _SCHEMA_FILE).write_text(rows.schema.json())
-    if column:
-        part_schema = StructType([field for field in rows.schema if field.name != column]).json()
-        names = {value: _part_name(column, value) for value in always} | _parts(staged, column)
-        for name in names.values():
-            (staged / f"{name}/{_SCHEMA_FILE}").write_text(part_schema)
-    return staged
-
-
 class BatchFolder:
-    """An append-only output laid out as ``path/batch=<number>``."""
+    """An append-only output laid out as ``path/batch=<number>``. Each batch holds its schema, so it may be empty."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
@@ -84,19 +60,32 @@ class BatchFolder:
         """The numbers of the finished batches, ascending."""
         return sorted(int(number) for number in _parts(self.location, BATCH))
 
+    def folder_of(self, batch_id: int) -> Location:
+        return self.location / f"{BATCH}={batch_id}"
+
     def path_of(self, batch_id: int) -> str:
         return f"{self.location.path}/{BATCH}={batch_id}"
 
     def has(self, batch_id: int) -> bool:
-        return Location(self.spark, self.path_of(batch_id)).exists()
+        return self.folder_of(batch_id).exists()
+
+    def stage(self, rows: DataFrame, partition_by: str | None, always: Collection[str], **options) -> Location:
+        """Write rows to a new hidden folder; the partitions in ``always`` get a folder even without rows."""
+        staged = self.location / f"_staged-{uuid.uuid4().hex}"
+        options = _FORMAT_OPTIONS[self.file_format] | NO_SUCCESS_MARKER | options
+        rows.write.save(staged.path, self.file_format, partitionBy=partition_by, **options)
+        (staged / _SCHEMA_FILE).write_text(rows.schema.json())
+        if always:
+            for value in set(always) - _parts(staged, partition_by).keys():
+                (staged / _part_name(partition_by, value)).make_folder()
+        return staged
 
     def append(
         self, rows: DataFrame, batch_id: int, partition_by: str | None = None, always: Collection[str] = (), **options
     ) -> None:
-        """Store a batch unless it is there already; the partitions in ``always`` get a folder even without rows."""
+        """Store a batch unless it is there already."""
         if not self.has(batch_id):
-            staged = _stage(rows, self.location, self.file_format, partition_by, always, options)
-            staged.rename(Location(self.spark, self.path_of(batch_id)))
+            self.stage(rows, partition_by, always, **options).rename(self.folder_of(batch_id))
 
     def publish(self, rows: DataFrame, partition_by: str | None = None, always: Collection[str] = ()) -> DataFrame:
         """Store rows as the next complete version of a table, and return them as stored."""
@@ -105,9 +94,14 @@ class BatchFolder:
         stored = self.read_batch(version)
         return _with_empty_value(stored, partition_by) if partition_by else stored
 
+    def schema(self, batch_id: int) -> StructType:
+        return StructType.fromJson(json.loads((self.folder_of(batch_id) / _SCHEMA_FILE).read_text()))
+
+    def reader(self, schema: StructType) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format]).schema(schema)
+
     def read_batch(self, batch_id: int) -> DataFrame:
-        path = self.path_of(batch_id)
-        return _reader(self.spark, self.file_format, _stored_schema(Location(self.spark, path))).load(path)
+        return self.reader(self.schema(batch_id)).load(self.path_of(batch_id))
 
     def read_newest(self, before: int | None = None) -> DataFrame | None:
         """The newest batch, or the newest with a number below ``before``; None if there is none."""
@@ -118,9 +112,8 @@ class BatchFolder:
         """The rows of the given batches, each with its batch number."""
         if not batch_ids:
             raise FileNotFoundError(f"nothing has been stored in {self.location.path}")
-        schema = _stored_schema(Location(self.spark, self.path_of(max(batch_ids)))).add(BATCH, LongType())
-        paths = [self.path_of(number) for number in batch_ids]
-        return _reader(self.spark, self.file_format, schema).option("basePath", self.location.path).load(paths)
+        reader = self.reader(self.schema(max(batch_ids)).add(BATCH, LongType()))
+        return reader.option("basePath", self.location.path).load([self.path_of(number) for number in batch_ids])
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -155,24 +148,30 @@ class SplitFolder:
         """Give each part its rows of a batch; after a failure, only the parts that still lack them."""
         if self._finished.has(batch_id):
             return
-        staged = _stage(rows, self.location, self.file_format, self.column, always, options)
+        staged = self._finished.stage(rows, self.column, always, **options)
+        part_schema = self._without_column(rows.schema).json()
         for value, name in _parts(staged, self.column).items():
-            target = Location(self.spark, f"{self.path_of(value)}/{BATCH}={batch_id}")
+            target = self.location / f"{_part_name(self.column, value)}/{BATCH}={batch_id}"
             if not target.exists():
+                (staged / f"{name}/{_SCHEMA_FILE}").write_text(part_schema)
                 (staged / name).rename(target)
-        staged.rename(Location(self.spark, self._finished.path_of(batch_id)))
+        staged.rename(self._finished.folder_of(batch_id))
 
     def read(self, newest_only: bool = False) -> DataFrame:
         """The rows of all parts with their batch numbers; with ``newest_only``, of each part's newest batch."""
         finished = self.batches()
         if not finished:
             raise FileNotFoundError(f"nothing has been stored in {self.location.path}")
-        written = _stored_schema(Location(self.spark, self._finished.path_of(finished[-1])))
-        schema = StructType([field for field in written if field.name != self.column])
+        schema = self._without_column(self._finished.schema(finished[-1]))
         schema = schema.add(self.column, StringType()).add(BATCH, LongType())
-        parts = [self.part(value) for value in self.values()]
-        paths = [part.path_of(number) for part in parts for number in part.batches()[-1 if newest_only else 0 :]]
-        if not paths:
+        values = self.values()
+        if not values:
             return self.spark.createDataFrame([], schema)
-        stored = _reader(self.spark, self.file_format, schema).option("basePath", self.location.path).load(paths)
+        paths = [self.location.path]
+        if newest_only:
+            paths = [part.path_of(number) for part in map(self.part, values) for number in part.batches()[-1:]]
+        stored = self._finished.reader(schema).option("basePath", self.location.path).load(paths)
         return _with_empty_value(stored, self.column)
+
+    def _without_column(self, schema: StructType) -> StructType:
+        return StructType([field for field in schema if field.name != self.column])

@@ -50,12 +50,15 @@ class KeyedTable:
         self.compact(batch_id)
 
     def compact(self, batch_id: int) -> None:
-        """Merge the run of batches that ends with this one into one folder, if such a run is complete."""
+        """Merge the run of batches that ends with this one into one folder, if such a run is complete.
+
+        Its files are sorted by key, so that Parquet's page index lets a lookup skip what lies outside its range.
+        """
         first = self._run_start(batch_id)
         if first < batch_id:
             rows, pieces = self._stored(batch_id + 1, since=first)
             if pieces > 1:
-                self._compacted.append(self._merged(rows, pieces), batch_id)
+                self._compacted.append(self._merged(rows, pieces).sortWithinPartitions(*self.keys), batch_id)
 
     def read(self) -> DataFrame:
         """The table's current rows."""

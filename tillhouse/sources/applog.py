@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType, VariantType
 
-from tillhouse.sources.schemas import COMMON, LOG_MEMBERS, LONG, TEXT, fields_of, record
+from tillhouse.sources.schemas import COMMON, ENTRIES, LOG_MEMBERS, LONG, TEXT, fields_of, record
 from tillhouse.sources.tables import read_table, use_all_cores
 from tillhouse.sources.topics import evaluated_once
 
@@ -59,6 +59,12 @@ def parse_lines(lines: DataFrame, *members: str) -> DataFrame:
     )
 
 
+def undeclared_members(line: str) -> Column:
+    """A record's top-level members that the schema doesn't declare, as a map from name to text."""
+    members = F.from_json(line, ENTRIES)
+    return F.map_filter(members, lambda name, _: ~name.isin("common", "ts", *LOG_MEMBERS))
+
+
 def valid_records(lines: DataFrame, *members: str) -> DataFrame:
     """The valid records among raw lines, with the columns of :func:`parse_lines`."""
     return parse_lines(lines, *members).where("reason IS NULL").drop("reason")

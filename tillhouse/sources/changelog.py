@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.picks import latest
 from tillhouse.session import scratch_folder
-from tillhouse.sinks.folders import BatchFolder
+from tillhouse.sinks.folders import SplitFolder
 
 CHANGE_ORDER = ("ts_ms", "seq")
 SHOP_DATABASE = "shop"
@@ -82,21 +82,45 @@ class Extract:
     def columns(self) -> list[str]:
         return list(dict.fromkeys([*self.key, *self.entries, *CHANGE_ORDER]))
 
-    def tag(self) -> Column:
-        """The name and key under which a message belongs to this extract; null if it doesn't."""
+    def own_columns(self, messages: DataFrame) -> DataFrame:
+        return messages.selectExpr("row_key", *self.columns)
+
+    def selects(self) -> Column:
+        """Whether a message, with its ``source_table`` as a column, is one of this extract's."""
+        in_table = F.expr(f"source_table = '{self.table}'")
+        return in_table if self.where is None else in_table & self.where
+
+    def row_key(self) -> str:
+        """The SQL for a message's key as one text; null if a part of it is missing."""
         parts = ["CAST(ts_ms AS STRING)" if name == "ts_ms" else f"after['{name}']" for name in self.key]
-        key = parts[0] if len(parts) == 1 else f"to_json(array({', '.join(parts)}))"
-        belongs = (source_table() == self.table) & F.expr(" AND ".join(f"{part} IS NOT NULL" for part in parts))
-        belongs = belongs if self.where is None else belongs & self.where
-        return F.when(belongs, F.expr(f"named_struct('extract', '{self.name}', 'row_key', {key})"))
+        if len(parts) == 1:
+            return parts[0]
+        complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
+        return f"IF({complete}, to_json(array({', '.join(parts)})), NULL)"
 
 
 def extract_messages(changes: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
-    """The messages of several extracts from one scan of the log, marked with ``extract`` and ``row_key``."""
-    names = dict.fromkeys(name for extract in extracts for name in extract.columns if name not in CHANGE_ORDER)
-    relevant = changes.where(source_table().isin(*{extract.table for extract in extracts}) & F.expr("op <> 'd'"))
-    tagged = relevant.withColumn("tag", F.explode(F.array(*[extract.tag() for extract in extracts])))
-    return tagged.where("tag IS NOT NULL").selectExpr("tag.*", *entries(*names), *CHANGE_ORDER)
+    """The messages of several extracts from one scan of the log, marked with ``extract`` and ``row_key``.
+
+    There is a column for every entry of every extract, but a message is only searched for those of its own.
+    """
+    needed_by: dict[str, list[str]] = {}
+    for extract in extracts:
+        for name in extract.columns:
+            needed_by.setdefault(name, []).append(f"'{extract.name}'")
+    values = [
+        f"IF(extract IN ({', '.join(owners)}), after['{name}'], NULL) AS `{name}`"
+        for name, owners in needed_by.items()
+        if name not in CHANGE_ORDER
+    ]
+    keys = " ".join(f"WHEN '{extract.name}' THEN {extract.row_key()}" for extract in extracts)
+    names = F.array(*[F.when(extract.selects(), extract.name) for extract in extracts])
+
+    images = changes.where("op <> 'd'").withColumn("source_table", source_table())
+    relevant = images.where(F.col("source_table").isin([extract.table for extract in extracts]))
+    marked = relevant.withColumn("extract", F.explode(names)).where("extract IS NOT NULL")
+    messages = marked.selectExpr("extract", f"CASE extract {keys} END AS row_key", *values, *CHANGE_ORDER)
+    return messages.where("row_key IS NOT NULL")
 
 
 def last_messages(messages: DataFrame) -> DataFrame:
@@ -106,17 +130,15 @@ def last_messages(messages: DataFrame) -> DataFrame:
 
 def by_extract(messages: DataFrame, extracts: Sequence[Extract]) -> dict[str, DataFrame]:
     """The rows of :func:`extract_messages` as one DataFrame per extract."""
-    return {
-        extract.name: messages.where(f"extract = '{extract.name}'").select("row_key", *extract.columns)
-        for extract in extracts
-    }
+    return {extract.name: extract.own_columns(messages.where(f"extract = '{extract.name}'")) for extract in extracts}
 
 
 def read_extracts(changes: DataFrame, extracts: Sequence[Extract]) -> dict[str, DataFrame]:
     """The rows of several extracts by name, at the cost of one scan and one shuffle for all of them."""
     spark = changes.sparkSession
-    folder = BatchFolder(spark, scratch_folder(spark, "extracts"))
-    return by_extract(folder.publish(last_messages(extract_messages(changes, extracts)), "extract"), extracts)
+    folder = SplitFolder(spark, scratch_folder(spark, "extracts"), "extract")
+    folder.append(last_messages(extract_messages(changes, extracts)), 0, always=[extract.name for extract in extracts])
+    return {extract.name: extract.own_columns(folder.part(extract.name).read_batch(0)) for extract in extracts}
 
 
 def latest_images(changes: DataFrame, table: str, *names: str) -> DataFrame:

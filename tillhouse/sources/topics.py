@@ -1,9 +1,8 @@
 """Message topics as typed streams. Every job sees the same columns, whatever carries the messages.
 
 ``parquet``   files with the topic's declared columns
-``json``      files with one JSON message per line
-``messages``  Parquet files with ``seq``, ``arrived_at``, ``key`` and the JSON text ``value``
-``kafka``     a topic given as ``host:port,host:port/topic``; needs Spark's Kafka connector on the class path
+``json``      files with one JSON message per line; jobs that follow arrival order need it to state its ``seq``
+``kafka``     a topic given as ``kafka://host:port,host:port/topic``; needs Spark's Kafka connector on the class path
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.sinks.files import Location
 from tillhouse.sources.schemas import ARRIVAL, COMMON, SCHEMAS, TEXT, fields_of, record
 
-FORMATS = ("parquet", "json", "messages", "kafka")
+FORMATS = ("parquet", "json", "kafka")
+KAFKA_PREFIX = "kafka://"
 
-_MESSAGE = record(**ARRIVAL, key=TEXT, value=TEXT)
 _MAX_KAFKA_PARTITIONS = 4096
 
 
@@ -39,10 +38,8 @@ def read_topic(
         location = f"{folder or '.'}/{{{name}}}"
     if topic_format == "parquet":
         return reader.schema(SCHEMAS[topic]).parquet(location)
-    if topic_format == "messages":
-        return decode(reader.schema(_MESSAGE).parquet(location), topic)
     lines = reader.text(location).select(
-        F.xxhash64("value").alias("seq"),
+        F.shiftrightunsigned(F.xxhash64("value"), 3).alias("seq"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.lit(None).cast("string").alias("key"),
         "value",
@@ -50,11 +47,17 @@ def read_topic(
     return decode(lines, topic)
 
 
-def kafka_options(location: str, batch_limit: int | None = None) -> dict[str, str]:
-    """The reader options for ``host:port,host:port/topic``."""
-    brokers, _, topic = location.rpartition("/")
+def kafka_address(location: str) -> tuple[str, str]:
+    """The brokers and the topic of ``kafka://host:port,host:port/topic``."""
+    brokers, _, topic = location.removeprefix(KAFKA_PREFIX).rpartition("/")
     if not brokers or not topic:
-        raise ValueError(f"a Kafka location looks like host:port/topic, not {location!r}")
+        raise ValueError(f"a Kafka location looks like {KAFKA_PREFIX}host:port/topic, not {location!r}")
+    return brokers, topic
+
+
+def kafka_options(location: str, batch_limit: int | None = None) -> dict[str, str]:
+    """The options for reading a Kafka topic from its start."""
+    brokers, topic = kafka_address(location)
     options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
     return options | ({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {})
 

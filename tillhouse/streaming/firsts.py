@@ -62,4 +62,6 @@ class DailyFirsts:
         return rows.groupBy("day", *self.entity).agg(F.min(time).alias(time))
 
     def _with_all(self, contributions: DataFrame, rows: DataFrame) -> DataFrame:
-        return contributions if self.count_all is None else contributions.unionByName(self.count_all(rows))
+        if self.count_all is None:
+            return contributions
+        return contributions.unionByName(self.count_all(rows), allowMissingColumns=True)

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.picks import latest
+from tillhouse.session import side_by_side
 from tillhouse.sinks.folders import BatchFolder, SplitFolder
 from tillhouse.sinks.tables import DELETED, KeyedTable
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, extract_messages, last_messages, read_extracts
@@ -68,7 +69,10 @@ class StarState:
         self._folder.append(last_messages(messages), batch_id, always=self._tables)
         for table in self._tables.values():
             table.compact(batch_id)
-        return {extract.name: _own(self._tables[extract.name].written(batch_id), extract) for extract in self.star.extracts}
+        return {
+            extract.name: extract.own_columns(self._tables[extract.name].written(batch_id))
+            for extract in self.star.extracts
+        }
 
     def related(self, new: Inputs, batch_id: int) -> Inputs | None:
         """The stored root rows that new messages touch, with all that is linked to them or to the new root rows.
@@ -87,12 +91,13 @@ class StarState:
             owners = changed.select(link.column).union(replaced.select(link.column)).toDF(link.root_column)
             touched = touched.union(root_versions.join(owners, link.root_column, "left_semi").select("row_key"))
         # Written out, these rows are found once, and their known size lets Spark broadcast them when they are few.
-        self._touched.append(last_per_key(_own(root_versions, root).join(touched, "row_key", "left_semi")), batch_id)
+        touched_versions = root.own_columns(root_versions).join(touched, "row_key", "left_semi")
+        self._touched.append(last_per_key(touched_versions), batch_id)
 
         found = {root.name: self._touched.read_batch(batch_id)}
         roots = found[root.name].unionByName(new[root.name])
         for link in self.star.links:
-            versions = _own(self._tables[link.extract.name].versions(batch_id), link.extract)
+            versions = link.extract.own_columns(self._tables[link.extract.name].versions(batch_id))
             linked = versions.join(roots.select(F.col(link.root_column).alias(link.column)), link.column, "left_semi")
             if link.column not in link.extract.key:
                 linked = versions.join(linked, "row_key", "left_semi")
@@ -104,10 +109,6 @@ def last_per_key(messages: DataFrame) -> DataFrame:
     return latest(messages, ["row_key"], CHANGE_ORDER)
 
 
-def _own(messages: DataFrame, extract: Extract) -> DataFrame:
-    return messages.select("row_key", *extract.columns)
-
-
 def stream_star(
     spark: SparkSession, run: StreamRun, star: Star, builds: Mapping[str, Build], key: str = "id"
 ) -> StreamJob:
@@ -124,12 +125,15 @@ def stream_star(
         stored = state.related(inputs, batch_id)
         if stored is not None:
             inputs = {name: last_per_key(rows.unionByName(stored[name])) for name, rows in inputs.items()}
-        for table, build in tables.items():
-            rows = build(inputs).withColumn(DELETED, F.lit(False))
+
+        def update(table: KeyedTable) -> None:
+            rows = tables[table](inputs).withColumn(DELETED, F.lit(False))
             if stored is not None:
                 touched = inputs[star.root.name].select(F.col("row_key").alias(key))
                 rows = touched.join(rows, key, "left").fillna({DELETED: True}).select(*rows.columns)
             table.upsert(rows, batch_id)
 
+        side_by_side(spark, *[partial(update, table) for table in tables])
+
     query = run.for_each_batch(extract_messages(run.read(spark, "db_changes"), star.extracts), step)
     return StreamJob(query, lambda: reduce(DataFrame.unionByName, [table.read() for table in tables]))

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import default_settings, is_local, scratch_folder, scratch_scope
+from tillhouse.session import cached, default_settings, is_local, scratch_folder, scratch_scope
 from tillhouse.sinks.files import Location
 from tillhouse.sources.tables import table_path
-from tillhouse.sources.topics import read_topic
+from tillhouse.sources.topics import KAFKA_PREFIX, read_topic
 
-# Spark's own state goes to RocksDB, where it may outgrow the heap, unless the session chooses otherwise.
+# The settings below are defaults; those that the session sets itself are left alone.
+
+# Spark's own state goes to RocksDB, where it may outgrow the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +24,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a POSIX disk a plain rename is atomic, and Hadoop keeps checksums of its own. Spark's defaults would add a second
+# set, and start several processes for every file of the checkpoint.
+_POSIX_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 BatchStep = Callable[[DataFrame, int], None]
 
 
@@ -72,22 +84,28 @@ class StreamRun:
         return f"{self.checkpoint}/tables/{name}"
 
     def for_each_batch(self, stream: DataFrame, step: BatchStep) -> StreamingQuery:
-        """Start passing the batches of a stream without state to ``step``, which may get a batch a second time."""
-        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(scratch_scope()(step)), {})
+        """Start passing the batches of a stream without state to ``step``, which may get a batch a second time.
+
+        A step may use its batch several times. Parquet is simply scanned again; messages are decoded only once.
+        """
+        keep = nullcontext if self.input_format == "parquet" else cached
+
+        def run_step(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(), keep(batch):
+                step(batch, batch_id)
+
+        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(run_step), {})
 
     def for_each_update(self, aggregate: DataFrame, step: BatchStep) -> StreamingQuery:
         """Start passing the rows that each batch changes in a streaming aggregate to ``step``."""
 
-        @scratch_scope()
-        def step_on_cached(updates: DataFrame, batch_id: int) -> None:
+        def run_step(updates: DataFrame, batch_id: int) -> None:
             # Reading a batch commits its state, so it is read exactly once, whatever the step skips or repeats.
-            updates.persist().count()
-            try:
+            with scratch_scope(), cached(updates):
+                updates.count()
                 step(updates, batch_id)
-            finally:
-                updates.unpersist()
 
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(step_on_cached)
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(run_step)
         return self._start(aggregate.sparkSession, writer, _STATE_SETTINGS)
 
     def append_files(self, stream: DataFrame, file_format: str = "parquet") -> StreamJob:
@@ -98,8 +116,12 @@ class StreamRun:
         return StreamJob(query, lambda: spark.read.format(file_format).schema(stream.schema).load(self.output))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
-        if Location(spark, self.output).names() and not Location(spark, f"{self.checkpoint}/metadata").exists():
+        checkpoint = Location(spark, self.checkpoint)
+        outputs = [] if self.output.startswith(KAFKA_PREFIX) else [Location(spark, self.output)]
+        if not (checkpoint / "metadata").exists() and any(output.names() for output in outputs):
             raise FileExistsError(f"{self.output} holds the output of another checkpoint than {self.checkpoint}")
+        if all(folder.is_posix() for folder in (checkpoint, *outputs)):
+            settings = settings | _POSIX_SETTINGS
         if is_local(spark):
             settings = settings | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         trigger = {"processingTime": f"{self.interval_ms} milliseconds"} if self.live else {"availableNow": True}

@@ -24,15 +24,23 @@ from tillhouse.streaming.run import StreamJob, StreamRun
 class Windows:
     """The shape of a windowed result.
 
-    ``time`` names the epoch milliseconds that place a row. A window is shown while the sum ``count`` is above zero.
-    ``present`` turns the sums, labelled with ``stt``, ``edt`` and ``cur_date``, into the published rows.
+    ``time`` names the epoch milliseconds that place a row. ``present`` turns the sums, labelled with ``stt``, ``edt``
+    and ``cur_date``, into the published rows. If corrections can empty a window, ``is_filled`` is the SQL condition
+    that a published row meets until then.
     """
 
     time: str
     length_ms: int
     dimensions: Sequence[str]
-    count: str
     present: Callable[[DataFrame], DataFrame]
+    is_filled: str = "true"
+
+    @classmethod
+    def plain(cls, time: str, length_ms: int, dimensions: Sequence[str], measures: Sequence[str]) -> Windows:
+        """Windows that publish their sums as they are, and are empty once all are zero."""
+        columns = ["stt", *dimensions, "edt", "cur_date", *measures]
+        is_filled = " OR ".join(f"{name} <> 0" for name in measures)
+        return cls(time, length_ms, dimensions, lambda sums: sums.selectExpr(*columns), is_filled)
 
     @property
     def keys(self) -> list[str]:
@@ -65,7 +73,7 @@ def stream_totals(
     """
     spark = stream.sparkSession
     sums = KeyedTable(spark, run.state("window_sums"), windows.keys, lambda rows: summed(rows, windows.keys))
-    published = BatchFolder(spark, run.output, "json")
+    published = KeyedTable(spark, run.output, ["stt", *windows.dimensions], file_format="json")
     clock = BatchFolder(spark, run.state("newest_time"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -73,15 +81,16 @@ def stream_totals(
             batch = _in_open_windows(batch, batch_id, windows, clock, delay_ms)
         sums.upsert(windows.place(contribute(batch, batch_id)), batch_id)
         _, changed = sums.before_and_after(batch_id)
-        published.append(windows.rows(changed), batch_id)
+        published.upsert(windows.rows(changed), batch_id)
 
-    return StreamJob(run.for_each_batch(stream, step), lambda: windows.rows(sums.read().where(f"{windows.count} > 0")))
+    return StreamJob(run.for_each_batch(stream, step), lambda: published.read().where(windows.is_filled))
 
 
 def _in_open_windows(batch: DataFrame, batch_id: int, windows: Windows, clock: BatchFolder, delay_ms: int) -> DataFrame:
     """The newest time is stored per batch, so a retry drops the same rows, and a replay can be continued live."""
     earlier = clock.read_newest(before=batch_id)
-    clock.append(with_stored(batch.select(windows.time), earlier).agg(F.max(windows.time).alias(windows.time)), batch_id)
+    times = with_stored(batch.select(windows.time), earlier)
+    clock.append(times.agg(F.max(windows.time).alias(windows.time)), batch_id)
     newest = None if earlier is None else earlier.first()[0]
     if newest is None:
         return batch
