@@ -9,6 +9,7 @@ from tillhouse.plans.dimensions.sync import stream_dimensions
 from tillhouse.plans.ingest.routing import stream_routed_facts
 from tillhouse.plans.texts.comments import stream_comments
 from tillhouse.plans.texts.searches import stream_keywords
+from tillhouse.plans.trade.facts import stream_order_lines
 from tillhouse.plans.trade.payments import stream_settled_lines
 from tillhouse.plans.trade.windows import stream_province_orders
 from tillhouse.plans.traffic.windows import (
@@ -21,9 +22,9 @@ HOME = {"page_id": "home"}
 
 
 @contextmanager
-def live(spark, folder, topic, start, *arguments, **options):
+def live(spark, folder, topic, start, *arguments, memory_ms=None, **options):
     """A running job, as a function that delivers rows, waits until they are processed and returns the job."""
-    job = start(spark, run_on(folder, topic, live=True, interval_ms=50), *arguments, **options)
+    job = start(spark, run_on(folder, topic, live=True, interval_ms=50, memory_ms=memory_ms), *arguments, **options)
 
     def send(*rows):
         deliver(folder, topic, list(rows))
@@ -110,6 +111,21 @@ def test_the_payment_join_forgets_rows_that_can_no_longer_match(spark, tmp_path)
     assert sorted_rows(job.read().groupBy("payment_seq").count()) == [(40, 20), (51, 1)]
 
 
+def test_a_join_with_a_memory_matches_recent_rows_only(spark, tmp_path):
+    def order(seq, order_id):
+        return change(seq, "order_info", "c", {"id": order_id})
+
+    def line(seq, order_id):
+        return change(seq, "order_detail", "c", {"id": f"line of {order_id}", "order_id": order_id})
+
+    with live(spark, tmp_path, "db_changes", stream_order_lines, memory_ms=50) as send:
+        send(order(1, "old"))
+        send(order(2, "recent"))
+        send(order(3, "newest"))
+        job = send(line(4, "old"), line(5, "recent"), line(6, "newest"))
+    assert sorted_rows(job.read().select("order_id")) == [("newest",), ("recent",)]
+
+
 def test_changed_rules_apply_without_a_restart(spark, tmp_path):
     fields = {"source_table": "t", "source_type": "c", "sink_columns": "id", "sink_row_key": "id"}
     for kind, start in (("dim", stream_dimensions), ("fact", stream_routed_facts)):

@@ -14,7 +14,7 @@ from tillhouse.operators.bayes import classify
 from tillhouse.operators.frequent import frequent_values
 from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.holds import with_hold_start
-from tillhouse.operators.joins import as_of_join, attach, interval_join, match_keys
+from tillhouse.operators.joins import as_of_join, attach, having_key, interval_join, match_keys
 from tillhouse.operators.picks import earliest, latest
 from tillhouse.operators.sequences import MIN_BLOCK_ROWS, KeyOrder
 from tillhouse.operators.wide_integers import shift_point, sum_wide_integers
@@ -88,6 +88,12 @@ def test_spark_can_split_a_hot_key_that_is_attached_to_its_own_aggregate(spark,
     assert "skew=true" in final_plan(joined.groupBy("k").agg(F.sum(F.col("id") - F.col("first"))))
 
 
+def test_rows_having_a_key_are_kept_once(spark):
+    rows = frame(spark, "k string, n int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])
+    others = frame(spark, "k string", [("a",), ("a",), (None,)])
+    assert sorted_rows(having_key(rows, others, "k")) == [("a", 1), ("a", 2)]
+
+
 def test_null_matches_null_as_a_key(spark):
     left, right = frame(spark, "k string", [("a",), (None,), ("",)]), frame(spark, "k string, v int", [(None, 1)])
     assert sorted_rows(match_keys(left, right, ["k"])) == [(None, 1)]
@@ -106,12 +112,13 @@ def test_as_of_join(spark, either_path):
     assert bag(as_of_join(left, right, "k", "t", "id", "n")) == expected
 
 
-def test_interval_join_includes_both_ends_and_pairs_once(spark):
+@pytest.mark.parametrize("hot_keys", [[], ["a"]])
+def test_interval_join_includes_both_ends_and_pairs_once(spark, hot_keys):
     dice = Random(3)
     left, right = ([(dice.choice(["a", "b", None]), dice.randrange(-30, 30)) for _ in range(80)] for _ in "lr")
     expected = Counter((k, s, t) for k, s in left for other, t in right if k and k == other and s - 7 <= t <= s + 2)
     sides = frame(spark, "k string, s bigint", left), frame(spark, "k string, t bigint", right)
-    assert bag(interval_join(*sides, "k", "s", "t", before_ms=7, after_ms=2)) == expected
+    assert bag(interval_join(*sides, "k", "s", "t", before_ms=7, after_ms=2, hot_keys=hot_keys)) == expected
 
 
 @pytest.mark.parametrize(("most_per_list", "span"), [(1000, 70), (20, 70), (5, 250)])

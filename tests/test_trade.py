@@ -11,6 +11,7 @@ from tillhouse.plans.trade.carts import stream_cart_additions
 from tillhouse.plans.trade.corrections import order_join_correction_stream, stream_line_corrections
 from tillhouse.plans.trade.facts import stream_cancellations, stream_order_lines, stream_payments
 from tillhouse.plans.trade.feed import stream_current_lines, stream_expiring_bookings, stream_held_lines
+from tillhouse.plans.trade.payments import stream_settled_lines
 from tillhouse.plans.trade.reports import category_sales_ranking, export_province_totals
 from tillhouse.plans.trade.windows import stream_sku_bookings
 from tillhouse.sinks.folders import BatchFolder
@@ -96,6 +97,14 @@ def test_applying_the_corrections_gives_the_order_line_fact(spark, shop, tmp_pat
     assert_same_rows(current.finish().drop("seq"), run_sql(definition("order_detail_fact"), shop))
 
 
+def test_the_lines_of_a_hot_order_spread_over_tasks_and_each_meet_their_payment(spark, tmp_path):
+    paid = change(0, "payment_info", "u", {"order_id": "1", "payment_status": "1602"}, {"payment_status": "1601"})
+    deliver(tmp_path, "db_changes", [paid, *[_line(seq, "a", "1") for seq in range(1, 801)]])
+    pairs = stream_settled_lines(spark, run_on(tmp_path, "db_changes"), hot_orders=["1"]).finish()
+    assert sorted_rows(pairs.select("line_seq")) == [(seq,) for seq in range(1, 801)]
+    assert max(pq.read_metadata(path).num_rows for path in (tmp_path / "output").glob("part-*")) < 200
+
+
 def test_the_cart_topic_is_keyed_by_id(spark, tmp_path):
     deliver(tmp_path, "db_changes", [change(1, "cart_info", "u", {"id": "7", "sku_num": "1"}, {"sku_num": "4"})])
     stream_cart_additions(spark, run_on(tmp_path, "db_changes")).finish()

@@ -62,7 +62,9 @@ def _by_doubling(rows: DataFrame, key: str, time: str, length: int) -> DataFrame
     while not (leaving := jumps.where("is_start AND target IS NOT NULL")).isEmpty():
         onward = jumps.selectExpr(key, "at AS target", "target AS further")
         reached = leaving.selectExpr(key, "target AS at", "true AS is_reached")
-        doubled = jumps.join(onward, [key, "target"], "left").join(reached, [key, "at"], "left")
+        # A time without a target is joined with itself, which keeps it without one and doesn't pile up null keys.
+        landed = jumps.withColumn("target", F.coalesce("target", "at")).join(onward, [key, "target"])
+        doubled = landed.join(reached, [key, "at"], "left")
         is_start = "is_start OR is_reached IS NOT NULL AS is_start"
         jumps = materialize(doubled.selectExpr(key, "at", is_start, "further AS target"), "jumps")
 

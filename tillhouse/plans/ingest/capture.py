@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, StructType, TimestampType
 
 from tillhouse.functions.times import DAY_MS, day_date, epoch_day
 from tillhouse.operators.picks import latest
 from tillhouse.session import scratch_folder
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sources.changelog import CHANGE_ORDER, SHOP_DATABASE, changed_row
-from tillhouse.sources.schemas import SCHEMAS, fields_of
+from tillhouse.sources.schemas import ENTRIES, LONG, SCHEMAS, TEXT, fields_of, record
 from tillhouse.sources.tables import read_as, read_table, table_path
 from tillhouse.streaming.run import StreamJob, StreamRun
 
@@ -21,14 +21,17 @@ ENVELOPE = ("before", "after", "source", "op", "ts_ms")
 
 _SNAPSHOT_BATCH = -1
 
+# An envelope whose two images are left as JSON text.
+_UNOPENED_ENVELOPE = record(seq=LONG, source=ENTRIES, op=TEXT, ts_ms=LONG, before=TEXT, after=TEXT)
+
 
 def envelope_lines(changes: DataFrame, *extra: str) -> DataFrame:
     """Change messages as one JSON text each, in the column ``value``."""
     return changes.select(F.to_json(F.struct(*ENVELOPE, *extra), {"ignoreNullFields": "false"}).alias("value"))
 
 
-def _read_envelopes(topic: BatchFolder) -> DataFrame:
-    return topic.read().select(F.inline(F.array(F.from_json("value", SCHEMAS["db_changes"], {"mode": "FAILFAST"}))))
+def _read_envelopes(topic: BatchFolder, schema: StructType = SCHEMAS["db_changes"]) -> DataFrame:
+    return topic.read().select(F.inline(F.array(F.from_json("value", schema, {"mode": "FAILFAST"}))))
 
 
 def _to_wire(value: Column, kind: DataType) -> Column:
@@ -159,7 +162,7 @@ def stream_database(spark: SparkSession, run: StreamRun, snapshot_ms: int | None
         topic.append(tail, batch_id)
 
     tail = envelope_lines(run.read(spark, "db_changes").where(~in_snapshot), "seq")
-    return StreamJob(run.for_each_batch(tail, step), lambda: _read_envelopes(topic))
+    return StreamJob(run.for_each_batch(tail, step), lambda: _read_envelopes(topic, _UNOPENED_ENVELOPE))
 
 
 def database_log_capture(spark: SparkSession, data_dir: str, snapshot_ms: int | None = None) -> DataFrame:
@@ -167,7 +170,14 @@ def database_log_capture(spark: SparkSession, data_dir: str, snapshot_ms: int |
     if snapshot_ms is None:
         snapshot_ms = read_table(spark, data_dir, "db_changes").selectExpr("(min(ts_ms) + max(ts_ms)) DIV 2").first()[0]
     topic = stream_database(spark, StreamRun.replay(spark, data_dir, "db_changes"), snapshot_ms).finish()
-    return topic.withColumn("row_id", changed_row()["id"]).selectExpr(
-        "seq", "source['db'] AS source_db", "source['table'] AS source_table", "row_id", "op", "ts_ms",
-        "source['snapshot'] <=> 'true' AS is_snapshot", "to_json(before) AS before", "to_json(after) AS after",
+    return topic.selectExpr(
+        "seq",
+        "source['db'] AS source_db",
+        "source['table'] AS source_table",
+        "get_json_object(IF(op = 'd', before, after), '$.id') AS row_id",
+        "op",
+        "ts_ms",
+        "source['snapshot'] <=> 'true' AS is_snapshot",
+        "before",
+        "after",
     )

@@ -24,6 +24,12 @@ NOT_GIVEN = "home"
 LISTED = ("os", "ch", "md", "ba")
 COMBINATION = ("uid", "ar", *LISTED, "vc", "term")
 
+# The lists of a current profile, each with the column that it gathers.
+_PROFILE_LISTS = {name: name for name in LISTED} | {"search_items": "term"}
+
+_SIGHTING = ["uid", "attribute", "value"]
+_BEFORE_ALL_VIEWS = -(2**62)
+
 
 def user_views(records: DataFrame) -> DataFrame:
     """Page views or log records as a user with device details and search ``term``; ``os`` loses its release."""
@@ -53,21 +59,38 @@ def device_search_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_device_search_records(spark, StreamRun.replay(spark, data_dir, "app_log")).finish()
 
 
-def current_profiles(pages: DataFrame) -> DataFrame:
-    """Each user's view count, time span and sorted lists, over a table or a stream. Tasks pass on sets, not views."""
-    return user_views(pages).groupBy("uid").agg(
-        F.expr("count(*) AS pv"),
-        F.expr("min(ts) AS first_ts"),
-        F.expr("max(ts) AS last_ts"),
-        *[F.expr(f"sort_array(collect_set({name})) AS {name}") for name in LISTED],
-        F.expr("sort_array(collect_set(term)) AS search_items"),
+def _profile_parts(views: DataFrame) -> DataFrame:
+    """Small profiles that add up to each user's: one per distinct device description, and one per distinct term.
+
+    So a value reaches the task that builds a user's lists once, not once from every task that came across it.
+    """
+    keys = ["uid", *LISTED, "term"]
+    parts = views.groupingSets([["uid", *LISTED], ["uid", "term"]], *keys).agg(
+        F.expr("count(*) * grouping(term) AS pv"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts")
+    )
+    lists = [f"IF({value} IS NULL, NULL, array({value})) AS {name}" for name, value in _PROFILE_LISTS.items()]
+    return parts.selectExpr("uid", "pv", "first_ts", "last_ts", *lists)
+
+
+def _merged_profiles(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("uid").agg(
+        F.expr("sum(pv) AS pv"),
+        F.expr("min(first_ts) AS first_ts"),
+        F.expr("max(last_ts) AS last_ts"),
+        *[F.expr(f"sort_array(array_distinct(flatten(collect_list({name})))) AS {name}") for name in _PROFILE_LISTS],
     )
 
 
 def stream_current_profiles(spark: SparkSession, run: StreamRun) -> StreamJob:
-    """Keep a table with one current profile per user."""
+    """Keep a table with one current profile per user. A batch rewrites the profiles of its own users."""
     profiles = KeyedTable(spark, run.output, ["uid"])
-    return StreamJob(run.for_each_update(current_profiles(run.read(spark, "page_log")), profiles.upsert), profiles.read)
+
+    def step(views: DataFrame, batch_id: int) -> None:
+        known = profiles.lookup(views, batch_id, on=["uid"])
+        profiles.upsert(_merged_profiles(with_stored(_profile_parts(views), known)), batch_id)
+
+    views = user_views(run.read(spark, "page_log")).select("uid", "ts", *LISTED, "term")
+    return StreamJob(run.for_each_batch(views, step), profiles.read)
 
 
 def user_profile_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,31 +99,42 @@ def user_profile_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_seen(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("uid", "attribute", "value").agg(F.min("seq").alias("seq"), F.sum("views").alias("views"))
+    return rows.groupBy(*_SIGHTING).agg(F.min("seq").alias("seq"), F.sum("views").alias("views"))
 
 
-def running_profiles(views: DataFrame, seen: DataFrame, seen_before: DataFrame | None) -> DataFrame:
-    """Each view with its user's profile up to and including it.
+def _profile_changes(seen: DataFrame, seen_before: DataFrame | None) -> DataFrame:
+    """What changes a profile, and at which ``seq``: a grown set of ``lists``, more ``terms``, or earlier ``views``."""
+    carried = None
+    if seen_before is not None:
+        seen_before = seen_before.withColumn("seq", F.lit(_BEFORE_ALL_VIEWS))
+        carried = seen_before.groupBy("uid", "seq").agg(
+            F.expr("count_if(attribute = 'term') AS terms"), F.expr("sum(IF(attribute = 'view', views, 0)) AS views")
+        )
+        seen = seen.join(seen_before, _SIGHTING, "left_anti")
 
-    ``seen`` says at which ``seq`` each user first had each value; ``seen_before`` is that table ahead of these views.
-    A profile only changes at those first sightings, so its lists are built there, and the views in between merely
-    carry the last one forward.
-    """
     so_far = Window.partitionBy("uid").orderBy("seq")
     lists = [
         comma_list(F.collect_list(F.expr(f"IF(attribute = '{name}', value, NULL)")).over(so_far)).alias(name)
         for name in LISTED
     ]
-    grown = seen.where(F.col("attribute").isin(*LISTED)).select("uid", "seq", F.struct(*lists).alias("lists"))
+    details = with_stored(seen, seen_before).where(F.col("attribute").isin(*LISTED))
+    grown = details.select("uid", "seq", F.struct(*lists).alias("lists"))
     terms = seen.where("attribute = 'term'").selectExpr("uid", "seq", "1 AS terms")
-    counted = None if seen_before is None else seen_before.where("attribute = 'view'").select("uid", "seq", "views")
-    marks = with_stored(grown.unionByName(terms, allowMissingColumns=True), counted)
+    return with_stored(grown.unionByName(terms, allowMissingColumns=True), carried)
+
 
-    # What a view adds to the profile stands just ahead of the view itself.
-    marks = marks.withColumn("position", F.expr("2 * seq")).drop("seq")
+def running_profiles(views: DataFrame, seen: DataFrame, seen_before: DataFrame | None) -> DataFrame:
+    """Each view with its user's profile up to and including it.
+
+    ``seen`` says at which of these views each user first had each value; ``seen_before`` holds the values from ahead
+    of them. A profile only changes at first sightings, so its lists are built there, and the views in between merely
+    carry the last one forward.
+    """
+    # What a view changes stands just ahead of the view itself.
+    changes = _profile_changes(seen, seen_before).withColumn("position", F.expr("2 * seq")).drop("seq")
     own = views.selectExpr("uid", "seq", "2 * seq + 1 AS position", "1L AS views")
     profiles = KeyOrder(own, ["uid"], ["position"]).running(
-        own.unionByName(marks, allowMissingColumns=True),
+        own.unionByName(changes, allowMissingColumns=True),
         sums={"views": F.col("views"), "terms": F.col("terms")},
         lasts={"lists": F.col("lists")},
     )
@@ -112,16 +146,16 @@ def running_profiles(views: DataFrame, seen: DataFrame, seen_before: DataFrame |
 
 def stream_running_profiles(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Publish, with every page view, the user's profile so far. The topic's files must land in arrival order."""
-    seen = KeyedTable(spark, run.state("sightings"), ["uid", "attribute", "value"], _first_seen)
+    table = KeyedTable(spark, run.state("sightings"), _SIGHTING, _first_seen)
     topic = BatchFolder(spark, run.output)
 
     def step(views: DataFrame, batch_id: int) -> None:
         alike = views.groupBy("uid", *LISTED, "term").agg(F.expr("min(seq) AS seq"), F.expr("count(*) AS views"))
         # Every view has the attribute 'view', whose one value therefore counts them all.
         counted = alike.withColumn("view", F.lit(""))
-        seen.upsert(sightings(counted, [*LISTED, "term", "view"], "seq", "views"), batch_id)
-        before, after = seen.before_and_after(batch_id, on=["uid"])
-        topic.append(running_profiles(views, after, before), batch_id)
+        table.upsert(sightings(counted, [*LISTED, "term", "view"], "seq", "views"), batch_id)
+        seen = table.written(batch_id)
+        topic.append(running_profiles(views, seen, table.lookup(seen, batch_id, on=["uid"])), batch_id)
 
     views = user_views(run.read(spark, "page_log")).select("seq", "uid", *LISTED, "term")
     return StreamJob(run.for_each_batch(views, step), topic.read)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,14 +34,15 @@ from tillhouse.streaming.sightings import first_sightings
 # The day on which ages are taken, unless a job is given another.
 REPORTING_DAY = date(2025, 3, 31)
 
+MEASURED_WITHIN_MS = 300_000
 LABEL_WINDOW_MS = 120_000
 
 _MEASURES = ("height", "unit_height", "weight", "unit_weight")
 _CONTACT = ("user_level", "login_name", "phone_num", "email")
 
 
-def base_labels(changes: DataFrame, day: date, within_ms: int = 300_000, delay_ms: int | None = None) -> DataFrame:
-    """Each user message, labelled by its birthday, with each report of body measures at most ``within_ms`` away."""
+def base_labels(changes: DataFrame, day: date, delay_ms: int | None = None, hot_users: Sequence[str] = ()) -> DataFrame:
+    """Each user message, labelled by its birthday, with each report of body measures that is near it in time."""
     users = of_table(changes, "user_info").selectExpr(
         "seq", "ts_ms", "after['id'] AS uid", "after['name'] AS uname", *entries(*_CONTACT, "gender", "birthday")
     )
@@ -48,23 +50,30 @@ def base_labels(changes: DataFrame, day: date, within_ms: int = 300_000, delay_m
         "seq AS sup_seq", "ts_ms AS measured_ms", *entries("uid", *_MEASURES)
     )
     users, measures = users.where("uid <> ''"), measures.where("uid <> ''")
-    pairs = interval_join(users, measures, "uid", "ts_ms", "measured_ms", within_ms, within_ms, delay_ms)
-    return pairs.withColumn("born", birth_date("birthday")).select(
-        "seq", "sup_seq", "uid", "uname", *_CONTACT,
-        F.coalesce("gender", F.lit(NOT_GIVEN)).alias("gender"),
-        F.col("born").cast("string").alias("birthday"),
-        age_on("born", day).alias("age"),
-        decade("born").alias("decade"),
-        zodiac_sign("born").alias("zodiac_sign"),
-        *_MEASURES, "ts_ms",
+    pairs = interval_join(
+        measures, users, "uid", "measured_ms", "ts_ms", MEASURED_WITHIN_MS, MEASURED_WITHIN_MS, delay_ms, hot_users
     )
+    labelled = pairs.withColumn("born", birth_date("birthday")).withColumns(
+        {
+            "gender": F.coalesce("gender", F.lit(NOT_GIVEN)),
+            "birthday": F.col("born").cast("string"),
+            "age": age_on("born", day),
+            "decade": decade("born"),
+            "zodiac_sign": zodiac_sign("born"),
+        }
+    )
+    labels = ("gender", "birthday", "age", "decade", "zodiac_sign")
+    return labelled.select("seq", "sup_seq", "uid", "uname", *_CONTACT, *labels, *_MEASURES, "ts_ms")
 
 
 def stream_base_labels(
-    spark: SparkSession, run: StreamRun, day: date = REPORTING_DAY, delay_ms: int = 3000
+    spark: SparkSession, run: StreamRun, day: date = REPORTING_DAY, delay_ms: int = 3000, hot_users: Sequence[str] = ()
 ) -> StreamJob:
-    """Publish users with their age on ``day``, decade, zodiac sign and body measures."""
-    return run.append_files(base_labels(run.read(spark, "db_changes"), day, delay_ms=run.delay(delay_ms)))
+    """Publish users with their age on ``day``, decade, zodiac sign and body measures.
+
+    The messages of ``hot_users`` are spread over many tasks even if they all bear the same time.
+    """
+    return run.append_files(base_labels(run.read(spark, "db_changes"), day, run.delay(delay_ms), hot_users))
 
 
 def user_base_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +129,11 @@ def stream_device_search_labels(
     labels = KeyedTable(spark, run.output, ["stt", "uid"])
 
     def step(news: DataFrame, batch_id: int) -> None:
+        known = profiles.lookup(news, batch_id, on=["uid"])
         # Once the classes are written, Spark knows that they are few, and the profiles aren't shuffled by term.
         windows, classes = side_by_side(
             spark,
-            lambda: materialize(_window_profiles(news, profiles.lookup(news, batch_id)), "profiles"),
+            lambda: materialize(_window_profiles(news, known), "profiles"),
             lambda: materialize(read_term_classes(spark, data_dir), "classes"),
         )
         side_by_side(

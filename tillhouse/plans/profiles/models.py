@@ -1,6 +1,7 @@
 """Labels that are learned rather than set by hand."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +14,7 @@ from tillhouse.functions.times import epoch_day
 from tillhouse.operators.bayes import classify
 from tillhouse.plans.dimensions.products import top_categories
 from tillhouse.plans.profiles.labels import REPORTING_DAY
-from tillhouse.session import materialize
+from tillhouse.session import materialize, side_by_side
 from tillhouse.sources.changelog import latest_images
 from tillhouse.sources.tables import read_table
 
@@ -54,8 +55,12 @@ def predict_age_bands(pages: DataFrame, users: DataFrame, skus: DataFrame, dim_b
 
     bands = users.select(F.col("id").alias("uid"), age_band(age_on(birth_date("birthday"), day)).alias("true_band"))
     subjects = _with_holdout(counts.select("uid").distinct().join(bands, "uid", "left"), "uid", "true_band")
-    features = materialize(direct.union(categories), "features")
-    predicted = classify(materialize(subjects, "users"), features, "uid", list(AGE_BANDS))
+    subjects, features = side_by_side(
+        pages.sparkSession,
+        partial(materialize, subjects, "users"),
+        partial(materialize, direct.union(categories), "features"),
+    )
+    predicted = classify(subjects, features, "uid", list(AGE_BANDS))
     return predicted.selectExpr("uid", "true_band", "held_out", "predicted AS predicted_band")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import as_of_join
 from tillhouse.operators.sequences import KeyOrder
 from tillhouse.plans.trade.facts import ACTIVITIES, COUPONS, LINES, ORDERS, as_line_facts
-from tillhouse.session import materialize
+from tillhouse.session import materialize, side_by_side
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, by_extract, extract_messages
 from tillhouse.sources.schemas import ORDER_LINE
@@ -73,12 +73,10 @@ def correction_messages(versions: DataFrame) -> DataFrame:
 
 def stream_line_corrections(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Publish order lines at once, and a tombstone and a corrected row whenever one changes."""
-    state = StarState(spark, run.state("inputs"), _STAR)
+    state = StarState(spark, run, _STAR)
     topic = BatchFolder(spark, run.output)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, "messages")
-        state.add(batch, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
         new = by_extract(batch, _STAR.extracts)
         if (stored := state.related(new, batch_id)) is None:
             versions = line_versions(new)
@@ -87,6 +85,10 @@ def stream_line_corrections(spark: SparkSession, run: StreamRun) -> StreamJob:
             versions = replayed.join(batch, "seq", "left_semi")
         topic.append(correction_messages(versions), batch_id)
 
+    def step(messages: DataFrame, batch_id: int) -> None:
+        batch = materialize(messages, "messages")
+        side_by_side(spark, lambda: publish(batch, batch_id), lambda: state.add(batch, batch_id))
+
     messages = extract_messages(run.read(spark, "db_changes"), _STAR.extracts)
     return StreamJob(run.for_each_batch(messages, step), topic.read)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import amount, integer
 from tillhouse.functions.times import date_text
-from tillhouse.operators.joins import as_of_join, attach
+from tillhouse.operators.joins import as_of_join, attach, having_key
 from tillhouse.operators.picks import latest
 from tillhouse.plans.dimensions.names import code_names
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, read_extracts, status_reached
@@ -38,8 +38,10 @@ STATUS_ENTRIES = {
 
 PAYMENT_TABLES = ("refund_payment", "payment_info")
 
-# An unpaid order lapses after half an hour; five seconds allow for the delay in recording that.
-CANCEL_WITHIN_MS = 1_805_000
+# An unpaid order lapses after half an hour, and a change may be recorded up to five seconds after it happened.
+PAY_WITHIN_MS = 1_800_000
+RECORDING_LAG_MS = 5000
+CANCEL_WITHIN_MS = PAY_WITHIN_MS + RECORDING_LAG_MS
 
 _DISCOUNTS = ("split_activity_amount", "split_coupon_amount")
 _LINE_CONTEXT = "order_id user_id sku_id sku_name province_id activity_id activity_rule_id coupon_id".split()
@@ -84,7 +86,8 @@ def order_lines(inputs: Inputs) -> DataFrame:
     for discount in (ACTIVITIES, COUPONS):
         last = latest(inputs[discount.name].select(*discount.entries, *CHANGE_ORDER), ["order_detail_id"], CHANGE_ORDER)
         lines = lines.join(last.drop(*CHANGE_ORDER).withColumnRenamed("order_detail_id", "id"), "id", "left")
-    return as_line_facts(lines.join(inputs[ORDERS.name].selectExpr("id AS order_id", *ORDERS.entries), "order_id"))
+    orders = inputs[ORDERS.name].selectExpr("id AS order_id", *ORDERS.entries)
+    return as_line_facts(attach(lines, orders, ["order_id"]))
 
 
 def stream_order_lines(spark: SparkSession, run: StreamRun) -> StreamJob:
@@ -106,7 +109,7 @@ def cancellations(status: str | None = ORDER_CANCELLED) -> Extract:
 def cancelled_lines(lines: DataFrame, cancelled: DataFrame, within_ms: int = CANCEL_WITHIN_MS) -> DataFrame:
     """The line facts that have a cancellation of their order at most ``within_ms`` away, each with the last such."""
     marks = cancelled.selectExpr("id AS order_id", "ts_ms AS reach_ms", "ts_ms AS ts", "operate_time AS cancel_time")
-    candidates = lines.join(marks, "order_id", "left_semi").withColumn("reach_ms", F.col("ts_ms") + within_ms)
+    candidates = having_key(lines, marks, "order_id").withColumn("reach_ms", F.col("ts_ms") + within_ms)
     matched = as_of_join(candidates, marks, "order_id", "reach_ms", "id").where(F.expr("ts_ms - ts") <= within_ms)
     cancel_date = date_text(integer("cancel_time")).alias("date_id")
     return matched.select("id", *_LINE_CONTEXT, cancel_date, "cancel_time", *_LINE_MEASURES, "split_total_amount", "ts")

@@ -56,11 +56,16 @@ def bookings(new: DataFrame, earlier: DataFrame | None = None, stamps: Sequence[
     return signed.selectExpr("seq", "sign", "id", *stamps, *booked)
 
 
+def last_version_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
+    """Where a job remembers each line's last version between batches."""
+    return KeyedTable(spark, run.state("last_versions"), ["id"], last_versions, memory=run.memory())
+
+
 class Ledger:
     """Turns batches of versions into bookings, remembering each line's last version between them."""
 
     def __init__(self, spark: SparkSession, run: StreamRun):
-        self._last = KeyedTable(spark, run.state("last_versions"), ["id"], last_versions)
+        self._last = last_version_table(spark, run)
 
     def book(self, new: DataFrame, batch_id: int, stamps: Sequence[str] = ()) -> DataFrame:
         self._last.upsert(new, batch_id)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import window_start
 from tillhouse.plans.dimensions.names import with_province_name
 from tillhouse.plans.dimensions.products import SKU_ATTRIBUTES, read_catalogue, with_sku_attributes
-from tillhouse.plans.trade.feed import AMOUNTS, Ledger, last_versions, versions
+from tillhouse.plans.trade.feed import AMOUNTS, Ledger, last_version_table, versions
 from tillhouse.session import side_by_side
 from tillhouse.sinks.tables import SIGN, KeyedTable
 from tillhouse.sources.tables import read_table
@@ -28,7 +28,7 @@ def _current_amounts(
     spark: SparkSession, run: StreamRun, dimension: str, measures: Mapping[str, str]
 ) -> Callable[[DataFrame, int], DataFrame]:
     """Contributions that leave only each line's last version in the sums. A replaced version still opens its window."""
-    last = KeyedTable(spark, run.state("last_versions"), ["id"], last_versions)
+    last = last_version_table(spark, run)
 
     def contribute(new: DataFrame, batch_id: int) -> DataFrame:
         last.upsert(new, batch_id)

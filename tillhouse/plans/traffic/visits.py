@@ -22,7 +22,7 @@ def stream_first_visits(spark: SparkSession, run: StreamRun) -> StreamJob:
     visits = KeyedTable(spark, run.output, ["mid", "day"])
 
     def step(views: DataFrame, batch_id: int) -> None:
-        known = visits.lookup(views.select("mid").distinct(), batch_id, on=["mid"])
+        known = visits.lookup(views, batch_id, on=["mid"])
         current = first_visits(with_stored(views, known))
         visits.upsert(current if known is None else current.subtract(known), batch_id)
 
@@ -51,7 +51,7 @@ def stream_distinct_views(spark: SparkSession, run: StreamRun) -> StreamJob:
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct()
-        if (known := seen.lookup(batch.select("ts").distinct(), batch_id, on=["ts"])) is not None:
+        if (known := seen.lookup(batch, batch_id, on=["ts"])) is not None:
             new = match_keys(new, known, seen.keys, "left_anti")
         seen.upsert(new, batch_id)
 

@@ -27,6 +27,9 @@ class KeyedTable:
     ``merge`` reduces any rows to one per key and must not care how they were split into batches, as with a sum or
     the last row by time. Without it, the row of the newest batch wins. A row whose ``is_deleted`` column is true is
     a tombstone: it takes part in merging and is then hidden.
+
+    With ``memory``, a batch only sees what about that many batches ahead of it wrote, and never less. The work of a
+    lookup then stays the same however long the job has been running.
     """
 
     def __init__(
@@ -36,9 +39,11 @@ class KeyedTable:
         keys: Sequence[str],
         merge: Merge | None = None,
         file_format: str = "parquet",
+        memory: int | None = None,
         fan_in: int = 16,
     ):
         self.keys = list(keys)
+        self._memory = memory
         self._merge = merge
         self._fan_in = fan_in
         self._batches = BatchFolder(spark, path, file_format)
@@ -55,7 +60,7 @@ class KeyedTable:
         Its files are sorted by key, so that Parquet's page index lets a lookup skip what lies outside its range.
         """
         first = self._run_start(batch_id)
-        if first < batch_id:
+        if first < batch_id and (self._memory is None or batch_id - first < self._memory):
             rows, pieces = self._stored(batch_id + 1, since=first)
             if pieces > 1:
                 self._compacted.append(self._merged(rows, pieces).sortWithinPartitions(*self.keys), batch_id)
@@ -80,13 +85,14 @@ class KeyedTable:
     def lookup(self, probe: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame | None:
         """The rows, as they stood ahead of batch ``before``, that share their key with a row of ``probe``.
 
-        ``on`` may name only some of the key columns. The range of the first is pushed into the scan, which skips
-        most files where that column follows time. None if no earlier batch exists.
+        ``probe`` holds each key once, unless ``on`` names the key columns to match. The range of the first column
+        is pushed into the scan, which skips most files where it follows time. None if no earlier batch exists.
         """
         rows, pieces = self._stored(before)
         if rows is None:
             return None
-        on = list(on or self.keys)
+        probe = probe.select(*on).distinct() if on else probe.select(*self.keys)
+        on = probe.columns
         low, high = probe.agg(F.min(on[0]), F.max(on[0])).first()
         in_range = F.col(on[0]).isNull() | F.col(on[0]).between(low, high)
         return self._merged(match_keys(rows.where(in_range), probe, on, "left_semi"), pieces)
@@ -127,7 +133,9 @@ class KeyedTable:
         return batch_id + 1 - length
 
     def _pieces(self, before: int | None, since: int = 0) -> list[tuple[BatchFolder, int]]:
-        """The fewest folders that hold each batch from ``since`` up to ``before`` exactly once."""
+        """The fewest folders that hold each remembered batch from ``since`` up to ``before`` exactly once."""
+        if self._memory is not None and before is not None:
+            since = max(since, before - self._memory)
         compacted = set(self._compacted.batches())
         pieces = []
         for number in sorted(compacted.union(self._batches.batches()), reverse=True):

@@ -13,6 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import having_key
 from tillhouse.operators.picks import latest
 from tillhouse.session import side_by_side
 from tillhouse.sinks.folders import BatchFolder, SplitFolder
@@ -55,13 +56,14 @@ class Star:
 class StarState:
     """The stored last messages of a star's inputs."""
 
-    def __init__(self, spark: SparkSession, path: str, star: Star):
+    def __init__(self, spark: SparkSession, run: StreamRun, star: Star):
+        path = run.state("inputs")
         self.star = star
         self._folder = SplitFolder(spark, path, "extract")
         self._touched = BatchFolder(spark, f"{path}/_touched")
         self._tables = {
-            extract.name: KeyedTable(spark, self._folder.path_of(extract.name), ["row_key"], last_per_key)
-            for extract in star.extracts
+            name: KeyedTable(spark, self._folder.path_of(name), ["row_key"], last_per_key, memory=run.memory())
+            for name in (extract.name for extract in star.extracts)
         }
 
     def add(self, messages: DataFrame, batch_id: int) -> Inputs:
@@ -89,7 +91,7 @@ class StarState:
             changed = new[link.extract.name]
             replaced = self._tables[link.extract.name].versions(batch_id).join(changed, "row_key", "left_semi")
             owners = changed.select(link.column).union(replaced.select(link.column)).toDF(link.root_column)
-            touched = touched.union(root_versions.join(owners, link.root_column, "left_semi").select("row_key"))
+            touched = touched.union(having_key(root_versions, owners, link.root_column).select("row_key"))
         # Written out, these rows are found once, and their known size lets Spark broadcast them when they are few.
         touched_versions = root.own_columns(root_versions).join(touched, "row_key", "left_semi")
         self._touched.append(last_per_key(touched_versions), batch_id)
@@ -98,7 +100,7 @@ class StarState:
         roots = found[root.name].unionByName(new[root.name])
         for link in self.star.links:
             versions = link.extract.own_columns(self._tables[link.extract.name].versions(batch_id))
-            linked = versions.join(roots.select(F.col(link.root_column).alias(link.column)), link.column, "left_semi")
+            linked = having_key(versions, roots.select(link.root_column).toDF(link.column), link.column)
             if link.column not in link.extract.key:
                 linked = versions.join(linked, "row_key", "left_semi")
             found[link.extract.name] = last_per_key(linked)
@@ -117,7 +119,7 @@ def stream_star(
     Such a function gives at most one row per root row, whose key it puts in the column ``key``. A root row that
     stops giving a row is deleted from the table.
     """
-    state = StarState(spark, run.state("inputs"), star)
+    state = StarState(spark, run, star)
     tables = {KeyedTable(spark, path, [key]): build for path, build in builds.items()}
 
     def step(messages: DataFrame, batch_id: int) -> None:
