@@ -64,6 +64,7 @@ def _call(function: Callable, options: Mapping[str, Any]) -> Any:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job or query of the shop's warehouse.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable")
     commands = parser.add_subparsers(title="jobs and queries", metavar="NAME", required=True)
     for function in (*JOBS, *QUERIES):
         description = inspect.getdoc(function).replace("``", "")
@@ -78,7 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run what the arguments name, and wait for it to end."""
     options = build_parser().parse_args(arguments)
-    spark = spark or build_session(f"tillhouse {options.function.__name__}")
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = spark or build_session(f"tillhouse {options.function.__name__}", settings=settings)
     result = _call(options.function, {**vars(options), "spark": spark})
     if isinstance(result, StreamJob):
         result.query.awaitTermination()
