@@ -14,7 +14,8 @@ from tillhouse.operators.bayes import classify
 from tillhouse.operators.frequent import frequent_values
 from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.holds import with_hold_start
-from tillhouse.operators.joins import as_of_join, attach, having_key, interval_join, match_keys
+from tillhouse.operators.intervals import IntervalJoin
+from tillhouse.operators.joins import as_of_join, attach, having_key, match_keys
 from tillhouse.operators.picks import earliest, latest
 from tillhouse.operators.sequences import MIN_BLOCK_ROWS, KeyOrder
 from tillhouse.operators.wide_integers import shift_point, sum_wide_integers
@@ -112,13 +113,22 @@ def test_as_of_join(spark, either_path):
     assert bag(as_of_join(left, right, "k", "t", "id", "n")) == expected
 
 
-@pytest.mark.parametrize("hot_keys", [[], ["a"]])
-def test_interval_join_includes_both_ends_and_pairs_once(spark, hot_keys):
+def test_interval_join_includes_both_ends_and_pairs_once(spark, either_path):
     dice = Random(3)
     left, right = ([(dice.choice(["a", "b", None]), dice.randrange(-30, 30)) for _ in range(80)] for _ in "lr")
     expected = Counter((k, s, t) for k, s in left for other, t in right if k and k == other and s - 7 <= t <= s + 2)
     sides = frame(spark, "k string, s bigint", left), frame(spark, "k string, t bigint", right)
-    assert bag(interval_join(*sides, "k", "s", "t", before_ms=7, after_ms=2, hot_keys=hot_keys)) == expected
+    join = IntervalJoin("k", "s", "t", before_ms=7, after_ms=2)
+    assert bag(join.pairs(*sides)) == bag(join.pairs(*sides, crowded=join.crowded_keys(*sides))) == expected
+
+
+def test_each_side_of_a_key_is_cut_by_its_own_fullest_slot(spark, configure):
+    configure({MIN_BLOCK_ROWS: "10"})
+    spread_out = [("steady", 10 * n) for n in range(50)]
+    left = frame(spark, "k string, s bigint", [("both", 0)] * 11 + [("left", 5)] * 900 + [(None, 0)] * 50 + spread_out)
+    right = frame(spark, "k string, t bigint", [("both", 90)] * 30 + [("both", 0)] * 11 + [("left", 5)] * 10)
+    crowded = IntervalJoin("k", "s", "t", before_ms=7, after_ms=2).crowded_keys(left, right)
+    assert sorted_rows(crowded) == [("both", 2, 3), ("left", 64, 1)]
 
 
 @pytest.mark.parametrize(("most_per_list", "span"), [(1000, 70), (20, 70), (5, 250)])

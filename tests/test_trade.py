@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, final_plan, run_sql, sorted_rows
 from tests.rows import MINUTE, SECOND, T0, change, deliver, json_lines, read_rows, run_on, version
+from tillhouse.operators.sequences import MIN_BLOCK_ROWS
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.trade.carts import stream_cart_additions
 from tillhouse.plans.trade.corrections import order_join_correction_stream, stream_line_corrections
@@ -48,6 +49,16 @@ def test_a_batch_rewrites_only_the_lines_that_it_touches(spark, tmp_path):
     assert sorted_rows(rewritten) == [("a", False), ("b", False), ("c", True)]
 
 
+def test_an_order_change_rewrites_its_lines_only_if_it_changes_them(spark, tmp_path):
+    orders = [_order(3, "1", province_id="north"), _order(4, "2")]
+    deliver(tmp_path, "db_changes", [_line(1, "a", "1"), _line(2, "b", "2"), *orders])
+    deliver(tmp_path, "db_changes", [_order(5, "1", province_id="south"), _order(6, "2", order_status="1002")])
+    run = run_on(tmp_path, "db_changes", batch_limit=1)
+    lines = stream_order_lines(spark, run).finish()
+    assert sorted_rows(lines.select("id", "province_id")) == [("a", "south"), ("b", None)]
+    assert sorted_rows(BatchFolder(spark, run.output).read_batch(1).select("id")) == [("a",)]
+
+
 def test_without_a_status_every_order_change_in_reach_cancels(spark, tmp_path):
     orders = [_order(2, "1", at=MINUTE, order_status="1002"), _order(3, "1", at=31 * MINUTE, order_status="1003")]
     deliver(tmp_path, "db_changes", [_line(1, "a", "1"), *orders])
@@ -97,13 +108,23 @@ def test_applying_the_corrections_gives_the_order_line_fact(spark, shop, tmp_pat
     assert_same_rows(current.finish().drop("seq"), run_sql(definition("order_detail_fact"), shop))
 
 
-def test_the_lines_of_a_hot_order_spread_over_tasks_and_each_meet_their_payment(spark, tmp_path):
-    paid = change(0, "payment_info", "u", {"order_id": "1", "payment_status": "1602"}, {"payment_status": "1601"})
-    deliver(tmp_path, "db_changes", [paid, *[_line(seq, "a", "1") for seq in range(1, 801)]])
-    pairs = stream_settled_lines(spark, run_on(tmp_path, "db_changes"), hot_orders=["1"]).finish()
-    assert sorted_rows(pairs.select("line_seq")) == [(seq,) for seq in range(1, 801)]
+def test_the_lines_of_a_hot_order_spread_over_tasks_and_meet_each_payment_after_a_restart(spark, configure, tmp_path):
+    def payment(seq):
+        return change(seq, "payment_info", "u", {"order_id": "1", "payment_status": "1602"}, {"payment_status": "1601"})
+
+    def pairs():
+        settled = stream_settled_lines(spark, run_on(tmp_path, "db_changes")).finish()
+        return sorted_rows(settled.select("payment_seq", "line_seq"))
+
+    configure({MIN_BLOCK_ROWS: "10"})
+    deliver(tmp_path, "db_changes", [payment(0), *[_line(seq, "a", "1") for seq in range(1, 801)]])
+    assert pairs() == [(0, seq) for seq in range(1, 801)]
     assert max(pq.read_metadata(path).num_rows for path in (tmp_path / "output").glob("part-*")) < 200
 
+    configure({MIN_BLOCK_ROWS: "1000"})
+    deliver(tmp_path, "db_changes", [payment(900)])
+    assert pairs() == [(paid, seq) for paid in (0, 900) for seq in range(1, 801)]
+
 
 def test_the_cart_topic_is_keyed_by_id(spark, tmp_path):
     deliver(tmp_path, "db_changes", [change(1, "cart_info", "u", {"id": "7", "sku_num": "1"}, {"sku_num": "4"})])

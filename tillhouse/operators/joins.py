@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sequences import KeyOrder
 from tillhouse.session import materialize
 
-_SALTS = 256
-
 
 def match_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null as a key like any other. The left side's key columns are kept."""
@@ -36,52 +34,6 @@ def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return attach(rows, others.select(key).distinct(), [key], "left_semi")
 
 
-def interval_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_ms: str,
-    right_ms: str,
-    before_ms: int,
-    after_ms: int,
-    delay_ms: int | None = None,
-    hot_keys: Sequence[str] = (),
-) -> DataFrame:
-    """Pair rows of one key whose right time lies from ``before_ms`` ahead of to ``after_ms`` past the left time.
-
-    The join is on the key and a time slot as wide as the interval, so a busy key spreads over tasks and its rows
-    only meet their neighbours in time. It works on tables and on streams. With ``delay_ms``, streams get a
-    watermark, and Spark forgets the rows that can no longer match.
-
-    Spark can't split a slot of a streaming join by itself. The right rows of ``hot_keys`` are therefore salted, and
-    their left rows repeated for every salt. A stream must keep these keys for as long as it keeps its checkpoint.
-    """
-    width = before_ms + after_ms + 1
-    reach = F.sequence(F.floor((F.col(left_ms) - before_ms) / width), F.floor((F.col(left_ms) + after_ms) / width))
-    salts = F.when(F.col(key).isin(*hot_keys), _SALTS).otherwise(1)
-    right = right.withColumns(
-        {
-            "_right_time": F.timestamp_millis(right_ms),
-            "_right_slot": F.floor(F.col(right_ms) / width),
-            "_right_salt": F.pmod(F.hash(*right.columns), salts),
-        }
-    )
-    left = left.withColumn("_left_time", F.timestamp_millis(left_ms))
-    if delay_ms is not None:
-        left = left.withWatermark("_left_time", f"{delay_ms} milliseconds")
-        right = right.withWatermark("_right_time", f"{delay_ms} milliseconds")
-    left = left.withColumn("_left_slot", F.explode(reach))
-    left = left.withColumn("_left_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-
-    condition = F.expr(
-        f"`{key}` = _right_key AND _left_slot = _right_slot AND _left_salt = _right_salt"
-        f" AND _right_time >= _left_time - INTERVAL {before_ms} MILLISECONDS"
-        f" AND _right_time <= _left_time + INTERVAL {after_ms} MILLISECONDS"
-    )
-    helpers = [f"_{side}_{part}" for side in ("left", "right") for part in ("time", "slot", "salt")]
-    return left.join(right.withColumnRenamed(key, "_right_key"), condition).drop("_right_key", *helpers)
-
-
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, time: str, row_id: str, version_order: str | None = None
 ) -> DataFrame:

@@ -8,9 +8,10 @@ same either way, and the rows are shuffled once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_BLOCK_ROWS = "spark.tillhouse.minBlockRows"
@@ -24,6 +25,16 @@ Values = Mapping[str, Column]
 _Fold = Callable[[str], Column]
 
 
+def min_block_rows(spark: SparkSession) -> int:
+    """How many rows a key may have before it is worth splitting over tasks."""
+    return int(spark.conf.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
+
+
+def most_blocks(spark: SparkSession) -> int:
+    """Into how many blocks rows are cut at most: several per task, so that hashing spreads them evenly."""
+    return min(_MAX_BLOCKS, _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _last(name: str) -> Column:
     return F.last(name, ignorenulls=True)
 
@@ -102,23 +113,23 @@ class KeyOrder:
         They come from a sample whose size depends on the number of blocks only, never on the number of rows. All
         keys together have about one cut per block, which bounds what is collected and broadcast.
         """
-        settings = rows.sparkSession.conf
-        blocks = min(_MAX_BLOCKS, _BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-        smallest = int(settings.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS))) if self.keys else 1
+        spark = rows.sparkSession
+        whole_rows = min_block_rows(spark) if self.keys else 1
         row_count = rows.count()
-        block_rows = max(smallest, -(-row_count // blocks))
-        if row_count <= block_rows:
+        if row_count <= whole_rows:
             return None, 0
+        block_rows = math.ceil(row_count / most_blocks(spark))
         step = min(_SAMPLES_PER_BLOCK, block_rows)
         positions = rows.select(self._key_hash().alias("_key_hash"), F.expr(self._position).alias("position"))
         in_order = F.sort_array(F.collect_list("position"))
         every_step = F.filter(in_order, lambda _, index: (index > 0) & (index % step == 0))
         sample = positions.sample(step / block_rows, seed=0)
-        cuts = sample.groupBy("_key_hash").agg(every_step.alias("_cuts")).where("size(_cuts) > 0")
+        cuts = sample.groupBy("_key_hash").agg(every_step.alias("_cuts"))
+        cuts = cuts.where(F.size("_cuts") >= max(1, whole_rows // block_rows))
         found = cuts.toArrow()
         if found.num_rows == 0:
             return None, 0
-        return rows.sparkSession.createDataFrame(found, cuts.schema), max(map(len, found["_cuts"]))
+        return spark.createDataFrame(found, cuts.schema), max(map(len, found["_cuts"]))
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Number each row's block by a binary search in its key's cuts; null for keys that aren't cut."""

@@ -150,7 +150,7 @@ def stream_database(spark: SparkSession, run: StreamRun, snapshot_ms: int | None
     if run.input_format != "parquet":
         raise ValueError("the snapshot is taken from a log that is stored as Parquet")
     saved = BatchFolder(spark, run.state("position"))
-    log = read_as(spark, run.input, "db_changes")
+    log = run.backlog(spark, "db_changes")
     moment = F.max("ts_ms") if snapshot_ms is None else F.lit(snapshot_ms).cast("bigint")
     saved.append(log.agg(moment.alias("ts_ms"), F.max("seq").alias("seq")), 0)
     position = saved.read_batch(0).first()

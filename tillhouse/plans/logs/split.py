@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.logs.visitors import first_records, with_repaired_flag
+from tillhouse.plans.logs.visitors import checked_claims, first_records, with_repaired_flag, without_claims
 from tillhouse.session import cached, materialize, side_by_side
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sinks.tables import KeyedTable
@@ -63,17 +63,17 @@ def stream_log_split(spark: SparkSession, run: StreamRun) -> StreamJob:
     lists the events of all folders and settles ``is_new`` once more, since a device's true first record may have
     come later.
     """
-    firsts = KeyedTable(spark, run.state("first_records"), ["mid"], first_records)
+    firsts = KeyedTable(spark, run.state("first_records"), ["mid"], first_records, memory=run.memory())
     outputs = {name: BatchFolder(spark, f"{run.output}/{name}") for name in OUTPUTS}
 
     def step(lines: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parsed_lines(use_all_cores(lines)), "records")
-        records = parsed.where("reason IS NULL").drop("reason")
-        firsts.upsert(records, batch_id)
-        _, known = firsts.before_and_after(batch_id)
-        with cached(with_repaired_flag(records, known)) as repaired:
+        with cached(parsed_lines(use_all_cores(lines))) as parsed:
             dirty = parsed.where("reason IS NOT NULL").select("seq", "arrived_at", "reason", "line")
-            events = events_by_kind(repaired) | {"dirty": dirty}
+            records = parsed.where("reason IS NULL").drop("reason")
+            firsts.upsert(records, batch_id)
+            _, known = firsts.before_and_after(batch_id)
+            claims = materialize(checked_claims(records, known), "claims")
+            events = events_by_kind(without_claims(records).unionByName(claims)) | {"dirty": dirty}
             side_by_side(spark, *[partial(outputs[name].append, rows, batch_id) for name, rows in events.items()])
 
     def read() -> DataFrame:

@@ -13,14 +13,18 @@ def first_records(records: DataFrame) -> DataFrame:
     return earliest(records.select("mid", "ts", "seq", "claimed_new"), ["mid"], ["ts", "seq"])
 
 
-def with_repaired_flag(records: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Set ``is_new``: a claim of '1' holds only on the day of a first record that made it too, and is '0' otherwise.
-
-    Only the records that make the claim are joined with the devices; the others are never shuffled. ``records`` is
-    read twice.
-    """
+def checked_claims(records: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The records that claim to be new, with ``is_new``: '1' on the day of a first record that did too, else '0'."""
     new_days = firsts.where("claimed_new = '1'").select("mid", epoch_day("ts").alias("new_day"))
     claims = attach(records.where("claimed_new = '1'"), new_days, ["mid"], "left")
-    checked = claims.withColumn("is_new", F.when(epoch_day("ts") == F.col("new_day"), "1").otherwise("0"))
-    others = records.where("claimed_new IS DISTINCT FROM '1'").withColumn("is_new", F.col("claimed_new"))
-    return others.unionByName(checked.drop("new_day"))
+    return claims.withColumn("is_new", F.when(epoch_day("ts") == F.col("new_day"), "1").otherwise("0")).drop("new_day")
+
+
+def without_claims(records: DataFrame) -> DataFrame:
+    """All other records, whose ``is_new`` is what they say. They need no join, and so are never shuffled."""
+    return records.where("claimed_new IS DISTINCT FROM '1'").withColumn("is_new", F.col("claimed_new"))
+
+
+def with_repaired_flag(records: DataFrame, firsts: DataFrame) -> DataFrame:
+    """All records with their repaired ``is_new``. ``records`` is read twice."""
+    return without_claims(records).unionByName(checked_claims(records, firsts))

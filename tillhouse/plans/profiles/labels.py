@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import TOTAL, amount, total
 from tillhouse.functions.people import age_on, birth_date, decade, zodiac_sign
 from tillhouse.functions.times import epoch_day, second_text, window_start
-from tillhouse.operators.joins import interval_join
+from tillhouse.operators.intervals import IntervalJoin
 from tillhouse.operators.picks import latest
 from tillhouse.plans.profiles.browsing import COMBINATION, LISTED, NOT_GIVEN, sightings, user_views
 from tillhouse.plans.profiles.scores import (
@@ -28,6 +27,7 @@ from tillhouse.sinks.tables import KeyedTable, with_stored
 from tillhouse.sources.applog import valid_records
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, changed_row, entries, of_table, read_extracts
 from tillhouse.sources.tables import read_table
+from tillhouse.streaming.pairs import stream_pairs
 from tillhouse.streaming.run import StreamJob, StreamRun
 from tillhouse.streaming.sightings import first_sightings
 
@@ -37,22 +37,23 @@ REPORTING_DAY = date(2025, 3, 31)
 MEASURED_WITHIN_MS = 300_000
 LABEL_WINDOW_MS = 120_000
 
+_MEASURED_NEARBY = IntervalJoin("uid", "ts_ms", "measured_ms", MEASURED_WITHIN_MS, MEASURED_WITHIN_MS)
 _MEASURES = ("height", "unit_height", "weight", "unit_weight")
 _CONTACT = ("user_level", "login_name", "phone_num", "email")
 
 
-def base_labels(changes: DataFrame, day: date, delay_ms: int | None = None, hot_users: Sequence[str] = ()) -> DataFrame:
-    """Each user message, labelled by its birthday, with each report of body measures that is near it in time."""
+def _users_and_measures(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     users = of_table(changes, "user_info").selectExpr(
         "seq", "ts_ms", "after['id'] AS uid", "after['name'] AS uname", *entries(*_CONTACT, "gender", "birthday")
     )
     measures = of_table(changes, "user_info_sup_msg").selectExpr(
         "seq AS sup_seq", "ts_ms AS measured_ms", *entries("uid", *_MEASURES)
     )
-    users, measures = users.where("uid <> ''"), measures.where("uid <> ''")
-    pairs = interval_join(
-        measures, users, "uid", "measured_ms", "ts_ms", MEASURED_WITHIN_MS, MEASURED_WITHIN_MS, delay_ms, hot_users
-    )
+    return users.where("uid <> ''"), measures.where("uid <> ''")
+
+
+def base_labels(pairs: DataFrame, day: date) -> DataFrame:
+    """Pairs of a user message and a report of body measures, with the labels that follow from the birthday."""
     labelled = pairs.withColumn("born", birth_date("birthday")).withColumns(
         {
             "gender": F.coalesce("gender", F.lit(NOT_GIVEN)),
@@ -67,13 +68,11 @@ def base_labels(changes: DataFrame, day: date, delay_ms: int | None = None, hot_
 
 
 def stream_base_labels(
-    spark: SparkSession, run: StreamRun, day: date = REPORTING_DAY, delay_ms: int = 3000, hot_users: Sequence[str] = ()
+    spark: SparkSession, run: StreamRun, day: date = REPORTING_DAY, delay_ms: int = 3000
 ) -> StreamJob:
-    """Publish users with their age on ``day``, decade, zodiac sign and body measures.
-
-    The messages of ``hot_users`` are spread over many tasks even if they all bear the same time.
-    """
-    return run.append_files(base_labels(run.read(spark, "db_changes"), day, run.delay(delay_ms), hot_users))
+    """Publish users with their age on ``day``, decade, zodiac sign and the body measures reported around then."""
+    pairs = stream_pairs(spark, run, _users_and_measures, _MEASURED_NEARBY, delay_ms)
+    return run.append_files(base_labels(pairs, day))
 
 
 def user_base_label_job(spark: SparkSession, data_dir: str) -> DataFrame:

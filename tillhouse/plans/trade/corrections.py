@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import as_of_join
 from tillhouse.operators.sequences import KeyOrder
-from tillhouse.plans.trade.facts import ACTIVITIES, COUPONS, LINES, ORDERS, as_line_facts
+from tillhouse.plans.trade.facts import ACTIVITIES, COUPONS, LINES, OF_ORDER, ORDERS, as_line_facts
 from tillhouse.session import materialize, side_by_side
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, by_extract, extract_messages
@@ -22,7 +22,7 @@ from tillhouse.streaming.run import StreamJob, StreamRun
 
 # A discount message counts for the line that it names, so only each line's last one has to be remembered.
 _DISCOUNTS = [replace(extract, key=("order_detail_id",)) for extract in (ACTIVITIES, COUPONS)]
-_STAR = Star(LINES, [Link(ORDERS, "id", "order_id"), *[Link(kind, "order_detail_id", "id") for kind in _DISCOUNTS]])
+_STAR = Star(LINES, [OF_ORDER, *[Link(kind, "order_detail_id", "id") for kind in _DISCOUNTS]])
 _VALUES = [*[name for name in ORDER_LINE if name != "id"], "ts_ms"]
 
 

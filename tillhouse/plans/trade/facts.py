@@ -64,11 +64,10 @@ REFUNDS = Extract(
     ),
 )
 
-LINE_STAR = Star(
-    LINES,
-    [Link(ORDERS, "id", "order_id"), Link(ACTIVITIES, "order_detail_id", "id"), Link(COUPONS, "order_detail_id", "id")],
-)
-REFUND_STAR = Star(REFUNDS, [Link(ORDERS, "id", "order_id")])
+# Most order messages only move the status, which changes neither a line nor a refund request.
+OF_ORDER = Link(ORDERS, "id", "order_id", time_matters=False)
+LINE_STAR = Star(LINES, [OF_ORDER, Link(ACTIVITIES, "order_detail_id", "id"), Link(COUPONS, "order_detail_id", "id")])
+REFUND_STAR = Star(REFUNDS, [OF_ORDER])
 
 
 def as_line_facts(joined: DataFrame, *extra: str) -> DataFrame:

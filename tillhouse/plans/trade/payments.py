@@ -1,24 +1,24 @@
 """Payments as they happen: matched with the order lines that they settle, and counted by the users who make them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import interval_join
+from tillhouse.operators.intervals import IntervalJoin
 from tillhouse.plans.trade.facts import PAY_WITHIN_MS, PAYMENT_SUCCEEDED, RECORDING_LAG_MS
 from tillhouse.sources.changelog import entries, of_table, status_reached
 from tillhouse.streaming.firsts import DailyFirsts
+from tillhouse.streaming.pairs import stream_pairs
 from tillhouse.streaming.run import StreamJob, StreamRun
 from tillhouse.streaming.totals import Windows
 
+_PAID_IN_TIME = IntervalJoin("order_id", "paid_ms", "ordered_ms", before_ms=PAY_WITHIN_MS, after_ms=RECORDING_LAG_MS)
+
 
 def _successes(changes: DataFrame) -> DataFrame:
     return of_table(changes, "payment_info").where(status_reached("payment_status", PAYMENT_SUCCEEDED))
 
 
-def settled_lines(changes: DataFrame, delay_ms: int | None = None, hot_orders: Sequence[str] = ()) -> DataFrame:
-    """Each successful payment with each line of its order that was written within the time to pay."""
+def _payments_and_lines(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     payments = _successes(changes).selectExpr(
         "seq AS payment_seq", "ts_ms AS paid_ms", *entries("order_id", "payment_type")
     )
@@ -28,23 +28,19 @@ def settled_lines(changes: DataFrame, delay_ms: int | None = None, hot_orders: S
         "after['id'] AS order_detail_id",
         *entries("order_id", "sku_id", "split_total_amount"),
     )
-    pairs = interval_join(
-        payments, lines, "order_id", "paid_ms", "ordered_ms", PAY_WITHIN_MS, RECORDING_LAG_MS, delay_ms, hot_orders
-    )
-    return pairs.selectExpr(
-        "payment_seq", "line_seq", "order_id", "order_detail_id", "sku_id", "split_total_amount", "payment_type",
-        "paid_ms - ordered_ms AS wait_ms",
-    )
+    return payments, lines
 
 
-def stream_settled_lines(
-    spark: SparkSession, run: StreamRun, delay_ms: int = 3000, hot_orders: Sequence[str] = ()
-) -> StreamJob:
-    """Publish the pairs of payments and order lines. A live run forgets the rows that can no longer match.
+def stream_settled_lines(spark: SparkSession, run: StreamRun, delay_ms: int = 3000) -> StreamJob:
+    """Publish each successful payment with each line of its order that was written within the time to pay.
 
-    The lines of ``hot_orders`` are spread over many tasks even if they all bear the same time.
+    A live run forgets the rows that can no longer match.
     """
-    return run.append_files(settled_lines(run.read(spark, "db_changes"), run.delay(delay_ms), hot_orders))
+    settled = stream_pairs(spark, run, _payments_and_lines, _PAID_IN_TIME, delay_ms).selectExpr(
+        "payment_seq", "line_seq", "order_id", "order_detail_id", "sku_id", "split_total_amount", "payment_type",
+        "paid_ms - ordered_ms AS wait_ms",
+    )
+    return run.append_files(settled)
 
 
 def payment_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sinks.files import Location
 from tillhouse.sources.schemas import ARRIVAL, COMMON, SCHEMAS, TEXT, fields_of, record
@@ -23,19 +24,29 @@ def read_topic(
     spark: SparkSession, location: str, topic: str, topic_format: str = "parquet", batch_limit: int | None = None
 ) -> DataFrame:
     """Stream a topic from its start. ``batch_limit`` bounds the files, or Kafka messages, of one batch."""
-    if topic_format not in FORMATS:
-        raise ValueError(f"unknown topic format {topic_format!r}; choose from {FORMATS}")
+    reader = spark.readStream
     if topic_format == "kafka":
-        records = spark.readStream.format("kafka").options(**kafka_options(location, batch_limit)).load()
-        return decode(from_kafka(records), topic)
-
-    reader = spark.readStream.option("recursiveFileLookup", True)
+        return _load(reader.options(**kafka_options(location, batch_limit)), location, topic, topic_format)
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
     if Location(spark, location).is_file():
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         folder, _, name = location.rpartition("/")
         location = f"{folder or '.'}/{{{name}}}"
+    return _load(reader, location, topic, topic_format)
+
+
+def read_backlog(spark: SparkSession, location: str, topic: str, topic_format: str = "parquet") -> DataFrame:
+    """What a topic holds now, as a table."""
+    return _load(spark.read, location, topic, topic_format)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, location: str, topic: str, topic_format: str) -> DataFrame:
+    if topic_format not in FORMATS:
+        raise ValueError(f"unknown topic format {topic_format!r}; choose from {FORMATS}")
+    if topic_format == "kafka":
+        return decode(from_kafka(reader.format("kafka").options(**kafka_options(location)).load()), topic)
+    reader = reader.option("recursiveFileLookup", True)
     if topic_format == "parquet":
         return reader.schema(SCHEMAS[topic]).parquet(location)
     lines = reader.text(location).select(

@@ -6,6 +6,7 @@ each input is kept in a stored table instead, and a batch rebuilds just the resu
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -13,10 +14,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import having_key
+from tillhouse.operators.joins import having_key, match_keys
 from tillhouse.operators.picks import latest
-from tillhouse.session import side_by_side
-from tillhouse.sinks.folders import BatchFolder, SplitFolder
+from tillhouse.session import materialize, side_by_side
+from tillhouse.sinks.folders import SplitFolder
 from tillhouse.sinks.tables import DELETED, KeyedTable
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, extract_messages, last_messages, read_extracts
 from tillhouse.streaming.run import StreamJob, StreamRun
@@ -27,11 +28,20 @@ Build = Callable[[Inputs], DataFrame]
 
 @dataclass(frozen=True)
 class Link:
-    """An input that belongs to the root rows whose ``root_column`` equals its own ``column``."""
+    """An input that belongs to the root rows whose ``root_column`` equals its own ``column``.
+
+    Unless ``time_matters`` to the results, a message that leaves its row's entries as they were touches nothing.
+    """
 
     extract: Extract
     column: str
     root_column: str
+    time_matters: bool = True
+
+    @property
+    def can_move(self) -> bool:
+        """Whether a change can take one of its rows from one root row to another."""
+        return self.column not in self.extract.key
 
 
 @dataclass(frozen=True)
@@ -54,13 +64,15 @@ class Star:
 
 
 class StarState:
-    """The stored last messages of a star's inputs."""
+    """The stored last messages of a star's inputs.
+
+    The keys by which they are looked up are always written out first. Spark then knows their size and broadcasts
+    them if it allows, so a short batch scans the stored messages without shuffling them.
+    """
 
     def __init__(self, spark: SparkSession, run: StreamRun, star: Star):
-        path = run.state("inputs")
         self.star = star
-        self._folder = SplitFolder(spark, path, "extract")
-        self._touched = BatchFolder(spark, f"{path}/_touched")
+        self._folder = SplitFolder(spark, run.state("inputs"), "extract")
         self._tables = {
             name: KeyedTable(spark, self._folder.path_of(name), ["row_key"], last_per_key, memory=run.memory())
             for name in (extract.name for extract in star.extracts)
@@ -81,30 +93,50 @@ class StarState:
 
         The rows are those from ahead of the batch; None if it is the first.
         """
-        root = self.star.root
-        root_versions = self._tables[root.name].versions(batch_id)
-        if root_versions is None:
+        root, links = self.star.root, self.star.links
+        stored = {name: table.versions(batch_id) for name, table in self._tables.items()}
+        if stored[root.name] is None:
             return None
+        stored = {extract.name: extract.own_columns(stored[extract.name]) for extract in self.star.extracts}
 
-        touched = new[root.name].select("row_key")
-        for link in self.star.links:
-            changed = new[link.extract.name]
-            replaced = self._tables[link.extract.name].versions(batch_id).join(changed, "row_key", "left_semi")
-            owners = changed.select(link.column).union(replaced.select(link.column)).toDF(link.root_column)
-            touched = touched.union(having_key(root_versions, owners, link.root_column).select("row_key"))
-        # Written out, these rows are found once, and their known size lets Spark broadcast them when they are few.
-        touched_versions = root.own_columns(root_versions).join(touched, "row_key", "left_semi")
-        self._touched.append(last_per_key(touched_versions), batch_id)
-
-        found = {root.name: self._touched.read_batch(batch_id)}
-        roots = found[root.name].unionByName(new[root.name])
+        found = materialize(_last_of(stored[root.name], self._touched_keys(new, stored)), "roots")
+        roots = found.unionByName(new[root.name])
+        lookups = [partial(_linked_to, roots, link, stored[link.extract.name]) for link in links]
+        linked = side_by_side(roots.sparkSession, *lookups)
+        return {root.name: found} | {link.extract.name: rows for link, rows in zip(links, linked)}
+
+    def _touched_keys(self, new: Inputs, stored: Inputs) -> DataFrame:
+        """The ``row_key`` of every root row that is new, or whose linked rows have changed."""
+        root = self.star.root
+        owners: dict[str, list[DataFrame]] = defaultdict(list)
         for link in self.star.links:
-            versions = link.extract.own_columns(self._tables[link.extract.name].versions(batch_id))
-            linked = having_key(versions, roots.select(link.root_column).toDF(link.column), link.column)
-            if link.column not in link.extract.key:
-                linked = versions.join(linked, "row_key", "left_semi")
-            found[link.extract.name] = last_per_key(linked)
-        return found
+            owners[link.root_column].append(_owners(link, new[link.extract.name], stored[link.extract.name]))
+
+        touched = new[root.name].select("row_key")
+        for column, parts in owners.items():
+            values = reduce(DataFrame.union, parts).toDF(column)
+            if root.key != (column,):
+                values = having_key(stored[root.name], values, column).select("row_key")
+            touched = touched.union(values)
+        return touched
+
+
+def _owners(link: Link, new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The values of a link's column that its changed rows have now, or had before."""
+    before = last_per_key(stored.join(new, "row_key", "left_semi"))
+    changed = new if link.time_matters else match_keys(new, before, ["row_key", *link.extract.entries], "left_anti")
+    return (changed.unionByName(before) if link.can_move else changed).select(link.column)
+
+
+def _last_of(messages: DataFrame, keys: DataFrame) -> DataFrame:
+    """The last message for each ``row_key`` in ``keys``."""
+    return last_per_key(messages.join(materialize(keys.select("row_key").distinct(), "keys"), "row_key", "left_semi"))
+
+
+def _linked_to(roots: DataFrame, link: Link, messages: DataFrame) -> DataFrame:
+    """The last message of each row that belongs, or once belonged, to one of the roots."""
+    linked = having_key(messages, roots.select(link.root_column).toDF(link.column), link.column)
+    return _last_of(messages, linked) if link.can_move else last_per_key(linked)
 
 
 def last_per_key(messages: DataFrame) -> DataFrame:

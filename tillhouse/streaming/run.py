@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse.session import cached, default_settings, is_local, scratch_folder, scratch_scope
 from tillhouse.sinks.files import Location
 from tillhouse.sources.tables import table_path
-from tillhouse.sources.topics import KAFKA_PREFIX, read_topic
+from tillhouse.sources.topics import KAFKA_PREFIX, read_backlog, read_topic
 
 # The settings below are defaults; those that the session sets itself are left alone.
 
@@ -57,8 +57,8 @@ class StreamRun:
     By default the job replays what the input holds, drops nothing as late, and ends. A ``live`` job keeps running
     and applies its allowed delay. Starting a job again with the same locations resumes it.
 
-    Jobs that join or replace order rows remember them for ever, unless a live run is given ``memory_ms``: then a row
-    may be forgotten once it hasn't been written for that long.
+    Jobs that join or replace order rows, or that recognise devices, remember them for ever, unless a live run is given
+    ``memory_ms``: then one may be forgotten once it hasn't come up for that long.
     """
 
     input: str
@@ -76,10 +76,18 @@ class StreamRun:
         folder = scratch_folder(spark, topic)
         return cls(table_path(data_dir, topic), f"{folder}/output", f"{folder}/checkpoint")
 
+    def below(self, folder: str, **changes) -> StreamRun:
+        """The run of one of several jobs, whose output and checkpoint lie in ``folder`` below this run's."""
+        return replace(self, output=f"{self.output}/{folder}", checkpoint=f"{self.checkpoint}/{folder}", **changes)
+
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """The input as a stream with the declared schema of ``topic``."""
         return read_topic(spark, self.input, topic, self.input_format, self.batch_limit)
 
+    def backlog(self, spark: SparkSession, topic: str) -> DataFrame:
+        """What the input holds now, as a table."""
+        return read_backlog(spark, self.input, topic, self.input_format)
+
     def delay(self, delay_ms: int) -> int | None:
         """The allowed delay in force: none in a replay."""
         return delay_ms if self.live else None
