@@ -38,9 +38,8 @@ class _Dice(Random):
         sent, rows, seq, arrived = [], [], 0, T0 + 10 * DAY - count * 4000
         for _ in range(count):
             sent.append(self.choice(sent) if sent and self.random() < 0.08 else message(self))
-            seq, arrived = seq + self.randint(1, 9), arrived + self.choice(
-                [0, 0, 0.001, 1000, 2500, 5000, 10_000, 30_000]
-            )
+            seq += self.randint(1, 9)
+            arrived += self.choice([0, 0, 0.001, 1000, 2500, 5000, 10_000, 30_000])
             rows.append({"seq": seq, "arrived_at": moment(arrived), **sent[-1]})
         return rows
 

@@ -21,7 +21,8 @@ def test_options_are_read_by_the_types_of_the_parameters():
     labels = parse(f"stream_base_labels {locations} --live --day 2026-01-31 --delay-ms 0".split())
     assert (labels.live, labels.day, labels.delay_ms) == (True, date(2026, 1, 31), 0)
     assert parse(f"stream_archive {locations} --no-by-day".split()).by_day is False
-    assert parse("late_row_audit --data-dir d --delays-ms 5 10".split()).delays_ms == [5, 10]
+    audit = parse("--conf a=1 --conf b=x=y late_row_audit --data-dir d --delays-ms 5 10".split())
+    assert (audit.conf, audit.delays_ms) == (["a=1", "b=x=y"], [5, 10])
     load = parse("load_daily_traffic --data-dir d --output o --load-no 2 --since 2025-03-11".split())
     assert (load.since, load.until) == (datetime(2025, 3, 11, tzinfo=UTC), None)
 

@@ -12,8 +12,13 @@ from tillhouse.sources.schemas import SCHEMAS
 
 each_query = pytest.mark.parametrize("query", [query for query in QUERIES if has_definition(query.__name__)])
 
-# These make a small input take the paths of a large one: no broadcasts, and hot keys cut into blocks.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_BLOCK_ROWS: "1", MAX_BROADCAST_CHARACTERS: "0"}
+# These make a small input take the paths of a large one: no broadcasts, no cross joins, and hot keys cut into blocks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.crossJoin.enabled": "false",
+    MIN_BLOCK_ROWS: "1",
+    MAX_BROADCAST_CHARACTERS: "0",
+}
 
 
 @each_query

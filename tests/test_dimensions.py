@@ -1,17 +1,19 @@
 import pytest
 
-from tests.comparing import assert_same_rows, final_plan, sorted_rows
-from tests.rows import change, deliver, rule, run_on
+from tests.comparing import assert_same_rows, final_plan, run_sql, sorted_rows
+from tests.rows import change, deliver, read_rows, rule, run_on, version
+from tillhouse.plans.definitions import definition
 from tillhouse.plans.dimensions.lookups import dim_scan_first_rows, get_rows
-from tillhouse.plans.dimensions.products import merge_skus
+from tillhouse.plans.dimensions.products import merge_skus, read_catalogue
 from tillhouse.plans.dimensions.sync import DimensionStore, rebuild_dimension_tables, stream_dimensions
+from tillhouse.plans.trade.windows import stream_sku_orders
+from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.tables import read_table
 
 
 def _dim_rule(seq, op, table, at=0):
-    return rule(
-        seq, "dim", op, at, source_table=table, sink_table=f"dim_{table}", sink_columns="a,b", sink_row_key="id"
-    )
+    fields = {"source_table": table, "sink_table": f"dim_{table}", "sink_columns": "a,b", "sink_row_key": "id"}
+    return rule(seq, "dim", op, at, **fields)
 
 
 def test_empty_values_keep_the_old_ones_and_a_late_write_stays_deleted(spark, tmp_path):
@@ -30,6 +32,23 @@ def test_empty_values_keep_the_old_ones_and_a_late_write_stays_deleted(spark, tm
     assert dict(map(tuple, rows)) == {"1": {"a": "old", "b": "new"}, "2": {"b": "again"}}
 
 
+def test_the_synced_catalogue_equals_the_merged_one_and_describes_sku_totals(spark, awkward_shop, tmp_path):
+    columns = ",".join(SCHEMAS["dim_sku_info"].names)
+    skus = {"source_table": "sku_info", "sink_table": "dim_sku_info", "sink_columns": columns, "sink_row_key": "id"}
+    deliver(tmp_path, "route_config", [rule(1, "dim", "r", **skus)])
+    deliver(tmp_path, "db_changes", read_rows(awkward_shop, "db_changes"))
+    sync = run_on(tmp_path, "db_changes")
+    stream_dimensions(spark, sync, str(tmp_path)).finish()
+    synced_skus, _, _ = read_catalogue(spark, awkward_shop, sync.output)
+    assert_same_rows(synced_skus, run_sql(definition("sku_dim_merge"), awkward_shop))
+
+    deliver(tmp_path, "db_changes", [change(10**6, "sku_info", "c", {"id": "99", "sku_name": "kettle", "spu_id": "1"})])
+    stream_dimensions(spark, sync, str(tmp_path)).finish()
+    orders = run_on(deliver(tmp_path / "orders", "order_feed", [version(1, "a", sku_id="99")]), "order_feed")
+    totals = stream_sku_orders(spark, orders, awkward_shop, synced=sync.output).finish()
+    assert sorted_rows(totals.select("sku_name", "spu_name")) == [("kettle", "model")]
+
+
 def test_a_generation_has_exactly_the_tables_of_the_live_rules(spark, tmp_path):
     def tables_in(generation):
         return sorted(

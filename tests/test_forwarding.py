@@ -1,11 +1,12 @@
-"""What is handed to Kafka. A Parquet folder stands in for the connector, and the broker's name is made up."""
+"""What Kafka and stores are given. A Parquet folder stands in for the connector; the broker's name is made up."""
 
 import json
 
 from tests.comparing import sorted_rows
-from tests.rows import deliver, frame, run_on, version, view
-from tillhouse.plans.ingest.forwarding import kafka_records, stream_to_kafka
-from tillhouse.plans.trade.feed import stream_current_lines
+from tests.rows import HOUR, change, deliver, frame, run_on, version, view
+from tillhouse.plans.ingest.forwarding import kafka_records, stream_to_kafka, stream_to_store
+from tillhouse.plans.texts.comments import stream_comments
+from tillhouse.plans.trade.feed import stream_current_lines, stream_expiring_bookings
 from tillhouse.plans.traffic.windows import stream_logins
 from tillhouse.streaming.run import StreamRun
 
@@ -29,6 +30,22 @@ def test_a_keyed_table_is_sent_as_its_newest_rows_and_tombstones_and_only_once(s
     assert store_and_forward() == [("a", "new"), ("b", None), ("c", "later")]
 
 
+def test_an_account_is_sent_with_the_bookings_of_all_batches(spark, tmp_path):
+    deliver(tmp_path, "order_feed", [version(1, "a", split_total_amount="5")])
+    deliver(tmp_path, "order_feed", [version(2, "a", arrived=HOUR, split_total_amount="7")])
+    stream_expiring_bookings(spark, run_on(tmp_path, "order_feed", batch_limit=1)).finish()
+    (account,) = [json.loads(value) for _, value in _forward(spark, tmp_path, "parquet", ["id"])]
+    assert (account["version_count"], account["booked_amount"], account["overcount"]) == (2, 12, 5)
+
+
+def test_a_late_older_comment_is_not_sent_in_place_of_the_newer(spark, awkward_shop, tmp_path):
+    for seq, (text, at) in enumerate([("newer", 5), ("older", 4)]):
+        comment = {"id": "1", "appraise": "1201", "comment_txt": text}
+        deliver(tmp_path, "db_changes", [change(seq, "comment_info", "c", comment, at=at)])
+    stream_comments(spark, run_on(tmp_path, "db_changes", batch_limit=1), awkward_shop).finish()
+    assert [json.loads(value)["comment_txt"] for _, value in _forward(spark, tmp_path, "parquet", ["id"])] == ["newer"]
+
+
 def test_json_lines_are_sent_as_they_are(spark, tmp_path):
     deliver(tmp_path, "page_log", [view(1, uid="7")])
     stream_logins(spark, run_on(tmp_path, "page_log")).finish()
@@ -41,3 +58,21 @@ def test_rows_are_routed_to_the_topic_that_they_name(spark):
     records = kafka_records(rows, topic_column="sink_table")
     assert records.columns == ["value", "topic"]
     assert sorted_rows(records) == [('{"id":1}', "coupons"), ('{"id":1}', "favourites")]
+
+
+def test_a_store_gets_each_changed_window_once_per_load_with_camel_case_names(spark, tmp_path):
+    def count_and_load():
+        stream_logins(spark, run_on(tmp_path, "page_log", batch_limit=1)).finish()
+        run = StreamRun(f"{tmp_path}/output", f"{tmp_path}/store", f"{tmp_path}/loading", input_format="json")
+        stream_to_store(spark, run, "parquet", key=["stt"]).finish()
+        return spark.read.parquet(run.output)
+
+    deliver(tmp_path, "page_log", [view(1, uid="a")])
+    deliver(tmp_path, "page_log", [view(2, uid="b")])
+    loaded = count_and_load()
+    assert loaded.dtypes[2:] == [("curDate", "string"), ("uuCt", "bigint"), ("backCt", "bigint")]
+    assert sorted_rows(loaded.select("stt", "uuCt")) == [("2025-03-01 00:00:00", 2)]
+
+    deliver(tmp_path, "page_log", [view(3, at=3 * HOUR, uid="c")])
+    loaded = count_and_load()
+    assert sorted_rows(loaded.select("stt", "uuCt")) == [("2025-03-01 00:00:00", 2), ("2025-03-01 03:00:00", 1)]

@@ -68,12 +68,8 @@ def test_row_keys_and_buckets(spark):
     rows = frame(spark, "a string, b int, c string", [("é", 2, None)])
     keys = rows.select(row_key("abc", "|"), row_key("ab", "", ["b"]), row_key("ab", hash_whole=True)).first()
     assert tuple(keys) == ("é|2|", "é" + hashed("2"), hashed("é_2"))
-    check(
-        spark,
-        "string",
-        hash_bucket("x", 7, {"Hot": "9000"}),
-        {"hOT": "9000", "é": f"{int(hashed('é')[-3:], 16) % 7:04}"},
-    )
+    buckets = {"hOT": "9000", "é": f"{int(hashed('é')[-3:], 16) % 7:04}"}
+    check(spark, "string", hash_bucket("x", 7, {"Hot": "9000"}), buckets)
     with pytest.raises(ValueError, match="aren't part"):
         row_key(["a"], hashed_fields=["b"])
     with pytest.raises(ValueError, match="4096"):

@@ -104,11 +104,11 @@ def test_as_of_join(spark, either_path):
     dice = Random(2)
     rows = [(dice.choice(["hot", "hot", "a", "b", None]), dice.randrange(20), n) for n in range(150)]
     versions = [(dice.choice(["hot", "a"]), dice.randrange(3, 20), n, dice.choice([n, None])) for n in range(60)]
-    expected = Counter(
-        (
-            *row, max(((t, n, v) for k, t, n, v in versions if k == row[0] and t <= row[1]), default=[None])[-1]
-        ) for row in rows
-    )
+
+    def in_force(key, time):
+        return max(((t, n, v) for k, t, n, v in versions if k == key and t <= time), default=[None])[-1]
+
+    expected = Counter((key, time, n, in_force(key, time)) for key, time, n in rows)
     left, right = frame(spark, "k string, t int, id int", rows), frame(spark, "k string, t int, n int, v int", versions)
     assert bag(as_of_join(left, right, "k", "t", "id", "n")) == expected
 
@@ -193,9 +193,8 @@ def test_wide_integers_sum_exactly(spark):
     numbers = [2**256 - 1] * 50 + [dice.getrandbits(dice.randint(1, 256)) for _ in range(200)]
     data = [("big", dice.choice([str(number), hex(number), f"0x00{number:X}"])) for number in numbers]
     data += [(None, text) for text in ("0x", "0X1", "-1", "1.5", " 1", "1\n", "")] + [("small", None), ("small", "007")]
-    sums = sum_wide_integers(frame(spark, "k string, v string", data), ["k"], "v").withColumn(
-        "u", shift_point("total", 18)
-    )
+    sums = sum_wide_integers(frame(spark, "k string, v string", data), ["k"], "v")
+    sums = sums.withColumn("units", shift_point("total", 18))
     whole, fraction = divmod(sum(numbers), 10**18)
     assert sorted_rows(sums) == [
         (None, 7, 7, "0", "0." + "0" * 18),

@@ -28,9 +28,8 @@ def test_parts_take_any_value_and_stay_inside_their_folder(spark, tmp_path):
     folder.append(frame(spark, "n int, kind string", list(enumerate(values))), 0, always=["no rows"])
     assert folder.values() == sorted([*values, "no rows"])
     assert sorted_rows(folder.read().drop("batch")) == list(enumerate(values))
-    assert [sorted_rows(folder.part(value).read()) for value in [*values, "no rows"]] == [
-        [(n,)] for n in range(5)
-    ] + [[]]
+    assert [sorted_rows(folder.part(value).read()) for value in values] == [[(n,)] for n in range(5)]
+    assert sorted_rows(folder.part("no rows").read()) == []
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
 
 

@@ -52,9 +52,8 @@ def test_kafka_records_decode_to_the_declared_columns(spark):
     feed = decoded("order_feed", (b'{"id":"7"}', {"id": "7", "sku_num": 2, "ts_ms": 5}), (b'{"id":"7"}', None))
     assert [(row.id, row.sku_num, row.ts_ms) for row in feed.collect()] == [("7", "2", 5), ("7", None, None)]
     envelope = {"before": None, "after": {"id": 1, "note": None}, "source": {"table": "t"}, "op": "c", "ts_ms": 5}
-    assert [row.after for row in decoded("db_changes", (None, envelope), (b"1", None)).collect()] == [
-        {"id": "1", "note": None}
-    ]
+    changes = decoded("db_changes", (None, envelope), (b"1", None))
+    assert [row.after for row in changes.collect()] == [{"id": "1", "note": None}]
     page = decoded("page_log", (None, {"common": {"mid": "m", "uid": "u"}, "ts": 5})).first()
     assert (page.mid, page.common.uid, page.page) == ("m", "u", None)
     assert decoded("app_log", (None, "any text")).first().line == '"any text"'
@@ -68,6 +67,14 @@ def test_a_kafka_location_names_brokers_and_topic():
         kafka_options("orders")
 
 
+def test_the_backlog_of_a_json_topic_has_the_columns_of_its_stream(spark, tmp_path):
+    (tmp_path / "topic.json").write_text('{"seq": 4, "mid": "m", "ts": 1}\n')
+    run = StreamRun(f"{tmp_path}/topic.json", f"{tmp_path}/output", f"{tmp_path}/checkpoint", input_format="json")
+    backlog = run.backlog(spark, "page_log")
+    assert backlog.dtypes == run.read(spark, "page_log").dtypes
+    assert sorted_rows(backlog.select("seq", "mid", "ts")) == [(4, "m", 1)]
+
+
 def test_a_malformed_json_message_stops_the_job(spark, tmp_path):
     (tmp_path / "topic.json").write_text('{"mid": "m", "ts": 1}\n{"mid": "m", "ts"\n')
     run = StreamRun(f"{tmp_path}/topic.json", f"{tmp_path}/output", f"{tmp_path}/checkpoint", input_format="json")

@@ -16,6 +16,7 @@ from tillhouse.plans.trade.payments import stream_settled_lines
 from tillhouse.plans.trade.reports import category_sales_ranking, export_province_totals
 from tillhouse.plans.trade.windows import stream_sku_bookings
 from tillhouse.sinks.folders import BatchFolder
+from tillhouse.sources.tables import read_table
 from tillhouse.streaming.run import StreamRun
 
 
@@ -91,9 +92,8 @@ def test_corrections_follow_each_message_that_changes_a_line(spark, tmp_path):
         _line(9, "a", "no such order", at=8),
     ]
     topic = order_join_correction_stream(spark, deliver(tmp_path, "db_changes", messages))
-    assert [
-        row[1:] for row in sorted_rows(topic.select("seq", "cause_seq", "is_tombstone", "province_id", "activity_id"))
-    ] == [
+    in_order = sorted_rows(topic.select("seq", "cause_seq", "is_tombstone", "province_id", "activity_id"))
+    assert [row[1:] for row in in_order] == [
         (2, False, "north", None),
         *[(3, True, None, None), (3, False, "north", "sale")],
         *[(7, True, None, None), (7, False, "south", "sale")],
@@ -103,7 +103,9 @@ def test_corrections_follow_each_message_that_changes_a_line(spark, tmp_path):
 
 def test_applying_the_corrections_gives_the_order_line_fact(spark, shop, tmp_path):
     publishing = StreamRun.replay(spark, shop, "db_changes")
-    assert stream_line_corrections(spark, publishing).finish().where("is_tombstone").count() > 0
+    topic = stream_line_corrections(spark, publishing).finish()
+    assert set(topic.dtypes) >= set(read_table(spark, shop, "order_feed").dtypes)
+    assert topic.where("is_tombstone").count() > 0
     current = stream_current_lines(spark, StreamRun(publishing.output, f"{tmp_path}/lines", f"{tmp_path}/checkpoint"))
     assert_same_rows(current.finish().drop("seq"), run_sql(definition("order_detail_fact"), shop))
 

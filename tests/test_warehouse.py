@@ -37,8 +37,7 @@ def test_a_named_job_runs_with_its_inputs_only(spark, awkward_shop, tmp_path):
 
 def test_nothing_is_written_if_an_input_has_the_wrong_schema(spark, tmp_path):
     deliver(tmp_path, "app_log", pa.table({"seq": ["1"], "line": ["{}"]}))
-    with pytest.raises(
-        ValueError, match="seq should be bigint but is string; arrived_at should be timestamp but is missing"
-    ):
+    problems = "seq should be bigint but is string; arrived_at should be timestamp but is missing"
+    with pytest.raises(ValueError, match=problems):
         refresh_warehouse(spark, str(tmp_path), f"{tmp_path}/warehouse", job="log_quarantine")
     assert not (tmp_path / "warehouse").exists()

@@ -25,7 +25,7 @@ from tillhouse.plans.ingest.capture import (
     snapshot_change_capture,
     stream_database,
 )
-from tillhouse.plans.ingest.forwarding import stream_to_kafka
+from tillhouse.plans.ingest.forwarding import stream_to_kafka, stream_to_store
 from tillhouse.plans.ingest.routing import (
     fact_route_job,
     fact_route_live_rules,
@@ -38,6 +38,7 @@ from tillhouse.plans.ingest.transport import (
     stream_json_changelog,
     table_load_camel_case,
 )
+from tillhouse.plans.layers import stream_warehouse
 from tillhouse.plans.logs.archive import log_day_archive, stream_archive
 from tillhouse.plans.logs.events import (
     log_action_events,
@@ -164,6 +165,7 @@ JOBS = (
     stream_json_changelog,
     stream_changelog_figures,
     stream_to_kafka,
+    stream_to_store,
     stream_archive,
     quarantine_lines,
     stream_log_split,
@@ -205,6 +207,7 @@ JOBS = (
     stream_base_labels,
     stream_device_search_labels,
     refresh_warehouse,
+    stream_warehouse,
 )
 
 # Queries read a data folder and return their rows.

@@ -37,10 +37,6 @@ def keywords(text: ColumnOrName) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), lambda word: F.lower(word))
 
 
-def first_word(text: ColumnOrName) -> Column:
-    return F.substring_index(text, " ", 1)
-
-
 def comma_list(values: ColumnOrName) -> Column:
     """An array of texts, sorted and joined with commas."""
     return F.array_join(F.sort_array(values), ",")

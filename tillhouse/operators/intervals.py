@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sequences import min_block_rows, most_blocks
 
 _SIDES = ("left", "right")
+_SAMPLES_PER_PART = 64
 
 
 @dataclass(frozen=True)
@@ -28,16 +29,23 @@ class IntervalJoin:
     after_ms: int
 
     def crowded_keys(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """The keys of two tables whose fullest slot has to be cut, each with its ``left_parts`` and ``right_parts``."""
+        """The keys of two tables whose fullest slot has to be cut, each with its ``left_parts`` and ``right_parts``.
+
+        Any number of parts gives the same pairs, so the slots' sizes are only estimated and hardly a row is shuffled.
+        Only the few fullest keys per task are listed, which bounds the broadcast; no other can outweigh a task.
+        """
         part_rows, most_parts = min_block_rows(left.sparkSession), most_blocks(left.sparkSession)
+        samples = min(_SAMPLES_PER_PART, part_rows)
         slots = [
             rows.select(self.key, self._slot(F.col(time)).alias("slot"), F.lit(side).alias("side"))
             for side, rows, time in zip(_SIDES, (left, right), (self.left_ms, self.right_ms))
         ]
-        loads = slots[0].union(slots[1]).dropna().groupBy(self.key, "side", "slot").count()
-        needs = loads.withColumn("parts", F.least(F.ceil(F.col("count") / part_rows), F.lit(most_parts)))
+        sample = slots[0].union(slots[1]).dropna().sample(samples / part_rows, seed=0)
+        needed = F.least(F.ceil(F.count("*") / samples), F.lit(most_parts))
+        needs = sample.groupBy(self.key, "side", "slot").agg(needed.alias("parts"))
         parts = [F.expr(f"INT(max(IF(side = '{side}', parts, 1))) AS {side}_parts") for side in _SIDES]
-        return needs.where("parts > 1").groupBy(self.key).agg(*parts)
+        crowded = needs.where("parts > 1").groupBy(self.key).agg(*parts)
+        return crowded.orderBy(F.expr("left_parts + right_parts").desc()).limit(most_parts)
 
     def pairs(
         self, left: DataFrame, right: DataFrame, delay_ms: int | None = None, crowded: DataFrame | None = None
@@ -74,7 +82,7 @@ class IntervalJoin:
         parts = {name: F.coalesce(f"{name}_parts", F.lit(1)) for name in _SIDES}
         (other,) = set(_SIDES) - {side}
         places = {side: F.pmod(F.hash(*rows.columns), parts[side]), other: F.col("_other_part")}
-        repeated = rows.join(crowded, self.key, "left").withColumn(
+        repeated = rows.join(F.broadcast(crowded), self.key, "left").withColumn(
             "_other_part", F.explode(F.sequence(F.lit(0), parts[other] - 1))
         )
         cell = places["left"].cast("bigint") * parts["right"] + places["right"]

@@ -7,6 +7,7 @@ from tillhouse.functions.numbers import amount
 from tillhouse.operators.joins import as_of_join
 from tillhouse.operators.picks import earliest
 from tillhouse.plans.dimensions.names import category_levels, small_dimension
+from tillhouse.plans.dimensions.sync import DimensionStore
 from tillhouse.session import scratch_folder
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sources.changelog import CHANGE_ORDER, SHOP_DATABASE, changed_row, entries, of_table, row_changes
@@ -20,9 +21,15 @@ SKU_ATTRIBUTES = (
 _BEFORE_ALL_CHANGES = -(2**63)
 
 
-def read_catalogue(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The skus, the models and the small dimensions, as they stand now."""
-    return [read_table(spark, data_dir, name) for name in ("dim_sku_info", "dim_spu_info", "dim_base")]
+def read_catalogue(spark: SparkSession, data_dir: str, synced: str | None = None) -> list[DataFrame]:
+    """The skus, the models and the small dimensions, as they stand now.
+
+    ``synced`` is the output of the dimension job. Its tables of the same names bring the products up to date.
+    """
+    products = {name: read_table(spark, data_dir, name) for name in ("dim_sku_info", "dim_spu_info")}
+    if synced is not None:
+        products = {name: DimensionStore(spark, synced).applied_to(name, rows) for name, rows in products.items()}
+    return [*products.values(), read_table(spark, data_dir, "dim_base")]
 
 
 def _renamed(skus: DataFrame) -> DataFrame:

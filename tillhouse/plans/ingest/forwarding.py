@@ -1,6 +1,6 @@
-"""Handing a job's output on to Kafka, for consumers that don't read folders.
+"""Handing a job's output on to Kafka or to an analytics store, for consumers that don't read folders.
 
-Jobs write to storage first, where a batch lands exactly once. Kafka then gets every row at least once.
+Jobs write to storage first, where a batch lands exactly once. The consumer then gets every row at least once.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.picks import latest
-from tillhouse.sinks.folders import BATCH
+from tillhouse.sinks.folders import BATCH, BatchFolder
 from tillhouse.sinks.tables import DELETED
+from tillhouse.sources.tables import with_camel_case
 from tillhouse.sources.topics import kafka_address
 from tillhouse.streaming.run import StreamJob, StreamRun
 
@@ -66,3 +67,27 @@ def stream_to_kafka(
 
     rows = spark.readStream.format(file_format).schema(stored.schema).load(run.input)
     return StreamJob(run.for_each_batch(rows, step), lambda: spark.read.format(file_format).load(run.input))
+
+
+def stream_to_store(
+    spark: SparkSession,
+    run: StreamRun,
+    connector: str,
+    key: Sequence[str] = (),
+    rename: bool = True,
+    options: Mapping[str, str] | None = None,
+) -> StreamJob:
+    """Load the batches that another job stores into an analytics store, as typed rows through a Spark ``connector``.
+
+    The connector gets the output as its path, and ``options``. The store's table should be unique on ``key``: each
+    load holds a key once, in its newest state, so corrected and repeated rows replace the stored ones. Column names
+    are turned into camelCase unless ``rename`` is off.
+    """
+    source = BatchFolder(spark, run.input, run.input_format)
+
+    def step(rows: DataFrame, _: int) -> None:
+        newest = (latest(rows, key, [BATCH]) if key else rows).drop(BATCH)
+        named = with_camel_case(newest) if rename else newest
+        named.write.save(run.output, connector, "append", **(options or {}))
+
+    return StreamJob(run.for_each_batch(source.read_stream(), step), source.read)

@@ -29,7 +29,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, *LOG_MEMBERS).withColumns(
         {
             "claimed_new": F.col("common.is_new"),
-            "undeclared": F.when(F.expr("reason IS NULL"), undeclared_members("line")),
+            "undeclared": F.when(F.expr("reason IS NULL"), undeclared_members()),
             "line": F.expr("IF(reason IS NOT NULL OR err IS NOT NULL, line, NULL)"),
         }
     )

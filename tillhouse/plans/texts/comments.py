@@ -7,7 +7,7 @@ from tillhouse.functions.text import disallowed_characters, is_blank
 from tillhouse.operators.picks import latest
 from tillhouse.operators.words import with_words_found
 from tillhouse.plans.dimensions.names import code_names
-from tillhouse.sinks.tables import KeyedTable
+from tillhouse.sinks.tables import KeyedTable, with_stored
 from tillhouse.sources.changelog import CHANGE_ORDER, entries, latest_images, of_table
 from tillhouse.sources.tables import read_table, read_word_list
 from tillhouse.streaming.run import StreamJob, StreamRun
@@ -34,10 +34,12 @@ def new_comments(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def stream_comments(spark: SparkSession, run: StreamRun, data_dir: str) -> StreamJob:
     """Keep the comment fact current from the change log. The dictionary is read anew for every batch."""
-    facts = KeyedTable(spark, run.output, ["id"], _last_per_comment)
+    facts = KeyedTable(spark, run.output, ["id"])
 
     def step(comments: DataFrame, batch_id: int) -> None:
-        facts.upsert(_rated(comments, read_table(spark, data_dir, "base_dic")), batch_id)
+        rated = _rated(comments, read_table(spark, data_dir, "base_dic"))
+        known = facts.lookup(comments, batch_id, on=["id"])
+        facts.upsert(_last_per_comment(with_stored(rated, known)), batch_id)
 
     query = run.for_each_batch(_written(run.read(spark, "db_changes")), step)
     return StreamJob(query, lambda: facts.read().drop("seq"))

@@ -83,7 +83,7 @@ def stream_line_corrections(spark: SparkSession, run: StreamRun) -> StreamJob:
         else:
             replayed = line_versions({name: rows.unionByName(stored[name]) for name, rows in new.items()})
             versions = replayed.join(batch, "seq", "left_semi")
-        topic.append(correction_messages(versions), batch_id)
+        topic.append(correction_messages(versions).withColumn("arrived_at", F.current_timestamp()), batch_id)
 
     def step(messages: DataFrame, batch_id: int) -> None:
         batch = materialize(messages, "messages")
@@ -95,4 +95,4 @@ def stream_line_corrections(spark: SparkSession, run: StreamRun) -> StreamJob:
 
 def order_join_correction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line as first published, then a tombstone and a corrected row for every later change."""
-    return stream_line_corrections(spark, StreamRun.replay(spark, data_dir, "db_changes")).finish()
+    return stream_line_corrections(spark, StreamRun.replay(spark, data_dir, "db_changes")).finish().drop("arrived_at")

@@ -86,12 +86,13 @@ def order_retraction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _add_up_accounts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id").agg(
+    accounts = rows.groupBy("id").agg(
         F.expr("sum(version_count) AS version_count"),
         F.expr("sum(withdrawn_count) AS withdrawn_count"),
         total("booked_amount").alias("booked_amount"),
         F.expr("max(last) AS last"),
     )
+    return accounts.withColumn("overcount", F.expr(f"CAST(booked_amount - last.total_amount AS {TOTAL})"))
 
 
 def stream_expiring_bookings(spark: SparkSession, run: StreamRun, lifetime_ms: int = 10_000) -> StreamJob:
@@ -99,7 +100,7 @@ def stream_expiring_bookings(spark: SparkSession, run: StreamRun, lifetime_ms: i
 
     Only the versions still alive are carried from one batch to the next; that is all the memory the correction has.
     """
-    accounts = KeyedTable(spark, run.output, ["id"], _add_up_accounts)
+    accounts = KeyedTable(spark, run.output, ["id"])
     memory = BatchFolder(spark, run.state("live_versions"))
     lifetime_us = lifetime_ms * 1000
     arrival = ["arrived_us", "seq"]
@@ -115,19 +116,16 @@ def stream_expiring_bookings(spark: SparkSession, run: StreamRun, lifetime_ms: i
             f"total_amount - IF({withdraws}, before.total_amount, 0) AS booked_amount",
             "struct(arrived_us, seq, total_amount) AS last",
         )
+        changed = _add_up_accounts(with_stored(entries, accounts.lookup(new, batch_id, on=["id"])))
         alive = rows.where(F.col("arrived_us") > rows.agg(F.max("arrived_us")).scalar() - lifetime_us)
         side_by_side(
             spark,
-            lambda: accounts.upsert(entries, batch_id),
+            lambda: accounts.upsert(changed, batch_id),
             lambda: memory.append(latest(alive.drop("is_new"), ["id"], arrival), batch_id),
         )
 
-    def read() -> DataFrame:
-        overcount = F.expr(f"CAST(booked_amount - last.total_amount AS {TOTAL})")
-        return accounts.read().withColumn("overcount", overcount).drop("last")
-
     stream = versions(run.read(spark, "order_feed"), ["unix_micros(arrived_at) AS arrived_us"], ["total_amount"])
-    return StreamJob(run.for_each_batch(stream, step), read)
+    return StreamJob(run.for_each_batch(stream, step), lambda: accounts.read().drop("last"))
 
 
 def order_retraction_expiring(spark: SparkSession, data_dir: str) -> DataFrame:

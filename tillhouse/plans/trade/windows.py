@@ -70,12 +70,17 @@ def province_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_province_orders(spark, StreamRun.replay(spark, data_dir, "order_feed"), data_dir).finish()
 
 
-def stream_sku_orders(spark: SparkSession, run: StreamRun, data_dir: str, delay_ms: int = 0) -> StreamJob:
-    """Publish the ten-second order amounts per sku. Products are looked up after summing, when rows are fewest."""
+def stream_sku_orders(
+    spark: SparkSession, run: StreamRun, data_dir: str, delay_ms: int = 0, synced: str | None = None
+) -> StreamJob:
+    """Publish the ten-second order amounts per sku. Products are looked up after summing, when rows are fewest.
+
+    Given the output of the dimension job as ``synced``, each batch describes them as that job has left them.
+    """
     measures = dict(zip(("original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount"), AMOUNTS))
 
     def present(sums: DataFrame) -> DataFrame:
-        described = with_sku_attributes(sums, *read_catalogue(spark, data_dir))
+        described = with_sku_attributes(sums, *read_catalogue(spark, data_dir, synced))
         return described.select("stt", "sku_id", "edt", "cur_date", *SKU_ATTRIBUTES, *measures)
 
     stream = versions(run.read(spark, "order_feed"), ["ts_ms", "sku_id"], AMOUNTS)

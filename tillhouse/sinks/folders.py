@@ -110,15 +110,23 @@ class BatchFolder:
 
     def read_numbered(self, batch_ids: Collection[int]) -> DataFrame:
         """The rows of the given batches, each with its batch number."""
-        if not batch_ids:
-            raise FileNotFoundError(f"nothing has been stored in {self.location.path}")
-        reader = self.reader(self.schema(max(batch_ids)).add(BATCH, LongType()))
-        return reader.option("basePath", self.location.path).load([self.path_of(number) for number in batch_ids])
+        reader = self.reader(self._numbered_schema(batch_ids)).option("basePath", self.location.path)
+        return reader.load([self.path_of(number) for number in batch_ids])
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.read_numbered(self.batches()).drop(BATCH)
 
+    def read_stream(self) -> DataFrame:
+        """The rows of all present and future batches as a stream, each with its batch number."""
+        schema, options = self._numbered_schema(self.batches()), _FORMAT_OPTIONS[self.file_format]
+        return self.spark.readStream.load(self.location.path, self.file_format, schema, **options)
+
+    def _numbered_schema(self, batch_ids: Collection[int]) -> StructType:
+        if not batch_ids:
+            raise FileNotFoundError(f"nothing has been stored in {self.location.path}")
+        return self.schema(max(batch_ids)).add(BATCH, LongType())
+
 
 class SplitFolder:
     """One :class:`BatchFolder` per value of a column, ``path/<column>=<value>``, all filled by a single write."""

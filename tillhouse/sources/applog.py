@@ -59,10 +59,15 @@ def parse_lines(lines: DataFrame, *members: str) -> DataFrame:
     )
 
 
-def undeclared_members(line: str) -> Column:
-    """A record's top-level members that the schema doesn't declare, as a map from name to text."""
-    members = F.from_json(line, ENTRIES)
-    return F.map_filter(members, lambda name, _: ~name.isin("common", "ts", *LOG_MEMBERS))
+def undeclared_members() -> Column:
+    """The top-level members of a fully parsed record that the schema doesn't declare, as a map from name to text.
+
+    Listing a line's names is cheap, so only a line with more names than parsed members is taken apart again.
+    """
+    declared = ("common", "ts", *LOG_MEMBERS)
+    parsed_count = sum(F.col(name).isNotNull().cast("int") for name in declared)
+    others = F.map_filter(F.from_json("line", ENTRIES), lambda name, _: ~name.isin(*declared))
+    return F.when(F.size(F.json_object_keys("line")) > parsed_count, others).otherwise(F.create_map())
 
 
 def valid_records(lines: DataFrame, *members: str) -> DataFrame:
