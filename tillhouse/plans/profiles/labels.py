@@ -37,19 +37,19 @@ REPORTING_DAY = date(2025, 3, 31)
 MEASURED_WITHIN_MS = 300_000
 LABEL_WINDOW_MS = 120_000
 
-_MEASURED_NEARBY = IntervalJoin("uid", "ts_ms", "measured_ms", MEASURED_WITHIN_MS, MEASURED_WITHIN_MS)
+_MEASURED_NEARBY = IntervalJoin("uid", "measured_ms", "ts_ms", MEASURED_WITHIN_MS, MEASURED_WITHIN_MS)
 _MEASURES = ("height", "unit_height", "weight", "unit_weight")
 _CONTACT = ("user_level", "login_name", "phone_num", "email")
 
 
-def _users_and_measures(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _measures_and_users(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     users = of_table(changes, "user_info").selectExpr(
         "seq", "ts_ms", "after['id'] AS uid", "after['name'] AS uname", *entries(*_CONTACT, "gender", "birthday")
     )
     measures = of_table(changes, "user_info_sup_msg").selectExpr(
         "seq AS sup_seq", "ts_ms AS measured_ms", *entries("uid", *_MEASURES)
     )
-    return users.where("uid <> ''"), measures.where("uid <> ''")
+    return measures.where("uid <> ''"), users.where("uid <> ''")
 
 
 def base_labels(pairs: DataFrame, day: date) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_base_labels(
     spark: SparkSession, run: StreamRun, day: date = REPORTING_DAY, delay_ms: int = 3000
 ) -> StreamJob:
     """Publish users with their age on ``day``, decade, zodiac sign and the body measures reported around then."""
-    pairs = stream_pairs(spark, run, _users_and_measures, _MEASURED_NEARBY, delay_ms)
+    pairs = stream_pairs(spark, run, _measures_and_users, _MEASURED_NEARBY, delay_ms)
     return run.append_files(base_labels(pairs, day))
 
 

@@ -85,18 +85,13 @@ class Extract:
     def own_columns(self, messages: DataFrame) -> DataFrame:
         return messages.selectExpr("row_key", *self.columns)
 
-    def selects(self) -> Column:
-        """Whether a message, with its ``source_table`` as a column, is one of this extract's."""
-        in_table = F.expr(f"source_table = '{self.table}'")
-        return in_table if self.where is None else in_table & self.where
-
-    def row_key(self) -> str:
-        """The SQL for a message's key as one text; null if a part of it is missing."""
+    def row_key(self) -> Column:
+        """The key of a message with a column ``source_table`` as one text; null unless the message counts here."""
+        selected = F.expr(f"source_table = '{self.table}'")
         parts = ["CAST(ts_ms AS STRING)" if name == "ts_ms" else f"after['{name}']" for name in self.key]
-        if len(parts) == 1:
-            return parts[0]
-        complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-        return f"IF({complete}, to_json(array({', '.join(parts)})), NULL)"
+        # Each part but the last is preceded by its length, so that different keys never give the same text.
+        key = " || ".join([*[f"length({part}) || ':' || {part}" for part in parts[:-1]], parts[-1]])
+        return F.when(selected if self.where is None else selected & self.where, F.expr(key))
 
 
 def extract_messages(changes: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
@@ -113,14 +108,12 @@ def extract_messages(changes: DataFrame, extracts: Sequence[Extract]) -> DataFra
         for name, owners in needed_by.items()
         if name not in CHANGE_ORDER
     ]
-    keys = " ".join(f"WHEN '{extract.name}' THEN {extract.row_key()}" for extract in extracts)
-    names = F.array(*[F.when(extract.selects(), extract.name) for extract in extracts])
+    keys = [column for extract in extracts for column in (F.lit(extract.name), extract.row_key())]
 
     images = changes.where("op <> 'd'").withColumn("source_table", source_table())
     relevant = images.where(F.col("source_table").isin([extract.table for extract in extracts]))
-    marked = relevant.withColumn("extract", F.explode(names)).where("extract IS NOT NULL")
-    messages = marked.selectExpr("extract", f"CASE extract {keys} END AS row_key", *values, *CHANGE_ORDER)
-    return messages.where("row_key IS NOT NULL")
+    marked = relevant.select("*", F.stack(F.lit(len(extracts)), *keys).alias("extract", "row_key"))
+    return marked.where("row_key IS NOT NULL").selectExpr("extract", "row_key", *values, *CHANGE_ORDER)
 
 
 def last_messages(messages: DataFrame) -> DataFrame:
