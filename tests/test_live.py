@@ -3,10 +3,11 @@
 from contextlib import contextmanager
 
 from tests.comparing import sorted_rows
-from tests.rows import HOUR, MINUTE, SECOND, change, deliver, json_lines, rule, run_on, version, view
+from tests.rows import DAY, HOUR, MINUTE, SECOND, T0, change, deliver, json_lines, log_line, rule, run_on, version, view
 from tillhouse.plans.dimensions.lookups import stream_product_views
 from tillhouse.plans.dimensions.sync import stream_dimensions
 from tillhouse.plans.ingest.routing import stream_routed_facts
+from tillhouse.plans.logs.split import stream_log_split
 from tillhouse.plans.texts.comments import stream_comments
 from tillhouse.plans.texts.searches import stream_keywords
 from tillhouse.plans.trade.facts import stream_order_lines
@@ -111,6 +112,15 @@ def test_the_payment_join_forgets_rows_that_can_no_longer_match(spark, tmp_path)
     assert sorted_rows(job.read().groupBy("payment_seq").count()) == [(40, 20), (51, 1)]
 
 
+def test_a_replayed_payment_join_is_continued_live(spark, tmp_path):
+    deliver(tmp_path, "db_changes", [change(1, "order_detail", "c", {"order_id": "1"})])
+    stream_settled_lines(spark, run_on(tmp_path, "db_changes")).finish()
+    paid, unpaid = {"order_id": "1", "payment_status": "1602"}, {"payment_status": "1601"}
+    with live(spark, tmp_path, "db_changes", stream_settled_lines) as send:
+        job = send(change(2, "payment_info", "u", paid, unpaid, at=MINUTE))
+    assert sorted_rows(job.read().select("payment_seq", "line_seq", "wait_ms")) == [(2, 1, MINUTE)]
+
+
 def test_a_join_with_a_memory_matches_recent_rows_only(spark, tmp_path):
     def order(seq, order_id):
         return change(seq, "order_info", "c", {"id": order_id})
@@ -126,6 +136,18 @@ def test_a_join_with_a_memory_matches_recent_rows_only(spark, tmp_path):
     assert sorted_rows(job.read().select("order_id")) == [("newest",), ("recent",)]
 
 
+def test_a_split_with_a_memory_takes_a_long_unseen_device_as_new(spark, tmp_path):
+    def claim(seq, mid, day):
+        return log_line(seq, {"common": {"mid": mid, "is_new": "1"}, "ts": T0 + day * DAY})
+
+    with live(spark, tmp_path, "app_log", stream_log_split, memory_ms=50) as send:
+        for seq, mid in enumerate(["old", "recent", "newest"]):
+            send(claim(seq, mid, day=0))
+        send(claim(3, "old", day=1), claim(4, "recent", day=1))
+    pages = spark.read.parquet(f"{tmp_path}/output/page").where("seq >= 3")
+    assert sorted_rows(pages.select("mid", "common.is_new")) == [("old", "1"), ("recent", "0")]
+
+
 def test_changed_rules_apply_without_a_restart(spark, tmp_path):
     fields = {"source_table": "t", "source_type": "c", "sink_columns": "id", "sink_row_key": "id"}
     for kind, start in (("dim", stream_dimensions), ("fact", stream_routed_facts)):

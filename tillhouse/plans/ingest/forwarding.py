@@ -79,9 +79,9 @@ def stream_to_store(
 ) -> StreamJob:
     """Load the batches that another job stores into an analytics store, as typed rows through a Spark ``connector``.
 
-    The connector gets the output as its path, and ``options``. The store's table should be unique on ``key``: each
-    load holds a key once, in its newest state, so corrected and repeated rows replace the stored ones. Column names
-    are turned into camelCase unless ``rename`` is off.
+    The connector gets the output as its path, and ``options``. Each load holds a ``key`` once, in its newest state,
+    so the store's table must replace rows by that key. A deleted row keeps its flag. Column names are turned into
+    camelCase unless ``rename`` is off.
     """
     source = BatchFolder(spark, run.input, run.input_format)
 

@@ -45,7 +45,9 @@ def line_versions(messages: Inputs) -> DataFrame:
     buyers = _buyer_changes(messages[ORDERS.name])
     parts = [LINES, *_DISCOUNTS]
     own = [messages[part.name].select(F.col("row_key").alias("id"), "seq", _image(part)) for part in parts]
-    from_order = messages[LINES.name].select("id", "order_id").distinct().join(buyers, "order_id").select("id", "seq")
+    # An order's change only concerns the lines that had named the order by then.
+    named = messages[LINES.name].groupBy("id", "order_id").agg(F.min("seq").alias("named_seq"))
+    from_order = named.join(buyers, "order_id").where("seq > named_seq").select("id", "seq")
     events = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [*own, from_order])
     events = materialize(events, "events")
 
