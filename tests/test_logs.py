@@ -43,6 +43,7 @@ def test_what_each_output_of_the_split_holds(spark, tmp_path):
         viewed | {"err": err, "displays": shown, "actions": done, "line": json.dumps(full)},
     ]
     assert stored("dirty") == [{"seq": 3, "reason": "malformed", "line": lines[3]}, {"seq": 4, "reason": "empty"}]
+    assert len(list((tmp_path / "output/page").rglob("part-*"))) == 1
 
     downstream = StreamRun(f"{tmp_path}/output/page", f"{tmp_path}/windows", f"{tmp_path}/progress")
     windows = stream_page_views(spark, downstream).finish()

@@ -15,7 +15,7 @@ from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.applog import parse_lines, undeclared_members
 from tillhouse.sources.schemas import LOG_MEMBERS
-from tillhouse.sources.tables import use_all_cores
+from tillhouse.sources.tables import split_count, use_all_cores
 from tillhouse.streaming.run import StreamJob, StreamRun
 
 OUTPUTS = ("page", "start", "display", "action", "err", "dirty")
@@ -67,6 +67,10 @@ def stream_log_split(spark: SparkSession, run: StreamRun) -> StreamJob:
     outputs = {name: BatchFolder(spark, f"{run.output}/{name}") for name in OUTPUTS}
 
     def step(lines: DataFrame, batch_id: int) -> None:
+        def store(name: str, rows: DataFrame) -> None:
+            """However widely a short batch was spread for parsing, it leaves no more files than it came in."""
+            outputs[name].append(rows.coalesce(split_count(lines)), batch_id)
+
         with cached(parsed_lines(use_all_cores(lines))) as parsed:
             dirty = parsed.where("reason IS NOT NULL").select("seq", "arrived_at", "reason", "line")
             records = parsed.where("reason IS NULL").drop("reason")
@@ -74,7 +78,7 @@ def stream_log_split(spark: SparkSession, run: StreamRun) -> StreamJob:
             _, known = firsts.before_and_after(batch_id)
             claims = materialize(checked_claims(records, known), "claims")
             events = events_by_kind(without_claims(records).unionByName(claims)) | {"dirty": dirty}
-            side_by_side(spark, *[partial(outputs[name].append, rows, batch_id) for name, rows in events.items()])
+            side_by_side(spark, *[partial(store, name, rows) for name, rows in events.items()])
 
     def read() -> DataFrame:
         listed = [_index(name, folder.read()) for name, folder in outputs.items()]

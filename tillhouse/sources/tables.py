@@ -43,10 +43,15 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
         raise ValueError(f"{name} doesn't have its declared schema: {'; '.join(problems)}")
 
 
+def split_count(rows: DataFrame) -> int:
+    """How many tasks read a scan; at least 1."""
+    return max(1, rows.rdd.getNumPartitions())
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than cores ahead of costly per-row work. A large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if split_count(rows) < cores else rows
 
 
 def camel_case(name: str) -> str:
