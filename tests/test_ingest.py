@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, run_sql, sorted_rows
-from tests.rows import DAY, T0, change, deliver, json_lines, moment, read_rows, run_on
+from tests.rows import DAY, T0, change, deliver, json_lines, moment, run_on
 from tillhouse.plans.definitions import definition
-from tillhouse.plans.ingest.capture import capture_exports, database_log_capture, stream_database
+from tillhouse.plans.ingest.capture import capture_exports
 from tillhouse.plans.ingest.routing import stream_routed_facts
 from tillhouse.plans.ingest.transport import stream_changelog_figures, stream_json_changelog
 from tillhouse.streaming.run import StreamRun
@@ -33,40 +33,6 @@ def test_capturing_exports_resumes_after_the_last_one(spark, tmp_path):
     assert update["source"] == {"db": "shop", "table": "cart_snapshots", "snapshot": "false"}
 
 
-def _tables_after(messages, until_ms=None):
-    """The rows of all tables, by applying the messages one at a time."""
-    rows = {}
-    for message in sorted(messages, key=lambda message: (message["ts_ms"], message["seq"])):
-        row_id = (message["before" if message["op"] == "d" else "after"] or {}).get("id")
-        if row_id is not None and (until_ms is None or message["ts_ms"] <= until_ms):
-            rows[message["source"]["db"], message["source"]["table"], row_id] = message["after"]
-    return {key: image for key, image in rows.items() if image is not None}
-
-
-def test_a_captured_topic_rebuilds_the_database(spark, awkward_shop, tmp_path):
-    log, snapshot_ms = read_rows(awkward_shop, "db_changes"), T0 + 8 * DAY
-    deliver(tmp_path, "db_changes", log)
-    stream_database(spark, run_on(tmp_path, "db_changes"), snapshot_ms).finish()
-    snapshot = json_lines(tmp_path / "output/batch=-1")
-    assert {message["op"] for message in snapshot} == {"r"}
-    assert len(snapshot) == len(_tables_after(snapshot)) and _tables_after(snapshot) == _tables_after(log, snapshot_ms)
-
-    very_late = change(10**6, "order_info", "c", {"id": "late"}, at=0)
-    deliver(tmp_path, "db_changes", [very_late])
-    stream_database(spark, run_on(tmp_path, "db_changes")).finish()
-    topic = json_lines(tmp_path / "output")
-    assert len(topic) == len(snapshot) + sum(message["ts_ms"] > snapshot_ms for message in log) + 1
-    assert _tables_after(topic) == _tables_after([*log, very_late])
-
-
-def test_the_capture_query_takes_its_snapshot_halfway(spark, shop):
-    log = read_rows(shop, "db_changes")
-    times = [message["ts_ms"] for message in log]
-    halfway = (min(times) + max(times)) // 2
-    counts = sorted_rows(database_log_capture(spark, shop).groupBy("is_snapshot").count())
-    assert counts == [(False, sum(time > halfway for time in times)), (True, len(_tables_after(log, halfway)))]
-
-
 def test_publishing_and_reading_json_both_resume(spark, awkward_shop, tmp_path):
     log = pq.read_table(f"{awkward_shop}/db_changes.parquet")
     publishing = run_on(tmp_path, "db_changes")

@@ -19,12 +19,7 @@ from tillhouse.plans.dimensions.sync import (
     stream_dimensions,
     stream_hashed_dimensions,
 )
-from tillhouse.plans.ingest.capture import (
-    capture_exports,
-    database_log_capture,
-    snapshot_change_capture,
-    stream_database,
-)
+from tillhouse.plans.ingest.capture import capture_exports, snapshot_change_capture
 from tillhouse.plans.ingest.forwarding import stream_to_kafka, stream_to_store
 from tillhouse.plans.ingest.routing import (
     fact_route_job,
@@ -159,7 +154,6 @@ from tillhouse.plans.warehouse import refresh_warehouse, warehouse_full_refresh
 # Jobs write to the locations that they are given.
 JOBS = (
     capture_exports,
-    stream_database,
     stream_routed_facts,
     route_by_rule_history,
     stream_json_changelog,
@@ -213,7 +207,6 @@ JOBS = (
 # Queries read a data folder and return their rows.
 QUERIES = (
     snapshot_change_capture,
-    database_log_capture,
     fact_route_job,
     fact_route_live_rules,
     changelog_json_roundtrip,

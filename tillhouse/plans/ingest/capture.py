@@ -1,4 +1,4 @@
-"""Capturing a database as a change log topic: from its periodic exports, or from a snapshot and its transaction log."""
+"""Capturing a database as a change log topic, from its periodic exports."""
 
 from __future__ import annotations
 
@@ -6,32 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, StructType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, TimestampType
 
 from tillhouse.functions.times import DAY_MS, day_date, epoch_day
 from tillhouse.operators.picks import latest
 from tillhouse.session import scratch_folder
 from tillhouse.sinks.folders import BatchFolder
-from tillhouse.sources.changelog import CHANGE_ORDER, SHOP_DATABASE, changed_row
-from tillhouse.sources.schemas import ENTRIES, LONG, SCHEMAS, TEXT, fields_of, record
-from tillhouse.sources.tables import read_as, read_table, table_path
-from tillhouse.streaming.run import StreamJob, StreamRun
+from tillhouse.sources.changelog import SHOP_DATABASE, changed_row
+from tillhouse.sources.schemas import SCHEMAS, fields_of
+from tillhouse.sources.tables import read_as, table_path
 
 ENVELOPE = ("before", "after", "source", "op", "ts_ms")
 
-_SNAPSHOT_BATCH = -1
-
-# An envelope whose two images are left as JSON text.
-_UNOPENED_ENVELOPE = record(seq=LONG, source=ENTRIES, op=TEXT, ts_ms=LONG, before=TEXT, after=TEXT)
-
 
 def envelope_lines(changes: DataFrame, *extra: str) -> DataFrame:
     """Change messages as one JSON text each, in the column ``value``."""
     return changes.select(F.to_json(F.struct(*ENVELOPE, *extra), {"ignoreNullFields": "false"}).alias("value"))
 
 
-def _read_envelopes(topic: BatchFolder, schema: StructType = SCHEMAS["db_changes"]) -> DataFrame:
-    return topic.read().select(F.inline(F.array(F.from_json("value", schema, {"mode": "FAILFAST"}))))
+def _read_envelopes(topic: BatchFolder) -> DataFrame:
+    return topic.read().select(F.inline(F.array(F.from_json("value", SCHEMAS["db_changes"], {"mode": "FAILFAST"}))))
 
 
 def _to_wire(value: Column, kind: DataType) -> Column:
@@ -125,59 +119,3 @@ def snapshot_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     key = _from_wire(changed_row()["id"], kinds["id"]).alias("id")
     return changes.select(key, day_date(epoch_day("ts_ms")).alias("snap_date"), "op", *values)
-
-
-def snapshot_reads(log: DataFrame) -> DataFrame:
-    """The rows of all tables as a transaction log leaves them, each as a snapshot read at its last change."""
-    keyed = log.withColumn("row", F.struct(F.expr("source['db']"), F.expr("source['table']"), changed_row()["id"]))
-    images = keyed.where(changed_row()["id"].isNotNull()).select("row", "source", "op", "after", *CHANGE_ORDER)
-    return latest(images, ["row"], CHANGE_ORDER).where("op <> 'd'").selectExpr(
-        "CAST(NULL AS MAP<STRING, STRING>) AS before",
-        "after",
-        "map('db', source['db'], 'table', source['table'], 'snapshot', 'true') AS source",
-        "'r' AS op",
-        *CHANGE_ORDER,
-    )
-
-
-def stream_database(spark: SparkSession, run: StreamRun, snapshot_ms: int | None = None) -> StreamJob:
-    """Capture all tables into one topic: a consistent snapshot, then the transaction log from there on.
-
-    The input is the database's retained log, as Parquet. The snapshot shows every table as of ``snapshot_ms``, or as
-    of now. Its position is saved by the first run, so a restart neither repeats the snapshot nor moves it, and a
-    message that arrives after the snapshot was taken is passed on however old it is.
-    """
-    if run.input_format != "parquet":
-        raise ValueError("the snapshot is taken from a log that is stored as Parquet")
-    saved = BatchFolder(spark, run.state("position"))
-    log = run.backlog(spark, "db_changes")
-    moment = F.max("ts_ms") if snapshot_ms is None else F.lit(snapshot_ms).cast("bigint")
-    saved.append(log.agg(moment.alias("ts_ms"), F.max("seq").alias("seq")), 0)
-    position = saved.read_batch(0).first()
-    in_snapshot = F.coalesce((F.col("ts_ms") <= position.ts_ms) & (F.col("seq") <= position.seq), F.lit(False))
-    topic = BatchFolder(spark, run.output, "text")
-
-    def step(tail: DataFrame, batch_id: int) -> None:
-        topic.append(envelope_lines(snapshot_reads(log.where(in_snapshot)), "seq"), _SNAPSHOT_BATCH)
-        topic.append(tail, batch_id)
-
-    tail = envelope_lines(run.read(spark, "db_changes").where(~in_snapshot), "seq")
-    return StreamJob(run.for_each_batch(tail, step), lambda: _read_envelopes(topic, _UNOPENED_ENVELOPE))
-
-
-def database_log_capture(spark: SparkSession, data_dir: str, snapshot_ms: int | None = None) -> DataFrame:
-    """The captured topic of all tables: a snapshot, by default from halfway through the log, and the changes since."""
-    if snapshot_ms is None:
-        snapshot_ms = read_table(spark, data_dir, "db_changes").selectExpr("(min(ts_ms) + max(ts_ms)) DIV 2").first()[0]
-    topic = stream_database(spark, StreamRun.replay(spark, data_dir, "db_changes"), snapshot_ms).finish()
-    return topic.selectExpr(
-        "seq",
-        "source['db'] AS source_db",
-        "source['table'] AS source_table",
-        "get_json_object(IF(op = 'd', before, after), '$.id') AS row_id",
-        "op",
-        "ts_ms",
-        "source['snapshot'] <=> 'true' AS is_snapshot",
-        "before",
-        "after",
-    )
