@@ -61,12 +61,3 @@ def test_compacted_sums_count_each_batch_once_without_the_superseded_folders(spa
     assert len(list((tmp_path / "kept").rglob("batch=*"))) == 3
     assert dict(sorted_rows(kept.read())) == dict(sorted_rows(table.read())) == expected
     assert sorted_rows(kept.changes(10)) == [(key, expected[key] - 2**10, -1), (key, expected[key], 1)]
-
-
-def test_a_table_with_a_memory_forgets_old_batches_but_never_early(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], memory=3, fan_in=2)
-    for number in range(9):
-        table.upsert(spark.range(number, number + 1), number)
-        seen = {row.id for row in table.lookup(spark.range(9), before=number + 1).collect()}
-        assert set(range(max(0, number - 2), number + 1)) <= seen <= set(range(number - 3, number + 1))
-    assert f"{tmp_path}/_compacted/batch=1" in table.superseded()

@@ -58,7 +58,7 @@ def bookings(new: DataFrame, earlier: DataFrame | None = None, stamps: Sequence[
 
 def last_version_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """Where a job remembers each line's last version between batches."""
-    return KeyedTable(spark, run.state("last_versions"), ["id"], last_versions, memory=run.memory())
+    return KeyedTable(spark, run.state("last_versions"), ["id"], last_versions)
 
 
 class Ledger:

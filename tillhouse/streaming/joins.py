@@ -74,7 +74,7 @@ class StarState:
         self.star = star
         self._folder = SplitFolder(spark, run.state("inputs"), "extract")
         self._tables = {
-            name: KeyedTable(spark, self._folder.path_of(name), ["row_key"], last_per_key, memory=run.memory())
+            name: KeyedTable(spark, self._folder.path_of(name), ["row_key"], last_per_key)
             for name in (extract.name for extract in star.extracts)
         }
 

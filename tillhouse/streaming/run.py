@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
@@ -58,9 +57,6 @@ class StreamRun:
 
     By default the job replays what the input holds, drops nothing as late, and ends. A ``live`` job keeps running
     and applies its allowed delay. Starting a job again with the same locations resumes it.
-
-    Jobs that join or replace order rows, or that recognise devices, remember them for ever, unless a live run is given
-    ``memory_ms``: then one may be forgotten once it hasn't come up for that long.
     """
 
     input: str
@@ -70,7 +66,6 @@ class StreamRun:
     live: bool = False
     interval_ms: int = 5000
     batch_limit: int | None = None
-    memory_ms: int | None = None
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, topic: str) -> StreamRun:
@@ -94,12 +89,6 @@ class StreamRun:
         """The allowed delay in force: none in a replay."""
         return delay_ms if self.live else None
 
-    def memory(self) -> int | None:
-        """How many batches are sure to span ``memory_ms``; None if nothing may be forgotten."""
-        if not self.live or self.memory_ms is None:
-            return None
-        return math.ceil(self.memory_ms / self.interval_ms) + 1
-
     def state(self, name: str) -> str:
         """Where the job keeps one of its own tables. They belong to the checkpoint, whose batches they follow."""
         return f"{self.checkpoint}/tables/{name}"
