@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
 
-AMOUNT = "decimal(16,2)"
+# An amount as a column of the shop database holds it, as it is read for adding up, and a sum of amounts.
+PRICE = "decimal(16,2)"
+AMOUNT = "decimal(36,2)"
 TOTAL = "decimal(38,2)"
 
 
@@ -14,14 +16,14 @@ def integer(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"^ *[+-]?[0-9]+ *\z"), text.try_cast("bigint"))
 
 
-def amount(text: ColumnOrName) -> Column:
+def amount(text: ColumnOrName, kind: str = AMOUNT) -> Column:
     """An amount of money, read to two decimals, half up."""
     text = as_column(text)
-    return F.when(text.rlike(r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"), text.try_cast(AMOUNT))
+    return F.when(text.rlike(r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"), text.try_cast(kind))
 
 
-def amount_or_zero(text: ColumnOrName) -> Column:
-    return F.coalesce(amount(text), F.lit(0).cast(AMOUNT))
+def amount_or_zero(text: ColumnOrName, kind: str = AMOUNT) -> Column:
+    return F.coalesce(amount(text, kind), F.lit(0).cast(kind))
 
 
 def total(amounts: ColumnOrName) -> Column:

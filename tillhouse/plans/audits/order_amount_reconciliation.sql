@@ -1,12 +1,12 @@
 WITH orders AS (
-    SELECT id AS order_id, true AS has_order, TRY_CAST(image['total_amount'] AS DECIMAL(16, 2)) AS total_amount
+    SELECT id AS order_id, true AS has_order, TRY_CAST(image['total_amount'] AS DECIMAL(36, 2)) AS total_amount
     FROM ${latest_images} WHERE source_table = 'order_info'),
 lines AS (
     SELECT image['order_id'] AS order_id, count(*) AS n,
-           sum(TRY_CAST(image['split_total_amount'] AS DECIMAL(16, 2))) AS amount
+           sum(TRY_CAST(image['split_total_amount'] AS DECIMAL(36, 2))) AS amount
     FROM ${latest_images} WHERE source_table = 'order_detail' GROUP BY 1),
 payments AS (
-    SELECT image['order_id'] AS order_id, count(*) AS n, sum(TRY_CAST(image['total_amount'] AS DECIMAL(16, 2))) AS amount
+    SELECT image['order_id'] AS order_id, count(*) AS n, sum(TRY_CAST(image['total_amount'] AS DECIMAL(36, 2))) AS amount
     FROM ${latest_images} WHERE source_table = 'payment_info' AND image['payment_status'] = '1602' GROUP BY 1),
 balances AS (
     SELECT order_id, has_order, total_amount, coalesce(l.n, 0) AS line_count, coalesce(l.amount, 0) AS line_amount,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import amount
+from tillhouse.functions.numbers import PRICE, amount
 from tillhouse.operators.joins import as_of_join
 from tillhouse.operators.picks import earliest
 from tillhouse.plans.dimensions.names import category_levels, small_dimension
@@ -115,12 +115,13 @@ def price_gaps(changes: DataFrame, skus: DataFrame) -> DataFrame:
     """Each order line as first written, with the catalogue price then in force and the gap to the price charged."""
     written = of_table(changes, "order_detail").selectExpr(*entries("id", "sku_id", "order_price"), *CHANGE_ORDER)
     lines = earliest(written.where("id IS NOT NULL"), ["id"], CHANGE_ORDER)
-    lines = lines.select("id", "sku_id", "ts_ms", amount("order_price").alias("order_price"))
+    lines = lines.select("id", "sku_id", "ts_ms", amount("order_price", PRICE).alias("order_price"))
 
     repriced = of_table(changes, "sku_info").where(f"source['db'] = '{SHOP_DATABASE}' AND op <> 'd'")
     initial = skus.select("id", "price", F.lit(_BEFORE_ALL_CHANGES).alias("ts_ms"), F.lit(0).alias("seq"))
     prices = initial.unionByName(repriced.selectExpr(*entries("id", "price"), *CHANGE_ORDER))
-    prices = prices.select(F.col("id").alias("sku_id"), amount("price").alias("list_price"), *CHANGE_ORDER).dropna()
+    list_price = amount("price", PRICE).alias("list_price")
+    prices = prices.select(F.col("id").alias("sku_id"), list_price, *CHANGE_ORDER).dropna()
 
     priced = as_of_join(lines, prices, "sku_id", "ts_ms", row_id="id", version_order="seq")
     return priced.selectExpr("*", "order_price - list_price AS price_gap")

@@ -10,7 +10,7 @@ body AS (
     FROM images WHERE source_table = 'user_info_sup_msg'
     QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts_ms DESC, seq DESC) = 1),
 buying AS (
-    SELECT image['user_id'] AS uid, count(*) AS orders, sum(TRY_CAST(image['total_amount'] AS DECIMAL(16, 2))) AS spent
+    SELECT image['user_id'] AS uid, count(*) AS orders, sum(TRY_CAST(image['total_amount'] AS DECIMAL(36, 2))) AS spent
     FROM images WHERE source_table = 'order_info' AND image['order_status'] IS DISTINCT FROM '1003' GROUP BY ALL),
 browsing AS (SELECT common.uid, count(*) AS views, count(DISTINCT ts // 86400000) AS days FROM page_log GROUP BY ALL),
 searching AS (

@@ -1,7 +1,7 @@
 WITH moves AS (
     SELECT image['sku_id'] AS sku_id, source_table = 'order_detail' AS is_sale,
            TRY_CAST(image[if(is_sale, 'sku_num', 'refund_num')] AS BIGINT) AS pieces,
-           TRY_CAST(image[if(is_sale, 'split_total_amount', 'refund_amount')] AS DECIMAL(16, 2)) AS amount
+           TRY_CAST(image[if(is_sale, 'split_total_amount', 'refund_amount')] AS DECIMAL(36, 2)) AS amount
     FROM ${latest_images}
     WHERE source_table = 'order_detail' OR (source_table = 'order_refund_info' AND image['refund_status'] = '0705'))
 SELECT category1_id, category1_name, trademark_id, trademark_name,

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import amount, integer
+from tillhouse.functions.numbers import PRICE, amount, integer
 from tillhouse.functions.times import date_text
 from tillhouse.operators.joins import as_of_join, attach, having_key
 from tillhouse.operators.picks import latest
@@ -74,7 +74,7 @@ def as_line_facts(joined: DataFrame, *extra: str) -> DataFrame:
     """The fact's columns from a line that already has its order, activity and coupon."""
     derived = {
         "date_id": date_text(integer("create_time")),
-        "split_original_amount": (amount("sku_num") * amount("order_price")).cast("string"),
+        "split_original_amount": (amount("sku_num", PRICE) * amount("order_price", PRICE)).cast("string"),
     }
     return joined.withColumns(derived).select(*ORDER_LINE, "ts_ms", *extra)
 

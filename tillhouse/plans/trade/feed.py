@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import TOTAL, amount_or_zero, total
+from tillhouse.functions.numbers import AMOUNT, PRICE, TOTAL, amount_or_zero, total
 from tillhouse.operators.holds import HOLD_START, with_hold_start
 from tillhouse.operators.picks import latest
 from tillhouse.operators.sequences import KeyOrder
@@ -25,9 +25,9 @@ from tillhouse.streaming.run import StreamJob, StreamRun
 AMOUNTS = ("original_amount", "activity_amount", "coupon_amount", "total_amount")
 
 
-def versions(feed: DataFrame, columns: Sequence[str], amounts: Sequence[str] = ()) -> DataFrame:
-    """The feed without tombstones: ``id``, ``seq``, the given columns, and the given amounts as numbers."""
-    numbers = {name: amount_or_zero(f"split_{name}") for name in amounts}
+def versions(feed: DataFrame, columns: Sequence[str], amounts: Sequence[str] = (), kind: str = AMOUNT) -> DataFrame:
+    """The feed without tombstones: ``id``, ``seq``, the given columns, and the given amounts as numbers of a ``kind``."""
+    numbers = {name: amount_or_zero(f"split_{name}", kind) for name in amounts}
     return feed.where("ts_ms IS NOT NULL").withColumns(numbers).selectExpr("id", "seq", *columns, *amounts)
 
 
@@ -75,7 +75,7 @@ class Ledger:
 def stream_bookings(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Publish each version of an order line together with the withdrawal of the one before."""
     ledger, topic = Ledger(spark, run), BatchFolder(spark, run.output)
-    stream = versions(run.read(spark, "order_feed"), ["order_id", "sku_id", "province_id", "ts_ms"], AMOUNTS)
+    stream = versions(run.read(spark, "order_feed"), ["order_id", "sku_id", "province_id", "ts_ms"], AMOUNTS, PRICE)
     query = run.for_each_batch(stream, lambda new, batch_id: topic.append(ledger.book(new, batch_id), batch_id))
     return StreamJob(query, topic.read)
 

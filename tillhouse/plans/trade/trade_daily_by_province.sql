@@ -4,9 +4,9 @@ orders AS (
            o.image['province_id'] AS province_id, o.image['user_id'] AS user_id, o.image['order_status'] AS status,
            EXISTS (FROM images p WHERE p.source_table = 'payment_info' AND p.image['order_id'] = o.id
                                    AND p.image['payment_status'] = '1602') AS is_paid,
-           (SELECT sum(TRY_CAST(l.image['split_total_amount'] AS DECIMAL(16, 2))) FROM images l
+           (SELECT sum(TRY_CAST(l.image['split_total_amount'] AS DECIMAL(36, 2))) FROM images l
             WHERE l.source_table = 'order_detail' AND l.image['order_id'] = o.id) AS ordered,
-           (SELECT sum(TRY_CAST(r.image['refund_amount'] AS DECIMAL(16, 2))) FROM images r
+           (SELECT sum(TRY_CAST(r.image['refund_amount'] AS DECIMAL(36, 2))) FROM images r
             WHERE r.source_table = 'order_refund_info' AND r.image['order_id'] = o.id
               AND r.image['refund_status'] = '0705') AS refunded
     FROM images o WHERE o.source_table = 'order_info')
