@@ -22,6 +22,12 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
         "": "empty",
         good + "}": "malformed",
         good + good: "malformed",
+        good + ',"x":1': "malformed",
+        '1,"record":' + good: "malformed",
+        f"{good},{good}": "malformed",
+        good + '],"x":[1': "malformed",
+        good + "]}": "malformed",
+        f"[{good}]": "malformed",
         good.replace('"', "'"): "malformed",
         good.replace('"ts"', '"page": {"item": oops}, "ts"'): "malformed",
         '{"common": {"mid": 5}}': "no_device",

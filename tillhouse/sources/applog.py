@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, StructType, VariantType
 
 from tillhouse.sources.schemas import COMMON, ENTRIES, LOG_MEMBERS, LONG, TEXT, fields_of, record
 from tillhouse.sources.tables import read_table, use_all_cores
 from tillhouse.sources.topics import evaluated_once
 
+_MARKER = f"end{uuid.uuid4().hex[-16:]}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,13 +29,16 @@ def with_json_object(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add ``record``: the ``line`` read with a schema, or null unless the line is exactly one JSON object.
 
     A member of the wrong type reads as null and spoils nothing else. Spark's parser stops at the end of the first
-    value, so the line is parsed inside a wrapper whose last member is only reached if nothing trails it.
+    value, so the line is parsed as the first of two elements in a list. Both the list and its second element bear a
+    name that no line can know, so a line that is more or less than one value can't make them look right.
     """
-    wrapper = record(record=schema, complete=BooleanType(), troubled=TEXT)
-    wrapped = F.concat(F.lit('{"record":'), "line", F.lit(',"complete":true}'))
+    element = record(**fields_of(schema), **{_MARKER: BooleanType()})
+    wrapper = record(**{_MARKER: ArrayType(element)}, troubled=TEXT)
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), "line", F.lit(f',{{"{_MARKER}":true}}]}}'))
     parsed = lines.withColumn("parsed", evaluated_once(F.from_json(wrapped, wrapper, _STRICT_JSON)))
-    well_formed = "parsed.complete AND (parsed.troubled IS NULL OR json_object_keys(parsed.troubled) IS NOT NULL)"
-    return parsed.withColumn("record", F.expr(f"IF({well_formed}, parsed.record, NULL)")).drop("parsed")
+    elements = F.col("parsed")[_MARKER]
+    is_json = F.expr("parsed.troubled IS NULL OR json_object_keys(parsed.troubled) IS NOT NULL")
+    return parsed.withColumn("record", F.when(F.get(elements, 1)[_MARKER] & is_json, elements[0])).drop("parsed")
 
 
 def parse_lines(lines: DataFrame, *members: str) -> DataFrame:
