@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_same_rows, run_sql, sorted_rows
 from tests.rows import DAY, T0, change, deliver, json_lines, moment, run_on
 from tillhouse.plans.definitions import definition
+from tillhouse.plans.dimensions.sync import stream_dimensions
 from tillhouse.plans.ingest.capture import capture_exports
 from tillhouse.plans.ingest.routing import stream_routed_facts
 from tillhouse.plans.ingest.transport import stream_changelog_figures, stream_json_changelog
+from tillhouse.plans.trade.facts import stream_order_lines
 from tillhouse.streaming.run import StreamRun
 
 
@@ -27,7 +29,7 @@ def test_capturing_exports_resumes_after_the_last_one(spark, tmp_path):
     assert capture() == [(T0, "r")] * 3 + [(T0 + 3 * DAY, op) for op in "cdu"]
 
     (update,) = [line for line in json_lines(tmp_path / "topic") if line["op"] == "u"]
-    assert list(update) == ["before", "after", "source", "op", "ts_ms"]
+    assert list(update) == ["before", "after", "source", "op", "ts_ms", "seq"]
     assert (update["before"]["cart_price"], update["after"]["cart_price"]) == ("1.50", "1.75")
     assert repr(update["after"]["create_time"]) == repr(T0)
     assert update["source"] == {"db": "shop", "table": "cart_snapshots", "snapshot": "false"}
@@ -44,6 +46,28 @@ def test_publishing_and_reading_json_both_resume(spark, awkward_shop, tmp_path):
     assert_same_rows(figures, run_sql(definition("changelog_json_roundtrip"), awkward_shop))
 
 
+def test_the_published_json_gives_the_tables_of_the_original_log(spark, awkward_shop, tmp_path):
+    def order_change(seq, province):
+        return change(10**6 + seq, "order_info", "u", {"id": str(seq // 2), "province_id": province}, at=40 * DAY)
+
+    ties = [order_change(seq, "first" if seq % 2 == 0 else "second") for seq in range(200)]
+    deliver(tmp_path, "db_changes", pq.read_table(f"{awkward_shop}/db_changes.parquet"))
+    publishing = run_on(deliver(tmp_path, "db_changes", ties), "db_changes")
+    stream_json_changelog(spark, publishing).finish()
+    reading = StreamRun(publishing.output, f"{tmp_path}/tables", f"{tmp_path}/tables-checkpoint", "json")
+    dimensions = stream_dimensions(spark, reading.below("dimensions"), awkward_shop)
+    lines = stream_order_lines(spark, reading.below("lines"))
+    assert_same_rows(dimensions.finish(), run_sql(definition("dim_sync_job"), awkward_shop))
+    assert_same_rows(lines.finish(), run_sql(definition("order_detail_fact"), tmp_path))
+
+
+def test_a_job_that_needs_arrival_order_refuses_json_without_it(spark, tmp_path):
+    (tmp_path / "topic.json").write_text('{"source": {"table": "order_info"}, "op": "c", "after": {"id": "1"}}\n')
+    run = StreamRun(f"{tmp_path}/topic.json", f"{tmp_path}/output", f"{tmp_path}/checkpoint", "json")
+    with pytest.raises(StreamingQueryException, match="has to state its seq"):
+        stream_order_lines(spark, run).finish()
+
+
 def test_routing_stops_at_an_envelope_without_an_op(spark, awkward_shop, tmp_path):
     deliver(tmp_path, "db_changes", [change(1, "favor_info", "c", {"id": "1"}), change(2, "favor_info", None)])
     with pytest.raises(StreamingQueryException, match="malformed change envelope"):

@@ -81,6 +81,13 @@ def test_the_backlog_of_a_json_topic_has_the_columns_of_its_stream(spark, tmp_pa
     assert sorted_rows(backlog.select("seq", "mid", "ts")) == [(4, "m", 1)]
 
 
+def test_raw_log_lines_are_numbered_in_the_order_of_their_file(spark, tmp_path):
+    (tmp_path / "app.log").write_bytes(b"same\nsame\r\n\nlast\n")
+    run = StreamRun(f"{tmp_path}/app.log", f"{tmp_path}/output", f"{tmp_path}/checkpoint", input_format="json")
+    numbered = dict(sorted_rows(run.backlog(spark, "app_log").select("seq", "line")))
+    assert list(numbered.values()) == ["same", "same", "", "last"]
+
+
 def test_a_malformed_json_message_stops_the_job(spark, tmp_path):
     (tmp_path / "topic.json").write_text('{"mid": "m", "ts": 1}\n{"mid": "m", "ts"\n')
     run = StreamRun(f"{tmp_path}/topic.json", f"{tmp_path}/output", f"{tmp_path}/checkpoint", input_format="json")

@@ -16,7 +16,7 @@ from tillhouse.sources.changelog import SHOP_DATABASE, changed_row
 from tillhouse.sources.schemas import SCHEMAS, fields_of
 from tillhouse.sources.tables import read_as, table_path
 
-ENVELOPE = ("before", "after", "source", "op", "ts_ms")
+ENVELOPE = ("before", "after", "source", "op", "ts_ms", "seq")
 
 
 def envelope_lines(changes: DataFrame, *extra: str) -> DataFrame:
@@ -103,7 +103,9 @@ def capture_exports(
         differences = differences.where(F.col("day") > captured)
     op = f"CASE WHEN day = {days[0]} THEN 'r' WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd' ELSE 'u' END"
     changes = _wire_images(differences).selectExpr("before", "after", f"{op} AS op", f"day * {DAY_MS}L AS ts_ms")
-    topic.append(envelope_lines(changes.withColumn("source", _source(database, table))), days[-1])
+    # A row changes once a day at most, so any numbers will do within a day.
+    position = F.shiftleft(epoch_day("ts_ms"), 47) + F.monotonically_increasing_id()
+    topic.append(envelope_lines(changes.withColumns({"source": _source(database, table), "seq": position})), days[-1])
     return _read_envelopes(topic)
 
 

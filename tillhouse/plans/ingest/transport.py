@@ -12,8 +12,8 @@ from tillhouse.streaming.run import StreamJob, StreamRun
 
 
 def stream_json_changelog(spark: SparkSession, run: StreamRun) -> StreamJob:
-    """Append the change log to a topic folder, one JSON envelope per line."""
-    return run.append_files(envelope_lines(run.read(spark, "db_changes")), "text")
+    """Append the change log to a topic folder, one JSON envelope per line, each with its place in the log."""
+    return run.append_files(envelope_lines(run.read(spark, "db_changes"), "arrived_at"), "text")
 
 
 def stream_changelog_figures(spark: SparkSession, run: StreamRun) -> StreamJob:

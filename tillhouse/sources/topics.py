@@ -1,8 +1,10 @@
 """Message topics as typed streams. Every job sees the same columns, whatever carries the messages.
 
 ``parquet``   files with the topic's declared columns
-``json``      files with one JSON message per line; jobs that follow arrival order need it to state its ``seq``
+``json``      files with one JSON message per line; a job that needs ``seq`` stops at a message that lacks it
 ``kafka``     a topic given as ``kafka://host:port,host:port/topic``; needs Spark's Kafka connector on the class path
+
+The raw lines of the app log can't state a ``seq``. In files, they are numbered by the file's time and their place.
 """
 
 from __future__ import annotations
@@ -12,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sinks.files import Location
-from tillhouse.sources.schemas import ARRIVAL, COMMON, SCHEMAS, TEXT, fields_of, record
+from tillhouse.sources.schemas import COMMON, SCHEMAS, TEXT, fields_of, record
 
 FORMATS = ("parquet", "json", "kafka")
 KAFKA_PREFIX = "kafka://"
 
 _MAX_KAFKA_PARTITIONS = 4096
+_LINE_NUMBER_BITS = 21
+_NO_POSITION = "raise_error('this job follows arrival order, so every JSON message has to state its seq')"
 
 
 def read_topic(
@@ -49,13 +53,16 @@ def _load(reader: DataFrameReader | DataStreamReader, location: str, topic: str,
     reader = reader.option("recursiveFileLookup", True)
     if topic_format == "parquet":
         return reader.schema(SCHEMAS[topic]).parquet(location)
-    lines = reader.text(location).select(
-        F.shiftrightunsigned(F.xxhash64("value"), 3).alias("seq"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.lit(None).cast("string").alias("key"),
-        "value",
-    )
-    return decode(lines, topic)
+    arrived_at = "_metadata.file_modification_time AS arrived_at"
+    if topic == "app_log":
+        return _numbered_lines(reader.text(location, wholetext=True).selectExpr("value", arrived_at))
+    return decode(reader.text(location).selectExpr("NULL AS seq", arrived_at, "STRING(NULL) AS key", "value"), topic)
+
+
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    lines = F.regexp_extract_all("value", F.lit(r"(?!\z)([^\r\n]*+)\r?\n?"), 1)
+    position = f"shiftleft(unix_millis(arrived_at), {_LINE_NUMBER_BITS}) + pos AS seq"
+    return files.select("arrived_at", F.posexplode(lines)).selectExpr(position, "arrived_at", "col AS line")
 
 
 def kafka_address(location: str) -> tuple[str, str]:
@@ -92,7 +99,8 @@ def decode(messages: DataFrame, topic: str) -> DataFrame:
     if topic == "app_log":
         return messages.selectExpr("seq", "arrived_at", "value AS line")
     declared = fields_of(SCHEMAS[topic])
-    columns = {name: f"body.{name}" for name in declared} | {name: f"coalesce(body.{name}, {name})" for name in ARRIVAL}
+    arrival = {"seq": f"coalesce(body.seq, seq, {_NO_POSITION})", "arrived_at": "coalesce(body.arrived_at, arrived_at)"}
+    columns = {name: f"body.{name}" for name in declared} | arrival
     if topic == "page_log":
         declared["common"] = record(**fields_of(COMMON), mid=TEXT)
         columns["mid"] = "coalesce(body.mid, body.common.mid)"
