@@ -126,17 +126,15 @@ def category_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_province_totals(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Export daily province totals as camelCase JSON lines without null members, and return what the files hold.
 
-    An export is complete and is numbered by the feed's last message, so repeating it writes nothing.
+    An export is complete, and takes the place of the one before once it is written.
     """
     feed = read_table(spark, data_dir, "order_feed")
     lines = last_versions(versions(feed, ["ts_ms", "province_id", "order_id", "split_total_amount"]))
     totals = with_province_name(_daily_sales(lines, "province_id"), read_table(spark, data_dir, "dim_base"))
-    exports = BatchFolder(spark, output, "json")
-    position = feed.agg(F.max("seq")).first()[0] or 0
-    exports.append(with_camel_case(totals.select(*_EXPORTED)), position)
+    BatchFolder(spark, output, "json").publish(with_camel_case(totals.select(*_EXPORTED)))
 
     schema = ", ".join(f"{camel_case(name)} {kind}" for name, kind in _EXPORTED.items())
-    objects = spark.read.text(exports.path_of(position)).withColumn("object", F.from_json("value", schema))
+    objects = spark.read.text(output).withColumn("object", F.from_json("value", schema))
     members = "array_join(sort_array(json_object_keys(value)), ',')"
     return objects.selectExpr("object.*", members).toDF(*_EXPORTED, "members")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def daily_figures(pages: DataFrame) -> DataFrame:
 def load_days(
     pages: DataFrame, table: SplitFolder, load_no: int, since: datetime | None, until: datetime | None
 ) -> None:
-    """Give a new version to each day that has a row arriving from ``since`` to just before ``until``.
+    """Replace each day that has a row arriving from ``since`` to just before ``until``.
 
     Distinct devices can't be added up, so such a day is counted again from all that has arrived. Only the files of
     the touched time range are read, and only the touched days are written.
@@ -37,11 +37,13 @@ def load_days(
     days = [row[0] for row in loaded.select(epoch_day("ts")).distinct().collect()]
     in_range = F.col("ts").between(min(days, default=0) * DAY_MS, (max(days, default=0) + 1) * DAY_MS - 1)
     table.append(daily_figures(arrived.where(in_range & epoch_day("ts").isin(days))), load_no)
+    for day in days:
+        table.part(str(date(1970, 1, 1) + timedelta(day))).keep_newest()
 
 
 def read_days(table: SplitFolder) -> DataFrame:
     """The table's rows: each day as its newest load left it."""
-    days = table.read(newest_only=True)
+    days = table.read()
     return days.selectExpr("cur_date", "ch", "pv_ct", "uv_ct", "dur_sum", f"CAST({BATCH} AS INT) AS load_no")
 
 

@@ -2,7 +2,8 @@
 
 A batch is written under a hidden name and then renamed to ``batch=<number>``. Readers, plain ``spark.read``
 included, see all of it or none of it, and a batch that is tried again finds its folder and is skipped. Nothing is
-overwritten or removed. Like a streaming checkpoint, this needs storage on which a rename is atomic.
+overwritten or removed: what a newer version replaces goes to the hidden folder ``_retired``, where it can still be
+looked at or restored. Like a streaming checkpoint, this needs storage on which a rename is atomic.
 """
 
 from __future__ import annotations
@@ -48,6 +49,10 @@ def _with_empty_value(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.coalesce(column, F.lit("")))
 
 
+def _retire(folder: Location, name: str) -> None:
+    (folder / name).rename(folder / f"_retired/{name}-{uuid.uuid4().hex[:8]}")
+
+
 class BatchFolder:
     """An append-only output laid out as ``path/batch=<number>``. Each batch holds its schema, so it may be empty."""
 
@@ -88,12 +93,22 @@ class BatchFolder:
             self.stage(rows, partition_by, always, **options).rename(self.folder_of(batch_id))
 
     def publish(self, rows: DataFrame, partition_by: str | None = None, always: Collection[str] = ()) -> DataFrame:
-        """Store rows as the next complete version of a table, and return them as stored."""
+        """Store rows as the next complete version of a table, in place of the last, and return them as stored."""
         version = max(self.batches(), default=-1) + 1
         self.append(rows, version, partition_by, always)
+        self.keep_newest()
         stored = self.read_batch(version)
         return _with_empty_value(stored, partition_by) if partition_by else stored
 
+    def retire(self, batch_id: int) -> None:
+        """Hide a batch from all readers."""
+        _retire(self.location, f"{BATCH}={batch_id}")
+
+    def keep_newest(self) -> None:
+        """Retire all batches but the newest."""
+        for number in self.batches()[:-1]:
+            self.retire(number)
+
     def schema(self, batch_id: int) -> StructType:
         return StructType.fromJson(json.loads((self.folder_of(batch_id) / _SCHEMA_FILE).read_text()))
 
@@ -165,20 +180,20 @@ class SplitFolder:
                 (staged / name).rename(target)
         staged.rename(self._finished.folder_of(batch_id))
 
-    def read(self, newest_only: bool = False) -> DataFrame:
-        """The rows of all parts with their batch numbers; with ``newest_only``, of each part's newest batch."""
+    def retire(self, value: str) -> None:
+        """Hide a whole part from all readers."""
+        _retire(self.location, _part_name(self.column, value))
+
+    def read(self) -> DataFrame:
+        """The rows of all parts with their batch numbers."""
         finished = self.batches()
         if not finished:
             raise FileNotFoundError(f"nothing has been stored in {self.location.path}")
         schema = self._without_column(self._finished.schema(finished[-1]))
         schema = schema.add(self.column, StringType()).add(BATCH, LongType())
-        values = self.values()
-        if not values:
+        if not self.values():
             return self.spark.createDataFrame([], schema)
-        paths = [self.location.path]
-        if newest_only:
-            paths = [part.path_of(number) for part in map(self.part, values) for number in part.batches()[-1:]]
-        stored = self._finished.reader(schema).option("basePath", self.location.path).load(paths)
+        stored = self._finished.reader(schema).option("basePath", self.location.path).load(self.location.path)
         return _with_empty_value(stored, self.column)
 
     def _without_column(self, schema: StructType) -> StructType:
