@@ -21,15 +21,20 @@ SKU_ATTRIBUTES = (
 _BEFORE_ALL_CHANGES = -(2**63)
 
 
-def read_catalogue(spark: SparkSession, data_dir: str, synced: str | None = None) -> list[DataFrame]:
+def read_catalogue(
+    spark: SparkSession, data_dir: str, synced: str | None = None, sku_ids: DataFrame | None = None
+) -> list[DataFrame]:
     """The skus, the models and the small dimensions, as they stand now.
 
-    ``synced`` is the output of the dimension job. Its tables of the same names bring the products up to date.
+    ``synced`` is the output of the dimension job. Its tables of the same names bring the products up to date: all of
+    them, or only the ``sku_ids`` and their models, which are then the only ones returned.
     """
-    products = {name: read_table(spark, data_dir, name) for name in ("dim_sku_info", "dim_spu_info")}
+    skus, spus = (read_table(spark, data_dir, name) for name in ("dim_sku_info", "dim_spu_info"))
     if synced is not None:
-        products = {name: DimensionStore(spark, synced).applied_to(name, rows) for name, rows in products.items()}
-    return [*products.values(), read_table(spark, data_dir, "dim_base")]
+        store = DimensionStore(spark, synced)
+        skus = store.applied_to("dim_sku_info", skus, sku_ids)
+        spus = store.applied_to("dim_spu_info", spus, None if sku_ids is None else skus.select("spu_id"))
+    return [skus, spus, read_table(spark, data_dir, "dim_base")]
 
 
 def _renamed(skus: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.plans.logs.visitors import checked_claims, first_records, with_repaired_flag, without_claims
 from tillhouse.session import cached, materialize, side_by_side
 from tillhouse.sinks.folders import BatchFolder
-from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.applog import parse_lines, undeclared_members
 from tillhouse.sources.schemas import LOG_MEMBERS
 from tillhouse.sources.tables import split_count, use_all_cores
@@ -63,7 +62,7 @@ def stream_log_split(spark: SparkSession, run: StreamRun) -> StreamJob:
     lists the events of all folders and settles ``is_new`` once more, since a device's true first record may have
     come later.
     """
-    firsts = KeyedTable(spark, run.state("first_records"), ["mid"], first_records)
+    firsts = run.state_table(spark, "first_records", ["mid"], first_records)
     outputs = {name: BatchFolder(spark, f"{run.output}/{name}") for name in OUTPUTS}
 
     def step(lines: DataFrame, batch_id: int) -> None:

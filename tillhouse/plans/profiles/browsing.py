@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import comma_list
+from tillhouse.operators.picks import latest
 from tillhouse.operators.sequences import KeyOrder
+from tillhouse.session import side_by_side
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sinks.tables import KeyedTable, with_stored
 from tillhouse.sources.applog import valid_records
@@ -82,15 +84,15 @@ def _merged_profiles(parts: DataFrame) -> DataFrame:
 
 
 def stream_current_profiles(spark: SparkSession, run: StreamRun) -> StreamJob:
-    """Keep a table with one current profile per user. A batch rewrites the profiles of its own users."""
-    profiles = KeyedTable(spark, run.output, ["uid"])
-
-    def step(views: DataFrame, batch_id: int) -> None:
-        known = profiles.lookup(views, batch_id, on=["uid"])
-        profiles.upsert(_merged_profiles(with_stored(_profile_parts(views), known)), batch_id)
+    """Keep a table with one current profile per user.
 
+    A batch stores only what it adds to each profile, and the table merges that when it is read or compacted. So the
+    large shared profile isn't rewritten whenever it gains a view.
+    """
+    profiles = KeyedTable(spark, run.output, ["uid"], _merged_profiles)
     views = user_views(run.read(spark, "page_log")).select("uid", "ts", *LISTED, "term")
-    return StreamJob(run.for_each_batch(views, step), profiles.read)
+    query = run.for_each_batch(views, lambda batch, batch_id: profiles.upsert(_profile_parts(batch), batch_id))
+    return StreamJob(query, profiles.read)
 
 
 def user_profile_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +101,15 @@ def user_profile_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_seen(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_SIGHTING).agg(F.min("seq").alias("seq"), F.sum("views").alias("views"))
+    return rows.groupBy(*_SIGHTING).agg(F.min("seq").alias("seq"))
 
 
-def _profile_changes(seen: DataFrame, seen_before: DataFrame | None) -> DataFrame:
+def _profile_changes(seen: DataFrame, seen_before: DataFrame | None, counted_before: DataFrame | None) -> DataFrame:
     """What changes a profile, and at which ``seq``: a grown set of ``lists``, more ``terms``, or earlier ``views``."""
     carried = None
     if seen_before is not None:
         seen_before = seen_before.withColumn("seq", F.lit(_BEFORE_ALL_VIEWS))
-        carried = seen_before.groupBy("uid", "seq").agg(
-            F.expr("count_if(attribute = 'term') AS terms"), F.expr("sum(IF(attribute = 'view', views, 0)) AS views")
-        )
+        carried = counted_before.withColumn("seq", F.lit(_BEFORE_ALL_VIEWS))
         seen = seen.join(seen_before, _SIGHTING, "left_anti")
 
     so_far = Window.partitionBy("uid").orderBy("seq")
@@ -123,15 +123,18 @@ def _profile_changes(seen: DataFrame, seen_before: DataFrame | None) -> DataFram
     return with_stored(grown.unionByName(terms, allowMissingColumns=True), carried)
 
 
-def running_profiles(views: DataFrame, seen: DataFrame, seen_before: DataFrame | None) -> DataFrame:
+def running_profiles(
+    views: DataFrame, seen: DataFrame, seen_before: DataFrame | None, counted_before: DataFrame | None
+) -> DataFrame:
     """Each view with its user's profile up to and including it.
 
-    ``seen`` says at which of these views each user first had each value; ``seen_before`` holds the values from ahead
-    of them. A profile only changes at first sightings, so its lists are built there, and the views in between merely
+    ``seen`` says at which of these views each user first had each value. From ahead of them, ``seen_before`` holds
+    the users' listed values and those of their terms that come up again, and ``counted_before`` their ``views`` and
+    ``terms``. A profile only changes at first sightings, so its lists are built there, and the views in between merely
     carry the last one forward.
     """
     # What a view changes stands just ahead of the view itself.
-    changes = _profile_changes(seen, seen_before).withColumn("position", F.expr("2 * seq")).drop("seq")
+    changes = _profile_changes(seen, seen_before, counted_before).withColumn("position", F.expr("2 * seq")).drop("seq")
     own = views.selectExpr("uid", "seq", "2 * seq + 1 AS position", "1L AS views")
     profiles = KeyOrder(own, ["uid"], ["position"]).running(
         own.unionByName(changes, allowMissingColumns=True),
@@ -146,16 +149,24 @@ def running_profiles(views: DataFrame, seen: DataFrame, seen_before: DataFrame |
 
 def stream_running_profiles(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Publish, with every page view, the user's profile so far. The topic's files must land in arrival order."""
-    table = KeyedTable(spark, run.state("sightings"), _SIGHTING, _first_seen)
+    details = run.state_table(spark, "details", _SIGHTING, _first_seen, lookup_by=["uid"])
+    terms = run.state_table(spark, "terms", _SIGHTING, _first_seen)
+    counts = run.state_table(spark, "counts", ["uid"], lambda rows: latest(rows, ["uid"], ["seq"]))
     topic = BatchFolder(spark, run.output)
 
     def step(views: DataFrame, batch_id: int) -> None:
-        alike = views.groupBy("uid", *LISTED, "term").agg(F.expr("min(seq) AS seq"), F.expr("count(*) AS views"))
-        # Every view has the attribute 'view', whose one value therefore counts them all.
-        counted = alike.withColumn("view", F.lit(""))
-        table.upsert(sightings(counted, [*LISTED, "term", "view"], "seq", "views"), batch_id)
-        seen = table.written(batch_id)
-        topic.append(running_profiles(views, seen, table.lookup(seen, batch_id, on=["uid"])), batch_id)
+        def remember(table: KeyedTable, attributes: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+            table.upsert(sightings(views, attributes, "seq"), batch_id)
+            return table.written(batch_id), table.lookup(table.written(batch_id), batch_id)
+
+        (new_details, old_details), (new_terms, old_terms) = side_by_side(
+            spark, lambda: remember(details, LISTED), lambda: remember(terms, ["term"])
+        )
+        seen_before = None if old_details is None else old_details.union(old_terms)
+        counted_before = counts.lookup(views, batch_id)
+        topic.append(running_profiles(views, new_details.union(new_terms), seen_before, counted_before), batch_id)
+        published = topic.read_batch(batch_id)
+        counts.upsert(published.selectExpr("uid", "seq", "pv AS views", "term_count AS terms"), batch_id)
 
     views = user_views(run.read(spark, "page_log")).select("seq", "uid", *LISTED, "term")
     return StreamJob(run.for_each_batch(views, step), topic.read)

@@ -124,11 +124,11 @@ def stream_device_search_labels(
     search_weight: float = SEARCH_WEIGHT,
 ) -> StreamJob:
     """Keep each user's age band scores for every two minutes of arrival time that showed something new about them."""
-    profiles = KeyedTable(spark, run.state("profiles"), ["uid"])
+    profiles = run.state_table(spark, "profiles", ["uid"])
     labels = KeyedTable(spark, run.output, ["stt", "uid"])
 
     def step(news: DataFrame, batch_id: int) -> None:
-        known = profiles.lookup(news, batch_id, on=["uid"])
+        known = profiles.lookup(news, batch_id)
         # Once the classes are written, Spark knows that they are few, and the profiles aren't shuffled by term.
         windows, classes = side_by_side(
             spark,

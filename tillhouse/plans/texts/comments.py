@@ -34,11 +34,11 @@ def new_comments(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def stream_comments(spark: SparkSession, run: StreamRun, data_dir: str) -> StreamJob:
     """Keep the comment fact current from the change log. The dictionary is read anew for every batch."""
-    facts = KeyedTable(spark, run.output, ["id"])
+    facts = KeyedTable(spark, run.output, ["id"], lookup_by=["id"])
 
     def step(comments: DataFrame, batch_id: int) -> None:
         rated = _rated(comments, read_table(spark, data_dir, "base_dic"))
-        known = facts.lookup(comments, batch_id, on=["id"])
+        known = facts.lookup(comments, batch_id)
         facts.upsert(_last_per_comment(with_stored(rated, known)), batch_id)
 
     query = run.for_each_batch(_written(run.read(spark, "db_changes")), step)

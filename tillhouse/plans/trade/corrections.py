@@ -15,7 +15,7 @@ from tillhouse.operators.sequences import KeyOrder
 from tillhouse.plans.trade.facts import ACTIVITIES, COUPONS, LINES, OF_ORDER, ORDERS, as_line_facts
 from tillhouse.session import materialize, side_by_side
 from tillhouse.sinks.folders import BatchFolder
-from tillhouse.sources.changelog import CHANGE_ORDER, Extract, by_extract, extract_messages
+from tillhouse.sources.changelog import CHANGE_ORDER, Extract, by_extract
 from tillhouse.sources.schemas import ORDER_LINE
 from tillhouse.streaming.joins import Inputs, Link, Star, StarState
 from tillhouse.streaming.run import StreamJob, StreamRun
@@ -91,8 +91,7 @@ def stream_line_corrections(spark: SparkSession, run: StreamRun) -> StreamJob:
         batch = materialize(messages, "messages")
         side_by_side(spark, lambda: publish(batch, batch_id), lambda: state.add(batch, batch_id))
 
-    messages = extract_messages(run.read(spark, "db_changes"), _STAR.extracts)
-    return StreamJob(run.for_each_batch(messages, step), topic.read)
+    return StreamJob(run.for_each_batch(state.messages(run.read(spark, "db_changes")), step), topic.read)
 
 
 def order_join_correction_stream(spark: SparkSession, data_dir: str) -> DataFrame:

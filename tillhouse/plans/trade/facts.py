@@ -6,21 +6,25 @@ orders that a batch touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tillhouse.functions.numbers import PRICE, amount, integer
 from tillhouse.functions.times import date_text
 from tillhouse.operators.joins import as_of_join, attach, having_key
 from tillhouse.operators.picks import latest
 from tillhouse.plans.dimensions.names import code_names
+from tillhouse.session import materialize
+from tillhouse.sinks.folders import BATCH
+from tillhouse.sinks.tables import DELETED, with_stored
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, read_extracts, status_reached
-from tillhouse.sources.schemas import ORDER_LINE
+from tillhouse.sources.schemas import LONG, ORDER_LINE, record
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.joins import Inputs, Link, Star, stream_star
+from tillhouse.streaming.joins import Build, Inputs, Link, Star, stream_star
 from tillhouse.streaming.run import StreamJob, StreamRun
 
 # Status codes of the shop database.
@@ -69,6 +73,9 @@ OF_ORDER = Link(ORDERS, "id", "order_id", time_matters=False)
 LINE_STAR = Star(LINES, [OF_ORDER, Link(ACTIVITIES, "order_detail_id", "id"), Link(COUPONS, "order_detail_id", "id")])
 REFUND_STAR = Star(REFUNDS, [OF_ORDER])
 
+# The stored line fact, read as one more source table of the change log.
+LINE_FACTS = Extract("line_facts", "order_line_fact", (*ORDER_LINE, "line_ms", DELETED))
+
 
 def as_line_facts(joined: DataFrame, *extra: str) -> DataFrame:
     """The fact's columns from a line that already has its order, activity and coupon."""
@@ -91,7 +98,7 @@ def order_lines(inputs: Inputs) -> DataFrame:
 
 def stream_order_lines(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Keep the order line fact current from the change log."""
-    return stream_star(spark, run, LINE_STAR, {run.output: order_lines})
+    return stream_star(run, run.read(spark, "db_changes"), LINE_STAR, {run.output: order_lines})
 
 
 def order_detail_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,16 +121,61 @@ def cancelled_lines(lines: DataFrame, cancelled: DataFrame, within_ms: int = CAN
     return matched.select("id", *_LINE_CONTEXT, cancel_date, "cancel_time", *_LINE_MEASURES, "split_total_amount", "ts")
 
 
+def _stream_on_lines(
+    spark: SparkSession,
+    run: StreamRun,
+    lines: str | None,
+    links: Sequence[Link],
+    builds: Mapping[str, Build],
+    key: str = "id",
+) -> StreamJob:
+    """Keep facts current that add to the line facts, which their functions get as the input ``LINE_FACTS``.
+
+    These are followed in ``lines``, the output of the order line job. Without one, they are built here.
+    """
+    changes = run.read(spark, "db_changes")
+    if lines is None:
+        star = reduce(Star.linked_to, links, LINE_STAR)
+    else:
+        star, changes = Star(LINE_FACTS, links), with_stored(changes, _line_fact_changes(spark, lines))
+
+    def line_facts(inputs: Inputs) -> Inputs:
+        if lines is None:
+            built = order_lines(inputs)
+            return {LINE_FACTS.name: materialize(built, "lines") if len(builds) > 1 else built}
+        current = inputs[LINE_FACTS.name].where(F.col(DELETED) == "false")
+        return {LINE_FACTS.name: current.selectExpr(*ORDER_LINE, "BIGINT(line_ms) AS ts_ms")}
+
+    return stream_star(run, changes, star, builds, key, line_facts)
+
+
+def _line_fact_changes(spark: SparkSession, lines: str) -> DataFrame:
+    """The rows that the order line job stores, as change messages that take effect in the order of its batches."""
+    schema = record(**ORDER_LINE, ts_ms=LONG, **{DELETED: BooleanType()})
+    stored = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(lines)
+    image = ", ".join(f"'{entry}', STRING({column})" for entry, column in zip(LINE_FACTS.entries, schema.names))
+    batch = f"BIGINT(regexp_extract(_metadata.file_path, '.*/{BATCH}=([0-9]+)/'))"
+    source = f"map('table', '{LINE_FACTS.table}') AS source"
+    return stored.selectExpr("0L AS seq", source, "'u' AS op", f"{batch} AS ts_ms", f"map({image}) AS after")
+
+
 def stream_cancellations(
-    spark: SparkSession, run: StreamRun, status: str | None = ORDER_CANCELLED, within_ms: int = CANCEL_WITHIN_MS
+    spark: SparkSession,
+    run: StreamRun,
+    status: str | None = ORDER_CANCELLED,
+    within_ms: int = CANCEL_WITHIN_MS,
+    lines: str | None = None,
 ) -> StreamJob:
-    """Keep the cancellation fact current from the change log; without a status, every order change matches."""
+    """Keep the cancellation fact current from the change log; without a status, every order change matches.
+
+    Given the output of the order line job as ``lines``, it reads that and doesn't join the lines again.
+    """
     extract = cancellations(status or None)
 
     def build(inputs: Inputs) -> DataFrame:
-        return cancelled_lines(order_lines(inputs), inputs[extract.name], within_ms)
+        return cancelled_lines(inputs[LINE_FACTS.name], inputs[extract.name], within_ms)
 
-    return stream_star(spark, run, LINE_STAR.linked_to(Link(extract, "id", "order_id")), {run.output: build})
+    return _stream_on_lines(spark, run, lines, [Link(extract, "id", "order_id")], {run.output: build})
 
 
 def order_cancel_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,17 +208,19 @@ def stream_payments(
     data_dir: str,
     tables: Sequence[str] = PAYMENT_TABLES,
     status: str = PAYMENT_SUCCEEDED,
+    lines: str | None = None,
 ) -> StreamJob:
-    """Keep a payment success fact current for each payment table, in a folder of the table's name."""
-    star = LINE_STAR
-    for table in tables:
-        star = star.linked_to(Link(successes(table, status), "order_id", "order_id"))
+    """Keep a payment success fact current for each payment table, in a folder of the table's name.
+
+    Given the output of the order line job as ``lines``, it reads that and doesn't join the lines again.
+    """
 
     def build(table: str, inputs: Inputs) -> DataFrame:
-        return paid_lines(order_lines(inputs), inputs[table], read_table(spark, data_dir, "base_dic"), table)
+        return paid_lines(inputs[LINE_FACTS.name], inputs[table], read_table(spark, data_dir, "base_dic"), table)
 
+    links = [Link(successes(table, status), "order_id", "order_id") for table in tables]
     builds = {f"{run.output}/{table}": partial(build, table) for table in tables}
-    return stream_star(spark, run, star, builds, key="order_detail_id")
+    return _stream_on_lines(spark, run, lines, links, builds, key="order_detail_id")
 
 
 def payment_success_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +247,7 @@ def stream_refund_requests(spark: SparkSession, run: StreamRun, data_dir: str) -
     def build(inputs: Inputs) -> DataFrame:
         return refund_requests(inputs, read_table(spark, data_dir, "base_dic"))
 
-    return stream_star(spark, run, REFUND_STAR, {run.output: build})
+    return stream_star(run, run.read(spark, "db_changes"), REFUND_STAR, {run.output: build})
 
 
 def order_refund_fact(spark: SparkSession, data_dir: str) -> DataFrame:

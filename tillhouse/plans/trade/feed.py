@@ -58,7 +58,7 @@ def bookings(new: DataFrame, earlier: DataFrame | None = None, stamps: Sequence[
 
 def last_version_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """Where a job remembers each line's last version between batches."""
-    return KeyedTable(spark, run.state("last_versions"), ["id"], last_versions)
+    return run.state_table(spark, "last_versions", ["id"], last_versions)
 
 
 class Ledger:
@@ -100,7 +100,7 @@ def stream_expiring_bookings(spark: SparkSession, run: StreamRun, lifetime_ms: i
 
     Only the versions still alive are carried from one batch to the next; that is all the memory the correction has.
     """
-    accounts = KeyedTable(spark, run.output, ["id"])
+    accounts = KeyedTable(spark, run.output, ["id"], lookup_by=["id"])
     memory = BatchFolder(spark, run.state("live_versions"))
     lifetime_us = lifetime_ms * 1000
     arrival = ["arrived_us", "seq"]
@@ -116,7 +116,7 @@ def stream_expiring_bookings(spark: SparkSession, run: StreamRun, lifetime_ms: i
             f"total_amount - IF({withdraws}, before.total_amount, 0) AS booked_amount",
             "struct(arrived_us, seq, total_amount) AS last",
         )
-        changed = _add_up_accounts(with_stored(entries, accounts.lookup(new, batch_id, on=["id"])))
+        changed = _add_up_accounts(with_stored(entries, accounts.lookup(new, batch_id)))
         alive = rows.where(F.col("arrived_us") > rows.agg(F.max("arrived_us")).scalar() - lifetime_us)
         side_by_side(
             spark,

@@ -13,7 +13,7 @@ from tillhouse.plans.dimensions.names import with_province_name
 from tillhouse.plans.dimensions.products import SKU_ATTRIBUTES, read_catalogue, with_sku_attributes
 from tillhouse.plans.trade.feed import AMOUNTS, Ledger, last_version_table, versions
 from tillhouse.session import side_by_side
-from tillhouse.sinks.tables import SIGN, KeyedTable
+from tillhouse.sinks.tables import SIGN
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.run import StreamJob, StreamRun
 from tillhouse.streaming.totals import Windows, stream_totals
@@ -43,7 +43,7 @@ def stream_province_orders(spark: SparkSession, run: StreamRun, data_dir: str, d
     """Publish the ten-second order counts and amounts per province."""
     amounts = _current_amounts(spark, run, "province_id", {"order_amount": "total_amount"})
     keys = ["ts_ms", "province_id", "order_id"]
-    seen = KeyedTable(spark, run.state("orders_seen"), keys, lambda rows: rows.distinct())
+    seen = run.state_table(spark, "orders_seen", keys, lambda rows: rows.distinct())
 
     def first_seen(new: DataFrame, batch_id: int) -> DataFrame:
         orders = new.where("order_id IS NOT NULL").withColumn("ts_ms", window_start("ts_ms", WINDOW_MS))
@@ -80,7 +80,7 @@ def stream_sku_orders(
     measures = dict(zip(("original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount"), AMOUNTS))
 
     def present(sums: DataFrame) -> DataFrame:
-        described = with_sku_attributes(sums, *read_catalogue(spark, data_dir, synced))
+        described = with_sku_attributes(sums, *read_catalogue(spark, data_dir, synced, sums.select("sku_id")))
         return described.select("stt", "sku_id", "edt", "cur_date", *SKU_ATTRIBUTES, *measures)
 
     stream = versions(run.read(spark, "order_feed"), ["ts_ms", "sku_id"], AMOUNTS)

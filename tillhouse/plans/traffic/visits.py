@@ -19,10 +19,10 @@ def first_visits(views: DataFrame) -> DataFrame:
 
 def stream_first_visits(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Keep a table of each device's first view of a day. A batch writes only the rows that it adds or revises."""
-    visits = KeyedTable(spark, run.output, ["mid", "day"])
+    visits = KeyedTable(spark, run.output, ["mid", "day"], lookup_by=["mid"])
 
     def step(views: DataFrame, batch_id: int) -> None:
-        known = visits.lookup(views, batch_id, on=["mid"])
+        known = visits.lookup(views, batch_id)
         current = first_visits(with_stored(views, known))
         visits.upsert(current if known is None else current.subtract(known), batch_id)
 
@@ -44,14 +44,14 @@ def stream_distinct_views(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Publish each page view once, however far apart its copies arrive.
 
     The output is its own memory. Copies share their event time, so a batch is only compared with the stored views of
-    its own time range, and no second copy of the log has to be kept as state.
+    its own times, and no second copy of the log has to be kept as state.
     """
     views = run.read(spark, "page_log").select("mid", "ts", "common.*", "page.*")
-    seen = KeyedTable(spark, run.output, ["ts", *views.drop("ts").columns], merge=lambda rows: rows)
+    seen = KeyedTable(spark, run.output, ["ts", *views.drop("ts").columns], lambda rows: rows, lookup_by=["ts"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct()
-        if (known := seen.lookup(batch, batch_id, on=["ts"])) is not None:
+        if (known := seen.lookup(batch, batch_id)) is not None:
             new = match_keys(new, known, seen.keys, "left_anti")
         seen.upsert(new, batch_id)
 

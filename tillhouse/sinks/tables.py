@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import match_keys
 from tillhouse.operators.picks import latest
 from tillhouse.sinks.folders import BATCH, BatchFolder
+from tillhouse.sinks.pruning import SMALL_PAGES, in_key_order, with_keys
 
 DELETED = "is_deleted"
 SIGN = "sign"
@@ -27,6 +28,10 @@ class KeyedTable:
     ``merge`` reduces any rows to one per key and must not care how they were split into batches, as with a sum or
     the last row by time. Without it, the row of the newest batch wins. A row whose ``is_deleted`` column is true is
     a tombstone: it takes part in merging and is then hidden.
+
+    A table is stored in the order of ``lookup_by``, so that a lookup by those columns reads about a page per key
+    however large the table has grown. A ``private`` table has no reader that follows its batches, so those that
+    compaction has merged are retired, and listing it stays cheap.
     """
 
     def __init__(
@@ -36,29 +41,37 @@ class KeyedTable:
         keys: Sequence[str],
         merge: Merge | None = None,
         file_format: str = "parquet",
+        lookup_by: Sequence[str] = (),
+        private: bool = False,
         fan_in: int = 16,
     ):
         self.keys = list(keys)
         self._merge = merge
+        self._lookup_by = list(lookup_by)
+        self._private = private
         self._fan_in = fan_in
         self._batches = BatchFolder(spark, path, file_format)
         self._compacted = BatchFolder(spark, f"{path}/_compacted")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, still_needed: Column | None = None) -> None:
         """Apply a batch, once. Without a ``merge`` it must hold each key at most once."""
-        self._batches.append(self._merge(rows) if self._merge else rows, batch_id)
-        self.compact(batch_id)
+        self._store(self._batches, self._merge(rows) if self._merge else rows, batch_id)
+        self.compact(batch_id, still_needed)
 
-    def compact(self, batch_id: int) -> None:
+    def compact(self, batch_id: int, still_needed: Column | None = None) -> None:
         """Merge the run of batches that ends with this one into one folder, if such a run is complete.
 
-        Its files are sorted by key, so that Parquet's page index lets a lookup skip what lies outside its range.
+        Rows that aren't ``still_needed`` expire on this occasion.
         """
         first = self._run_start(batch_id)
-        if first < batch_id:
-            rows, pieces = self._stored(batch_id + 1, since=first)
-            if pieces > 1:
-                self._compacted.append(self._merged(rows, pieces).sortWithinPartitions(*self.keys), batch_id)
+        if first == batch_id:
+            return
+        rows, pieces = self._stored(batch_id + 1, since=first)
+        if pieces > 1:
+            kept = rows if still_needed is None else rows.where(still_needed)
+            self._store(self._compacted, self._merged(kept, pieces), batch_id)
+        for folder, number in self._superseded() if self._private else []:
+            folder.retire(number)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -72,41 +85,31 @@ class KeyedTable:
         """The rows that one batch brought."""
         return self._batches.read_batch(batch_id)
 
-    def versions(self, before: int) -> DataFrame | None:
-        """The unmerged rows of the batches below ``before``; None if there are no such batches."""
-        rows, _ = self._stored(before)
-        return None if rows is None else rows.drop(BATCH)
-
-    def lookup(self, probe: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame | None:
-        """The rows, as they stood ahead of batch ``before``, that share their key with a row of ``probe``.
+    def lookup(self, probe: DataFrame, before: int) -> DataFrame | None:
+        """The rows, as they stood ahead of batch ``before``, that equal a row of ``probe`` in ``lookup_by``.
 
-        ``probe`` holds each key once, unless ``on`` names the key columns to match. The range of the first column
-        is pushed into the scan, which skips most files where it follows time. None if no earlier batch exists.
+        Without those, the keys are matched. None if no earlier batch exists.
         """
         rows, pieces = self._stored(before)
         if rows is None:
             return None
-        probe = probe.select(*on).distinct() if on else probe.select(*self.keys)
-        on = probe.columns
-        low, high = probe.agg(F.min(on[0]), F.max(on[0])).first()
-        in_range = F.col(on[0]).isNull() | F.col(on[0]).between(low, high)
-        return self._merged(match_keys(rows.where(in_range), probe, on, "left_semi"), pieces)
-
-    def before_and_after(self, batch_id: int, on: Sequence[str] | None = None) -> tuple[DataFrame | None, DataFrame]:
-        """The rows that share ``on`` with a row of the batch, as they stood ahead of it and as it left them."""
+        return self._merged(with_keys(rows, probe.select(self._lookup_by or self.keys).distinct()), pieces)
+
+    def before_and_after(self, batch_id: int) -> tuple[DataFrame | None, DataFrame]:
+        """The rows that a lookup of the batch's rows finds, as they stood ahead of it and as it left them."""
         written = self.written(batch_id)
-        before = self.lookup(written, batch_id, on)
+        before = self.lookup(written, batch_id)
         if before is None:
             return None, written
         both = before.withColumn(BATCH, F.lit(0)).unionByName(written.withColumn(BATCH, F.lit(1)))
         return before, self._merged(both, 2)
 
-    def changes(self, batch_id: int, on: Sequence[str] | None = None, view: Merge = lambda rows: rows) -> DataFrame:
+    def changes(self, batch_id: int, view: Merge = lambda rows: rows) -> DataFrame:
         """What a batch did to ``view(table)``: rows that it added with ``sign`` 1, rows that it replaced with -1.
 
-        ``view`` must treat each value of ``on`` by itself.
+        ``view`` must treat each value of ``lookup_by`` by itself.
         """
-        before, after = self.before_and_after(batch_id, on)
+        before, after = self.before_and_after(batch_id)
         added = view(after).withColumn(SIGN, F.lit(1).cast("bigint"))
         if before is None:
             return added
@@ -115,10 +118,19 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a retry of the last batch needs; a retention job may remove them."""
+        return [folder.path_of(number) for folder, number in self._superseded()]
+
+    def _store(self, folder: BatchFolder, rows: DataFrame, batch_id: int) -> None:
+        if self._lookup_by:
+            folder.append(in_key_order(rows, self._lookup_by), batch_id, **SMALL_PAGES)
+        else:
+            folder.append(rows, batch_id)
+
+    def _superseded(self) -> list[tuple[BatchFolder, int]]:
         newest = max(self._batches.batches(), default=0)
         needed = {(self._batches, newest), *self._pieces(newest), *self._pieces(newest + 1)}
         stored = [(folder, number) for folder in (self._batches, self._compacted) for number in folder.batches()]
-        return [folder.path_of(number) for folder, number in stored if (folder, number) not in needed]
+        return [piece for piece in stored if piece not in needed]
 
     def _run_start(self, batch_id: int) -> int:
         """The first batch of the longest aligned run of ``fan_in ** k`` batches that ends with this one."""

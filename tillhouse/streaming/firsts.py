@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import epoch_day
 from tillhouse.operators.picks import earliest
-from tillhouse.sinks.tables import SIGN, KeyedTable
+from tillhouse.sinks.tables import SIGN
 from tillhouse.streaming.run import StreamJob, StreamRun
 from tillhouse.streaming.totals import Windows, stream_totals
 
@@ -39,11 +39,12 @@ class DailyFirsts:
 
     def over_stream(self, run: StreamRun, stream: DataFrame, delay_ms: int) -> StreamJob:
         """Keep the first rows in a stored table; when a late row beats one, its count moves to the earlier window."""
-        firsts = KeyedTable(stream.sparkSession, run.state("daily_firsts"), ["day", *self.entity], self._firsts)
+        spark, keys = stream.sparkSession, ["day", *self.entity]
+        firsts = run.state_table(spark, "daily_firsts", keys, self._firsts, self.entity if self.across_days else keys)
 
         def contribute(rows: DataFrame, batch_id: int) -> DataFrame:
             firsts.upsert(self._dated(rows), batch_id)
-            changes = firsts.changes(batch_id, self.entity if self.across_days else None, self.count_firsts)
+            changes = firsts.changes(batch_id, self.count_firsts)
             measures = set(changes.columns) - {SIGN, self.windows.time, *self.windows.dimensions}
             signed = changes.withColumns({name: F.expr(f"{name} * {SIGN}") for name in measures})
             return self._with_all(signed.drop(SIGN), rows)

@@ -6,19 +6,19 @@ each input is kept in a stored table instead, and a batch rebuilds just the resu
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import having_key, match_keys
+from tillhouse.operators.joins import match_keys
 from tillhouse.operators.picks import latest
 from tillhouse.session import materialize, side_by_side
 from tillhouse.sinks.folders import SplitFolder
-from tillhouse.sinks.tables import DELETED, KeyedTable
+from tillhouse.sinks.pruning import SMALL_PAGES, in_key_order
+from tillhouse.sinks.tables import DELETED, KeyedTable, with_stored
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, extract_messages, last_messages, read_extracts
 from tillhouse.streaming.run import StreamJob, StreamRun
 
@@ -55,6 +55,16 @@ class Star:
     def extracts(self) -> list[Extract]:
         return [self.root, *[link.extract for link in self.links]]
 
+    @property
+    def indexes(self) -> dict[tuple[str, str], Extract]:
+        """For each input and column by which it is sought, unless its key starts so, an extract of column and key."""
+        sought = [pair for link in self.links for pair in ((link.extract, link.column), (self.root, link.root_column))]
+        return {
+            (extract.name, by): replace(extract, name=f"{extract.name}_by_{by}", entries=(), key=(by, *extract.key))
+            for extract, by in sought
+            if by != extract.key[0]
+        }
+
     def linked_to(self, link: Link) -> Star:
         return Star(self.root, [*self.links, link])
 
@@ -64,79 +74,76 @@ class Star:
 
 
 class StarState:
-    """The stored last messages of a star's inputs.
-
-    The keys by which they are looked up are always written out first. Spark then knows their size and broadcasts
-    them if it allows, so a short batch scans the stored messages without shuffling them.
-    """
+    """The stored last messages of a star's inputs and indexes, each in the order of its first key column."""
 
     def __init__(self, spark: SparkSession, run: StreamRun, star: Star):
         self.star = star
+        self._indexes = star.indexes
+        self._stored = [*star.extracts, *self._indexes.values()]
         self._folder = SplitFolder(spark, run.state("inputs"), "extract")
         self._tables = {
-            name: KeyedTable(spark, self._folder.path_of(name), ["row_key"], last_per_key)
-            for name in (extract.name for extract in star.extracts)
+            kind.name: run.state_table(spark, f"inputs/extract={kind.name}", ["row_key"], last_per_key, kind.key[:1])
+            for kind in self._stored
         }
 
+    def messages(self, changes: DataFrame) -> DataFrame:
+        """What :meth:`add` needs of the change log."""
+        return extract_messages(changes, self._stored)
+
     def add(self, messages: DataFrame, batch_id: int) -> Inputs:
-        """Store a batch of extracted messages, and return its last message per key."""
-        self._folder.append(last_messages(messages), batch_id, always=self._tables)
+        """Store a batch of messages, and return its last message per key."""
+        leading = F.coalesce(*[F.expr(f"IF(extract = '{kind.name}', {kind.key[0]}, NULL)") for kind in self._stored])
+        ordered = in_key_order(last_messages(messages), ["extract", leading])
+        self._folder.append(ordered, batch_id, always=self._tables, **SMALL_PAGES)
         for table in self._tables.values():
             table.compact(batch_id)
-        return {
-            extract.name: extract.own_columns(self._tables[extract.name].written(batch_id))
-            for extract in self.star.extracts
-        }
+        return {kind.name: kind.own_columns(self._tables[kind.name].written(batch_id)) for kind in self.star.extracts}
 
     def related(self, new: Inputs, batch_id: int) -> Inputs | None:
         """The stored root rows that new messages touch, with all that is linked to them or to the new root rows.
 
         The rows are those from ahead of the batch; None if it is the first.
         """
-        root, links = self.star.root, self.star.links
-        stored = {name: table.versions(batch_id) for name, table in self._tables.items()}
-        if stored[root.name] is None:
+        if batch_id == 0:
             return None
-        stored = {extract.name: extract.own_columns(stored[extract.name]) for extract in self.star.extracts}
+        root, links = self.star.root, self.star.links
 
-        found = materialize(_last_of(stored[root.name], self._touched_keys(new, stored)), "roots")
+        def for_each_link(action: Callable[..., DataFrame], *more: Sequence[DataFrame]) -> list[DataFrame]:
+            return side_by_side(self._folder.spark, *[partial(action, *arguments) for arguments in zip(links, *more)])
+
+        def replaced(link: Link) -> DataFrame:
+            rows = new[link.extract.name]
+            matters = link.can_move or not link.time_matters
+            return self._find(link.extract, rows, batch_id) if matters else rows.limit(0)
+
+        def touched(link: Link, before: DataFrame) -> DataFrame:
+            owners = _owners(link, new[link.extract.name], before)
+            return self._keys_of(root, owners.toDF(link.root_column), batch_id)
+
+        def linked(link: Link, before: DataFrame) -> DataFrame:
+            keys = self._keys_of(link.extract, roots.select(link.root_column).toDF(link.column), batch_id)
+            rows = self._find(link.extract, keys, batch_id)
+            return last_per_key(rows.unionByName(before)) if link.can_move else rows
+
+        befores = for_each_link(replaced)
+        keys = reduce(DataFrame.union, for_each_link(touched, befores), new[root.name].select(root.key[0]))
+        found = materialize(self._find(root, keys, batch_id), "roots")
         roots = found.unionByName(new[root.name])
-        lookups = [partial(_linked_to, roots, link, stored[link.extract.name]) for link in links]
-        linked = side_by_side(roots.sparkSession, *lookups)
-        return {root.name: found} | {link.extract.name: rows for link, rows in zip(links, linked)}
-
-    def _touched_keys(self, new: Inputs, stored: Inputs) -> DataFrame:
-        """The ``row_key`` of every root row that is new, or whose linked rows have changed."""
-        root = self.star.root
-        owners: dict[str, list[DataFrame]] = defaultdict(list)
-        for link in self.star.links:
-            owners[link.root_column].append(_owners(link, new[link.extract.name], stored[link.extract.name]))
-
-        touched = new[root.name].select("row_key")
-        for column, parts in owners.items():
-            values = reduce(DataFrame.union, parts).toDF(column)
-            if root.key != (column,):
-                values = having_key(stored[root.name], values, column).select("row_key")
-            touched = touched.union(values)
-        return touched
-
-
-def _owners(link: Link, new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The values of a link's column that its changed rows have now, or had before."""
-    before = last_per_key(stored.join(new, "row_key", "left_semi"))
-    changed = new if link.time_matters else match_keys(new, before, ["row_key", *link.extract.entries], "left_anti")
-    return (changed.unionByName(before) if link.can_move else changed).select(link.column)
+        return dict(zip([kind.name for kind in self.star.extracts], [found, *for_each_link(linked, befores)]))
 
+    def _find(self, extract: Extract, keys: DataFrame, batch_id: int) -> DataFrame:
+        return extract.own_columns(self._tables[extract.name].lookup(keys, batch_id))
 
-def _last_of(messages: DataFrame, keys: DataFrame) -> DataFrame:
-    """The last message for each ``row_key`` in ``keys``."""
-    return last_per_key(messages.join(materialize(keys.select("row_key").distinct(), "keys"), "row_key", "left_semi"))
+    def _keys_of(self, extract: Extract, values: DataFrame, batch_id: int) -> DataFrame:
+        """The first key column of the rows that have, or once had, one of the values of a column."""
+        index = self._indexes.get((extract.name, values.columns[0]))
+        return values if index is None else self._find(index, values, batch_id).select(extract.key[0])
 
 
-def _linked_to(roots: DataFrame, link: Link, messages: DataFrame) -> DataFrame:
-    """The last message of each row that belongs, or once belonged, to one of the roots."""
-    linked = having_key(messages, roots.select(link.root_column).toDF(link.column), link.column)
-    return _last_of(messages, linked) if link.can_move else last_per_key(linked)
+def _owners(link: Link, new: DataFrame, before: DataFrame) -> DataFrame:
+    """The values of a link's column that its changed rows have now, or had before."""
+    changed = new if link.time_matters else match_keys(new, before, ["row_key", *link.extract.entries], "left_anti")
+    return (changed.unionByName(before) if link.can_move else changed).select(link.column)
 
 
 def last_per_key(messages: DataFrame) -> DataFrame:
@@ -144,30 +151,39 @@ def last_per_key(messages: DataFrame) -> DataFrame:
 
 
 def stream_star(
-    spark: SparkSession, run: StreamRun, star: Star, builds: Mapping[str, Build], key: str = "id"
+    run: StreamRun,
+    changes: DataFrame,
+    star: Star,
+    builds: Mapping[str, Build],
+    key: str = "id",
+    shared: Callable[[Inputs], Inputs] = lambda inputs: {},
 ) -> StreamJob:
-    """Keep the table at each path in ``builds`` equal to what its function makes of the whole change log so far.
+    """Keep the table at each path in ``builds`` equal to what its function makes of all ``changes`` so far.
 
-    Such a function gives at most one row per root row, whose key it puts in the column ``key``. A root row that
-    stops giving a row is deleted from the table.
+    Such a function gets the star's inputs and those that ``shared`` derives from them once per batch. It gives at most
+    one row per root row, whose key it puts in the column ``key``. A stored row that is no longer given is deleted.
     """
+    spark = changes.sparkSession
     state = StarState(spark, run, star)
-    tables = {KeyedTable(spark, path, [key]): build for path, build in builds.items()}
+    tables = {KeyedTable(spark, path, [key], lookup_by=[key]): build for path, build in builds.items()}
 
     def step(messages: DataFrame, batch_id: int) -> None:
         inputs = state.add(messages, batch_id)
         stored = state.related(inputs, batch_id)
         if stored is not None:
             inputs = {name: last_per_key(rows.unionByName(stored[name])) for name, rows in inputs.items()}
+        inputs |= shared(inputs)
 
         def update(table: KeyedTable) -> None:
             rows = tables[table](inputs).withColumn(DELETED, F.lit(False))
             if stored is not None:
-                touched = inputs[star.root.name].select(F.col("row_key").alias(key))
-                rows = touched.join(rows, key, "left").fillna({DELETED: True}).select(*rows.columns)
+                rows = materialize(rows, "rows")
+                absent = stored[star.root.name].select(F.col("row_key").alias(key)).join(rows, key, "left_anti")
+                gone = table.lookup(absent, batch_id).where(~F.col(DELETED))
+                rows = with_stored(rows, gone.select(key, F.lit(True).alias(DELETED)))
             table.upsert(rows, batch_id)
 
         side_by_side(spark, *[partial(update, table) for table in tables])
 
-    query = run.for_each_batch(extract_messages(run.read(spark, "db_changes"), star.extracts), step)
+    query = run.for_each_batch(state.messages(changes), step)
     return StreamJob(query, lambda: reduce(DataFrame.unionByName, [table.read() for table in tables]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.session import cached, default_settings, is_local, scratch_folder, scratch_scope
 from tillhouse.sinks.files import Location
+from tillhouse.sinks.tables import KeyedTable, Merge
 from tillhouse.sources.tables import table_path
 from tillhouse.sources.topics import KAFKA_PREFIX, read_backlog, read_topic
 
@@ -93,6 +94,17 @@ class StreamRun:
         """Where the job keeps one of its own tables. They belong to the checkpoint, whose batches they follow."""
         return f"{self.checkpoint}/tables/{name}"
 
+    def state_table(
+        self,
+        spark: SparkSession,
+        name: str,
+        keys: Sequence[str],
+        merge: Merge | None = None,
+        lookup_by: Sequence[str] = (),
+    ) -> KeyedTable:
+        """One of the job's own keyed tables, which it looks up by its keys or by ``lookup_by``."""
+        return KeyedTable(spark, self.state(name), keys, merge, lookup_by=lookup_by or keys, private=True)
+
     def for_each_batch(self, stream: DataFrame, step: BatchStep) -> StreamingQuery:
         """Start passing the batches of a stream without state to ``step``, which may get a batch a second time.
 

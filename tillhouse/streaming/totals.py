@@ -72,7 +72,7 @@ def stream_totals(
     ``delay_ms``, rows are dropped if their window ended that long before the newest time of the earlier batches.
     """
     spark = stream.sparkSession
-    sums = KeyedTable(spark, run.state("window_sums"), windows.keys, lambda rows: summed(rows, windows.keys))
+    sums = run.state_table(spark, "window_sums", windows.keys, lambda rows: summed(rows, windows.keys))
     published = KeyedTable(spark, run.output, ["stt", *windows.dimensions], file_format="json")
     clock = BatchFolder(spark, run.state("newest_time"))
 
