@@ -11,7 +11,7 @@ from tillhouse.plans.definitions import definition
 from tillhouse.plans.trade.carts import stream_cart_additions
 from tillhouse.plans.trade.corrections import order_join_correction_stream, stream_line_corrections
 from tillhouse.plans.trade.facts import stream_cancellations, stream_order_lines, stream_payments
-from tillhouse.plans.trade.feed import stream_current_lines, stream_expiring_bookings, stream_held_lines
+from tillhouse.plans.trade.feed import last_versions, stream_current_lines, stream_expiring_bookings, stream_held_lines
 from tillhouse.plans.trade.payments import stream_settled_lines
 from tillhouse.plans.trade.reports import category_sales_ranking, export_province_totals
 from tillhouse.plans.trade.windows import stream_sku_bookings
@@ -78,7 +78,8 @@ def test_payments_of_one_table_with_another_status(spark, awkward_shop, tmp_path
 
 def test_corrections_follow_each_message_that_changes_a_line(spark, tmp_path):
     def activity(seq, activity_id, at):
-        return change(seq, "order_detail_activity", "c", {"order_detail_id": "a", "activity_id": activity_id}, at=at)
+        image = {"id": str(seq), "order_detail_id": "a", "activity_id": activity_id}
+        return change(seq, "order_detail_activity", "c", image, at=at)
 
     messages = [
         _line(1, "a", "1"),
@@ -110,6 +111,41 @@ def test_applying_the_corrections_gives_the_order_line_fact(spark, shop, tmp_pat
     assert_same_rows(current.finish().drop("seq"), run_sql(definition("order_detail_fact"), shop))
 
 
+@pytest.mark.parametrize("batch_limit", [None, 1])
+def test_a_moved_coupon_corrects_both_its_lines(with_other_cases, tmp_path, batch_limit):
+    def coupon(seq, row_id, line_id, at):
+        image = {"id": row_id, "order_detail_id": line_id, "coupon_id": row_id}
+        return change(seq, "order_detail_coupon", "u", image, at=at)
+
+    def check(spark, batch_limit):
+        folder = tmp_path / str(batch_limit)
+        deliver(folder, "db_changes", [_order(1, "1"), _line(2, "a", "1"), _line(3, "b", "1"), coupon(4, "x", "a", 1)])
+        deliver(folder, "db_changes", [coupon(5, "y", "a", 2), coupon(6, "y", "b", 4)])
+        deliver(folder, "db_changes", [coupon(7, "y", "a", 3), coupon(8, "x", "no such line", 5)])
+        topic = stream_line_corrections(spark, run_on(folder, "db_changes", batch_limit=batch_limit)).finish()
+        assert sorted_rows(topic.where("NOT is_tombstone").select("cause_seq", "id", "coupon_id")) == [
+            (2, "a", None), (3, "b", None), (4, "a", "x"), (5, "a", "y"), (6, "a", "x"), (6, "b", "y"), (8, "a", None)
+        ]
+        expected = run_sql(definition("order_detail_fact"), folder)
+        assert_same_rows(last_versions(topic).select(expected.schema.names), expected)
+
+    with_other_cases(check)
+
+
+def test_cancellations_follow_the_stored_lines_and_delete_only_what_they_hold(spark, tmp_path):
+    def after(*messages):
+        run = run_on(deliver(tmp_path, "db_changes", list(messages)), "db_changes")
+        stream_order_lines(spark, run.below("lines")).finish()
+        cancelled = stream_cancellations(spark, run.below("cancelled"), lines=f"{run.output}/lines").finish()
+        return sorted_rows(cancelled.select("id", "sku_num"))
+
+    orders = [_order(1, "1", order_status="1003"), _order(2, "2")]
+    assert after(*orders, _line(3, "a", "1"), _line(4, "b", "1"), _line(5, "c", "2")) == [("a", None), ("b", None)]
+    assert after(_line(6, "a", "1", sku_num="2"), _line(7, "b", "gone"), _line(8, "c", "2", at=1)) == [("a", "2")]
+    written = spark.read.parquet(f"{tmp_path}/output/cancelled/batch=1")
+    assert sorted_rows(written.select("id", "is_deleted")) == [("a", False), ("b", True)]
+
+
 def test_the_lines_of_a_hot_order_spread_over_tasks_and_meet_each_payment_after_a_restart(spark, configure, tmp_path):
     def payment(seq):
         return change(seq, "payment_info", "u", {"order_id": "1", "payment_status": "1602"}, {"payment_status": "1601"})

@@ -4,15 +4,14 @@ A line is published as soon as it and its order are known. Each later message th
 by a tombstone and the corrected row. The topic has the columns of the order feed, so the feed's jobs can read it.
 """
 
-from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import as_of_join
 from tillhouse.operators.sequences import KeyOrder
-from tillhouse.plans.trade.facts import ACTIVITIES, COUPONS, LINES, OF_ORDER, ORDERS, as_line_facts
+from tillhouse.plans.trade.facts import ACTIVITIES, COUPONS, LINE_STAR, LINES, ORDERS, as_line_facts
 from tillhouse.session import materialize, side_by_side
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, by_extract
@@ -20,15 +19,17 @@ from tillhouse.sources.schemas import ORDER_LINE
 from tillhouse.streaming.joins import Inputs, Link, Star, StarState
 from tillhouse.streaming.run import StreamJob, StreamRun
 
-# A discount message counts for the line that it names, so only each line's last one has to be remembered.
-_DISCOUNTS = [replace(extract, key=("order_detail_id",)) for extract in (ACTIVITIES, COUPONS)]
-_STAR = Star(LINES, [OF_ORDER, *[Link(kind, "order_detail_id", "id") for kind in _DISCOUNTS]])
+_DISCOUNTS = (ACTIVITIES, COUPONS)
 _VALUES = [*[name for name in ORDER_LINE if name != "id"], "ts_ms"]
 
 
+def _carried(extract: Extract) -> list[str]:
+    return [name for name in extract.entries if name != "order_detail_id"]
+
+
 def _image(extract: Extract) -> Column:
     """A message's entries in a struct whose greatest value is the latest in change order."""
-    return F.struct(*CHANGE_ORDER, *[name for name in extract.entries if name not in extract.key]).alias(extract.name)
+    return F.struct(*CHANGE_ORDER, *_carried(extract)).alias(extract.name)
 
 
 def _buyer_changes(orders: DataFrame) -> DataFrame:
@@ -40,20 +41,49 @@ def _buyer_changes(orders: DataFrame) -> DataFrame:
     return materialize(changes.selectExpr("id AS order_id", "seq", *ORDERS.entries), "buyers")
 
 
+def _stays(messages: DataFrame, kind: Extract) -> DataFrame:
+    """Each image that a discount takes on, under its line's ``id``, with the arrival ``until`` which it stays there."""
+    order = KeyOrder(messages, ["id"], ["seq"])
+    known = order.running(messages, maxima={"known": F.struct(*CHANGE_ORDER, "order_detail_id")}, inclusive=False)
+    newest = known.where("known IS NULL OR ts_ms >= known.ts_ms")
+    move = F.expr("IF(known.order_detail_id IS DISTINCT FROM order_detail_id, seq, NULL)")
+    stays = order.running(newest, lasts={"until": move}, inclusive=False, backwards=True)
+    placed = stays.select(F.col("order_detail_id").alias("id"), "seq", "until", _image(kind))
+    return materialize(placed.where("id IS NOT NULL"), kind.name)
+
+
+def _with_passing_discounts(states: DataFrame, passing: DataFrame, name: str) -> DataFrame:
+    """Let the discounts that will move on compete for their line at the arrivals during their stay."""
+    if passing.isEmpty():
+        return states
+    during = states.select("id", "seq").join(passing.withColumnRenamed("seq", "since"), "id")
+    newest = during.where("since <= seq AND seq < until").groupBy("id", "seq").agg(F.max(name).alias("passing"))
+    return states.join(newest, ["id", "seq"], "left").withColumn(name, F.greatest(name, "passing")).drop("passing")
+
+
 def line_versions(messages: Inputs) -> DataFrame:
     """Each change to a joined line, with the ``seq`` of the message that caused it and whether it ``corrects`` one."""
-    buyers = _buyer_changes(messages[ORDERS.name])
-    parts = [LINES, *_DISCOUNTS]
-    own = [messages[part.name].select(F.col("row_key").alias("id"), "seq", _image(part)) for part in parts]
+    buyers, *stays = side_by_side(
+        messages[LINES.name].sparkSession,
+        partial(_buyer_changes, messages[ORDERS.name]),
+        *[partial(_stays, messages[kind.name], kind) for kind in _DISCOUNTS],
+    )
+    passing = [rows.where("until IS NOT NULL") for rows in stays]
     # An order's change only concerns the lines that had named the order by then.
     named = messages[LINES.name].groupBy("id", "order_id").agg(F.min("seq").alias("named_seq"))
-    from_order = named.join(buyers, "order_id").where("seq > named_seq").select("id", "seq")
-    events = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [*own, from_order])
-    events = materialize(events, "events")
-
-    order = KeyOrder(events, ["id"], ["seq"])
+    arrivals = [
+        messages[LINES.name].select("id", "seq", _image(LINES)),
+        named.join(buyers, "order_id").where("seq > named_seq").select("id", "seq"),
+        *[rows.where("until IS NULL").drop("until") for rows in stays],
+        *[rows.selectExpr("id", "explode(array(seq, until)) AS seq").distinct() for rows in passing],
+    ]
+    events = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), arrivals), "events")
+
+    order, parts = KeyOrder(events, ["id"], ["seq"]), [LINES, *_DISCOUNTS]
     states = order.running(events, maxima={part.name: F.col(part.name) for part in parts})
-    columns = [f"{part.name}.{name}" for part in parts for name in part.entries if name not in part.key]
+    for kind, rows in zip(_DISCOUNTS, passing):
+        states = _with_passing_discounts(states, rows, kind.name)
+    columns = [f"{part.name}.{name}" for part in parts for name in _carried(part)]
     lines = states.where(f"{LINES.name} IS NOT NULL").select("id", "seq", f"{LINES.name}.ts_ms", *columns)
     joined = as_of_join(lines, buyers.withColumn("has_order", F.lit(True)), "order_id", "seq", "id")
 
@@ -75,11 +105,11 @@ def correction_messages(versions: DataFrame) -> DataFrame:
 
 def stream_line_corrections(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Publish order lines at once, and a tombstone and a corrected row whenever one changes."""
-    state = StarState(spark, run, _STAR)
+    state = StarState(spark, run, LINE_STAR)
     topic = BatchFolder(spark, run.output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = by_extract(batch, _STAR.extracts)
+        new = by_extract(batch, LINE_STAR.extracts)
         if (stored := state.related(new, batch_id)) is None:
             versions = line_versions(new)
         else:
