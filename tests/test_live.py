@@ -1,16 +1,16 @@
 """Live runs: the allowed delay, what is published when, and inputs that change while a job runs."""
 
+import time
 from contextlib import contextmanager
 
 from tests.comparing import sorted_rows
-from tests.rows import DAY, HOUR, MINUTE, SECOND, T0, change, deliver, json_lines, log_line, rule, run_on, version, view
+from tests.rows import DAY, HOUR, MINUTE, SECOND, change, deliver, json_lines, rule, run_on, version, view
 from tillhouse.plans.dimensions.lookups import stream_product_views
 from tillhouse.plans.dimensions.sync import stream_dimensions
 from tillhouse.plans.ingest.routing import stream_routed_facts
-from tillhouse.plans.logs.split import stream_log_split
 from tillhouse.plans.texts.comments import stream_comments
 from tillhouse.plans.texts.searches import stream_keywords
-from tillhouse.plans.trade.facts import stream_order_lines
+from tillhouse.plans.trade.feed import stream_held_lines
 from tillhouse.plans.trade.payments import stream_settled_lines
 from tillhouse.plans.trade.windows import stream_province_orders
 from tillhouse.plans.traffic.windows import (
@@ -121,6 +121,14 @@ def test_a_replayed_payment_join_is_continued_live(spark, tmp_path):
     assert sorted_rows(job.read().select("payment_seq", "line_seq", "wait_ms")) == [(2, 1, MINUTE)]
 
 
+def test_a_hold_is_passed_on_while_the_topic_is_silent(spark, tmp_path):
+    with live(spark, tmp_path, "order_feed", stream_held_lines, hold_ms=200) as send:
+        job, deadline = send(version(1, "a")), time.monotonic() + 60
+        while job.read().isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert sorted_rows(job.read().select("id", "held_count")) == [("a", 1)]
+
+
 def test_changed_rules_apply_without_a_restart(spark, tmp_path):
     fields = {"source_table": "t", "source_type": "c", "sink_columns": "id", "sink_row_key": "id"}
     for kind, start in (("dim", stream_dimensions), ("fact", stream_routed_facts)):

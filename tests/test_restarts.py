@@ -12,6 +12,7 @@ from tests.rows import deliver, run_on
 from tillhouse import catalog
 from tillhouse.plans.definitions import definition, has_definition
 from tillhouse.sinks.files import Location
+from tillhouse.streaming.order import OUT_OF_ORDER
 from tillhouse.streaming.run import StreamRun
 
 STREAMING_QUERIES = {
@@ -58,6 +59,19 @@ STREAMING_QUERIES = {
     ],
 }
 
+CASES = [(topic, query) for topic, queries in STREAMING_QUERIES.items() for query in queries]
+
+FOLLOWING_ARRIVAL_ORDER = {
+    catalog.order_join_correction_stream,
+    catalog.device_search_records,
+    catalog.device_search_label_job,
+    catalog.user_running_profile,
+    catalog.sku_clock_window,
+    catalog.order_retraction_rows,
+    catalog.order_retraction_expiring,
+    catalog.order_hold_latest,
+}
+
 # These leave all writing to Spark's own file sink, so there is no write of ours to fail after.
 ON_SPARKS_FILE_SINK = {catalog.cart_add_fact, catalog.payment_interval_join, catalog.user_base_label_job}
 
@@ -82,9 +96,7 @@ def rig():
         yield rig
 
 
-@pytest.mark.parametrize(
-    ("topic", "query"), [(topic, query) for topic, queries in STREAMING_QUERIES.items() for query in queries]
-)
+@pytest.mark.parametrize(("topic", "query"), CASES)
 def test_three_runs_with_a_failure_after_every_write(with_other_cases, rig, awkward_shop, tmp_path, topic, query):
     def check(spark, topic, query):
         name, folder = query.__name__, tmp_path / query.__name__
@@ -108,6 +120,24 @@ def test_three_runs_with_a_failure_after_every_write(with_other_cases, rig, awkw
     with_other_cases(check)
 
 
+@pytest.mark.parametrize(("topic", "query"), CASES)
+def test_files_out_of_order_give_the_same_rows_or_an_error(with_other_cases, rig, awkward_shop, tmp_path, topic, query):
+    def check(spark, topic, query):
+        name, folder = query.__name__, tmp_path / query.__name__
+        messages = pq.read_table(f"{awkward_shop}/{topic}.parquet").sort_by("seq")
+        rig.folders[spark] = folder
+        deliver(folder, topic, messages.take(list(range(1, messages.num_rows, 2))))
+        query(spark, awkward_shop)
+        deliver(folder, topic, messages.take(list(range(0, messages.num_rows, 2))))
+        if query in FOLLOWING_ARRIVAL_ORDER:
+            with pytest.raises(StreamingQueryException, match=OUT_OF_ORDER):
+                query(spark, awkward_shop)
+        else:
+            assert_same_rows(query(spark, awkward_shop), run_sql(definition(name), awkward_shop))
+
+    with_other_cases(check)
+
+
 def _restart_until_through(run) -> int:
     """Restart a job that dies whenever it has stored something, until it gets through; returns how often it died."""
     for failures in range(30):

@@ -203,6 +203,7 @@ def test_a_hold_spans_batches_and_is_forgotten_once_passed_on(spark, tmp_path):
     holds = stream_held_lines(spark, run).finish()
     assert sorted_rows(holds.select("first_seq", "held_count", "seq")) == [(1, 2, 1), (3, 1, 3)]
     assert sorted_rows(BatchFolder(spark, f"{run.output}/hold=open").read_newest().select("id")) == [("b",)]
+    assert sorted_rows(spark.read.parquet(f"{run.output}/hold=passed").select("id")) == [("a",), ("b",)]
 
 
 def test_the_wall_clock_books_into_the_present(spark, tmp_path):

@@ -83,7 +83,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session(f"tillhouse {options.function.__name__}", settings=settings)
     result = _call(options.function, {**vars(options), "spark": spark})
     if isinstance(result, StreamJob):
-        result.query.awaitTermination()
+        result.wait()
     elif getattr(options, "save_to", None):
         result.write.parquet(options.save_to)
     else:

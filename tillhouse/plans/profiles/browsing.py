@@ -17,6 +17,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sinks.tables import KeyedTable, with_stored
 from tillhouse.sources.applog import valid_records
+from tillhouse.streaming.order import refuse_overtaken
 from tillhouse.streaming.run import StreamJob, StreamRun
 from tillhouse.streaming.sightings import first_sightings
 
@@ -50,7 +51,8 @@ def sightings(views: DataFrame, attributes: Sequence[str], *kept: str) -> DataFr
 def stream_device_search_records(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Publish the first record of each distinct combination of user, device details and search term."""
     views = user_views(valid_records(run.read(spark, "app_log"), "page"))
-    firsts = first_sightings(views, COMBINATION, F.expr("struct(min(seq) AS seq, min_by(ts, seq) AS ts) AS first"))
+    first = F.expr("struct(min(seq) AS seq, min_by(ts, seq) AS ts) AS first")
+    firsts = first_sightings(views, COMBINATION, first, F.col("seq") if run.has_one_order else None)
     records = firsts.select("first.seq", *COMBINATION, "first.ts").withColumnRenamed("term", "search_item")
     topic = BatchFolder(spark, run.output)
     return StreamJob(run.for_each_update(records, topic.append), topic.read)
@@ -148,7 +150,7 @@ def running_profiles(
 
 
 def stream_running_profiles(spark: SparkSession, run: StreamRun) -> StreamJob:
-    """Publish, with every page view, the user's profile so far. The topic's files must land in arrival order."""
+    """Publish, with every page view, the user's profile so far. It stops if batches leave arrival order."""
     details = run.state_table(spark, "details", _SIGHTING, _first_seen, lookup_by=["uid"])
     terms = run.state_table(spark, "terms", _SIGHTING, _first_seen)
     counts = run.state_table(spark, "counts", ["uid"], lambda rows: latest(rows, ["uid"], ["seq"]))
@@ -164,6 +166,8 @@ def stream_running_profiles(spark: SparkSession, run: StreamRun) -> StreamJob:
         )
         seen_before = None if old_details is None else old_details.union(old_terms)
         counted_before = counts.lookup(views, batch_id)
+        if counted_before is not None and run.has_one_order:
+            refuse_overtaken(views.join(counted_before.selectExpr("uid", "seq AS last"), "uid").where("seq < last"))
         topic.append(running_profiles(views, new_details.union(new_terms), seen_before, counted_before), batch_id)
         published = topic.read_batch(batch_id)
         counts.upsert(published.selectExpr("uid", "seq", "pv AS views", "term_count AS terms"), batch_id)

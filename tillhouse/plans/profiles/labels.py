@@ -27,6 +27,7 @@ from tillhouse.sinks.tables import KeyedTable, with_stored
 from tillhouse.sources.applog import valid_records
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, changed_row, entries, of_table, read_extracts
 from tillhouse.sources.tables import read_table
+from tillhouse.streaming.order import refuse_overtaken
 from tillhouse.streaming.pairs import stream_pairs
 from tillhouse.streaming.run import StreamJob, StreamRun
 from tillhouse.streaming.sightings import first_sightings
@@ -126,9 +127,12 @@ def stream_device_search_labels(
     """Keep each user's age band scores for every two minutes of arrival time that showed something new about them."""
     profiles = run.state_table(spark, "profiles", ["uid"])
     labels = KeyedTable(spark, run.output, ["stt", "uid"])
+    window = window_start("arrived_ms", LABEL_WINDOW_MS)
 
     def step(news: DataFrame, batch_id: int) -> None:
         known = profiles.lookup(news, batch_id)
+        if known is not None and run.has_one_order:
+            refuse_overtaken(news.join(known, "uid").where(window < F.col("window_ms")))
         # Once the classes are written, Spark knows that they are few, and the profiles aren't shuffled by term.
         windows, classes = side_by_side(
             spark,
@@ -145,7 +149,8 @@ def stream_device_search_labels(
         "*", f"to_json(array({', '.join(COMBINATION)})) AS record", "unix_millis(arrived_at) AS arrived_ms"
     )
     seen = sightings(views, ["record", *LISTED, "term"], "arrived_ms")
-    news = first_sightings(seen, ["uid", "attribute", "value"], F.min("arrived_ms").alias("arrived_ms"))
+    first = F.min("arrived_ms").alias("arrived_ms")
+    news = first_sightings(seen, ["uid", "attribute", "value"], first, window if run.has_one_order else None)
     return StreamJob(run.for_each_update(news, step), labels.read)
 
 

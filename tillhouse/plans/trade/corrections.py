@@ -16,7 +16,8 @@ from tillhouse.session import materialize, side_by_side
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, by_extract
 from tillhouse.sources.schemas import ORDER_LINE
-from tillhouse.streaming.joins import Inputs, Link, Star, StarState
+from tillhouse.streaming.joins import Inputs, StarState
+from tillhouse.streaming.order import refuse_overtaken
 from tillhouse.streaming.run import StreamJob, StreamRun
 
 _DISCOUNTS = (ACTIVITIES, COUPONS)
@@ -113,6 +114,9 @@ def stream_line_corrections(spark: SparkSession, run: StreamRun) -> StreamJob:
         if (stored := state.related(new, batch_id)) is None:
             versions = line_versions(new)
         else:
+            if run.has_one_order:
+                earlier = reduce(DataFrame.union, [rows.select("seq") for rows in stored.values()])
+                refuse_overtaken(earlier.where(F.col("seq") > batch.agg(F.min("seq")).scalar()))
             replayed = line_versions({name: rows.unionByName(stored[name]) for name, rows in new.items()})
             versions = replayed.join(batch, "seq", "left_semi")
         topic.append(correction_messages(versions).withColumn("arrived_at", F.current_timestamp()), batch_id)

@@ -2,15 +2,18 @@
 
 Adding the feed up as it is would count a line once per version. These jobs are the ways around that: keep only the
 current version, withdraw each version when the next one comes, or wait a moment for a line to settle. All but the
-first follow arrival order, so the topic's files must land in that order.
+first follow arrival order, and stop with an error if their batches leave it.
 """
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import AMOUNT, PRICE, TOTAL, amount_or_zero, total
 from tillhouse.operators.holds import HOLD_START, with_hold_start
@@ -20,6 +23,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sinks.folders import BatchFolder, SplitFolder
 from tillhouse.sinks.tables import DELETED, KeyedTable, with_stored
 from tillhouse.sources.schemas import ORDER_LINE
+from tillhouse.streaming.order import refuse_overtaken, unless_overtaken
 from tillhouse.streaming.run import StreamJob, StreamRun
 
 AMOUNTS = ("original_amount", "activity_amount", "coupon_amount", "total_amount")
@@ -50,7 +54,8 @@ def bookings(new: DataFrame, earlier: DataFrame | None = None, stamps: Sequence[
     """
     values = [name for name in new.columns if name not in ("id", "seq", *stamps)]
     rows = with_stored(new.withColumn("is_new", F.lit(True)), earlier)
-    paired = KeyOrder(rows, ["id"], ["seq"]).previous(rows, "replaced", *values).where("is_new")
+    paired = KeyOrder(rows, ["id"], ["seq"]).previous(rows, "replaced", *values)
+    paired = paired.where(unless_overtaken(F.col("is_new"), F.expr("is_new IS NULL AND replaced IS NOT NULL")))
     signed = paired.withColumn("sign", F.expr("explode(IF(replaced IS NULL, array(1), array(-1, 1)))"))
     booked = [f"IF(sign = 1, {name}, {'-' if name in AMOUNTS else ''}replaced.{name}) AS {name}" for name in values]
     return signed.selectExpr("seq", "sign", "id", *stamps, *booked)
@@ -116,7 +121,11 @@ def stream_expiring_bookings(spark: SparkSession, run: StreamRun, lifetime_ms: i
             f"total_amount - IF({withdraws}, before.total_amount, 0) AS booked_amount",
             "struct(arrived_us, seq, total_amount) AS last",
         )
-        changed = _add_up_accounts(with_stored(entries, accounts.lookup(new, batch_id)))
+        if (known := accounts.lookup(new, batch_id)) is not None:
+            is_earlier = F.expr("struct(arrived_us, seq) < struct(last.arrived_us, last.seq)")
+            was_needed = F.expr(f"before IS NULL AND arrived_us - last.arrived_us < {lifetime_us}")
+            refuse_overtaken(paired.join(known, "id").where(is_earlier | (was_needed & F.lit(run.has_one_order))))
+        changed = _add_up_accounts(with_stored(entries, known))
         alive = rows.where(F.col("arrived_us") > rows.agg(F.max("arrived_us")).scalar() - lifetime_us)
         side_by_side(
             spark,
@@ -133,41 +142,82 @@ def order_retraction_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_expiring_bookings(spark, StreamRun.replay(spark, data_dir, "order_feed")).finish()
 
 
-def stream_held_lines(spark: SparkSession, run: StreamRun, hold_ms: int = 5000) -> StreamJob:
-    """Hold each order line from its arrival, then pass on only the newest of the versions that came meanwhile.
+class _Holds:
+    """The holds of a job: those passed on, in ``hold=passed``, and those that can still grow, in ``hold=open``.
 
-    Holds whose time is up go to ``hold=passed``. Only the others, in ``hold=open``, are carried to the next batch.
+    Batch ``n`` of the stream is stored as ``2 n``, which leaves a number for passing on what it has left open.
     """
-    output = SplitFolder(spark, run.output, "hold")
-    passed, still_open = output.part("passed"), output.part("open")
-    hold_us = hold_ms * 1000
 
-    def step(new: DataFrame, batch_id: int) -> None:
-        rows = with_stored(new, still_open.read_newest(before=batch_id))
-        grouped = with_hold_start(rows, "id", "opened_us", hold_us).groupBy("id", HOLD_START)
-        holds = grouped.agg(
-            F.expr("min_by(first_seq, struct(opened_us, first_seq)) AS first_seq"),
-            F.expr("sum(held_count) AS held_count"),
-            F.expr("max(newest) AS newest"),
-        ).withColumnRenamed(HOLD_START, "opened_us")
-        is_due = F.col("opened_us") + hold_us <= rows.agg(F.max("opened_us")).scalar()
-        sorted_out = holds.withColumn("hold", F.when(is_due, "passed").otherwise("open"))
-        output.append(sorted_out, batch_id, always=["passed", "open"])
-
-    def read() -> DataFrame:
-        finished = output.batches()
-        holds = passed.read_numbered(finished).unionByName(still_open.read_numbered(finished[-1:]))
-        kept = ("seq", "activity_id", "coupon_id", "split_total_amount", "ts_ms")
-        return holds.select("first_seq", "id", "held_count", *[f"newest.{name}" for name in kept])
+    def __init__(self, spark: SparkSession, run: StreamRun, hold_ms: int):
+        self._output = SplitFolder(spark, run.output, "hold")
+        self._open = self._output.part("open")
+        self._checks_order, self._hold_us = run.has_one_order, hold_ms * 1000
+        self._lock, self._last_batch_at = threading.RLock(), time.monotonic()
+
+    def add(self, new: DataFrame, batch_id: int) -> None:
+        with self._lock:
+            held = self._open.read_newest(before=2 * batch_id)
+            if held is not None and self._checks_order:
+                refuse_overtaken(new.where(F.col("opened_us") < held.agg(F.max("last_us")).scalar()))
+            rows = with_stored(new, held)
+            holds = with_hold_start(rows, "id", "opened_us", self._hold_us).groupBy("id", HOLD_START).agg(
+                F.expr("min_by(first_seq, struct(opened_us, first_seq)) AS first_seq"),
+                F.expr("sum(held_count) AS held_count"),
+                F.expr("max(newest) AS newest"),
+                F.expr("max(last_us) AS last_us"),
+                F.expr("every(is_passed) AS is_passed"),
+            )
+            is_due = F.col(HOLD_START) + self._hold_us <= rows.agg(F.max("last_us")).scalar()
+            sorted_out = holds.withColumn("hold", F.when(is_due, "passed").otherwise("open"))
+            news = sorted_out.where("hold = 'open' OR NOT is_passed").withColumnRenamed(HOLD_START, "opened_us")
+            self._output.append(news, 2 * batch_id, always=["passed", "open"])
+            self._last_batch_at = time.monotonic()
+
+    def pass_all(self) -> None:
+        """Pass on the open holds too. One that a later version still joins is passed on again, in its own place."""
+        with self._lock:
+            newest = max(self._output.batches(), default=1)
+            if newest % 2 == 0 and not self._open.has(newest + 2):
+                parts = F.expr("explode(IF(is_passed, array('open'), array('open', 'passed')))")
+                holds = self._open.read_batch(newest).withColumn("hold", parts).withColumn("is_passed", F.lit(True))
+                self._output.append(holds, newest + 1, always=["passed", "open"])
+
+    def pass_in_silences(self, query: StreamingQuery) -> None:
+        """Until the query ends, pass everything on whenever no batch has come for the length of a hold."""
+        hold_s, passed_at = self._hold_us / 1e6, None
+        while query.isActive:
+            with self._lock:
+                if passed_at != self._last_batch_at and time.monotonic() - self._last_batch_at >= hold_s:
+                    self.pass_all()
+                    passed_at = self._last_batch_at
+            time.sleep(hold_s / 5)
+
+    def read(self) -> DataFrame:
+        passed = self._output.part("passed").read_numbered(self._output.batches())
+        kept = [f"newest.{name}" for name in ("seq", "activity_id", "coupon_id", "split_total_amount", "ts_ms")]
+        return latest(passed, ["id", "opened_us"], ["held_count"]).select("first_seq", "id", "held_count", *kept)
+
 
+def stream_held_lines(spark: SparkSession, run: StreamRun, hold_ms: int = 5000) -> StreamJob:
+    """Hold each order line from its arrival, then pass on only the newest of the versions that came meanwhile.
+
+    A hold goes to ``hold=passed`` when a later arrival shows that its time is up, when the topic has been silent for
+    that long, or when a replay ends.
+    """
     # A version enters as a hold of its own, so that it merges with the open holds of earlier batches.
     as_hold = [
         "unix_micros(arrived_at) AS opened_us",
+        "unix_micros(arrived_at) AS last_us",
+        "false AS is_passed",
         "1L AS held_count",
         "struct(ts_ms, seq, activity_id, coupon_id, split_total_amount) AS newest",
     ]
     stream = versions(run.read(spark, "order_feed"), as_hold).withColumnRenamed("seq", "first_seq")
-    return StreamJob(run.for_each_batch(stream, step), read)
+    holds = _Holds(spark, run, hold_ms)
+    query = run.for_each_batch(stream, holds.add)
+    if run.live:
+        threading.Thread(target=holds.pass_in_silences, args=[query], daemon=True).start()
+    return StreamJob(query, holds.read, holds.pass_all)
 
 
 def order_hold_latest(spark: SparkSession, data_dir: str) -> DataFrame:

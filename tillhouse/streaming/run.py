@@ -41,14 +41,20 @@ BatchStep = Callable[[DataFrame, int], None]
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started job: its query, and a way to read what it has stored so far."""
+    """A started job: its query, a way to read what it has stored so far, and what remains to do once it ends."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    close: Callable[[], None] = lambda: None
+
+    def wait(self) -> None:
+        """Wait until the job ends."""
+        self.query.awaitTermination()
+        self.close()
 
     def finish(self) -> DataFrame:
         """Wait until the job ends, and return what it has stored."""
-        self.query.awaitTermination()
+        self.wait()
         return self.read()
 
 
@@ -86,6 +92,11 @@ class StreamRun:
         """What the input holds now, as a table."""
         return read_backlog(spark, self.input, topic, self.input_format)
 
+    @property
+    def has_one_order(self) -> bool:
+        """Whether all messages stand in one arrival order. In Kafka only those with the same key do."""
+        return self.input_format != "kafka"
+
     def delay(self, delay_ms: int) -> int | None:
         """The allowed delay in force: none in a replay."""
         return delay_ms if self.live else None

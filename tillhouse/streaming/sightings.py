@@ -5,13 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.streaming.order import unless_overtaken
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], first: Column) -> DataFrame:
+
+def first_sightings(stream: DataFrame, keys: Sequence[str], first: Column, arrival: Column | None = None) -> DataFrame:
     """Each key with the aggregate ``first``, in the batch that first brings it. Run the result in update mode.
 
     ``dropDuplicates`` would shuffle every copy to one task and keep an arbitrary one. An aggregate folds the copies
-    before the shuffle and can choose. A key is new as long as all its rows bear the time of one batch.
+    before the shuffle and can choose. A key is new as long as all its rows bear the time of one batch. Given the order
+    of ``arrival``, the job stops if a later batch brings an earlier row of a key.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    groups = stamped.groupBy(*keys).agg(first, F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    return groups.where("_is_new").drop("_is_new")
+    batch = F.col("_batch_time")
+    is_overtaken = F.lit(False) if arrival is None else F.min(F.struct(arrival, batch))["_batch_time"] > F.min(batch)
+    groups = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    is_new = unless_overtaken(F.min(batch) == F.max(batch), is_overtaken)
+    return groups.agg(first, is_new.alias("_is_new")).where("_is_new").drop("_is_new")
