@@ -38,10 +38,10 @@ def _month_and_day(birthday: ColumnOrName) -> Column:
     return F.month(birthday) * 100 + F.dayofmonth(birthday)
 
 
-def age_on(birthday: ColumnOrName, day: date) -> Column:
+def age_on(birthday: ColumnOrName, day: date | Column) -> Column:
     """Completed years. Someone born on 29 February completes a year on 1 March unless it is a leap year."""
-    still_ahead = _month_and_day(birthday) > day.month * 100 + day.day
-    return day.year - F.year(birthday) - still_ahead.cast("int")
+    still_ahead = _month_and_day(birthday) > _month_and_day(F.lit(day))
+    return F.year(F.lit(day)) - F.year(birthday) - still_ahead.cast("int")
 
 
 def age_band(age: ColumnOrName) -> Column:

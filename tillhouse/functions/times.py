@@ -1,4 +1,7 @@
-"""Epoch milliseconds as UTC days and as the bounds of tumbling windows."""
+"""Epoch milliseconds as days and as the bounds of tumbling windows.
+
+A ``zone`` is an offset such as ``+08:00`` or a region such as ``Europe/Berlin``. The session's own never matters.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,14 +9,24 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ColumnOrName, as_column
 
 DAY_MS = 86_400_000
+UTC_ZONE = "UTC"
 
 # The epoch days of 0001-01-01 and 9999-12-31.
 _FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
 
-def epoch_day(ms: ColumnOrName) -> Column:
+def _on_local_clock(ms: ColumnOrName, zone: str) -> Column:
+    """The time at which a clock in UTC shows what the zone's shows at ``ms``."""
+    ms = as_column(ms)
+    if zone == UTC_ZONE:
+        return ms
+    has_date = ms.between(_FIRST_DAY * DAY_MS, (_LAST_DAY + 1) * DAY_MS)
+    return F.when(has_date, F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), zone)))
+
+
+def epoch_day(ms: ColumnOrName, zone: str = UTC_ZONE) -> Column:
     """Days since 1970-01-01; cheaper to group and compare by than a formatted date."""
-    return F.floor(as_column(ms) / DAY_MS)
+    return F.floor(_on_local_clock(ms, zone) / DAY_MS)
 
 
 def day_date(day: ColumnOrName) -> Column:
@@ -32,15 +45,15 @@ def day_digits(day: ColumnOrName) -> Column:
     return F.replace(day_text(day), F.lit("-"))
 
 
-def date_text(ms: ColumnOrName) -> Column:
+def date_text(ms: ColumnOrName, zone: str = UTC_ZONE) -> Column:
     """The date of a time as yyyy-MM-dd."""
-    return day_text(epoch_day(ms))
+    return day_text(epoch_day(ms, zone))
 
 
-def second_text(ms: ColumnOrName) -> Column:
+def second_text(ms: ColumnOrName, zone: str = UTC_ZONE) -> Column:
     """A time as yyyy-MM-dd HH:mm:ss."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.floor(as_column(ms) / 1000), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.floor(_on_local_clock(ms, zone) / 1000), epoch).cast("string")
 
 
 def window_start(ms: ColumnOrName, length_ms: int) -> Column:
@@ -48,7 +61,8 @@ def window_start(ms: ColumnOrName, length_ms: int) -> Column:
     return as_column(ms) - F.pmod(ms, F.lit(length_ms))
 
 
-def window_labels(start_ms: ColumnOrName, length_ms: int) -> dict[str, Column]:
+def window_labels(start_ms: ColumnOrName, length_ms: int, zone: str = UTC_ZONE) -> dict[str, Column]:
     """A window's bounds ``stt`` and ``edt``, and the date ``cur_date`` of its start."""
     start_ms = as_column(start_ms)
-    return {"stt": second_text(start_ms), "edt": second_text(start_ms + length_ms), "cur_date": date_text(start_ms)}
+    bounds = {"stt": second_text(start_ms, zone), "edt": second_text(start_ms + length_ms, zone)}
+    return bounds | {"cur_date": date_text(start_ms, zone)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import TOTAL, amount, total
 from tillhouse.functions.people import age_on, birth_date, decade, zodiac_sign
-from tillhouse.functions.times import epoch_day, second_text, window_start
+from tillhouse.functions.times import day_date, epoch_day, second_text, window_start
 from tillhouse.operators.intervals import IntervalJoin
 from tillhouse.operators.picks import latest
 from tillhouse.plans.profiles.browsing import COMBINATION, LISTED, NOT_GIVEN, sightings, user_views
@@ -32,7 +32,7 @@ from tillhouse.streaming.pairs import stream_pairs
 from tillhouse.streaming.run import StreamJob, StreamRun
 from tillhouse.streaming.sightings import first_sightings
 
-# The day on which ages are taken, unless a job is given another.
+# The day on which ages are taken, unless a job runs live or is given another.
 REPORTING_DAY = date(2025, 3, 31)
 
 MEASURED_WITHIN_MS = 300_000
@@ -53,7 +53,7 @@ def _measures_and_users(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return measures.where("uid <> ''"), users.where("uid <> ''")
 
 
-def base_labels(pairs: DataFrame, day: date) -> DataFrame:
+def base_labels(pairs: DataFrame, day: date | Column) -> DataFrame:
     """Pairs of a user message and a report of body measures, with the labels that follow from the birthday."""
     labelled = pairs.withColumn("born", birth_date("birthday")).withColumns(
         {
@@ -69,11 +69,15 @@ def base_labels(pairs: DataFrame, day: date) -> DataFrame:
 
 
 def stream_base_labels(
-    spark: SparkSession, run: StreamRun, day: date = REPORTING_DAY, delay_ms: int = 3000
+    spark: SparkSession, run: StreamRun, day: date | None = None, delay_ms: int = 3000
 ) -> StreamJob:
-    """Publish users with their age on ``day``, decade, zodiac sign and the body measures reported around then."""
+    """Publish users with their age on ``day``, decade, zodiac sign and the body measures reported around then.
+
+    Without a day, a live run takes that of each batch.
+    """
+    today = day_date(epoch_day(F.unix_millis(F.current_timestamp()), run.zone))
     pairs = stream_pairs(spark, run, _measures_and_users, _MEASURED_NEARBY, delay_ms)
-    return run.append_files(base_labels(pairs, day))
+    return run.append_files(base_labels(pairs, day or (today if run.live else REPORTING_DAY)))
 
 
 def user_base_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +109,7 @@ def _window_profiles(news: DataFrame, known: DataFrame | None) -> DataFrame:
 
 def _scored(profiles: DataFrame, classes: DataFrame, device_weight: float, search_weight: float) -> DataFrame:
     """Searches only say something about a user who has used a single term."""
-    decisive = profiles.withColumns(
-        {
-            "stt": second_text("window_ms"),
-            "judge_os": F.array_min("os"),
-            "term": F.expr("IF(term_count = 1, term, NULL)"),
-        }
-    )
+    decisive = profiles.withColumns({"judge_os": F.array_min("os"), "term": F.expr("IF(term_count = 1, term, NULL)")})
     listed = [f"array_join({name}, ',') AS {name}" for name in LISTED]
     scores = ["judge_os", *device_scores(device_weight), "search_category", *search_scores(search_weight)]
     return with_search_class(decisive, classes).selectExpr("uid", "stt", "pv", *listed, "term_count", *scores)
@@ -139,9 +137,10 @@ def stream_device_search_labels(
             lambda: materialize(_window_profiles(news, known), "profiles"),
             lambda: materialize(read_term_classes(spark, data_dir), "classes"),
         )
+        windows = windows.withColumn("stt", second_text("window_ms", run.zone))
         side_by_side(
             spark,
-            lambda: profiles.upsert(latest(windows, ["uid"], ["window_ms"]), batch_id),
+            lambda: profiles.upsert(latest(windows.drop("stt"), ["uid"], ["window_ms"]), batch_id),
             lambda: labels.upsert(_scored(windows, classes, device_weight, search_weight), batch_id),
         )
 

@@ -62,7 +62,7 @@ def _with_passing_discounts(states: DataFrame, passing: DataFrame, name: str) ->
     return states.join(newest, ["id", "seq"], "left").withColumn(name, F.greatest(name, "passing")).drop("passing")
 
 
-def line_versions(messages: Inputs) -> DataFrame:
+def line_versions(messages: Inputs, zone: str) -> DataFrame:
     """Each change to a joined line, with the ``seq`` of the message that caused it and whether it ``corrects`` one."""
     buyers, *stays = side_by_side(
         messages[LINES.name].sparkSession,
@@ -88,7 +88,7 @@ def line_versions(messages: Inputs) -> DataFrame:
     lines = states.where(f"{LINES.name} IS NOT NULL").select("id", "seq", f"{LINES.name}.ts_ms", *columns)
     joined = as_of_join(lines, buyers.withColumn("has_order", F.lit(True)), "order_id", "seq", "id")
 
-    rows = as_line_facts(joined, "seq", "has_order")
+    rows = as_line_facts(joined, zone, "seq", "has_order")
     rows = rows.select("id", "seq", F.when(F.col("has_order"), F.struct(*_VALUES)).alias("row"))
     changed = order.previous(rows, "before", "row").where("row IS DISTINCT FROM before.row")
     return changed.selectExpr("id", "seq", "row", "before.row IS NOT NULL AS corrects")
@@ -112,12 +112,12 @@ def stream_line_corrections(spark: SparkSession, run: StreamRun) -> StreamJob:
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = by_extract(batch, LINE_STAR.extracts)
         if (stored := state.related(new, batch_id)) is None:
-            versions = line_versions(new)
+            versions = line_versions(new, run.zone)
         else:
             if run.has_one_order:
                 earlier = reduce(DataFrame.union, [rows.select("seq") for rows in stored.values()])
                 refuse_overtaken(earlier.where(F.col("seq") > batch.agg(F.min("seq")).scalar()))
-            replayed = line_versions({name: rows.unionByName(stored[name]) for name, rows in new.items()})
+            replayed = line_versions({name: rows.unionByName(stored[name]) for name, rows in new.items()}, run.zone)
             versions = replayed.join(batch, "seq", "left_semi")
         topic.append(correction_messages(versions).withColumn("arrived_at", F.current_timestamp()), batch_id)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tillhouse.functions.numbers import PRICE, amount, integer
-from tillhouse.functions.times import date_text
+from tillhouse.functions.times import UTC_ZONE, date_text
 from tillhouse.operators.joins import as_of_join, attach, having_key
 from tillhouse.operators.picks import latest
 from tillhouse.plans.dimensions.names import code_names
@@ -77,28 +77,28 @@ REFUND_STAR = Star(REFUNDS, [OF_ORDER])
 LINE_FACTS = Extract("line_facts", "order_line_fact", (*ORDER_LINE, "line_ms", DELETED))
 
 
-def as_line_facts(joined: DataFrame, *extra: str) -> DataFrame:
+def as_line_facts(joined: DataFrame, zone: str, *extra: str) -> DataFrame:
     """The fact's columns from a line that already has its order, activity and coupon."""
     derived = {
-        "date_id": date_text(integer("create_time")),
+        "date_id": date_text(integer("create_time"), zone),
         "split_original_amount": (amount("sku_num", PRICE) * amount("order_price", PRICE)).cast("string"),
     }
     return joined.withColumns(derived).select(*ORDER_LINE, "ts_ms", *extra)
 
 
-def order_lines(inputs: Inputs) -> DataFrame:
+def order_lines(inputs: Inputs, zone: str = UTC_ZONE) -> DataFrame:
     """Each line that has an order, with the order's buyer and province and the line's last activity and coupon."""
     lines = inputs[LINES.name]
     for discount in (ACTIVITIES, COUPONS):
         last = latest(inputs[discount.name].select(*discount.entries, *CHANGE_ORDER), ["order_detail_id"], CHANGE_ORDER)
         lines = lines.join(last.drop(*CHANGE_ORDER).withColumnRenamed("order_detail_id", "id"), "id", "left")
     orders = inputs[ORDERS.name].selectExpr("id AS order_id", *ORDERS.entries)
-    return as_line_facts(attach(lines, orders, ["order_id"]))
+    return as_line_facts(attach(lines, orders, ["order_id"]), zone)
 
 
 def stream_order_lines(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Keep the order line fact current from the change log."""
-    return stream_star(run, run.read(spark, "db_changes"), LINE_STAR, {run.output: order_lines})
+    return stream_star(run, run.read(spark, "db_changes"), LINE_STAR, {run.output: partial(order_lines, zone=run.zone)})
 
 
 def order_detail_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +112,14 @@ def cancellations(status: str | None = ORDER_CANCELLED) -> Extract:
     return Extract("cancellations", "order_info", ("operate_time",), key=("id", "ts_ms"), where=where)
 
 
-def cancelled_lines(lines: DataFrame, cancelled: DataFrame, within_ms: int = CANCEL_WITHIN_MS) -> DataFrame:
+def cancelled_lines(
+    lines: DataFrame, cancelled: DataFrame, within_ms: int = CANCEL_WITHIN_MS, zone: str = UTC_ZONE
+) -> DataFrame:
     """The line facts that have a cancellation of their order at most ``within_ms`` away, each with the last such."""
     marks = cancelled.selectExpr("id AS order_id", "ts_ms AS reach_ms", "ts_ms AS ts", "operate_time AS cancel_time")
     candidates = having_key(lines, marks, "order_id").withColumn("reach_ms", F.col("ts_ms") + within_ms)
     matched = as_of_join(candidates, marks, "order_id", "reach_ms", "id").where(F.expr("ts_ms - ts") <= within_ms)
-    cancel_date = date_text(integer("cancel_time")).alias("date_id")
+    cancel_date = date_text(integer("cancel_time"), zone).alias("date_id")
     return matched.select("id", *_LINE_CONTEXT, cancel_date, "cancel_time", *_LINE_MEASURES, "split_total_amount", "ts")
 
 
@@ -141,7 +143,7 @@ def _stream_on_lines(
 
     def line_facts(inputs: Inputs) -> Inputs:
         if lines is None:
-            built = order_lines(inputs)
+            built = order_lines(inputs, run.zone)
             return {LINE_FACTS.name: materialize(built, "lines") if len(builds) > 1 else built}
         current = inputs[LINE_FACTS.name].where(F.col(DELETED) == "false")
         return {LINE_FACTS.name: current.selectExpr(*ORDER_LINE, "BIGINT(line_ms) AS ts_ms")}
@@ -173,7 +175,7 @@ def stream_cancellations(
     extract = cancellations(status or None)
 
     def build(inputs: Inputs) -> DataFrame:
-        return cancelled_lines(inputs[LINE_FACTS.name], inputs[extract.name], within_ms)
+        return cancelled_lines(inputs[LINE_FACTS.name], inputs[extract.name], within_ms, run.zone)
 
     return _stream_on_lines(spark, run, lines, [Link(extract, "id", "order_id")], {run.output: build})
 
@@ -228,13 +230,13 @@ def payment_success_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_payments(spark, StreamRun.replay(spark, data_dir, "db_changes"), data_dir).finish()
 
 
-def refund_requests(inputs: Inputs, dictionary: DataFrame) -> DataFrame:
+def refund_requests(inputs: Inputs, dictionary: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """The refund requests whose order, type and reason are known, with the order's province and both names."""
     refunds = inputs[REFUNDS.name].join(inputs[ORDERS.name].selectExpr("id AS order_id", "province_id"), "order_id")
     for entry in ("refund_type", "refund_reason_type"):
         names = code_names(dictionary, f"{entry}_code", f"{entry}_name")
         refunds = refunds.withColumnRenamed(entry, f"{entry}_code").join(names, f"{entry}_code")
-    return refunds.withColumn("date_id", date_text(integer("create_time"))).select(
+    return refunds.withColumn("date_id", date_text(integer("create_time"), zone)).select(
         "id", "user_id", "order_id", "sku_id", "province_id", "date_id", "create_time",
         "refund_type_code", "refund_type_name", "refund_reason_type_code", "refund_reason_type_name",
         "refund_reason_txt", "refund_num", "refund_amount", "ts_ms",
@@ -245,7 +247,7 @@ def stream_refund_requests(spark: SparkSession, run: StreamRun, data_dir: str) -
     """Keep the refund request fact current from the change log."""
 
     def build(inputs: Inputs) -> DataFrame:
-        return refund_requests(inputs, read_table(spark, data_dir, "base_dic"))
+        return refund_requests(inputs, read_table(spark, data_dir, "base_dic"), run.zone)
 
     return stream_star(run, run.read(spark, "db_changes"), REFUND_STAR, {run.output: build})
 

@@ -31,7 +31,7 @@ def stream_first_visits(spark: SparkSession, run: StreamRun) -> StreamJob:
         return dated.select("mid", "cur_date", "seq", "ts", "ch", "page_id", "days_since_last")
 
     pages = run.read(spark, "page_log")
-    views = pages.select("mid", epoch_day("ts").alias("day"), "seq", "ts", "common.ch", "page.page_id")
+    views = pages.select("mid", epoch_day("ts", run.zone).alias("day"), "seq", "ts", "common.ch", "page.page_id")
     return StreamJob(run.for_each_batch(views, step), read)
 
 

@@ -109,7 +109,7 @@ def stream_closed_page_counts(
         views.withWatermark("event_time", f"{delay_ms} milliseconds")
         .groupBy(F.window("event_time", f"{length_ms} milliseconds"), "page_id")
         .agg(F.expr("count(*) AS pv_ct"), F.expr("sum(during_time) AS dur_sum"))
-        .withColumns(window_labels(F.unix_millis("window.start"), length_ms))
+        .withColumns(window_labels(F.unix_millis("window.start"), length_ms, run.zone))
     )
     return run.append_files(counts.select("stt", "page_id", "edt", "pv_ct", "dur_sum"))
 

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import epoch_day
+from tillhouse.functions.times import UTC_ZONE, epoch_day
 from tillhouse.operators.picks import earliest
 from tillhouse.sinks.tables import SIGN
 from tillhouse.streaming.run import StreamJob, StreamRun
-from tillhouse.streaming.totals import Windows, stream_totals
+from tillhouse.streaming.totals import Clock, Windows, stream_totals
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -33,17 +33,23 @@ class DailyFirsts:
     count_all: Transform | None = None
     across_days: bool = False
 
-    def over_table(self, table: DataFrame) -> DataFrame:
+    def over_table(self, table: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
         rows = self.select(table)
-        return self.windows.total(self._with_all(self.count_firsts(self._firsts(self._dated(rows))), rows))
+        return self.windows.total(self._with_all(self.count_firsts(self._firsts(self._dated(rows, zone))), rows), zone)
 
     def over_stream(self, run: StreamRun, stream: DataFrame, delay_ms: int) -> StreamJob:
-        """Keep the first rows in a stored table; when a late row beats one, its count moves to the earlier window."""
+        """Keep the first rows in a stored table; when a late row beats one, its count moves to the earlier window.
+
+        In a live run, those of days that the allowed delay has closed expire, unless days are compared.
+        """
         spark, keys = stream.sparkSession, ["day", *self.entity]
         firsts = run.state_table(spark, "daily_firsts", keys, self._firsts, self.entity if self.across_days else keys)
+        clock = Clock(spark, run, self.windows, delay_ms)
 
         def contribute(rows: DataFrame, batch_id: int) -> DataFrame:
-            firsts.upsert(self._dated(rows), batch_id)
+            open_from = clock.open_from(batch_id) if run.live and not self.across_days else None
+            is_open = None if open_from is None else F.col("day") >= epoch_day(F.lit(open_from), run.zone)
+            firsts.upsert(self._dated(rows, run.zone), batch_id, still_needed=is_open)
             changes = firsts.changes(batch_id, self.count_firsts)
             measures = set(changes.columns) - {SIGN, self.windows.time, *self.windows.dimensions}
             signed = changes.withColumns({name: F.expr(f"{name} * {SIGN}") for name in measures})
@@ -51,9 +57,9 @@ class DailyFirsts:
 
         return stream_totals(run, self.select(stream), self.windows, contribute, run.delay(delay_ms))
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
+    def _dated(self, rows: DataFrame, zone: str) -> DataFrame:
         tie_breaker = ["seq"] if self.windows.dimensions else []
-        day = epoch_day(self.windows.time).alias("day")
+        day = epoch_day(self.windows.time, zone).alias("day")
         return rows.select(day, *self.entity, self.windows.time, *tie_breaker, *self.windows.dimensions)
 
     def _firsts(self, rows: DataFrame) -> DataFrame:

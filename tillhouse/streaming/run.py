@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.functions.times import UTC_ZONE
 from tillhouse.session import cached, default_settings, is_local, scratch_folder, scratch_scope
 from tillhouse.sinks.files import Location
 from tillhouse.sinks.tables import KeyedTable, Merge
@@ -63,7 +64,8 @@ class StreamRun:
     """Where and how a streaming job runs.
 
     By default the job replays what the input holds, drops nothing as late, and ends. A ``live`` job keeps running
-    and applies its allowed delay. Starting a job again with the same locations resumes it.
+    and applies its allowed delay. Starting a job again with the same locations resumes it. Days turn, and times are
+    written, in the shop's ``zone``, which must stay the same for a checkpoint.
     """
 
     input: str
@@ -73,6 +75,7 @@ class StreamRun:
     live: bool = False
     interval_ms: int = 5000
     batch_limit: int | None = None
+    zone: str = UTC_ZONE
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, topic: str) -> StreamRun:

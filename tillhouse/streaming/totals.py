@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import window_labels, window_start
+from tillhouse.functions.times import UTC_ZONE, window_labels, window_start
 from tillhouse.operators.picks import summed
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sinks.tables import KeyedTable, with_stored
@@ -50,12 +50,35 @@ class Windows:
         """Replace each contribution's time by the start of its window."""
         return contributions.withColumn("window_ms", window_start(self.time, self.length_ms)).drop(self.time)
 
-    def rows(self, sums: DataFrame) -> DataFrame:
-        return self.present(sums.withColumns(window_labels("window_ms", self.length_ms)))
+    def rows(self, sums: DataFrame, zone: str) -> DataFrame:
+        return self.present(sums.withColumns(window_labels("window_ms", self.length_ms, zone)))
 
-    def total(self, contributions: DataFrame) -> DataFrame:
+    def total(self, contributions: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
         """The windows of a complete table of contributions."""
-        return self.rows(summed(self.place(contributions), self.keys))
+        return self.rows(summed(self.place(contributions), self.keys), zone)
+
+
+class Clock:
+    """The newest time that a live job has seen, stored per batch so that a retry drops the same rows."""
+
+    def __init__(self, spark: SparkSession, run: StreamRun, windows: Windows, delay_ms: int):
+        self._times = BatchFolder(spark, run.state("newest_time"))
+        self._time, self._length_ms, self._delay_ms = windows.time, windows.length_ms, delay_ms
+
+    def open_from(self, batch_id: int) -> int | None:
+        """The start of the first window that is still open to a batch; None while all are."""
+        earlier = self._times.read_newest(before=batch_id)
+        newest = None if earlier is None else earlier.first()[0]
+        return None if newest is None else (newest - self._delay_ms) // self._length_ms * self._length_ms
+
+    def in_open_windows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Take note of a batch's times, and return its rows that aren't too late."""
+        times = with_stored(batch.select(self._time), self._times.read_newest(before=batch_id))
+        self._times.append(times.agg(F.max(self._time).alias(self._time)), batch_id)
+        for outdated in self._times.batches()[:-2]:
+            self._times.retire(outdated)
+        start = self.open_from(batch_id)
+        return batch if start is None else batch.where(F.col(self._time) >= start)
 
 
 def stream_totals(
@@ -74,24 +97,13 @@ def stream_totals(
     spark = stream.sparkSession
     sums = run.state_table(spark, "window_sums", windows.keys, lambda rows: summed(rows, windows.keys))
     published = KeyedTable(spark, run.output, ["stt", *windows.dimensions], file_format="json")
-    clock = BatchFolder(spark, run.state("newest_time"))
+    clock = None if delay_ms is None else Clock(spark, run, windows, delay_ms)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if delay_ms is not None:
-            batch = _in_open_windows(batch, batch_id, windows, clock, delay_ms)
+        if clock is not None:
+            batch = clock.in_open_windows(batch, batch_id)
         sums.upsert(windows.place(contribute(batch, batch_id)), batch_id)
         _, changed = sums.before_and_after(batch_id)
-        published.upsert(windows.rows(changed), batch_id)
+        published.upsert(windows.rows(changed, run.zone), batch_id)
 
     return StreamJob(run.for_each_batch(stream, step), lambda: published.read().where(windows.is_filled))
-
-
-def _in_open_windows(batch: DataFrame, batch_id: int, windows: Windows, clock: BatchFolder, delay_ms: int) -> DataFrame:
-    """The newest time is stored per batch, so a retry drops the same rows, and a replay can be continued live."""
-    earlier = clock.read_newest(before=batch_id)
-    times = with_stored(batch.select(windows.time), earlier)
-    clock.append(times.agg(F.max(windows.time).alias(windows.time)), batch_id)
-    newest = None if earlier is None else earlier.first()[0]
-    if newest is None:
-        return batch
-    return batch.where(window_start(windows.time, windows.length_ms) + windows.length_ms > newest - delay_ms)
