@@ -4,16 +4,18 @@ JSON is parsed here and nowhere after: every output is Parquet, and the page out
 jobs read as it is. Members that the schema doesn't declare travel along as text, in the map ``undeclared``.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.logs.visitors import checked_claims, first_records, with_repaired_flag, without_claims
+from tillhouse.operators.picks import latest
+from tillhouse.plans.logs.visitors import checked_claims, flag_of_claim, new_days, without_claims
 from tillhouse.session import cached, materialize, side_by_side
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sources.applog import parse_lines, undeclared_members
-from tillhouse.sources.schemas import LOG_MEMBERS
+from tillhouse.sources.schemas import LOG_MEMBERS, REVISION
 from tillhouse.sources.tables import split_count, use_all_cores
 from tillhouse.streaming.run import StreamJob, StreamRun
 
@@ -47,22 +49,48 @@ def events_by_kind(records: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def current_events(events: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
+    """Stored events without those that a revision has replaced. Only claims to be new are ever revised."""
+    claims = latest(events.where("claimed_new = '1'"), [*keys, "mid"], [REVISION])
+    return events.where("claimed_new IS DISTINCT FROM '1'").unionByName(claims)
+
+
 def _index(name: str, rows: DataFrame) -> DataFrame:
     """The columns that all outputs can share."""
     if name == "dirty":
         return rows.selectExpr("seq", f"'{name}' AS output", "0 AS pos")
     pos = "pos" if "pos" in rows.columns else "0 AS pos"
-    return rows.selectExpr("seq", f"'{name}' AS output", pos, "mid", "common.is_new", "ts", "claimed_new")
+    return rows.selectExpr("seq", f"'{name}' AS output", pos, "mid", "common.is_new", "ts", "claimed_new", REVISION)
+
+
+def _first_and_since(records: DataFrame) -> DataFrame:
+    """Each device's first record, and the batch ``since`` which it has been known."""
+    first = F.expr("min(struct(ts, seq, claimed_new)) AS first")
+    return records.groupBy("mid").agg(first, F.min("since").alias("since")).select("mid", "first.*", "since")
+
+
+def _reassessed(before: DataFrame, after: DataFrame, zone: str) -> DataFrame:
+    """The known devices whose ``new_day`` a late record has changed from their ``former_day``."""
+    former = new_days(before, zone).withColumnRenamed("new_day", "former_day")
+    days = before.select("mid", "since").join(former, "mid", "left").join(new_days(after, zone), "mid", "left")
+    return days.where("new_day IS DISTINCT FROM former_day")
+
+
+def _revised(stored: DataFrame, devices: DataFrame, batch_id: int, zone: str) -> DataFrame:
+    """Those stored events of reassessed devices whose flag changes, with the new one."""
+    claims = stored.where(f"claimed_new = '1' AND {REVISION} IS NULL").join(devices, "mid")
+    flag = flag_of_claim("new_day", zone)
+    revised = {"common": F.col("common").withField("is_new", flag), REVISION: F.lit(batch_id).cast("bigint")}
+    return claims.where(flag != flag_of_claim("former_day", zone)).withColumns(revised)
 
 
 def stream_log_split(spark: SparkSession, run: StreamRun) -> StreamJob:
     """Validate the raw log, repair the new-visitor flag, and split it into one folder per kind of event.
 
-    The folders are append-only, and an event bears the flag as it was known when it was written. The job's result
-    lists the events of all folders and settles ``is_new`` once more, since a device's true first record may have
-    come later.
+    If a device's true first record comes late, its stored events whose flag that changes are written again, with the
+    number of the batch as their ``revision``. The traffic jobs follow revisions, and so does :func:`current_events`.
     """
-    firsts = run.state_table(spark, "first_records", ["mid"], first_records)
+    firsts = run.state_table(spark, "first_records", ["mid"], _first_and_since)
     outputs = {name: BatchFolder(spark, f"{run.output}/{name}") for name in OUTPUTS}
 
     def step(lines: DataFrame, batch_id: int) -> None:
@@ -70,21 +98,31 @@ def stream_log_split(spark: SparkSession, run: StreamRun) -> StreamJob:
             """However widely a short batch was spread for parsing, it leaves no more files than it came in."""
             outputs[name].append(rows.coalesce(split_count(lines)), batch_id)
 
+        def store_events(name: str, rows: DataFrame) -> None:
+            rows = rows.withColumn(REVISION, F.lit(None).cast("bigint"))
+            if since is not None:
+                stored = outputs[name].read_numbered(range(since, batch_id))
+                rows = rows.union(_revised(stored, devices, batch_id, run.zone).select(rows.columns))
+            store(name, rows)
+
         with cached(parsed_lines(use_all_cores(lines))) as parsed:
             dirty = parsed.where("reason IS NOT NULL").select("seq", "arrived_at", "reason", "line")
             records = parsed.where("reason IS NULL").drop("reason")
-            firsts.upsert(records, batch_id)
-            _, known = firsts.before_and_after(batch_id)
-            claims = materialize(checked_claims(records, known), "claims")
-            events = events_by_kind(without_claims(records).unionByName(claims)) | {"dirty": dirty}
-            side_by_side(spark, *[partial(store, name, rows) for name, rows in events.items()])
+            firsts.upsert(records.withColumn("since", F.lit(batch_id)), batch_id)
+            before, known = firsts.before_and_after(batch_id)
+            devices = None if before is None else materialize(_reassessed(before, known, run.zone), "devices")
+            since = None if devices is None else devices.agg(F.min("since")).first()[0]
+            claims = materialize(checked_claims(records, known, run.zone), "claims")
+            events = events_by_kind(without_claims(records).unionByName(claims))
+            writes = [partial(store_events, name, rows) for name, rows in events.items()]
+            side_by_side(spark, *writes, partial(store, "dirty", dirty))
 
     def read() -> DataFrame:
         listed = [_index(name, folder.read()) for name, folder in outputs.items()]
         events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listed)
         if len(outputs["page"].batches()) > 1:
-            events = with_repaired_flag(events, firsts.read())
-        return events.drop("claimed_new")
+            events = current_events(events, ["seq", "output", "pos"])
+        return events.drop("claimed_new", REVISION)
 
     return StreamJob(run.for_each_batch(run.read(spark, "app_log"), step), read)
 

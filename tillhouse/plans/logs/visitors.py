@@ -1,9 +1,9 @@
 """Repairing the new-visitor flag. A device that loses its cache claims again to be new, so claims can't be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import epoch_day
+from tillhouse.functions.times import UTC_ZONE, epoch_day
 from tillhouse.operators.joins import attach
 from tillhouse.operators.picks import earliest
 
@@ -13,11 +13,19 @@ def first_records(records: DataFrame) -> DataFrame:
     return earliest(records.select("mid", "ts", "seq", "claimed_new"), ["mid"], ["ts", "seq"])
 
 
-def checked_claims(records: DataFrame, firsts: DataFrame) -> DataFrame:
+def new_days(firsts: DataFrame, zone: str) -> DataFrame:
+    """The ``new_day`` of each device whose first record claims to be new: the only day on which it is."""
+    return firsts.where("claimed_new = '1'").select("mid", epoch_day("ts", zone).alias("new_day"))
+
+
+def flag_of_claim(new_day: str, zone: str) -> Column:
+    return F.when(epoch_day("ts", zone) == F.col(new_day), "1").otherwise("0")
+
+
+def checked_claims(records: DataFrame, firsts: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """The records that claim to be new, with ``is_new``: '1' on the day of a first record that did too, else '0'."""
-    new_days = firsts.where("claimed_new = '1'").select("mid", epoch_day("ts").alias("new_day"))
-    claims = attach(records.where("claimed_new = '1'"), new_days, ["mid"], "left")
-    return claims.withColumn("is_new", F.when(epoch_day("ts") == F.col("new_day"), "1").otherwise("0")).drop("new_day")
+    claims = attach(records.where("claimed_new = '1'"), new_days(firsts, zone), ["mid"], "left")
+    return claims.withColumn("is_new", flag_of_claim("new_day", zone)).drop("new_day")
 
 
 def without_claims(records: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import window_labels
+from tillhouse.sources.schemas import REVISION
 from tillhouse.streaming.firsts import DailyFirsts
 from tillhouse.streaming.run import StreamJob, StreamRun
 from tillhouse.streaming.totals import Windows
@@ -15,25 +16,34 @@ _SEGMENT = ["vc", "ch", "ar", "is_new"]
 
 
 def _segmented_views(pages: DataFrame) -> DataFrame:
+    """``seq`` becomes an order in which a view's newest revision comes first."""
+    revision = f"coalesce({REVISION}, 0)" if REVISION in pages.columns else "0L"
     return pages.selectExpr(
-        "seq", "mid", "ts", *[f"common.{name}" for name in _SEGMENT],
+        f"struct(seq, -{revision} AS age) AS seq", "mid", "ts", *[f"common.{name}" for name in _SEGMENT],
         "IF(coalesce(page.last_page_id, '') = '', 1, 0) AS sv_ct",
         "coalesce(page.during_time, 0) AS dur_sum",
     )
 
 
+def _count_views(views: DataFrame) -> DataFrame:
+    """A revision counts under its flag, and is taken back under the other."""
+    signed = views.withColumn("pv_ct", F.expr("explode(IF(seq.age = 0, array(1), array(1, -1)))"))
+    flagged = signed.withColumn("is_new", F.expr("IF(pv_ct = 1, is_new, IF(is_new = '1', '0', '1'))"))
+    return flagged.selectExpr("ts", *_SEGMENT, "sv_ct * pv_ct AS sv_ct", "pv_ct", "dur_sum * pv_ct AS dur_sum")
+
+
 PAGE_VIEWS = DailyFirsts(
     Windows.plain("ts", 10_000, _SEGMENT, ["uv_ct", "sv_ct", "pv_ct", "dur_sum"]),
     entity=["mid"],
     select=_segmented_views,
     count_firsts=lambda firsts: firsts.selectExpr("ts", *_SEGMENT, "1 AS uv_ct"),
-    count_all=lambda views: views.selectExpr("ts", *_SEGMENT, "sv_ct", "1 AS pv_ct", "dur_sum"),
+    count_all=_count_views,
 )
 
 
 def stream_page_views(spark: SparkSession, run: StreamRun, delay_ms: int = 1000) -> StreamJob:
     """Publish the ten-second traffic figures per app version, channel, area and visitor kind."""
-    return PAGE_VIEWS.over_stream(run, run.read(spark, "page_log"), delay_ms)
+    return PAGE_VIEWS.over_stream(run, run.read(spark, "revised_page_log"), delay_ms)
 
 
 def traffic_page_view_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,7 @@ SCHEMAS = {
     "word_lists": record(**texts("word list_name")),
     "documents": record(doc_id=LONG, text=TEXT),
 }
+
+# A page log that was split from the app log may repeat a view, with a ``revision`` and the opposite ``is_new``.
+REVISION = "revision"
+REVISED_PAGE_LOG = record(**fields_of(SCHEMAS["page_log"]), **{REVISION: LONG})

@@ -5,6 +5,7 @@
 ``kafka``     a topic given as ``kafka://host:port,host:port/topic``; needs Spark's Kafka connector on the class path
 
 The raw lines of the app log can't state a ``seq``. In files, they are numbered by the file's time and their place.
+Read as ``page_log``, a page topic has each view once; as ``revised_page_log``, it has the revisions of their flags too.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sinks.files import Location
-from tillhouse.sources.schemas import COMMON, SCHEMAS, TEXT, fields_of, record
+from tillhouse.sources.schemas import COMMON, REVISED_PAGE_LOG, REVISION, SCHEMAS, TEXT, fields_of, record
 
 FORMATS = ("parquet", "json", "kafka")
 KAFKA_PREFIX = "kafka://"
 
+_TOPICS = SCHEMAS | {"revised_page_log": REVISED_PAGE_LOG}
 _MAX_KAFKA_PARTITIONS = 4096
 _LINE_NUMBER_BITS = 21
 _NO_POSITION = "raise_error('this job follows arrival order, so every JSON message has to state its seq')"
@@ -48,11 +50,13 @@ def read_backlog(spark: SparkSession, location: str, topic: str, topic_format: s
 def _load(reader: DataFrameReader | DataStreamReader, location: str, topic: str, topic_format: str) -> DataFrame:
     if topic_format not in FORMATS:
         raise ValueError(f"unknown topic format {topic_format!r}; choose from {FORMATS}")
+    if topic == "page_log":
+        return _load(reader, location, "revised_page_log", topic_format).where(f"{REVISION} IS NULL").drop(REVISION)
     if topic_format == "kafka":
         return decode(from_kafka(reader.format("kafka").options(**kafka_options(location)).load()), topic)
     reader = reader.option("recursiveFileLookup", True)
     if topic_format == "parquet":
-        return reader.schema(SCHEMAS[topic]).parquet(location)
+        return reader.schema(_TOPICS[topic]).parquet(location)
     arrived_at = "_metadata.file_modification_time AS arrived_at"
     if topic == "app_log":
         return _numbered_lines(reader.text(location, wholetext=True).selectExpr("value", arrived_at))
@@ -98,10 +102,10 @@ def decode(messages: DataFrame, topic: str) -> DataFrame:
     """
     if topic == "app_log":
         return messages.selectExpr("seq", "arrived_at", "value AS line")
-    declared = fields_of(SCHEMAS[topic])
+    declared = fields_of(_TOPICS[topic])
     arrival = {"seq": f"coalesce(body.seq, seq, {_NO_POSITION})", "arrived_at": "coalesce(body.arrived_at, arrived_at)"}
     columns = {name: f"body.{name}" for name in declared} | arrival
-    if topic == "page_log":
+    if "common" in declared:
         declared["common"] = record(**fields_of(COMMON), mid=TEXT)
         columns["mid"] = "coalesce(body.mid, body.common.mid)"
         columns["common"] = "struct({})".format(", ".join(f"body.common.{name}" for name in COMMON.names))
