@@ -1,12 +1,15 @@
+import math
+import re
 from itertools import groupby
 
 import pytest
 
 from tests.comparing import sorted_rows
-from tests.rows import deliver, frame, read_rows, run_on, view
-from tillhouse.operators.segments import lexicon_splitter, register_splitter, with_best_segments, with_segments
+from tests.rows import deliver, frame, json_lines, read_rows, view
+from tillhouse.cli import main
+from tillhouse.operators.segments import best_reading, longest_match
 from tillhouse.operators.words import MAX_BROADCAST_CHARACTERS, with_words_found
-from tillhouse.plans.texts.searches import search_smart_segments, stream_keywords
+from tillhouse.plans.texts.searches import search_smart_segments
 
 
 def _words(spark, *words):
@@ -31,57 +34,90 @@ def test_longest_match_segments(spark, any_dictionary_size):
     expected = {"研究生命起源": ("研究生", "命", "起源"), "X12手机壳,Café": ("x12", "手机", "壳", "café"), "--": (), None: ()}
     texts = frame(spark, "text string", [(text,) for text in expected])
     lexicon = _words(spark, "研究", "研究生", "生命", "起源", "手机", "手机壳,", None)
-    assert dict(sorted_rows(with_segments(texts, "text", lexicon))) == expected
+    assert dict(sorted_rows(longest_match(lexicon).split(texts, "text"))) == expected
 
 
-def test_the_splitter_works_from_sql_and_in_the_keyword_stream(spark, tmp_path):
-    splitter = lexicon_splitter(_words(spark, "手机", "苹果"))
-    register_splitter(spark, "split_words", splitter)
-    words = spark.sql(
-        "SELECT pos, keyword FROM VALUES ('苹果手机 Pro'), (NULL) AS searches(term), LATERAL split_words(term)"
-    )
-    assert sorted_rows(words) == [(0, "苹果"), (1, "手机"), (2, "pro")]
+def test_segmenters_work_from_sql(spark, any_dictionary_size):
+    def segments(segmenter):
+        segmenter.register("split_words")
+        searches = "VALUES ('苹果手机 Pro 2台'), ('手机'), ('手机'), (''), (NULL) AS searches(term)"
+        return sorted_rows(spark.sql(f"SELECT pos, keyword FROM {searches}, LATERAL split_words(term)"))
+
+    lexicon, common = _words(spark, "手机", "苹果"), [(0, "手机"), (0, "手机"), (0, "苹果"), (1, "手机"), (2, "pro")]
+    assert segments(longest_match(lexicon)) == [*common, (3, "2"), (4, "台")]
+    assert segments(best_reading(lexicon, _words(spark, "台"))) == [*common, (3, "2台")]
+
 
+def test_the_keyword_job_splits_han_text_from_the_command_line(spark, any_dictionary_size, tmp_path):
+    deliver(tmp_path, "word_lists", [{"word": word, "list_name": "mine"} for word in ("手机", "苹果")])
     deliver(tmp_path, "page_log", [view(1, page={"last_page_id": "search", "item_type": "keyword", "item": "手机苹果手机"})])
-    counts = stream_keywords(spark, run_on(tmp_path, "page_log"), splitter=splitter).finish()
-    assert sorted_rows(counts.select("keyword", "keyword_count")) == [("手机", 2), ("苹果", 1)]
+    locations = f"--input {tmp_path}/page_log.parquet --output {tmp_path}/output --checkpoint {tmp_path}/checkpoint"
+    main(f"stream_keywords {locations} --lexicon mine --data-dir {tmp_path}".split(), spark)
+    assert {line["keyword"]: line["keyword_count"] for line in json_lines(tmp_path / "output")} == {"手机": 2, "苹果": 1}
 
 
-def test_the_best_reading_resolves_overlaps_and_joins_quantities(spark):
+def test_the_best_reading_resolves_overlaps_and_joins_quantities(spark, any_dictionary_size):
     expected = {
         "研究生命起源": ("研究", "生命", "起源"),
         "化妆和服装": ("化妆", "和", "服装"),
-        "服装": ("服装",),
         "三十五公斤大米": ("三十五公斤", "大米"),
-        "１．５升可乐两瓶": ("1.5升", "可乐", "两瓶"),
+        "1.5升可乐两瓶": ("1.5升", "可乐", "两瓶"),
+        "１．５升 2 瓶": ("１", "５", "升", "2", "瓶"),
         "三星S24 128GB，2万元": ("三星", "s24", "128gb", "2万元"),
-        "统一两箱": ("统一", "两箱"),
+        "统一两箱": ("统", "一两箱"),
         "": (),
         None: (),
     }
-    texts = frame(spark, "text string, uses int", [(text, 1) for text in expected])
+    texts = frame(spark, "text string", [(text,) for text in expected])
     lexicon = _words(spark, *"研究 研究生 生命 起源 化妆 和服 服装 大米 可乐 三星 统一".split())
-    assert dict(sorted_rows(with_best_segments(texts, "text", "uses", lexicon).drop("uses"))) == expected
-
-
-def test_no_reading_of_a_search_term_beats_the_chosen_one(spark, shop):
-    lexicon = {row["word"] for row in read_rows(shop, "word_lists") if row["list_name"] == "lexicon"}
-
-    def cost(reading):
-        return sum(word not in lexicon for word in reading), sum(word in lexicon for word in reading)
-
-    def readings(text):
-        if not text:
-            yield []
-        for length in range(1, len(text) + 1):
-            if length == 1 or text[:length] in lexicon:
-                yield from ([text[:length], *rest] for rest in readings(text[length:]))
-
+    segmenter = best_reading(lexicon, _words(spark, *"公斤 升 瓶 元 箱".split()))
+    assert dict(sorted_rows(segmenter.split(texts, "text"))) == expected
+
+
+def _by_trying_every_choice(term, words, measure_words):
+    numerals, other = "[零一二两三四五六七八九十百千万亿壹贰叁肆伍陆柒捌玖拾佰仟]+", r"(?:[^\W_一-龥]|(?<=[0-9])\.(?=[0-9]))+"
+    spans = {(start, end) for end in range(len(term) + 1) for start in range(end) if term[start:end] in words}
+    spans |= {run.span() for pattern in (numerals, other) for run in re.finditer(pattern, term)}
+    cuts = [at for at in range(len(term) + 1) if not any(start < at < end for start, end in spans)]
+
+    def choices(low, high):
+        for start, end in spans:
+            if low <= start and end <= high:
+                yield from ([(start, end), *rest] for rest in [[], *choices(end, high)])
+
+    def merit(choice):
+        lengths, first, last = [end - start for start, end in choice], choice[0][0], choice[-1][1]
+        weighted = sum(rank * length for rank, length in enumerate(lengths, 1))
+        earliness = [-boundary for span in choice for boundary in span]
+        return sum(lengths), -len(choice), last - first, last, math.prod(lengths), weighted, earliness
+
+    chosen = [span for group in zip(cuts, cuts[1:]) for span in max(choices(*group), key=merit, default=[])]
+    strays = [run.span() for run in re.finditer("[一-龥]", term) if all(not a <= run.start() < b for a, b in chosen)]
+    segments, takes, reached = [], "nothing", None
+    for start, end in sorted(chosen + strays):
+        piece, touches, reached = term[start:end], start == reached, end
+        if touches and takes == "numerals" and re.fullmatch(numerals, piece):
+            segments[-1], takes = segments[-1] + piece, "measure"
+        elif touches and takes != "nothing" and piece in measure_words:
+            segments[-1], takes = segments[-1] + piece, "nothing"
+        else:
+            segments.append(piece.lower())
+            kinds = {"[0-9.]+": "numerals", numerals: "measure", ".+": "nothing"}
+            takes = next(kind for pattern, kind in kinds.items() if re.fullmatch(pattern, piece))
+    return segments
+
+
+def test_no_choice_of_words_in_a_search_term_beats_the_one_taken(spark, shop):
+    entries = read_rows(shop, "word_lists") + read_rows(shop, "segment_words")
+    lexicon, measure_words = (
+        {row["word"] for row in entries if row["list_name"] == name and re.fullmatch("[一-龥]+", row["word"] or "")}
+        for name in ("lexicon", "measure")
+    )
     compared = 0
     for term, rows in groupby(sorted_rows(search_smart_segments(spark, shop)), key=lambda row: row[0]):
         reading = [row[2] for row in rows]
-        assert "".join(reading) == "".join(filter(str.isalnum, term.lower()))
-        if len(term) < 20 and all("一" <= character <= "龥" for character in term):
-            assert cost(reading) == min(map(cost, readings(term)))
+        assert "".join(reading).replace(".", "") == "".join(filter(str.isalnum, term.lower()))
+        if len(term) < 14:
+            assert reading == _by_trying_every_choice(term, lexicon | measure_words, measure_words)
             compared += 1
-    assert compared > 50
+    assert compared > 500

@@ -1,145 +1,220 @@
-"""Splitting Han text, which has no spaces, into the words of a lexicon."""
+"""Splitting Han text, which has no spaces, into the words of dictionaries of any size."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection, Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import pandas as pd
 import regex
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import digest
 from tillhouse.functions.text import HAN, Splitter
-from tillhouse.operators.joins import attach
-from tillhouse.operators.words import broadcast_words, occurrences, with_words_found
+from tillhouse.operators.words import broadcast_words, with_words_found
 from tillhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_HAN_OR_OTHER_RUN = regex.compile(rf"([{HAN}]+)|((?:(?![{HAN}])[\p{{L}}\p{{N}}])+)")
+# The Han numerals, in their ordinary and their financial forms.
+_NUMERALS = regex.compile("[零一二两三四五六七八九十百千万亿壹贰叁肆伍陆柒捌玖拾佰仟]+")
+_DIGITS = regex.compile("[0-9.]+")
+_HAN_CHARACTER = regex.compile(f"[{HAN}]")
+_OTHER_LETTER = rf"(?![{HAN}])[\p{{L}}\p{{N}}]"
+_HAN_OR_OTHER_RUN = regex.compile(rf"([{HAN}]+)|((?:{_OTHER_LETTER})+)")
+_OTHER_RUN_WITH_POINTS = regex.compile(rf"(?:{_OTHER_LETTER}|(?<=[0-9])\.(?=[0-9]))+")
 
-# Han numerals, and the measure words and units that follow a number in shopping searches.
-_NUMERALS = "零〇一二两三四五六七八九十百千万亿半"
-_MEASURE_WORDS = (
-    "公斤 千克 毫克 毫升 厘米 毫米 英寸 平米 小时 "
-    "个 件 只 双 对 套 条 台 部 本 张 片 块 支 把 瓶 罐 杯 盒 箱 包 袋 桶 卷 粒 斤 克 升 米 寸 码 元 岁 年 天 人 层"
-).split()
-_QUANTITY = regex.compile(
-    rf"(?:(?<![a-z0-9])[0-9]+(?:\.[0-9]+)?[{_NUMERALS}]*(?![a-z0-9])|[{_NUMERALS}]+)(?:{'|'.join(_MEASURE_WORDS)})?"
-)
-_WIDE_FORMS = "".join(map(chr, range(0xFF01, 0xFF5F)))
-_ASCII_FORMS = "".join(map(chr, range(0x21, 0x7F)))
+Span = tuple[int, int]
 
 
-def _han_words(lexicon: DataFrame) -> DataFrame:
-    return lexicon.where(F.col("word").rlike(rf"^[{HAN}]+\z")).select("word")
+class _Words(NamedTuple):
+    members: frozenset[str]
+    longest: int
 
+    @classmethod
+    def of(cls, words: Collection[str]) -> _Words:
+        return cls(frozenset(words), max(map(len, words), default=1))
 
-def _longest_matches(text: str | None, words: Collection[str], longest: int) -> list[str]:
-    segments = []
-    for han, other in _HAN_OR_OTHER_RUN.findall(text or ""):
-        if other:
-            segments.append(other.lower())
-        start = 0
-        while start < len(han):
-            pieces = (han[start : start + length] for length in range(longest, 1, -1))
-            segments.append(next((piece for piece in pieces if piece in words), han[start]))
-            start += len(segments[-1])
-    return segments
+    def ends(self, text: str, start: int) -> list[int]:
+        """Where the words end that start at a position of the text."""
+        reach = range(start + 1, min(len(text), start + self.longest) + 1)
+        return [end for end in reach if text[start:end] in self.members]
 
 
-def _broadcast_splitter(words: Broadcast) -> Splitter:
-    @F.pandas_udf("array<string>")
-    def split(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        longest = max(map(len, words.value), default=1)
-        for batch in batches:
-            yield batch.map(lambda text: _longest_matches(text, words.value, longest))
+@dataclass(frozen=True)
+class Segmenter:
+    """A ``rule`` that splits one text, and the ``dictionaries`` whose words it is given.
 
-    return split
+    Dictionaries that fit a broadcast go to the tasks whole. Larger ones are first narrowed, by a join, to the words
+    that occur in each text.
+    """
 
+    rule: Callable[..., list[str]]
+    dictionaries: Sequence[DataFrame]
+
+    def split(self, texts: DataFrame, text: str) -> DataFrame:
+        """Add the array ``segments`` to distinct texts."""
+        if (splitter := self._broadcast_splitter()) is not None:
+            return texts.withColumn("segments", splitter(text))
+        narrowed, names = texts.withColumn("_key", digest(text)), []
+        for dictionary in self.dictionaries:
+            names.append(f"_words_{len(names)}")
+            narrowed = with_words_found(narrowed, "_key", text, dictionary, names[-1])
+        return narrowed.select(*texts.columns, self._narrowed_splitter()(text, F.array(*names)).alias("segments"))
+
+    def register(self, name: str) -> None:
+        """Make it a SQL table function: ``FROM searches, LATERAL name(term)`` gives ``pos`` and ``keyword``."""
+        spark, splitter = self.dictionaries[0].sparkSession, self._broadcast_splitter()
+        arguments, source = "text", ""
+        if splitter is None:
+            splitter, arguments, source = self._narrowed_splitter(), "whole, words", self._words_found_sql(name)
+        spark.udf.register(f"{name}_array", splitter)
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING) RETURNS TABLE (pos INT, keyword STRING)"
+            f" RETURN SELECT posexplode(`{name}_array`({arguments})) {source}"
+        )
+
+    def _words_found_sql(self, name: str) -> str:
+        """A FROM clause with the ``whole`` of a function's ``text`` and, per dictionary, the ``words`` in it."""
+        numbered = [words.withColumn("number", F.lit(number)) for number, words in enumerate(self.dictionaries)]
+        entries = reduce(DataFrame.union, numbered)
+        entries.createOrReplaceTempView(f"{name}_words")
+        longest = entries.agg(F.max(F.length("word"))).first()[0] or 1
+        lists = ", ".join(f"collect_set(IF(number = {number}, word, NULL))" for number in range(len(numbered)))
+        return f"""FROM (
+            SELECT whole, array({lists}) AS words
+            FROM (
+                SELECT whole, substring(whole, piece DIV {longest} + 1, piece % {longest} + 1) AS word
+                FROM (SELECT text AS whole) LATERAL VIEW explode(sequence(0, length(whole) * {longest})) AS piece
+            ) LEFT JOIN `{name}_words` USING (word)
+            GROUP BY whole
+        )"""
+
+    def _broadcast_splitter(self) -> Splitter | None:
+        rule, shared = self.rule, [broadcast_words(dictionary) for dictionary in self.dictionaries]
+        if None in shared:
+            return None
+
+        @F.pandas_udf("array<string>")
+        def split(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            dictionaries = [_Words.of(words.value) for words in shared]
+            for batch in batches:
+                yield batch.map(lambda text: rule(text or "", *dictionaries))
+
+        return split
+
+    def _narrowed_splitter(self) -> Callable:
+        rule = self.rule
+
+        @F.pandas_udf("array<string>")
+        def split(texts: pd.Series, found: pd.Series) -> pd.Series:
+            return pd.Series([rule(text or "", *map(_Words.of, lists)) for text, lists in zip(texts, found)])
+
+        return split
+
+
+def longest_match(lexicon: DataFrame) -> Segmenter:
+    """Reads from left to right. At a Han character, the segment is the longest word that starts there, or else that
+    character. A run of other letters and numbers is one lower-cased segment."""
+    return Segmenter(_longest_matches, [_han_words(lexicon)])
+
+
+def best_reading(lexicon: DataFrame, measure_words: DataFrame) -> Segmenter:
+    """Chooses among all readings where words overlap, and joins a number with the measure word after it.
+
+    The candidates are the words of both lists, runs of Han numerals, and runs of other letters and numbers. Of those
+    that overlaps link, it takes the choice that covers most characters, then has the fewest candidates, the widest
+    span, the latest end, the most even lengths, the longer ones last, and the earliest boundaries. A Han character
+    that stays uncovered is a segment by itself.
+    """
+    return Segmenter(_best_reading, [_han_words(lexicon), _han_words(measure_words)])
 
-def lexicon_splitter(lexicon: DataFrame) -> Splitter:
-    """The rule of :func:`with_segments` as a column function, for streams and SQL. The lexicon must fit a broadcast."""
-    words = broadcast_words(_han_words(lexicon))
-    if words is None:
-        raise ValueError("the lexicon is too large to broadcast; with_segments takes one of any size")
-    return _broadcast_splitter(words)
 
+def _han_words(dictionary: DataFrame) -> DataFrame:
+    return dictionary.where(F.col("word").rlike(rf"^[{HAN}]+\z")).select("word")
 
-def register_splitter(spark: SparkSession, name: str, splitter: Splitter) -> None:
-    """Make a splitter UDF a SQL table function: ``FROM searches, LATERAL name(term)`` gives ``pos`` and ``keyword``."""
-    spark.udf.register(f"{name}_array", splitter)
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING) RETURNS TABLE (pos INT, keyword STRING)"
-        f" RETURN SELECT posexplode(`{name}_array`(text))"
-    )
 
+def _longest_matches(text: str, lexicon: _Words) -> list[str]:
+    segments = []
+    for han, other in _HAN_OR_OTHER_RUN.findall(text):
+        if other:
+            segments.append(other.lower())
+        start = 0
+        while start < len(han):
+            segments.append(han[start : max(lexicon.ends(han, start), default=start + 1)])
+            start += len(segments[-1])
+    return segments
 
-def with_segments(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``segments`` to distinct texts, read from left to right.
 
-    At a Han character the segment is the longest lexicon word that starts there, or else that character. A run of
-    other letters and numbers is one lower-cased segment. If the lexicon is too large to broadcast, a join first
-    narrows it to the words in each text.
-    """
-    dictionary = _han_words(lexicon)
-    if (words := broadcast_words(dictionary)) is not None:
-        return texts.withColumn("segments", _broadcast_splitter(words)(text))
-
-    @F.pandas_udf("array<string>")
-    def split(values: pd.Series, found: pd.Series) -> pd.Series:
-        pairs = zip(values, found)
-        return pd.Series([_longest_matches(value, set(own), max(map(len, own), default=1)) for value, own in pairs])
-
-    narrowed = with_words_found(texts.withColumn("_key", digest(text)), "_key", text, dictionary, "_words")
-    return narrowed.select(*texts.columns, split(text, "_words").alias("segments"))
-
-
-def _best_reading(text: str, candidates: Iterable[dict]) -> list[str]:
-    """The cheapest path over a text's spans; a cost is (stray characters, words, -log popularity, unevenness)."""
-    spans: dict[int, list[tuple[int, float]]] = {}
-    for candidate in candidates:
-        spans.setdefault(candidate["start"], []).append((len(candidate["word"]), math.log1p(candidate["uses"])))
-    for quantity in _QUANTITY.finditer(text, overlapped=True):
-        spans.setdefault(quantity.start(), []).append((len(quantity[0]), 0.0))
-    for run in _HAN_OR_OTHER_RUN.finditer(text):
-        if run[2]:
-            spans.setdefault(run.start(), []).append((len(run[2]), 0.0))
-
-    best = {len(text): ((0, 0, 0.0, 0), 0)}
-    for start in reversed(range(len(text))):
-        steps = [(length, (0, 1, -weight, length**2)) for length, weight in sorted(spans.get(start, []), reverse=True)]
-        steps.append((1, (text[start].isalnum(), 0, 0.0, 0)))
-        paths = [(tuple(map(sum, zip(cost, best[start + length][0]))), length) for length, cost in steps]
-        best[start] = min(paths, key=lambda path: path[0])
-
-    reading, start = [], 0
+class _Choice(NamedTuple):
+    """Candidates that don't overlap, as the ``first`` and the choice that follows it."""
+
+    first: Span
+    rest: _Choice | None
+    covered: int
+    count: int
+    end: int
+    product: int
+    weighted: int
+
+    @classmethod
+    def of(cls, first: Span, rest: _Choice | None) -> _Choice:
+        length = first[1] - first[0]
+        if rest is None:
+            return cls(first, None, length, 1, first[1], length, length)
+        covered = length + rest.covered
+        return cls(first, rest, covered, rest.count + 1, rest.end, length * rest.product, covered + rest.weighted)
+
+    def merit(self, span_start: int = 0) -> tuple:
+        boundaries = (-self.first[0], -self.first[1])
+        return self.covered, -self.count, self.end - span_start, self.end, self.product, self.weighted, boundaries
+
+
+def _best_of_group(candidates: list[Span]) -> Iterator[Span]:
+    """What follows a candidate is best chosen without regard to what precedes it, so one sweep backwards will do."""
+    choices, best_from = [], [None] * (len(candidates) + 1)
+    for place, span in reversed(list(enumerate(candidates))):
+        choices.append(_Choice.of(span, best_from[bisect_left(candidates, (span[1], 0))]))
+        best_from[place] = max(filter(None, (choices[-1], best_from[place + 1])), key=_Choice.merit)
+    choice = max(choices, key=lambda whole: whole.merit(span_start=whole.first[0]))
+    while choice is not None:
+        yield choice.first
+        choice = choice.rest
+
+
+def _linked_groups(candidates: list[Span]) -> list[list[Span]]:
+    groups, reach = [], 0
+    for start, end in candidates:
+        if start >= reach:
+            groups.append([])
+        groups[-1].append((start, end))
+        reach = max(reach, end)
+    return groups
+
+
+def _best_reading(text: str, lexicon: _Words, measure_words: _Words) -> list[str]:
+    han = [match.start() for match in _HAN_CHARACTER.finditer(text)]
+    candidates = {(at, end) for at in han for words in (lexicon, measure_words) for end in words.ends(text, at)}
+    candidates.update(run.span() for runs in (_NUMERALS, _OTHER_RUN_WITH_POINTS) for run in runs.finditer(text))
+    end_of = {start: start + 1 for start in han}
+    for group in _linked_groups(sorted(candidates)):
+        end_of.update(_best_of_group(group))
+
+    def segment_at(position: int) -> str:
+        return text[position : end_of.get(position, position)]
+
+    segments, start = [], 0
     while start < len(text):
-        reading.append(text[start : start + best[start][1]])
-        start += len(reading[-1])
-    return [word for word in reading if word[0].isalnum()]
-
-
-def with_best_segments(texts: DataFrame, text: str, uses: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``segments`` to distinct texts, choosing among all readings where lexicon words overlap.
-
-    The reading that leaves the fewest characters outside words wins, then the one with the fewest words, then the one
-    whose words are most often written on their own in these same texts, each counted ``uses`` times. A number in
-    digits or Han numerals forms one word with its measure word. Full-width forms count as their ASCII ones.
-    """
-    plain = F.lower(F.translate(text, _WIDE_FORMS, _ASCII_FORMS))
-    keyed = texts.withColumns({"_key": digest(text), "_plain": F.coalesce(plain, F.lit(""))})
-    runs = keyed.select(F.explode(F.regexp_extract_all("_plain", F.lit(f"[{HAN}]+"), 0)).alias("word"), uses)
-    popularity = runs.groupBy("word").agg(F.sum(uses).alias("uses"))
-    found = attach(occurrences(keyed, "_key", "_plain", _han_words(lexicon)), popularity, ["word"], "left")
-    lattices = found.fillna({"uses": 0}).groupBy("_key").agg(F.collect_list(F.struct("start", "word", "uses")))
-
-    @F.pandas_udf("array<string>")
-    def choose(values: pd.Series, candidates: pd.Series) -> pd.Series:
-        return pd.Series([_best_reading(value, () if own is None else own) for value, own in zip(values, candidates)])
-
-    with_lattice = keyed.join(lattices.toDF("_key", "_candidates"), "_key", "left")
-    return with_lattice.select(*texts.columns, choose("_plain", "_candidates").alias("segments"))
+        segment = first = segment_at(start)
+        if _DIGITS.fullmatch(first) and _NUMERALS.fullmatch(following := segment_at(start + len(segment))):
+            segment += following
+        is_number = _DIGITS.fullmatch(first) or _NUMERALS.fullmatch(first)
+        if is_number and (following := segment_at(start + len(segment))) in measure_words.members:
+            segment += following
+        segments += [segment.lower()] if segment else []
+        start += len(segment) or 1
+    return segments

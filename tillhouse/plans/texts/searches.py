@@ -5,38 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import Splitter, keywords
-from tillhouse.functions.times import window_labels
-from tillhouse.operators.segments import with_best_segments, with_segments
-from tillhouse.session import materialize
+from tillhouse.functions.text import keywords
+from tillhouse.functions.times import UTC_ZONE
+from tillhouse.operators.joins import attach
+from tillhouse.operators.segments import best_reading, longest_match
 from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.tables import read_table, read_word_list
 from tillhouse.streaming.run import StreamJob, StreamRun
+from tillhouse.streaming.totals import Windows, stream_totals
 
 KEYWORD_WINDOW_MS = 3000
 
+_KEYWORD_WINDOWS = Windows(
+    "ts", KEYWORD_WINDOW_MS, ["keyword"], lambda sums: sums.select("stt", "keyword", "cur_date", "keyword_count")
+)
+
 
 def _searches(pages: DataFrame) -> DataFrame:
     return pages.where("page.item_type = 'keyword' AND page.item IS NOT NULL").withColumn("term", F.col("page.item"))
 
 
-def keyword_counts(pages: DataFrame, splitter: Splitter = keywords, delay_ms: int | None = None) -> DataFrame:
+def _typed_searches(pages: DataFrame) -> DataFrame:
+    return _searches(pages).where("page.last_page_id = 'search'").select("ts", "term")
+
+
+def keyword_counts(pages: DataFrame, delay_ms: int | None = None, zone: str = UTC_ZONE) -> DataFrame:
     """How often each keyword was searched for per window, over a table or a stream. ``delay_ms`` sets a watermark."""
-    results = _searches(pages).where("page.last_page_id = 'search'")
-    keyword = F.explode(splitter(F.col("term"))).alias("keyword")
-    words = results.select(F.timestamp_millis("ts").alias("event_time"), keyword)
+    keyword = F.explode(keywords(F.col("term"))).alias("keyword")
+    words = _typed_searches(pages).select(F.timestamp_millis("ts").alias("event_time"), keyword)
     if delay_ms is not None:
         words = words.withWatermark("event_time", f"{delay_ms} milliseconds")
     counts = words.groupBy(F.window("event_time", f"{KEYWORD_WINDOW_MS} milliseconds"), "keyword").count()
-    labelled = counts.withColumns(window_labels(F.unix_millis("window.start"), KEYWORD_WINDOW_MS))
-    return labelled.selectExpr("stt", "keyword", "cur_date", "count AS keyword_count")
+    sums = counts.selectExpr("unix_millis(window.start) AS window_ms", "keyword", "count AS keyword_count")
+    return _KEYWORD_WINDOWS.rows(sums, zone)
+
 
+def stream_keywords(
+    spark: SparkSession, run: StreamRun, delay_ms: int = 0, lexicon: str | None = None, data_dir: str | None = None
+) -> StreamJob:
+    """Publish the three-second keyword counts as JSON lines; the last line for a window and keyword holds.
 
-def stream_keywords(spark: SparkSession, run: StreamRun, delay_ms: int = 0, splitter: Splitter = keywords) -> StreamJob:
-    """Publish the three-second keyword counts as JSON lines; the last line for a window and keyword holds."""
-    table = KeyedTable(spark, run.output, ["stt", "keyword"], file_format="json")
-    counts = keyword_counts(run.read(spark, "page_log"), splitter, run.delay(delay_ms))
-    return StreamJob(run.for_each_update(counts, table.upsert), table.read)
+    With a ``lexicon``, the name of a word list in ``data_dir``, Han text is split into its words by longest match. The
+    list is read anew for every batch.
+    """
+    pages = run.read(spark, "page_log")
+    if not lexicon:
+        table = KeyedTable(spark, run.output, ["stt", "keyword"], file_format="json")
+        counts = keyword_counts(pages, run.delay(delay_ms), run.zone)
+        return StreamJob(run.for_each_update(counts, table.upsert), table.read)
+    if data_dir is None:
+        raise ValueError("a lexicon needs the data_dir that holds the word lists")
+
+    def contribute(searches: DataFrame, _: int) -> DataFrame:
+        segmenter = longest_match(read_word_list(spark, data_dir, lexicon))
+        words = _one_row_per_segment(segmenter.split(searches.select("term").distinct(), "term"))
+        return attach(searches, words, ["term"]).selectExpr("ts", "keyword", "1 AS keyword_count")
+
+    return stream_totals(run, _typed_searches(pages), _KEYWORD_WINDOWS, contribute, run.delay(delay_ms))
 
 
 def search_keyword_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,20 +82,25 @@ def search_blocklist_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocked_terms(read_table(spark, data_dir, "page_log"), read_word_list(spark, data_dir, "sensitive"))
 
 
-def _one_row_per_segment(terms: DataFrame, *others: str) -> DataFrame:
+def _one_row_per_segment(terms: DataFrame) -> DataFrame:
     """An inner explode would make Spark split every term twice, once just to filter out those without segments."""
-    return terms.selectExpr("term", "posexplode_outer(segments) AS (pos, keyword)", *others).where("pos IS NOT NULL")
+    return terms.selectExpr("term", "posexplode_outer(segments) AS (pos, keyword)").where("pos IS NOT NULL")
 
 
 def search_term_segments(spark: SparkSession, data_dir: str, lexicon: str = "lexicon") -> DataFrame:
     """Search terms split into keywords by longest match in the word list named ``lexicon``."""
     terms = _searches(read_table(spark, data_dir, "page_log")).select("term").distinct()
-    segmented = with_segments(terms, "term", read_word_list(spark, data_dir, lexicon))
-    return _one_row_per_segment(segmented)
+    return _one_row_per_segment(longest_match(read_word_list(spark, data_dir, lexicon)).split(terms, "term"))
 
 
-def search_smart_segments(spark: SparkSession, data_dir: str, lexicon: str = "lexicon") -> DataFrame:
+def search_smart_segments(
+    spark: SparkSession, data_dir: str, lexicon: str = "lexicon", measure_words: str = "measure"
+) -> DataFrame:
     """Search terms split into keywords, with overlapping words resolved and numbers joined to their measure words."""
-    terms = materialize(_searches(read_table(spark, data_dir, "page_log")).groupBy("term").count(), "terms")
-    segmented = with_best_segments(terms, "term", "count", read_word_list(spark, data_dir, lexicon))
-    return _one_row_per_segment(segmented, "count AS views")
+
+    def words(name: str) -> DataFrame:
+        return read_word_list(spark, data_dir, name).union(read_word_list(spark, data_dir, name, "segment_words"))
+
+    viewed = _searches(read_table(spark, data_dir, "page_log")).select("term")
+    terms = viewed.union(read_table(spark, data_dir, "search_terms").select("term")).dropna().distinct()
+    return _one_row_per_segment(best_reading(words(lexicon), words(measure_words)).split(terms, "term"))

@@ -74,6 +74,8 @@ SCHEMAS = {
     "category_compare_dic": record(id=LONG, **texts("category_name search_category")),
     "route_config": record(seq=LONG, kind=TEXT, op=TEXT, ts_ms=LONG, before=RULE, after=RULE),
     "word_lists": record(**texts("word list_name")),
+    "segment_words": record(**texts("word list_name")),
+    "search_terms": record(search_id=LONG, term=TEXT),
     "documents": record(doc_id=LONG, text=TEXT),
 }
 

@@ -24,9 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def read_word_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
+def read_word_list(spark: SparkSession, data_dir: str, list_name: str, table: str = "word_lists") -> DataFrame:
     """The column ``word`` of one dictionary, as it is stored: with its repeats, nulls and padding."""
-    lists = read_table(spark, data_dir, "word_lists")
+    lists = read_table(spark, data_dir, table)
     return lists.where(lists["list_name"] == list_name).select("word")
 
 
