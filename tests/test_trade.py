@@ -164,6 +164,25 @@ def test_the_lines_of_a_hot_order_spread_over_tasks_and_meet_each_payment_after_
     assert pairs() == [(paid, seq) for paid in (0, 900) for seq in range(1, 801)]
 
 
+@pytest.mark.parametrize("is_named", [True, False])
+def test_an_order_that_turns_hot_later_is_split_without_losing_pairs(spark, configure, tmp_path, is_named):
+    def payment(seq, at):
+        paid = {"order_id": "1", "payment_status": "1602"}
+        return change(seq, "payment_info", "u", paid, {"payment_status": "1601"}, at=at)
+
+    def pairs(messages, **options):
+        run = run_on(deliver(tmp_path, "db_changes", messages), "db_changes")
+        return sorted_rows(stream_settled_lines(spark, run, **options).finish().groupBy("payment_seq").count())
+
+    configure({MIN_BLOCK_ROWS: "1000" if is_named else "5"})
+    assert pairs([_line(0, "a", "1")]) == []
+    burst = [payment(1, at=MINUTE), *[_line(seq, "a", "1") for seq in range(2, 101)]]
+    assert pairs(burst, hot_orders=["1"] * is_named) == [(1, 100)]
+    later = [payment(200, at=180 * MINUTE), *[_line(seq, "a", "1", at=179 * MINUTE) for seq in range(201, 1001)]]
+    assert pairs([payment(150, at=MINUTE), *later]) == [(1, 100), (150, 100), (200, 800)]
+    assert max(pq.read_metadata(path).num_rows for path in (tmp_path / "output").glob("part-*")) < 500
+
+
 def test_the_cart_topic_is_keyed_by_id(spark, tmp_path):
     deliver(tmp_path, "db_changes", [change(1, "cart_info", "u", {"id": "7", "sku_num": "1"}, {"sku_num": "4"})])
     stream_cart_additions(spark, run_on(tmp_path, "db_changes")).finish()

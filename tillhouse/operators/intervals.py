@@ -47,14 +47,19 @@ class IntervalJoin:
         crowded = needs.where("parts > 1").groupBy(self.key).agg(*parts)
         return crowded.orderBy(F.expr("left_parts + right_parts").desc()).limit(most_parts)
 
+    def first_free_slot(self, left: DataFrame, right: DataFrame) -> int:
+        """The first slot beyond those that rows of the two tables lie in."""
+        times = left.select(F.col(self.left_ms) + self.after_ms).union(right.select(self.right_ms)).toDF("ms")
+        return (times.agg(F.max(self._slot(F.col("ms")))).first()[0] or 0) + 1
+
     def pairs(
         self, left: DataFrame, right: DataFrame, delay_ms: int | None = None, crowded: DataFrame | None = None
     ) -> DataFrame:
-        """The joined rows; ``crowded``, from :meth:`crowded_keys`, only changes where they are computed.
+        """The joined rows; ``crowded``, from :meth:`crowded_keys`, only changes where they are computed. If it has a
+        column ``from_slot``, each key is cut from that slot on.
 
         With ``delay_ms``, streams get a watermark, and Spark forgets the rows that can no longer match.
         """
-        left, right = self._with_cells(left, "left", crowded), self._with_cells(right, "right", crowded)
         left = left.withColumn("_left_time", F.timestamp_millis(self.left_ms))
         right = right.withColumn("_right_time", F.timestamp_millis(self.right_ms))
         if delay_ms is not None:
@@ -64,6 +69,7 @@ class IntervalJoin:
         reach = [self._slot(F.col(self.left_ms) + offset) for offset in (-self.before_ms, self.after_ms)]
         left = left.withColumn("_left_slot", F.explode(F.sequence(*reach)))
         right = right.withColumn("_right_slot", self._slot(F.col(self.right_ms)))
+        left, right = self._with_cells(left, "left", crowded), self._with_cells(right, "right", crowded)
         condition = F.expr(
             f"`{self.key}` = _right_key AND _left_slot = _right_slot AND _left_cell = _right_cell"
             f" AND _right_time >= _left_time - INTERVAL {self.before_ms} MILLISECONDS"
@@ -79,7 +85,8 @@ class IntervalJoin:
         """Put each row into one part of its side, and repeat it for every cell in which that part meets another."""
         if crowded is None:
             return rows.withColumn(f"_{side}_cell", F.lit(0))
-        parts = {name: F.coalesce(f"{name}_parts", F.lit(1)) for name in _SIDES}
+        is_cut = F.col(f"_{side}_slot") >= F.col("from_slot") if "from_slot" in crowded.columns else F.lit(True)
+        parts = {name: F.coalesce(F.when(is_cut, F.col(f"{name}_parts")), F.lit(1)) for name in _SIDES}
         (other,) = set(_SIDES) - {side}
         places = {side: F.pmod(F.hash(*rows.columns), parts[side]), other: F.col("_other_part")}
         repeated = rows.join(F.broadcast(crowded), self.key, "left").withColumn(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,14 +70,14 @@ def base_labels(pairs: DataFrame, day: date | Column) -> DataFrame:
 
 
 def stream_base_labels(
-    spark: SparkSession, run: StreamRun, day: date | None = None, delay_ms: int = 3000
+    spark: SparkSession, run: StreamRun, day: date | None = None, delay_ms: int = 3000, hot_users: Sequence[str] = ()
 ) -> StreamJob:
     """Publish users with their age on ``day``, decade, zodiac sign and the body measures reported around then.
 
-    Without a day, a live run takes that of each batch.
+    Without a day, a live run takes that of each batch. ``hot_users`` are spread over tasks before they crowd one.
     """
     today = day_date(epoch_day(F.unix_millis(F.current_timestamp()), run.zone))
-    pairs = stream_pairs(spark, run, _measures_and_users, _MEASURED_NEARBY, delay_ms)
+    pairs = stream_pairs(spark, run, _measures_and_users, _MEASURED_NEARBY, delay_ms, hot_users)
     return run.append_files(base_labels(pairs, day or (today if run.live else REPORTING_DAY)))
 
 

@@ -1,5 +1,7 @@
 """Payments as they happen: matched with the order lines that they settle, and counted by the users who make them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +33,14 @@ def _payments_and_lines(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return payments, lines
 
 
-def stream_settled_lines(spark: SparkSession, run: StreamRun, delay_ms: int = 3000) -> StreamJob:
+def stream_settled_lines(
+    spark: SparkSession, run: StreamRun, delay_ms: int = 3000, hot_orders: Sequence[str] = ()
+) -> StreamJob:
     """Publish each successful payment with each line of its order that was written within the time to pay.
 
-    A live run forgets the rows that can no longer match.
+    A live run forgets the rows that can no longer match. ``hot_orders`` are spread over tasks before they crowd one.
     """
-    settled = stream_pairs(spark, run, _payments_and_lines, _PAID_IN_TIME, delay_ms).selectExpr(
+    settled = stream_pairs(spark, run, _payments_and_lines, _PAID_IN_TIME, delay_ms, hot_orders).selectExpr(
         "payment_seq", "line_seq", "order_id", "order_detail_id", "sku_id", "split_total_amount", "payment_type",
         "paid_ms - ordered_ms AS wait_ms",
     )

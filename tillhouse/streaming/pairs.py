@@ -1,25 +1,40 @@
 """Interval joins between two kinds of change message, with Spark's stream-stream join."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.intervals import IntervalJoin
+from tillhouse.operators.sequences import most_blocks
 from tillhouse.sinks.folders import BatchFolder
+from tillhouse.sinks.tables import with_stored
 from tillhouse.streaming.run import StreamRun
 
 Sides = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
+_BEFORE_ALL_SLOTS = -(2**62)
 
-def stream_pairs(spark: SparkSession, run: StreamRun, sides: Sides, join: IntervalJoin, delay_ms: int) -> DataFrame:
+
+def stream_pairs(
+    spark: SparkSession, run: StreamRun, sides: Sides, join: IntervalJoin, delay_ms: int, hot_keys: Sequence[str] = ()
+) -> DataFrame:
     """The stream of pairs between the two ``sides`` of the change log.
 
-    Spark can't split a streaming join while it runs, since rows must stay where its state has them. So the first run
-    looks for crowded keys in what the input already holds, and saves them with the checkpoint for all later runs.
+    Spark can't split a streaming join while it runs, since rows must stay where its state has them. So each start
+    saves, with the checkpoint, the ``hot_keys`` and those that crowd the input by then. A key that a later start adds
+    is split from the first time slot on that holds no row yet.
     """
-    saved = BatchFolder(spark, run.state("crowded_keys"))
-    if not saved.has(0):
-        saved.append(join.crowded_keys(*sides(run.backlog(spark, "db_changes"))), 0)
-    crowded = saved.read_batch(0)
+    saved, backlog = BatchFolder(spark, run.state("crowded_keys")), sides(run.backlog(spark, "db_changes"))
+    known, new = saved.read_newest(), join.crowded_keys(*backlog)
+    if hot_keys:
+        parts = math.isqrt(most_blocks(spark))
+        named = spark.createDataFrame([(key, parts, parts) for key in set(hot_keys)], new.schema)
+        new = named.union(new.where(~F.col(join.key).isin(*hot_keys)))
+    if known is not None:
+        new = new.join(known, join.key, "left_anti")
+    from_slot = _BEFORE_ALL_SLOTS if known is None else join.first_free_slot(*backlog)
+    crowded = saved.publish(with_stored(new.withColumn("from_slot", F.lit(from_slot).cast("bigint")), known))
     left, right = sides(run.read(spark, "db_changes"))
     return join.pairs(left, right, run.delay(delay_ms), None if crowded.isEmpty() else crowded)
