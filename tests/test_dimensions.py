@@ -1,11 +1,13 @@
 import pytest
 
-from tests.comparing import assert_same_rows, final_plan, run_sql, sorted_rows
+from tests.comparing import assert_same_rows, final_plan, run_sql, run_sql, sorted_rows
 from tests.rows import change, deliver, read_rows, rule, run_on, version
 from tillhouse.plans.definitions import definition
+from tillhouse.plans.definitions import definition
+from tillhouse.plans.dimensions.lifecycle import rebuild_dimension_tables, stream_dimension_lifecycle
 from tillhouse.plans.dimensions.lookups import dim_scan_first_rows, get_rows
 from tillhouse.plans.dimensions.products import merge_skus, read_catalogue
-from tillhouse.plans.dimensions.sync import DimensionStore, rebuild_dimension_tables, stream_dimensions
+from tillhouse.plans.dimensions.sync import DimensionStore, stream_dimensions
 from tillhouse.plans.trade.windows import stream_sku_orders
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.tables import read_table
@@ -66,6 +68,32 @@ def test_a_generation_has_exactly_the_tables_of_the_live_rules(spark, tmp_path):
     assert (rebuild(), tables_in(1)) == ([("a", False, 0), ("b", True, 0), ("c", True, 0)], ["b", "c"])
 
 
+def test_the_running_job_follows_rule_changes_however_late_they_come(spark, tmp_path):
+    def ruled(seq, op, table, at, columns="x"):
+        return rule(seq, "dim", op, at, source_table=table, sink_table="dim", sink_columns=columns, sink_row_key="id")
+
+    def after(name, *rows):
+        deliver(tmp_path, name, list(rows))
+        job.query.processAllAvailable()
+        assert_same_rows(job.read(), run_sql(definition("dim_live_lifecycle_job"), tmp_path))
+        stored = spark.read.schema("row_key string, column_name string, source_table string").parquet(run.output)
+        tables = sorted(path.name[-1] for path in (tmp_path / "output").glob("source_table=*"))
+        return tables, ["".join(cell) for cell in sorted_rows(stored.select("source_table", "row_key", "column_name"))]
+
+    deliver(tmp_path, "route_config", [ruled(seq, "c", table, at=0) for seq, table in enumerate("abc")])
+    run = run_on(tmp_path, "db_changes", live=True, interval_ms=50)
+    job = stream_dimension_lifecycle(spark, run, str(tmp_path))
+    try:
+        places = [(table, at) for table in "abd" for at in (1, 5)]
+        rows = [change(n, table, "c", dict(id=str(at), x="1", y="2"), at=at) for n, (table, at) in enumerate(places)]
+        assert after("db_changes", *rows) == (["a", "b", "c"], ["a1x", "a5x", "b1x", "b5x"])
+        late = [ruled(4, "r", "a", 5, "y"), ruled(5, "u", "b", 2), ruled(6, "d", "c", 2), ruled(7, "c", "d", 3)]
+        assert after("route_config", *late) == (["a", "b", "d"], ["a1x", "a5y", "b5x", "d5x"])
+        assert after("route_config", ruled(8, "d", "a", 9), ruled(9, "u", "d", 9)) == (["b", "d"], ["b5x"])
+    finally:
+        job.query.stop()
+
+
 def test_merging_the_same_log_again_changes_nothing(spark, awkward_shop, tmp_path):
     once = merge_skus(spark, awkward_shop, str(tmp_path))
     assert_same_rows(merge_skus(spark, awkward_shop, str(tmp_path)), once)

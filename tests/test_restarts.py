@@ -19,6 +19,7 @@ STREAMING_QUERIES = {
     "db_changes": [
         catalog.dim_sync_job,
         catalog.dim_hashed_key_job,
+        catalog.dim_live_lifecycle_job,
         catalog.fact_route_job,
         catalog.order_detail_fact,
         catalog.order_cancel_fact,

@@ -4,6 +4,12 @@ from tillhouse.plans.audits.changelog import changelog_integrity_audit, partitio
 from tillhouse.plans.audits.orders import order_amount_reconciliation
 from tillhouse.plans.audits.tuning import bucket_skew_report, late_row_audit
 from tillhouse.plans.dimensions.history import user_dim_history
+from tillhouse.plans.dimensions.lifecycle import (
+    dim_live_lifecycle_job,
+    dim_table_lifecycle,
+    rebuild_dimension_tables,
+    stream_dimension_lifecycle,
+)
 from tillhouse.plans.dimensions.lookups import (
     dim_row_key_build,
     dim_scan_first_rows,
@@ -14,8 +20,6 @@ from tillhouse.plans.dimensions.products import merge_skus, order_price_as_of, s
 from tillhouse.plans.dimensions.sync import (
     dim_hashed_key_job,
     dim_sync_job,
-    dim_table_lifecycle,
-    rebuild_dimension_tables,
     stream_dimensions,
     stream_hashed_dimensions,
 )
@@ -168,6 +172,7 @@ JOBS = (
     stream_dimensions,
     stream_hashed_dimensions,
     rebuild_dimension_tables,
+    stream_dimension_lifecycle,
     stream_cart_additions,
     stream_cart_users,
     stream_line_corrections,
@@ -231,6 +236,7 @@ QUERIES = (
     dim_sync_job,
     dim_hashed_key_job,
     dim_table_lifecycle,
+    dim_live_lifecycle_job,
     cart_add_fact,
     cart_user_window,
     cart_abandonment_by_sku,
