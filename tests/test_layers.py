@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, run_sql, sorted_rows
-from tests.rows import T0, change, deliver, log_line
+from tests.rows import DAY, HOUR, T0, change, deliver, log_line
 from tillhouse.plans import layers
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.layers import running_warehouse, stream_warehouse
 from tillhouse.plans.logs.events import as_page_log, log_page_table
+from tillhouse.plans.logs.split import current_events
 from tillhouse.plans.texts.searches import keyword_counts
 from tillhouse.plans.traffic.windows import HOME_AND_DETAIL_VISITORS, LOGINS, PAGE_VIEWS
+from tillhouse.sinks.tables import KeyedTable
 from tillhouse.streaming.run import StreamRun
 
 DEFINED_AS = {
@@ -90,4 +92,47 @@ def test_a_failed_job_stops_the_others_and_all_resume(spark, only, tmp_path):
 
     deliver(tmp_path, "base_dic", [{"dic_code": "1"}])
     report = stream_warehouse(spark, StreamRun(*locations))
-    assert sorted_rows(report) == [("dwd/cart_additions", 1), ("dwd/comments", 1)]
+    assert sorted_rows(report) == [("cart_add_fact", "", 1, None), ("comment_fact", "", 1, None)]
+
+
+def test_late_first_records_revise_the_stored_views_and_the_windows_of_the_shop_s_day(spark, only, tmp_path):
+    def after(*visits):
+        search = {"last_page_id": "search", "item_type": "keyword", "item": "苹果手机"}
+        for seq, at in visits:
+            record = {"common": {"mid": "m", "is_new": "1"}, "page": search, "ts": T0 + at}
+            deliver(tmp_path, "app_log", [log_line(seq, record)])
+        run = StreamRun(str(tmp_path), f"{tmp_path}/output", f"{tmp_path}/checkpoint", zone="+08:00")
+        report = sorted_rows(stream_warehouse(spark, run))
+        windows = KeyedTable(spark, f"{run.output}/dws/page_views", ["stt", "is_new"], file_format="json").read()
+        return report, sorted_rows(windows.where("pv_ct <> 0 OR uv_ct <> 0").select("stt", "is_new", "uv_ct", "pv_ct"))
+
+    only("dwd/log", "dws/page_views", "dws/keywords")
+    deliver(tmp_path, "word_lists", [{"word": word, "list_name": "lexicon"} for word in ("手机", "苹果")])
+    assert after((1, 16 * HOUR))[1] == [("2025-03-02 00:00:00", "1", 1, 1)]
+    report, windows = after((2, 16 * HOUR - 1), (3, DAY))
+    assert windows == [
+        ("2025-03-01 23:59:50", "1", 1, 1), ("2025-03-02 00:00:00", "0", 1, 1), ("2025-03-02 08:00:00", "0", 0, 1)
+    ]
+    pages = current_events(spark.read.parquet(f"{tmp_path}/output/dwd/log/page"))
+    assert sorted_rows(pages.select("seq", "common.is_new")) == [(1, "0"), (2, "1"), (3, "0")]
+    assert report == [
+        ("log_split_job", "page", 3, 1),
+        ("search_keyword_window", "2025-03-01", 2, 2),
+        ("search_keyword_window", "2025-03-02", 4, 4),
+        ("traffic_page_view_window", "2025-03-01", 1, 1),
+        ("traffic_page_view_window", "2025-03-02", 2, 1),
+    ]
+
+
+def test_allowed_delays_reach_their_jobs(spark, only, tmp_path):
+    only("dwd/cart_additions", "dws/cart_users")
+    data_dir = deliver(tmp_path, "db_changes", [])
+    run = StreamRun(data_dir, f"{tmp_path}/output", f"{tmp_path}/checkpoint", live=True, interval_ms=50)
+    with pytest.raises(ValueError, match="allowed delay: dws/cart_users"):
+        stream_warehouse(spark, run, delays_ms={"dwd/cart_additions": "1"})
+    with running_warehouse(spark, run, delays_ms={"dws/cart_users": str(HOUR)}) as jobs:
+        for seq, at in enumerate((2 * HOUR, HOUR, 0)):
+            deliver(tmp_path, "db_changes", [change(seq, "cart_info", "c", {"user_id": str(seq)}, at=at)])
+            for job in jobs.values():
+                job.query.processAllAvailable()
+    assert [row.stt[11:] for row in sorted(jobs["dws/cart_users"].read().collect())] == ["01:00:00", "02:00:00"]

@@ -37,7 +37,7 @@ from tillhouse.plans.ingest.transport import (
     stream_json_changelog,
     table_load_camel_case,
 )
-from tillhouse.plans.layers import stream_warehouse
+from tillhouse.plans.layers import stream_warehouse, warehouse_stream_replay
 from tillhouse.plans.logs.archive import log_day_archive, stream_archive
 from tillhouse.plans.logs.events import (
     log_action_events,
@@ -305,4 +305,5 @@ QUERIES = (
     late_row_audit,
     bucket_skew_report,
     warehouse_full_refresh,
+    warehouse_stream_replay,
 )

@@ -8,9 +8,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial, reduce
+from inspect import signature
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import TOTAL
 from tillhouse.plans.dimensions.sync import stream_dimensions
 from tillhouse.plans.ingest.routing import stream_routed_facts
 from tillhouse.plans.logs.split import stream_log_split
@@ -27,64 +31,97 @@ from tillhouse.plans.trade.facts import (
 )
 from tillhouse.plans.trade.windows import stream_province_orders, stream_sku_orders
 from tillhouse.plans.traffic.windows import stream_home_and_detail_visitors, stream_logins, stream_page_views
+from tillhouse.session import scratch_folder
 from tillhouse.sinks.files import Location
 from tillhouse.sources.tables import table_path
 from tillhouse.streaming.run import StreamJob, StreamRun
 
-# Jobs by their folder, each with what it reads and how it is started.
-Wiring = Mapping[str, tuple[str, Callable[[SparkSession, StreamRun], StreamJob]]]
+SHOP_ZONE = "+08:00"
 
-_DIMENSIONS = "dim/tables"
+_RAW_TOPICS = ("app_log", "db_changes")
+_DIMENSIONS, _LINES, _FEED, _CARTS = "dim/tables", "dwd/order_lines", "dwd/order_feed", "dwd/cart_additions"
+_PAGES = "dwd/log/page"
 
+# The columns by which a job's rows are reported, and those that are added up; the first that it has counts.
+_PARTS = ("output", "sink_table", "source_table", "cur_date")
+_TOTALS = ("uv_ct", "home_uv_ct", "uu_ct", "keyword_count", "cart_add_uu_ct", "order_amount")
 
-def _on_raw_topics(data_dir: str) -> Wiring:
+
+class Wire(NamedTuple):
+    """A job: the ``name`` of its rows, the raw topic or folder that it ``reads``, and how to ``start`` it."""
+
+    name: str
+    reads: str
+    start: Callable[..., StreamJob]
+
+
+def _on_raw_topics(data_dir: str) -> dict[str, Wire]:
+    with_dimensions = partial(partial, data_dir=data_dir)
     return {
-        _DIMENSIONS: ("db_changes", partial(stream_dimensions, data_dir=data_dir)),
-        "dwd/log": ("app_log", stream_log_split),
-        "dwd/routed": ("db_changes", partial(stream_routed_facts, data_dir=data_dir)),
-        "dwd/order_lines": ("db_changes", stream_order_lines),
-        "dwd/order_feed": ("db_changes", stream_line_corrections),
-        "dwd/cancellations": ("db_changes", stream_cancellations),
-        "dwd/payments": ("db_changes", partial(stream_payments, data_dir=data_dir)),
-        "dwd/refund_requests": ("db_changes", partial(stream_refund_requests, data_dir=data_dir)),
-        "dwd/comments": ("db_changes", partial(stream_comments, data_dir=data_dir)),
-        "dwd/cart_additions": ("db_changes", stream_cart_additions),
-        "dws/cart_users": ("db_changes", stream_cart_users),
-        "labels/base": ("db_changes", stream_base_labels),
-        "labels/device_search": ("app_log", partial(stream_device_search_labels, data_dir=data_dir)),
+        _DIMENSIONS: Wire("dim_sync_job", "db_changes", with_dimensions(stream_dimensions)),
+        "dwd/log": Wire("log_split_job", "app_log", stream_log_split),
+        "dwd/routed": Wire("fact_route_job", "db_changes", with_dimensions(stream_routed_facts)),
+        _LINES: Wire("order_detail_fact", "db_changes", stream_order_lines),
+        _FEED: Wire("order_join_correction_stream", "db_changes", stream_line_corrections),
+        "dwd/refund_requests": Wire("order_refund_fact", "db_changes", with_dimensions(stream_refund_requests)),
+        "dwd/comments": Wire("comment_fact", "db_changes", with_dimensions(stream_comments)),
+        _CARTS: Wire("cart_add_fact", "db_changes", stream_cart_additions),
+        "labels/base": Wire("user_base_label_job", "db_changes", stream_base_labels),
+        "labels/device_search": Wire(
+            "device_search_label_job", "app_log", with_dimensions(stream_device_search_labels)
+        ),
     }
 
 
-def _on_facts(data_dir: str, dimensions: str) -> Wiring:
+def _on_facts(data_dir: str, output: str, lexicon: str | None) -> dict[str, Wire]:
+    with_dimensions, lines = partial(partial, data_dir=data_dir), f"{output}/{_LINES}"
+    sku_orders = with_dimensions(stream_sku_orders, synced=f"{output}/{_DIMENSIONS}")
     return {
-        "dws/province_orders": ("dwd/order_feed", partial(stream_province_orders, data_dir=data_dir)),
-        "dws/sku_orders": ("dwd/order_feed", partial(stream_sku_orders, data_dir=data_dir, synced=dimensions)),
-        "dws/keywords": ("dwd/log/page", stream_keywords),
-        "dws/page_views": ("dwd/log/page", stream_page_views),
-        "dws/home_and_detail_visitors": ("dwd/log/page", stream_home_and_detail_visitors),
-        "dws/logins": ("dwd/log/page", stream_logins),
+        "dwd/cancellations": Wire("order_cancel_fact", "db_changes", partial(stream_cancellations, lines=lines)),
+        "dwd/payments": Wire("payment_success_fact", "db_changes", with_dimensions(stream_payments, lines=lines)),
+        "dws/cart_users": Wire("cart_user_window", _CARTS, partial(stream_cart_users, from_facts=True)),
+        "dws/province_orders": Wire("province_order_window", _FEED, with_dimensions(stream_province_orders)),
+        "dws/sku_orders": Wire("sku_order_window", _FEED, sku_orders),
+        "dws/keywords": Wire("search_keyword_window", _PAGES, with_dimensions(stream_keywords, lexicon=lexicon)),
+        "dws/page_views": Wire("traffic_page_view_window", _PAGES, stream_page_views),
+        "dws/home_and_detail_visitors": Wire("home_detail_visitor_window", _PAGES, stream_home_and_detail_visitors),
+        "dws/logins": Wire("user_login_window", _PAGES, stream_logins),
     }
 
 
 @contextmanager
 def running_warehouse(
-    spark: SparkSession, run: StreamRun, data_dir: str | None = None
+    spark: SparkSession,
+    run: StreamRun,
+    data_dir: str | None = None,
+    lexicon: str | None = None,
+    delays_ms: Mapping[str, str] | None = None,
 ) -> Iterator[dict[str, StreamJob]]:
     """The started jobs by their folders; those still running at the end of the block are stopped.
 
     In a replay, the jobs that read facts start once those on the raw topics have ended.
     """
-    data_dir = data_dir or run.input
+    data_dir, delays_ms = data_dir or run.input, delays_ms or {}
+    first, second = _on_raw_topics(data_dir), _on_facts(data_dir, run.output, lexicon)
+    delayable = [folder for folder, wire in (first | second).items() if "delay_ms" in signature(wire.start).parameters]
+    if not delays_ms.keys() <= set(delayable):
+        raise ValueError(f"only these jobs have an allowed delay: {', '.join(delayable)}")
+
+    def start(folder: str, wire: Wire) -> StreamJob:
+        if wire.reads in _RAW_TOPICS:
+            own = run.below(folder, input=_topic_location(run, wire.reads))
+        else:
+            own = run.below(folder, input=f"{run.output}/{wire.reads}", input_format="parquet", batch_limit=None)
+        return wire.start(spark, own, **({"delay_ms": int(delays_ms[folder])} if folder in delays_ms else {}))
+
     jobs: dict[str, StreamJob] = {}
     try:
-        for folder, (topic, start) in _on_raw_topics(data_dir).items():
-            jobs[folder] = start(spark, run.below(folder, input=_topic_location(run, topic)))
+        jobs.update((folder, start(folder, wire)) for folder, wire in first.items())
         if not run.live:
             _await_all(jobs.values())
-        for folder, (facts, start) in _on_facts(data_dir, f"{run.output}/{_DIMENSIONS}").items():
-            source = Location(spark, f"{run.output}/{facts}")
-            source.make_folder()
-            jobs[folder] = start(spark, run.below(folder, input=source.path, input_format="parquet", batch_limit=None))
+        for facts in (_LINES, _FEED, _CARTS, _PAGES):
+            Location(spark, f"{run.output}/{facts}").make_folder()
+        jobs.update((folder, start(folder, wire)) for folder, wire in second.items())
         yield jobs
     finally:
         for job in jobs.values():
@@ -102,13 +139,39 @@ def _topic_location(run: StreamRun, topic: str) -> str:
     return table_path(run.input, topic) if run.input_format == "parquet" else f"{run.input.rstrip('/')}/{topic}"
 
 
-def stream_warehouse(spark: SparkSession, run: StreamRun, data_dir: str | None = None) -> DataFrame:
-    """Run the dimension, fact, summary and label jobs together, and report the rows that each holds when they end.
+def stream_warehouse(
+    spark: SparkSession,
+    run: StreamRun,
+    data_dir: str | None = None,
+    lexicon: str | None = "lexicon",
+    delays_ms: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run the dimension, fact, summary and label jobs together, and report what each holds when they end.
 
     The input is a data folder, or the brokers or folder with the topics app_log and db_changes; ``data_dir`` then
-    holds the rules and dimensions. If one job fails, the others are stopped, and the same command resumes them all.
+    holds the rules, dimensions and word lists. Keywords are split by the word list ``lexicon``, if one is named, and
+    ``delays_ms`` sets allowed delays by folder, as in dws/logins=5000. If one job fails, the others are stopped, and
+    the same command resumes them all.
     """
-    with running_warehouse(spark, run, data_dir) as jobs:
+    with running_warehouse(spark, run, data_dir, lexicon, delays_ms) as jobs:
         _await_all(jobs.values())
-    counts = [job.read().selectExpr(f"'{folder}' AS folder", "count(*) AS row_count") for folder, job in jobs.items()]
-    return reduce(DataFrame.union, counts)
+    wires = _on_raw_topics(data_dir) | _on_facts(data_dir, run.output, lexicon)
+    return reduce(DataFrame.union, [_holdings(wires[folder].name, job.read()) for folder, job in jobs.items()])
+
+
+def _holdings(name: str, rows: DataFrame) -> DataFrame:
+    """The number of a job's stored rows, and the total of its main figure, per output, table or day."""
+    if name == "fact_route_job":
+        rows = rows.select("sink_table", F.explode("record"))
+    part = next((F.col(column) for column in _PARTS if column in rows.columns), F.lit(""))
+    total = next((F.sum(column) for column in _TOTALS if column in rows.columns), F.lit(None))
+    if name == "log_split_job":
+        total = F.count_if(F.col("is_new") == "1")
+    by_part = rows.groupBy(F.lit(name).alias("job"), part.alias("part"))
+    return by_part.agg(F.count("*").alias("row_count"), total.cast(TOTAL).alias("total"))
+
+
+def warehouse_stream_replay(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
+    """What each streaming job holds after all have been replayed, chained through their topics, in the shop's zone."""
+    folder = scratch_folder(spark, "warehouse")
+    return stream_warehouse(spark, StreamRun(data_dir, f"{folder}/output", f"{folder}/checkpoint", zone=zone))

@@ -15,7 +15,7 @@ ERROR_BUCKET = "error_bucket"
 _SECONDS_BELOW = 10_000_000_000
 
 
-def with_day(lines: DataFrame, time_member: str) -> DataFrame:
+def with_day(lines: DataFrame, time_member: str, zone: str) -> DataFrame:
     """Each ``line`` with its ``day`` as yyyyMMdd. An object without a time has time 0; other lines have no day."""
     parsed = with_json_object(lines, StructType().add(time_member, VariantType()))
     timed = parsed.withColumn("time", F.col("record")[time_member]).selectExpr(
@@ -25,7 +25,7 @@ def with_day(lines: DataFrame, time_member: str) -> DataFrame:
                 WHEN schema_of_variant(time) = 'BIGINT' THEN CAST(time AS BIGINT) END AS time""",
     )
     time_ms = F.expr(f"IF(time < {_SECONDS_BELOW}, try_multiply(time, 1000), time)")
-    return timed.select("line", F.coalesce(day_digits(epoch_day(time_ms)), F.lit(ERROR_BUCKET)).alias("day"))
+    return timed.select("line", F.coalesce(day_digits(epoch_day(time_ms, zone)), F.lit(ERROR_BUCKET)).alias("day"))
 
 
 def stream_archive(
@@ -39,7 +39,7 @@ def stream_archive(
 
     def step(lines: DataFrame, batch_id: int) -> None:
         line_bytes = lines.selectExpr("avg(octet_length(line) + 1)").first()[0] or 1
-        rows = with_day(lines, time_member) if by_day else lines
+        rows = with_day(lines, time_member, run.zone) if by_day else lines
         archive.append(rows, batch_id, maxRecordsPerFile=max(1, int(file_bytes / line_bytes)))
 
     lines = run.read(spark, "app_log").select("line").where("line IS NOT NULL")

@@ -1,5 +1,7 @@
 """Cart changes: the pieces that each one adds, the users who make them, and what becomes of the carts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,16 @@ CART_USERS = DailyFirsts(
 )
 
 
-def stream_cart_users(spark: SparkSession, run: StreamRun, delay_ms: int = 0) -> StreamJob:
-    """Publish the five-second counts of users at their first cart change of the day."""
-    return CART_USERS.over_stream(run, run.read(spark, "db_changes"), delay_ms)
+def stream_cart_users(spark: SparkSession, run: StreamRun, delay_ms: int = 0, from_facts: bool = False) -> StreamJob:
+    """Publish the five-second counts of users at their first cart change of the day.
+
+    The input is the change log or, with ``from_facts``, the output of the cart fact job.
+    """
+    if not from_facts:
+        return CART_USERS.over_stream(run, run.read(spark, "db_changes"), delay_ms)
+    facts = spark.readStream.json(run.input, "value struct<user_id: string, ts: bigint>")
+    users = facts.selectExpr("value.user_id", "value.ts AS ts_ms")
+    return replace(CART_USERS, select=lambda rows: rows.dropna()).over_stream(run, users, delay_ms)
 
 
 def cart_user_window(spark: SparkSession, data_dir: str) -> DataFrame:
