@@ -95,7 +95,7 @@ def test_the_running_job_follows_rule_changes_however_late_they_come(spark, tmp_
 
 
 def test_merging_the_same_log_again_changes_nothing(spark, awkward_shop, tmp_path):
-    once = merge_skus(spark, awkward_shop, str(tmp_path))
+    once = merge_skus(spark, awkward_shop, str(tmp_path)).toArrow()
     assert_same_rows(merge_skus(spark, awkward_shop, str(tmp_path)), once)
 
 

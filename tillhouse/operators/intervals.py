@@ -84,7 +84,7 @@ class IntervalJoin:
     def _with_cells(self, rows: DataFrame, side: str, crowded: DataFrame | None) -> DataFrame:
         """Put each row into one part of its side, and repeat it for every cell in which that part meets another."""
         if crowded is None:
-            return rows.withColumn(f"_{side}_cell", F.lit(0))
+            return rows.withColumn(f"_{side}_cell", F.lit(0).cast("bigint"))
         is_cut = F.col(f"_{side}_slot") >= F.col("from_slot") if "from_slot" in crowded.columns else F.lit(True)
         parts = {name: F.coalesce(F.when(is_cut, F.col(f"{name}_parts")), F.lit(1)) for name in _SIDES}
         (other,) = set(_SIDES) - {side}
