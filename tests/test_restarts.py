@@ -145,6 +145,6 @@ def _restart_until_through(run) -> int:
         try:
             run()
             return failures
-        except StreamingQueryException as error:
+        except (StreamingQueryException, RuntimeError) as error:
             assert "failure made up for the test" in str(error)
     raise AssertionError("the job makes no progress between failures")

@@ -156,7 +156,8 @@ class _Holds:
 
     def add(self, new: DataFrame, batch_id: int) -> None:
         with self._lock:
-            held = self._open.read_newest(before=2 * batch_id)
+            finished = [number for number in self._output.batches() if number < 2 * batch_id]
+            held = self._open.read_batch(finished[-1]) if finished else None
             if held is not None and self._checks_order:
                 refuse_overtaken(new.where(F.col("opened_us") < held.agg(F.max("last_us")).scalar()))
             rows = with_stored(new, held)

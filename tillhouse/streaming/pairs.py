@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.intervals import IntervalJoin
 from tillhouse.operators.sequences import most_blocks
 from tillhouse.sinks.folders import BatchFolder
-from tillhouse.sinks.tables import with_stored
 from tillhouse.streaming.run import StreamRun
 
 Sides = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -27,14 +26,14 @@ def stream_pairs(
     is split from the first time slot on that holds no row yet.
     """
     saved, backlog = BatchFolder(spark, run.state("crowded_keys")), sides(run.backlog(spark, "db_changes"))
-    known, new = saved.read_newest(), join.crowded_keys(*backlog)
+    crowded, new = saved.read_newest(), join.crowded_keys(*backlog)
     if hot_keys:
         parts = math.isqrt(most_blocks(spark))
         named = spark.createDataFrame([(key, parts, parts) for key in set(hot_keys)], new.schema)
         new = named.union(new.where(~F.col(join.key).isin(*hot_keys)))
-    if known is not None:
-        new = new.join(known, join.key, "left_anti")
-    from_slot = _BEFORE_ALL_SLOTS if known is None else join.first_free_slot(*backlog)
-    crowded = saved.publish(with_stored(new.withColumn("from_slot", F.lit(from_slot).cast("bigint")), known))
+    if crowded is None:
+        crowded = saved.publish(new.withColumn("from_slot", F.lit(_BEFORE_ALL_SLOTS)))
+    elif not (new := new.join(crowded, join.key, "left_anti")).isEmpty():
+        crowded = saved.publish(crowded.union(new.withColumn("from_slot", F.lit(join.first_free_slot(*backlog)))))
     left, right = sides(run.read(spark, "db_changes"))
     return join.pairs(left, right, run.delay(delay_ms), None if crowded.isEmpty() else crowded)
