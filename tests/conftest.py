@@ -69,6 +69,8 @@ def with_other_cases(request, spark, _pool):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample shop at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,12 +2,14 @@
 
 import time
 from contextlib import contextmanager
+from datetime import UTC, date, datetime, timedelta
 
 from tests.comparing import sorted_rows
-from tests.rows import DAY, HOUR, MINUTE, SECOND, change, deliver, json_lines, rule, run_on, version, view
+from tests.rows import DAY, HOUR, MINUTE, SECOND, T0, change, deliver, json_lines, rule, run_on, version, view
 from tillhouse.plans.dimensions.lookups import stream_product_views
 from tillhouse.plans.dimensions.sync import stream_dimensions
 from tillhouse.plans.ingest.routing import stream_routed_facts
+from tillhouse.plans.profiles.labels import stream_base_labels
 from tillhouse.plans.texts.comments import stream_comments
 from tillhouse.plans.texts.searches import stream_keywords
 from tillhouse.plans.trade.feed import stream_held_lines
@@ -129,6 +131,28 @@ def test_a_hold_is_passed_on_while_the_topic_is_silent(spark, tmp_path):
         assert sorted_rows(job.read().select("id", "held_count")) == [("a", 1)]
 
 
+def test_first_visits_of_closed_days_expire(spark, tmp_path):
+    for day in range(16):
+        deliver(tmp_path, "page_log", [view(day, at=day * DAY + HOUR, page=HOME)])
+    run = run_on(tmp_path, "page_log", live=True, interval_ms=1, batch_limit=1)
+    job = stream_home_and_detail_visitors(spark, run)
+    try:
+        job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert job.read().count() == 16
+    remembered = run.state_table(spark, "daily_firsts", ["day", "mid", "page_id"]).read()
+    assert [row.day - T0 // DAY for row in sorted(remembered.collect())] == [14, 15]
+
+
+def test_live_ages_are_as_of_today(spark, tmp_path):
+    born = datetime.now(UTC).date() - timedelta(days=20 * 366)
+    user = {"id": "1", "birthday": str((born - date(1970, 1, 1)).days)}
+    with live(spark, tmp_path, "db_changes", stream_base_labels) as send:
+        job = send(change(1, "user_info", "c", user), change(2, "user_info_sup_msg", "c", {"uid": "1"}))
+    assert sorted_rows(job.read().select("age")) == [(20,)]
+
+
 def test_changed_rules_apply_without_a_restart(spark, tmp_path):
     fields = {"source_table": "t", "source_type": "c", "sink_columns": "id", "sink_row_key": "id"}
     for kind, start in (("dim", stream_dimensions), ("fact", stream_routed_facts)):

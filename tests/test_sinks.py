@@ -61,3 +61,11 @@ def test_compacted_sums_count_each_batch_once_without_the_superseded_folders(spa
     assert len(list((tmp_path / "kept").rglob("batch=*"))) == 3
     assert dict(sorted_rows(kept.read())) == dict(sorted_rows(table.read())) == expected
     assert sorted_rows(kept.changes(10)) == [(key, expected[key] - 2**10, -1), (key, expected[key], 1)]
+
+
+def test_a_private_table_retires_what_it_has_merged(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], private=True, fan_in=2)
+    for number in range(10):
+        table.upsert(spark.range(number, number + 1), number)
+    assert table.superseded() == [] and len(list(tmp_path.glob("batch=*"))) == 2
+    assert table.read().count() == 10 and table.lookup(spark.range(10), before=9).count() == 9
