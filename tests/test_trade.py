@@ -237,12 +237,13 @@ def test_the_wall_clock_books_into_the_present(spark, tmp_path):
 
 
 def test_a_repeated_export_doubles_nothing(spark, tmp_path):
+    huge = "123456789012345678901234567890.99"
     deliver(tmp_path, "dim_base", [])
-    deliver(tmp_path, "order_feed", [version(1, "a", order_id="1", split_total_amount="123456789012345678901234567890.99")])
+    deliver(tmp_path, "order_feed", [version(1, "a", order_id="1", split_total_amount=huge)])
     for _ in range(2):
         exported = export_province_totals(spark, str(tmp_path), f"{tmp_path}/export")
     assert [list(line) for line in json_lines(tmp_path / "export")] == [["curDate", "orderCount", "orderAmount"]]
-    assert exported.first().order_amount == Decimal("123456789012345678901234567890.99")
+    assert exported.first().order_amount == Decimal(huge)
 
 
 def test_ranking_cuts_each_task_to_the_top_rows_before_the_shuffle(spark, shop):

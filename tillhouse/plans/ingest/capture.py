@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, TimestampType
 
 from tillhouse.functions.times import DAY_MS, day_date, epoch_day
-from tillhouse.operators.picks import latest
 from tillhouse.session import scratch_folder
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sources.changelog import SHOP_DATABASE, changed_row

@@ -30,7 +30,7 @@ AMOUNTS = ("original_amount", "activity_amount", "coupon_amount", "total_amount"
 
 
 def versions(feed: DataFrame, columns: Sequence[str], amounts: Sequence[str] = (), kind: str = AMOUNT) -> DataFrame:
-    """The feed without tombstones: ``id``, ``seq``, the given columns, and the given amounts as numbers of a ``kind``."""
+    """The feed without tombstones: ``id``, ``seq``, the given columns, and amounts as numbers of a ``kind``."""
     numbers = {name: amount_or_zero(f"split_{name}", kind) for name in amounts}
     return feed.where("ts_ms IS NOT NULL").withColumns(numbers).selectExpr("id", "seq", *columns, *amounts)
 

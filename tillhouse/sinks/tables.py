@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import match_keys
 from tillhouse.operators.picks import latest
 from tillhouse.sinks.folders import BATCH, BatchFolder
 from tillhouse.sinks.pruning import SMALL_PAGES, in_key_order, with_keys
