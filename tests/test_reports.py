@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from tests.comparing import sorted_rows
-from tests.rows import DAY, MINUTE, SECOND, T0, change, deliver, log_line, view
+from tests.rows import DAY, HOUR, MINUTE, SECOND, T0, change, deliver, log_line, view
 from tillhouse import catalog
 
 
@@ -174,3 +174,23 @@ def test_the_audit_tells_repeats_orphans_mismatches_and_overtaken_messages_apart
     assert sorted_rows(catalog.changelog_integrity_audit(spark, deliver(tmp_path, "db_changes", messages))) == [
         ("t", 6, 1, 2, 1, 1)
     ]
+
+
+def test_days_turn_at_midnight_in_the_shop_s_zone_also_across_daylight_saving(spark, tmp_path):
+    # New York is five hours behind UTC until 9 March 2025, and four from then on.
+    times = [5 * HOUR - 1, 5 * HOUR, 10 * DAY + 4 * HOUR - 1, 10 * DAY + 4 * HOUR]
+    data_dir = deliver(tmp_path, "page_log", [view(n, at=at, page={"page_id": "home"}) for n, at in enumerate(times)])
+    flows = catalog.page_flow_daily(spark, data_dir, zone="America/New_York")
+    loaded = catalog.load_daily_traffic(spark, data_dir, f"{tmp_path}/daily", 1, zone="America/New_York")
+    for report in (flows, loaded):
+        assert [row[0] for row in sorted_rows(report)] == ["2025-02-28", "2025-03-01", "2025-03-10", "2025-03-11"]
+
+
+def test_a_refresh_repairs_flags_and_labels_windows_in_the_shop_s_zone(spark, tmp_path):
+    claims = [{"common": {"mid": "m", "is_new": "1"}, "ts": T0 + 16 * HOUR + step} for step in (-1, 0)]
+    data_dir, job = deliver(tmp_path, "app_log", list(map(log_line, (1, 2), claims))), "traffic_page_view_window"
+    for number, zone in enumerate(("UTC", "+08:00")):
+        catalog.refresh_warehouse(spark, data_dir, f"{tmp_path}/tables", job, number, zone)
+    assert sorted_rows(spark.read.parquet(f"{tmp_path}/tables/dws/{job}").select("stt", "is_new", "uv_ct")) == [
+        ("2025-03-01 23:59:50", "1", 1), ("2025-03-02 00:00:00", "0", 1)
+    ]

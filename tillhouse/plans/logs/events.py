@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import UTC_ZONE
 from tillhouse.plans.logs.visitors import first_records, with_repaired_flag
 from tillhouse.session import materialize, scratch_folder
 from tillhouse.sinks.folders import BatchFolder
@@ -26,7 +27,7 @@ def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(spark, data_dir, scratch_folder(spark, "quarantine"))
 
 
-def page_views(lines: DataFrame) -> DataFrame:
+def page_views(lines: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """The records that aren't launches, flat and with the new-visitor flag repaired. Each line is parsed once."""
     records = valid_records(lines, "page", "start").selectExpr(
         "seq", "mid", "ts", "common.is_new AS claimed_new", "start IS NOT NULL AS is_launch",
@@ -34,7 +35,7 @@ def page_views(lines: DataFrame) -> DataFrame:
         *[f"page.{name}" for name in _PAGE],
     )
     records = materialize(records, "records")
-    views = with_repaired_flag(records.where("NOT is_launch"), first_records(records))
+    views = with_repaired_flag(records.where("NOT is_launch"), first_records(records), zone)
     return views.select("seq", "mid", *_DEVICE, "claimed_new", "is_new", *_PAGE, "ts")
 
 
@@ -45,9 +46,9 @@ def as_page_log(views: DataFrame) -> DataFrame:
     )
 
 
-def log_page_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_page_table(spark: SparkSession, data_dir: str, zone: str = UTC_ZONE) -> DataFrame:
     """The raw log's page views as a typed table, with the new-visitor flag repaired."""
-    return page_views(read_lines(spark, data_dir))
+    return page_views(read_lines(spark, data_dir), zone)
 
 
 def log_error_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import digest
-from tillhouse.functions.times import day_text, epoch_day
+from tillhouse.functions.times import UTC_ZONE, day_text, epoch_day
 from tillhouse.operators.joins import attach
 from tillhouse.session import materialize
 from tillhouse.sources.applog import read_lines, valid_records
 
 
-def daily_traffic(lines: DataFrame) -> DataFrame:
+def daily_traffic(lines: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Devices, new devices, launches, views, errors and sessions per day, channel and app version."""
     counted = {
         "start_count": "start IS NOT NULL",
@@ -23,22 +23,23 @@ def daily_traffic(lines: DataFrame) -> DataFrame:
         *[f"{condition} AS {name}" for name, condition in counted.items()],
     )
     distinct = records.groupBy(*records.drop("seq").columns).agg(F.min("seq").alias("seq"))
-    devices = distinct.groupBy(epoch_day("ts").alias("day"), "ch", "vc", "mid").agg(
+    devices = distinct.groupBy(epoch_day("ts", zone).alias("day"), "ch", "vc", "mid").agg(
         F.expr("min(struct(ts, seq, is_new)) AS first"), *[F.count_if(name).alias(name) for name in counted]
     )
     # By now even the busiest device has only one row per day, channel and version.
     devices = devices.withColumn("first", F.min("first").over(Window.partitionBy("mid")))
+    is_new = F.expr("first.is_new = '1'") & (epoch_day("first.ts", zone) == F.col("day"))
     figures = devices.groupBy("day", "ch", "vc").agg(
         F.expr("count(*) AS device_count"),
-        F.count_if(F.expr("first.is_new = '1'") & (epoch_day("first.ts") == F.col("day"))).alias("new_device_count"),
+        F.count_if(is_new).alias("new_device_count"),
         *[F.sum(name).alias(name) for name in counted],
     )
     return figures.select(day_text("day").alias("cur_date"), *figures.columns[1:])
 
 
-def traffic_daily_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_daily_from_raw(spark: SparkSession, data_dir: str, zone: str = UTC_ZONE) -> DataFrame:
     """Daily devices, new devices, launches, views and errors per channel and app version."""
-    return daily_traffic(read_lines(spark, data_dir))
+    return daily_traffic(read_lines(spark, data_dir), zone)
 
 
 def click_through(lines: DataFrame, within_ms: int = 1_800_000) -> DataFrame:

@@ -33,6 +33,6 @@ def without_claims(records: DataFrame) -> DataFrame:
     return records.where("claimed_new IS DISTINCT FROM '1'").withColumn("is_new", F.col("claimed_new"))
 
 
-def with_repaired_flag(records: DataFrame, firsts: DataFrame) -> DataFrame:
+def with_repaired_flag(records: DataFrame, firsts: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """All records with their repaired ``is_new``. ``records`` is read twice."""
-    return without_claims(records).unionByName(checked_claims(records, firsts))
+    return without_claims(records).unionByName(checked_claims(records, firsts, zone))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import TOTAL, amount, integer, total
-from tillhouse.functions.times import day_text, epoch_day
+from tillhouse.functions.times import UTC_ZONE, day_text, epoch_day
 from tillhouse.operators.joins import match_keys
 from tillhouse.operators.picks import summed
 from tillhouse.plans.dimensions.names import with_province_name
@@ -32,10 +32,10 @@ _EXPORTED = {
 }
 
 
-def order_summaries(changes: DataFrame) -> DataFrame:
+def order_summaries(changes: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """One row per order with its amounts and whether it is paid. The tables meet in one aggregate, not in joins."""
     images = last_messages(extract_messages(changes, _TRADE_EXTRACTS))
-    order = F.struct(epoch_day(integer("create_time")).alias("day"), "province_id", "user_id", "order_status")
+    order = F.struct(epoch_day(integer("create_time"), zone).alias("day"), "province_id", "user_id", "order_status")
     is_refunded = F.expr(f"extract = 'refund' AND refund_status = '{REFUND_DONE}'")
     per_order = images.groupBy(F.expr("IF(extract = 'order', id, order_id) AS order_id")).agg(
         F.max(F.when(F.expr("extract = 'order'"), order)).alias("image"),
@@ -47,9 +47,9 @@ def order_summaries(changes: DataFrame) -> DataFrame:
     return orders.select("order_id", "image.*", "is_paid", "order_amount", "refund_amount")
 
 
-def daily_trade(changes: DataFrame, dim_base: DataFrame) -> DataFrame:
+def daily_trade(changes: DataFrame, dim_base: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Order figures per province and day of ordering; later payments and refunds count for that day."""
-    figures = order_summaries(changes).groupBy("day", "province_id").agg(
+    figures = order_summaries(changes, zone).groupBy("day", "province_id").agg(
         F.expr("count(*) AS order_count"),
         F.expr("count(DISTINCT user_id) AS buyer_count"),
         F.expr(f"count_if(order_status = '{ORDER_CANCELLED}') AS cancelled_count"),
@@ -62,9 +62,9 @@ def daily_trade(changes: DataFrame, dim_base: DataFrame) -> DataFrame:
     return named.select(day_text("day").alias("cur_date"), "province_id", "province_name", *figures.columns[2:])
 
 
-def trade_daily_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_daily_by_province(spark: SparkSession, data_dir: str, zone: str = UTC_ZONE) -> DataFrame:
     """Daily orders, buyers, payments, cancellations and refunds per province."""
-    return daily_trade(read_table(spark, data_dir, "db_changes"), read_table(spark, data_dir, "dim_base"))
+    return daily_trade(read_table(spark, data_dir, "db_changes"), read_table(spark, data_dir, "dim_base"), zone)
 
 
 def refund_rates(changes: DataFrame, skus: DataFrame, spus: DataFrame, dim_base: DataFrame) -> DataFrame:
@@ -92,21 +92,21 @@ def category_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return refund_rates(read_table(spark, data_dir, "db_changes"), *read_catalogue(spark, data_dir))
 
 
-def _daily_sales(lines: DataFrame, dimension: str) -> DataFrame:
-    sales = lines.groupBy(epoch_day("ts_ms").alias("day"), dimension).agg(
+def _daily_sales(lines: DataFrame, dimension: str, zone: str) -> DataFrame:
+    sales = lines.groupBy(epoch_day("ts_ms", zone).alias("day"), dimension).agg(
         F.expr("count(DISTINCT order_id) AS order_count"), total(amount("split_total_amount")).alias("order_amount")
     )
     return sales.select(day_text("day").alias("cur_date"), dimension, "order_count", "order_amount")
 
 
-def best_sellers(feed: DataFrame, categories: DataFrame, top: int = 10) -> DataFrame:
+def best_sellers(feed: DataFrame, categories: DataFrame, top: int = 10, zone: str = UTC_ZONE) -> DataFrame:
     """The ``top`` skus by amount of each day and top category, over the feed's current lines.
 
     Spark cuts each task's rows to the top ones before it shuffles them for ranking, and the category totals are a
     separate aggregate, so no task gets a whole category.
     """
     last = last_versions(feed.select("id", "seq", "ts_ms", "sku_id", "order_id", "split_total_amount"))
-    sales = _daily_sales(last.where("ts_ms IS NOT NULL AND sku_id IS NOT NULL"), "sku_id")
+    sales = _daily_sales(last.where("ts_ms IS NOT NULL AND sku_id IS NOT NULL"), "sku_id", zone)
     sales = materialize(sales.join(categories, "sku_id", "left"), "sales")
     groups = ["cur_date", "category1_id"]
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("order_amount"), "sku_id"))
@@ -117,20 +117,20 @@ def best_sellers(feed: DataFrame, categories: DataFrame, top: int = 10) -> DataF
     )
 
 
-def category_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales_ranking(spark: SparkSession, data_dir: str, zone: str = UTC_ZONE) -> DataFrame:
     """The ten best-selling skus of each top category for every day."""
     categories = top_categories(read_table(spark, data_dir, "dim_sku_info"), read_table(spark, data_dir, "dim_base"))
-    return best_sellers(read_table(spark, data_dir, "order_feed"), categories)
+    return best_sellers(read_table(spark, data_dir, "order_feed"), categories, zone=zone)
 
 
-def export_province_totals(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def export_province_totals(spark: SparkSession, data_dir: str, output: str, zone: str = UTC_ZONE) -> DataFrame:
     """Export daily province totals as camelCase JSON lines without null members, and return what the files hold.
 
     An export is complete, and takes the place of the one before once it is written.
     """
     feed = read_table(spark, data_dir, "order_feed")
     lines = last_versions(versions(feed, ["ts_ms", "province_id", "order_id", "split_total_amount"]))
-    totals = with_province_name(_daily_sales(lines, "province_id"), read_table(spark, data_dir, "dim_base"))
+    totals = with_province_name(_daily_sales(lines, "province_id", zone), read_table(spark, data_dir, "dim_base"))
     BatchFolder(spark, output, "json").publish(with_camel_case(totals.select(*_EXPORTED)))
 
     schema = ", ".join(f"{camel_case(name)} {kind}" for name, kind in _EXPORTED.items())

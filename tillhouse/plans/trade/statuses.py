@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import date_text
+from tillhouse.functions.times import UTC_ZONE, date_text
 from tillhouse.operators.sequences import KeyOrder
 from tillhouse.plans.dimensions.names import code_names
 from tillhouse.plans.trade.facts import ORDER_CANCELLED, ORDER_PAID, ORDER_REFUNDED, ORDER_UNPAID, STATUS_ENTRIES
@@ -24,11 +24,11 @@ def _status(image: str) -> Column:
     return F.expr(f"CASE source['table'] {cases} END")
 
 
-def daily_transitions(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+def daily_transitions(changes: DataFrame, dictionary: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Per source table, day and pair of statuses, the updates that made this move and the rows that they moved."""
     updates = changes.where("op = 'u'").select(
         source_table().alias("source_table"),
-        date_text("ts_ms").alias("cur_date"),
+        date_text("ts_ms", zone).alias("cur_date"),
         _status("before").alias("from_status"),
         _status("after").alias("to_status"),
         F.expr("after['id'] AS id"),
@@ -40,9 +40,9 @@ def daily_transitions(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     return named.select(*keys, "to_name", "message_count", "row_count")
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, data_dir: str, zone: str = UTC_ZONE) -> DataFrame:
     """The daily moves between the statuses of orders, payments and refunds."""
-    return daily_transitions(read_table(spark, data_dir, "db_changes"), read_table(spark, data_dir, "base_dic"))
+    return daily_transitions(read_table(spark, data_dir, "db_changes"), read_table(spark, data_dir, "base_dic"), zone)
 
 
 def status_histories(changes: DataFrame) -> DataFrame:

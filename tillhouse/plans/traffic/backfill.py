@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import DAY_MS, day_text, epoch_day
+from tillhouse.functions.times import DAY_MS, UTC_ZONE, day_text, epoch_day
 from tillhouse.session import scratch_folder
 from tillhouse.sinks.folders import BATCH, SplitFolder
 from tillhouse.sources.tables import read_table
@@ -15,8 +15,8 @@ from tillhouse.sources.tables import read_table
 FIRST_LOAD_UNTIL = datetime(2025, 3, 11, tzinfo=UTC)
 
 
-def daily_figures(pages: DataFrame) -> DataFrame:
-    figures = pages.groupBy(epoch_day("ts").alias("day"), "common.ch").agg(
+def daily_figures(pages: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
+    figures = pages.groupBy(epoch_day("ts", zone).alias("day"), "common.ch").agg(
         F.expr("count(*) AS pv_ct"),
         F.expr("count(DISTINCT mid) AS uv_ct"),
         F.expr("sum(coalesce(page.during_time, 0)) AS dur_sum"),
@@ -25,7 +25,12 @@ def daily_figures(pages: DataFrame) -> DataFrame:
 
 
 def load_days(
-    pages: DataFrame, table: SplitFolder, load_no: int, since: datetime | None, until: datetime | None
+    pages: DataFrame,
+    table: SplitFolder,
+    load_no: int,
+    since: datetime | None,
+    until: datetime | None,
+    zone: str = UTC_ZONE,
 ) -> None:
     """Replace each day that has a row arriving from ``since`` to just before ``until``.
 
@@ -34,9 +39,9 @@ def load_days(
     """
     arrived = pages if until is None else pages.where(F.col("arrived_at") < until)
     loaded = arrived if since is None else arrived.where(F.col("arrived_at") >= since)
-    days = [row[0] for row in loaded.select(epoch_day("ts")).distinct().collect()]
-    in_range = F.col("ts").between(min(days, default=0) * DAY_MS, (max(days, default=0) + 1) * DAY_MS - 1)
-    table.append(daily_figures(arrived.where(in_range & epoch_day("ts").isin(days))), load_no)
+    days = [row[0] for row in loaded.select(epoch_day("ts", zone)).distinct().collect()]
+    in_range = F.col("ts").between((min(days, default=0) - 1) * DAY_MS, (max(days, default=0) + 2) * DAY_MS)
+    table.append(daily_figures(arrived.where(in_range & epoch_day("ts", zone).isin(days)), zone), load_no)
     for day in days:
         table.part(str(date(1970, 1, 1) + timedelta(day))).keep_newest()
 
@@ -54,10 +59,11 @@ def load_daily_traffic(
     load_no: int,
     since: datetime | None = None,
     until: datetime | None = None,
+    zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Apply one numbered load to the daily traffic table, which has a folder per day. Repeating it changes nothing."""
     table = SplitFolder(spark, output, "cur_date")
-    load_days(read_table(spark, data_dir, "page_log"), table, load_no, since, until)
+    load_days(read_table(spark, data_dir, "page_log"), table, load_no, since, until, zone)
     return read_days(table)
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_date, epoch_day
+from tillhouse.functions.times import UTC_ZONE, day_date, epoch_day
 from tillhouse.operators.frequent import frequent_values
 from tillhouse.session import scratch_folder
 from tillhouse.sinks.folders import BatchFolder
@@ -15,18 +15,18 @@ from tillhouse.sources.tables import read_table
 _REGISTER_BITS = 14
 
 
-def visitor_sketches(pages: DataFrame) -> DataFrame:
+def visitor_sketches(pages: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Per ``day`` and channel, the exact views and mergeable sketches of the devices and users."""
-    return pages.groupBy(day_date(epoch_day("ts")).alias("day"), "common.ch").agg(
+    return pages.groupBy(day_date(epoch_day("ts", zone)).alias("day"), "common.ch").agg(
         F.count("*").alias("pv_ct"),
         F.hll_sketch_agg(F.xxhash64("mid"), _REGISTER_BITS).alias("devices"),
         F.hll_sketch_agg(F.expr("IF(common.uid <> '', xxhash64(common.uid), NULL)"), _REGISTER_BITS).alias("users"),
     )
 
 
-def store_visitor_sketches(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def store_visitor_sketches(spark: SparkSession, data_dir: str, output: str, zone: str = UTC_ZONE) -> DataFrame:
     """Store the daily visitor sketches as a new version; any range of days can be estimated from them alone."""
-    return BatchFolder(spark, output).publish(visitor_sketches(read_table(spark, data_dir, "page_log")))
+    return BatchFolder(spark, output).publish(visitor_sketches(read_table(spark, data_dir, "page_log"), zone))
 
 
 def _estimate(sketches: str) -> Column:
@@ -50,9 +50,9 @@ def trailing_visitors(sketches: DataFrame, days: int = 7) -> DataFrame:
     return ranges.where("pv_ct IS NOT NULL")
 
 
-def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_visitors(spark: SparkSession, data_dir: str, zone: str = UTC_ZONE) -> DataFrame:
     """Estimated daily and seven-day unique devices and users per channel."""
-    return trailing_visitors(store_visitor_sketches(spark, data_dir, scratch_folder(spark, "sketches")))
+    return trailing_visitors(store_visitor_sketches(spark, data_dir, scratch_folder(spark, "sketches"), zone))
 
 
 def dwell_quantiles(pages: DataFrame, rank_error: float = 0.001) -> DataFrame:

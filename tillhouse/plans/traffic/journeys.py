@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_text, epoch_day
+from tillhouse.functions.times import UTC_ZONE, day_text, epoch_day
 from tillhouse.operators.graphs import page_rank
 from tillhouse.operators.joins import attach
 from tillhouse.operators.sequences import KeyOrder
@@ -11,7 +11,7 @@ from tillhouse.session import materialize
 from tillhouse.sources.tables import read_table
 
 
-def session_funnel(pages: DataFrame) -> DataFrame:
+def session_funnel(pages: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Per day and channel, the sessions and how many reach product page, cart, order and payment in that order.
 
     No session is ever sorted or gathered. A first aggregate finds its first product page and last payment. A second
@@ -33,7 +33,7 @@ def session_funnel(pages: DataFrame) -> DataFrame:
         F.expr("max(IF(page_id = 'order', ts, NULL)) AS last_order"),
         F.expr("max(IF(page_id = 'order' AND ts < last_payment, ts, NULL)) AS last_paid_order"),
     )
-    funnel = sessions.join(steps, "sid", "left").groupBy(epoch_day("first_ts").alias("day"), "ch").agg(
+    funnel = sessions.join(steps, "sid", "left").groupBy(epoch_day("first_ts", zone).alias("day"), "ch").agg(
         F.expr("count(*) AS session_count"),
         F.expr("count_if(is_bounce) AS bounce_count"),
         F.expr("sum(span_ms) AS span_ms"),
@@ -45,15 +45,15 @@ def session_funnel(pages: DataFrame) -> DataFrame:
     return funnel.select(day_text("day").alias("cur_date"), *funnel.columns[1:])
 
 
-def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_funnel_daily(spark: SparkSession, data_dir: str, zone: str = UTC_ZONE) -> DataFrame:
     """Sessions from product page through cart and order to payment, per day and channel."""
-    return session_funnel(read_table(spark, data_dir, "page_log"))
+    return session_funnel(read_table(spark, data_dir, "page_log"), zone)
 
 
-def page_flows(pages: DataFrame) -> DataFrame:
+def page_flows(pages: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Per day, the moves from one page to another and their share of all that leave it; entries leave no page."""
     moves = pages.where("page.page_id IS NOT NULL").select(
-        epoch_day("ts").alias("day"),
+        epoch_day("ts", zone).alias("day"),
         F.expr("nullif(page.last_page_id, '') AS from_page"),
         F.expr("page.page_id AS to_page"),
         "mid",
@@ -65,14 +65,14 @@ def page_flows(pages: DataFrame) -> DataFrame:
     return counts.select(day_text("day").alias("cur_date"), *counts.columns[1:], share.alias("move_share"))
 
 
-def page_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_flow_daily(spark: SparkSession, data_dir: str, zone: str = UTC_ZONE) -> DataFrame:
     """Where visitors enter the app, and where they go from each page, per day."""
-    return page_flows(read_table(spark, data_dir, "page_log"))
+    return page_flows(read_table(spark, data_dir, "page_log"), zone)
 
 
-def retention(pages: DataFrame) -> DataFrame:
+def retention(pages: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Per day of first visit and days since, the devices that were active. A device's group is one row per day."""
-    active = pages.select("mid", epoch_day("ts").alias("day")).distinct()
+    active = pages.select("mid", epoch_day("ts", zone).alias("day")).distinct()
     visits = active.withColumn("cohort", F.min("day").over(Window.partitionBy("mid")))
     counts = visits.groupBy("cohort", "day").agg(F.count("*").alias("active_count"))
     sized = counts.withColumn("cohort_size", F.max("active_count").over(Window.partitionBy("cohort")))
@@ -82,9 +82,9 @@ def retention(pages: DataFrame) -> DataFrame:
     )
 
 
-def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_retention(spark: SparkSession, data_dir: str, zone: str = UTC_ZONE) -> DataFrame:
     """How many of the devices first seen on a day come back on each later day."""
-    return retention(read_table(spark, data_dir, "page_log"))
+    return retention(read_table(spark, data_dir, "page_log"), zone)
 
 
 def browse_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -9,10 +9,12 @@ from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from inspect import signature
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import UTC_ZONE
 from tillhouse.plans.dimensions.sync import synced_cells
 from tillhouse.plans.logs.events import as_page_log, bad_lines, page_views
 from tillhouse.plans.texts.comments import new_comments
@@ -28,19 +30,22 @@ from tillhouse.sources.tables import check_schema, read_table
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table: ``build`` makes it from its ``inputs``, which are sources or earlier warehouse tables."""
+    """A warehouse table: ``build`` makes it from its ``inputs``, which are sources or earlier warehouse tables.
+
+    It also gets the shop's ``zone`` if it takes one.
+    """
 
     layer: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
 
 
-def _order_lines(changes: DataFrame) -> DataFrame:
-    return facts.order_lines(facts.LINE_STAR.read(changes))
+def _order_lines(changes: DataFrame, zone: str) -> DataFrame:
+    return facts.order_lines(facts.LINE_STAR.read(changes), zone)
 
 
-def _cancellations(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    return facts.cancelled_lines(lines, *read_extracts(changes, [facts.cancellations()]).values())
+def _cancellations(lines: DataFrame, changes: DataFrame, zone: str) -> DataFrame:
+    return facts.cancelled_lines(lines, *read_extracts(changes, [facts.cancellations()]).values(), zone=zone)
 
 
 def _payments(lines: DataFrame, changes: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -49,12 +54,12 @@ def _payments(lines: DataFrame, changes: DataFrame, dictionary: DataFrame) -> Da
     return reduce(DataFrame.union, paid)
 
 
-def _refunds(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    return facts.refund_requests(facts.REFUND_STAR.read(changes), dictionary)
+def _refunds(changes: DataFrame, dictionary: DataFrame, zone: str) -> DataFrame:
+    return facts.refund_requests(facts.REFUND_STAR.read(changes), dictionary, zone)
 
 
-def _summary_of_views(summarize: Callable[[DataFrame], DataFrame]) -> Table:
-    return Table("dws", ("log_page_table",), lambda views: summarize(as_page_log(views)))
+def _summary_of_views(summarize: Callable[..., DataFrame]) -> Table:
+    return Table("dws", ("log_page_table",), lambda views, zone: summarize(as_page_log(views), zone=zone))
 
 
 # Dimensions (dim), detailed facts (dwd) and summaries (dws). Each table comes after those that it reads.
@@ -82,12 +87,12 @@ def _with_inputs(name: str) -> set[str]:
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, output: str, job: str | None = None, refresh_no: int = 0
+    spark: SparkSession, data_dir: str, output: str, job: str | None = None, refresh_no: int = 0, zone: str = UTC_ZONE
 ) -> DataFrame:
     """Store every warehouse table, or one with those that it reads, and report the rows that each holds.
 
     A table that already has the version ``refresh_no`` isn't built again, so the same call resumes after a failure,
-    and a new number starts a new refresh. Tables that don't depend on each other are built at the same time.
+    and a higher number replaces it. Tables that don't depend on each other are built at the same time.
     """
     if job is not None and job not in TABLES:
         raise ValueError(f"unknown job {job!r}; choose from {list(TABLES)}")
@@ -102,8 +107,12 @@ def refresh_warehouse(
     def store(name: str) -> DataFrame:
         folder = BatchFolder(spark, f"{output}/{TABLES[name].layer}/{name}")
         if not folder.has(refresh_no):
+            build = TABLES[name].build
+            options = {"zone": zone} if "zone" in signature(build).parameters else {}
             with scratch_scope():
-                folder.append(TABLES[name].build(*map(read, TABLES[name].inputs)), refresh_no)
+                folder.append(build(*map(read, TABLES[name].inputs), **options), refresh_no)
+        for older in [number for number in folder.batches() if number < refresh_no]:
+            folder.retire(older)
         return folder.read_batch(refresh_no)
 
     with ThreadPoolExecutor(len(TABLES)) as pool:
