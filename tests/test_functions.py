@@ -21,12 +21,12 @@ def check(spark, kind, expression, expected):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_plain_digits_read_as_numbers(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    unreadable = dict.fromkeys(["", "N/A", "1e3", ".5", "5.", "1,5", "5\n", "٣", "- 1", "9" * 30, None])
+    unreadable = dict.fromkeys(["", "N/A", "1e3", ".5", "5.", "1,5", "5\n", "٣", "- 1", "9" * 35, None])
     readable = {
         " 7 ": Decimal("7.00"), "+0.125": Decimal("0.13"), "-0.125": Decimal("-0.13"), "1.0049": Decimal("1.00")
     }
-    check(spark, "string", amount("x"), readable | unreadable)
-    check(spark, "string", integer("x"), {" -12 ": -12, "+007": 7, "1.0": None} | unreadable)
+    check(spark, "string", amount("x"), readable | unreadable | {"9" * 34: Decimal("9" * 34)})
+    check(spark, "string", integer("x"), {" -12 ": -12, "+007": 7, "1.0": None, "9" * 30: None} | unreadable)
 
 
 def test_times_are_utc_even_in_a_gap_of_the_sessions_zone(spark):
