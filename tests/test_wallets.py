@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from tests.comparing import sorted_rows
-from tests.rows import change, read_rows, table
+from tests.rows import change, frame, read_rows, table
 from tillhouse.plans.wallets.transfers import hex_amount_totals, with_event_time
 
 
@@ -37,3 +37,10 @@ def test_event_time_from_other_fields_in_milliseconds(spark):
     changes = table(spark, "db_changes", [change(seq, "t", "c", image) for seq, image in enumerate(images)])
     timed = with_event_time(changes, ["opened", "closed"], "milliseconds").select("seq", "time_field", "event_ms")
     assert sorted_rows(timed) == [(0, "opened", 1740787200123), (1, "closed", 7), (2, "opened", 0), (3, "none", 0)]
+
+
+def test_a_list_of_records_has_the_time_of_its_first(spark):
+    lists = [[{"window_start_time": "7"}, {"window_start_time": "3"}], [{}, {"window_start_time": "3"}], [], None]
+    rows = frame(spark, "id int, records array<map<string, string>>", list(enumerate(lists)))
+    timed = with_event_time(rows, ["window_start_time"], "milliseconds", image="records")
+    assert sorted_rows(timed.select("id", "event_ms")) == [(0, 7), (1, 0), (2, 0), (3, 0)]

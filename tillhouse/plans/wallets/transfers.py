@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.wide_integers import shift_point, sum_wide_integers
 from tillhouse.sources.changelog import latest_images, of_table
@@ -42,19 +43,21 @@ def payload_word_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_words(read_table(spark, data_dir, "db_changes"))
 
 
-def with_event_time(changes: DataFrame, fields: Sequence[str], unit: str = "seconds") -> DataFrame:
-    """Add ``time_field``, the first of ``fields`` that the new image has, and ``event_ms``, the time in it.
+def with_event_time(rows: DataFrame, fields: Sequence[str], unit: str = "seconds", image: str = "after") -> DataFrame:
+    """Add ``time_field``, the first of ``fields`` that the map ``image`` has, and ``event_ms``, the time in it.
 
-    A missing or unreadable time gives 0, which can never move a watermark ahead. It works on tables and streams.
+    If that column holds a list of maps, its first one gives the time. A missing or unreadable time gives 0, which can
+    never move a watermark ahead. It works on tables and streams.
     """
     if unit not in TIME_UNITS:
         raise ValueError(f"unknown unit {unit!r}; choose from {list(TIME_UNITS)}")
     unit_ms, most_digits = TIME_UNITS[unit]
-    values = {field: F.col("after")[field] for field in fields}
+    entries = F.get(image, 0) if isinstance(rows.schema[image].dataType, ArrayType) else F.col(image)
+    values = {field: entries[field] for field in fields}
     chosen = F.coalesce(*values.values())
     time_field = F.coalesce(*[F.when(value.isNotNull(), field) for field, value in values.items()], F.lit("none"))
     event_ms = F.when(chosen.rlike(rf"^[0-9]{{1,{most_digits}}}\z"), chosen.try_cast("bigint") * unit_ms).otherwise(0)
-    return changes.withColumns({"time_field": time_field, "event_ms": event_ms})
+    return rows.withColumns({"time_field": time_field, "event_ms": event_ms})
 
 
 def event_time_extract(
