@@ -9,7 +9,7 @@ A key that fills the corpus therefore costs one question per block, and no id, s
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import as_binary, from_binary, map_slices
-from tillhouse.llm.vectors import offsets_of
+from tillhouse.llm.vectors import expand, offsets_of
 from tillhouse.llm.words import Words
 from tillhouse.session import materialize
 
@@ -80,17 +80,15 @@ class Blocks:
             shards, columns = questions(*arguments)
             order = np.argsort(shards, kind="stable")
             asked, sizes = np.unique(shards, return_counts=True)
-            packed = {
-                name: as_binary(columns[name].astype(dtype)[order], offsets_of(sizes))
-                for name, dtype in question_types.items()
-            }
+            typed = {name: columns[name].astype(dtype) for name, dtype in question_types.items()}
+            packed = {name: _to_planes(values[order], sizes) for name, values in typed.items()}
             return {"block": np.full(len(asked), block), "shard": asked.astype(np.int64), **packed}
 
         def reply(asked: pa.Table) -> pa.Table:
-            answers = answer(**{name: from_binary(asked[name], dtype) for name, dtype in question_types.items()})
+            answers = answer(**{name: _from_planes(asked[name], dtype) for name, dtype in question_types.items()})
             name, dtype = next(iter(question_types.items()))
             sizes = pc.binary_length(asked[name]).to_numpy() // np.dtype(dtype).itemsize
-            return asked.select(["block", "shard"]).append_column("answer", as_binary(answers, offsets_of(sizes)))
+            return asked.select(["block", "shard"]).append_column("answer", _to_planes(answers, sizes))
 
         schema = ", ".join(["block long", "shard long", *(f"{name} binary" for name in question_types)])
         by_shard = self._map(send, schema, given).groupBy("shard")
@@ -128,8 +126,33 @@ def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
+def _to_planes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each run of values as all their first bytes, then all their second ones, and so on.
+
+    The high bytes of small numbers then form long runs of zeros, which the shuffle's compression all but removes.
+    """
+    width = values.itemsize * math.prod(values.shape[1:])
+    planes = np.empty(len(values) * width, np.uint8)
+    for plane, places in zip(np.frombuffer(values.tobytes(), np.uint8).reshape(-1, width).T, _places(sizes, width)):
+        planes[places] = plane
+    return as_binary(planes, offsets_of(sizes) * width)
+
+
+def _from_planes(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    planes, width = from_binary(column, np.uint8), np.dtype(dtype).itemsize
+    sizes = pc.binary_length(column).to_numpy() // width
+    return np.frombuffer(np.column_stack([planes[places] for places in _places(sizes, width)]).tobytes(), dtype)
+
+
+def _places(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """For each byte of a value, where in the planes that of every value lies."""
+    run, place = expand(sizes)
+    first, stride = offsets_of(sizes)[run] * width + place, sizes[run]
+    return (first + plane * stride for plane in range(width))
+
+
 def _reply(answers: pa.Table, number: int, dtype: np.dtype) -> Reply:
-    by_shard = from_binary(answers.filter(pc.equal(answers["number"], number)).sort_by("shard")["answer"], dtype)
+    by_shard = _from_planes(answers.filter(pc.equal(answers["number"], number)).sort_by("shard")["answer"], dtype)
 
     def in_asked_order(shards: np.ndarray) -> np.ndarray:
         ordered = np.empty_like(by_shard)
