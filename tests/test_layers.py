@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -136,3 +137,14 @@ def test_allowed_delays_reach_their_jobs(spark, only, tmp_path):
             for job in jobs.values():
                 job.query.processAllAvailable()
     assert [row.stt[11:] for row in sorted(jobs["dws/cart_users"].read().collect())] == ["01:00:00", "02:00:00"]
+
+
+def test_two_runs_over_half_the_topics_each_leave_what_one_replay_does(spark, awkward_shop, tmp_path):
+    run = StreamRun(str(tmp_path), f"{tmp_path}/output", f"{tmp_path}/checkpoint", zone=layers.SHOP_ZONE)
+    for half in (0, 1):
+        for name in ("app_log", "db_changes"):
+            messages = pq.read_table(f"{awkward_shop}/{name}.parquet").sort_by("seq")
+            middle = messages.num_rows // 2
+            deliver(tmp_path, name, messages[middle:] if half else messages[:middle])
+        report = stream_warehouse(spark, run, awkward_shop)
+    assert_same_rows(report, layers.warehouse_stream_replay(spark, awkward_shop))

@@ -194,3 +194,14 @@ def test_a_refresh_repairs_flags_and_labels_windows_in_the_shop_s_zone(spark, tm
     assert sorted_rows(spark.read.parquet(f"{tmp_path}/tables/dws/{job}").select("stt", "is_new", "uv_ct")) == [
         ("2025-03-01 23:59:50", "1", 1), ("2025-03-02 00:00:00", "0", 1)
     ]
+
+
+def test_a_record_with_anything_beside_it_is_quarantined_and_archived_as_an_error(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    good = log_line(0, {"common": {"mid": "m"}, "ts": T0})
+    lines = [good, log_line(1, good["line"] + ',"x":1'), log_line(2, '1,"record":' + good["line"])]
+    data_dir = deliver(tmp_path, "app_log", lines)
+    quarantined = catalog.log_quarantine(spark, data_dir).select("seq", "reason")
+    assert sorted_rows(quarantined) == [(1, "malformed"), (2, "malformed")]
+    archived = [row[:2] for row in sorted_rows(catalog.log_day_archive(spark, data_dir))]
+    assert archived == [("day=20250301", 1), ("error_bucket", 2)]
