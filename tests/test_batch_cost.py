@@ -48,7 +48,7 @@ def test_ten_times_the_history_costs_less_than_twice_the_rows(with_other_cases,
 def test_many_recent_keys_and_a_stray_old_one_read_little(spark, tmp_path, key):
     table = KeyedTable(spark, str(tmp_path), ["key"], lookup_by=["key"])
     rows = spark.range(200_000).selectExpr("id", f"IF(id = 77, NULL, {key}) AS key")
-    table.upsert(rows, 0)
+    table.upsert(rows.repartition(8), 0, at_most=spark.range(10**9))
     probe = spark.createDataFrame(rows.where("id IN (5, 77) OR id >= 197000").toArrow())
     spark.sparkContext.setJobGroup(str(tmp_path), "lookup")
     try:

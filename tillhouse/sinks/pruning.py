@@ -13,15 +13,22 @@ from tillhouse.operators.joins import match_keys
 # The write option for tables that are looked up. A page is the least that a scan reads for a key.
 SMALL_PAGES = {"parquet.page.row.count.limit": "100"}
 
+_ONE_FILE_BYTES = 8 * 2**20
 _MOST_LISTED_KEYS = 1000
 _MOST_RANGES = 200
 # Spark hands a longer IN list to Parquet as just its range.
 _VALUES_PER_LIST = 10
 
 
-def in_key_order(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """The rows as files that don't overlap and are sorted, so that a key lies in one page of one file."""
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+def in_key_order(rows: DataFrame, keys: Sequence[Column | str], at_most: DataFrame | None = None) -> DataFrame:
+    """The rows as files that don't overlap and are sorted, so that a key lies in one page of one file.
+
+    Few rows go into one file, which saves sampling and shuffling them. Spark can't estimate the size of a join, so
+    ``at_most`` may name a table that has as many rows or more.
+    """
+    estimate = (rows if at_most is None else at_most)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    placed = rows.coalesce(1) if int(str(estimate)) <= _ONE_FILE_BYTES else rows.repartitionByRange(*keys)
+    return placed.sortWithinPartitions(*keys)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -52,9 +52,14 @@ class KeyedTable:
         self._batches = BatchFolder(spark, path, file_format)
         self._compacted = BatchFolder(spark, f"{path}/_compacted")
 
-    def upsert(self, rows: DataFrame, batch_id: int, still_needed: Column | None = None) -> None:
-        """Apply a batch, once. Without a ``merge`` it must hold each key at most once."""
-        self._store(self._batches, self._merge(rows) if self._merge else rows, batch_id)
+    def upsert(
+        self, rows: DataFrame, batch_id: int, still_needed: Column | None = None, at_most: DataFrame | None = None
+    ) -> None:
+        """Apply a batch, once. Without a ``merge`` it must hold each key at most once.
+
+        The options are those of :meth:`compact` and :func:`in_key_order`.
+        """
+        self._store(self._batches, self._merge(rows) if self._merge else rows, batch_id, at_most)
         self.compact(batch_id, still_needed)
 
     def compact(self, batch_id: int, still_needed: Column | None = None) -> None:
@@ -119,9 +124,9 @@ class KeyedTable:
         """The folders that neither a read nor a retry of the last batch needs; a retention job may remove them."""
         return [folder.path_of(number) for folder, number in self._superseded()]
 
-    def _store(self, folder: BatchFolder, rows: DataFrame, batch_id: int) -> None:
+    def _store(self, folder: BatchFolder, rows: DataFrame, batch_id: int, at_most: DataFrame | None = None) -> None:
         if self._lookup_by:
-            folder.append(in_key_order(rows, self._lookup_by), batch_id, **SMALL_PAGES)
+            folder.append(in_key_order(rows, self._lookup_by, at_most), batch_id, **SMALL_PAGES)
         else:
             folder.append(rows, batch_id)
 

@@ -181,7 +181,7 @@ def stream_star(
                 absent = stored[star.root.name].select(F.col("row_key").alias(key)).join(rows, key, "left_anti")
                 gone = table.lookup(absent, batch_id).where(~F.col(DELETED))
                 rows = with_stored(rows, gone.select(key, F.lit(True).alias(DELETED)))
-            table.upsert(rows, batch_id)
+            table.upsert(rows, batch_id, at_most=inputs[star.root.name])
 
         side_by_side(spark, *[partial(update, table) for table in tables])
 

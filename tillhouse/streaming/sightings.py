@@ -15,8 +15,9 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], first: Column, arriv
     before the shuffle and can choose. A key is new as long as all its rows bear the time of one batch. Given the order
     of ``arrival``, the job stops if a later batch brings an earlier row of a key.
     """
-    batch = F.col("_batch_time")
-    is_overtaken = F.lit(False) if arrival is None else F.min(F.struct(arrival, batch))["_batch_time"] > F.min(batch)
+    batch, is_overtaken = F.col("_batch_time"), F.lit(False)
+    if arrival is not None:
+        is_overtaken = (F.min_by(batch, arrival) > F.min(batch)) & (F.min(arrival) < F.min_by(arrival, batch))
     groups = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
     is_new = unless_overtaken(F.min(batch) == F.max(batch), is_overtaken)
     return groups.agg(first, is_new.alias("_is_new")).where("_is_new").drop("_is_new")
