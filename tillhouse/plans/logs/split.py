@@ -109,9 +109,12 @@ def stream_log_split(spark: SparkSession, run: StreamRun) -> StreamJob:
             dirty = parsed.where("reason IS NOT NULL").select("seq", "arrived_at", "reason", "line")
             records = parsed.where("reason IS NULL").drop("reason")
             firsts.upsert(records.withColumn("since", F.lit(batch_id)), batch_id)
-            before, known = firsts.before_and_after(batch_id)
-            devices = None if before is None else materialize(_reassessed(before, known, run.zone), "devices")
-            since = None if devices is None else devices.agg(F.min("since")).first()[0]
+            known, since = firsts.written(batch_id), None
+            if (before := firsts.lookup(known, batch_id)) is not None:
+                before = materialize(before, "firsts")
+                known = _first_and_since(known.union(before))
+                devices = _reassessed(before, known, run.zone)
+                since = devices.agg(F.min("since")).first()[0]
             claims = materialize(checked_claims(records, known, run.zone), "claims")
             events = events_by_kind(without_claims(records).unionByName(claims))
             writes = [partial(store_events, name, rows) for name, rows in events.items()]
