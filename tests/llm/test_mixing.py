@@ -4,10 +4,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tests.comparing import final_plan
 from tests.llm.corpora import ODD_ROWS, documents, words_of
 from tillhouse.llm.corpus import read_corpus_table
 from tillhouse.llm.cube import flight, landing
 from tillhouse.llm.mixing import apply_mix, cycled_weights, plan_mix, source_mix_report
+from tillhouse.session import materialize
 
 
 def reshared_targets(sizes):
@@ -88,6 +90,13 @@ def test_odd_rows_are_mixed_with_all_their_columns(spark):
     assert [copies[doc_id] for doc_id in (5, 6, 7, 8)] == [80, 0, 2, 2]
 
 
+def test_the_texts_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, [(1, "a"), (2, "b c")])
+    plan = materialize(plan_mix(docs, cycled_weights(docs)), "plan")
+    assert final_plan(apply_mix(docs, plan)).count("Exchange hashpartitioning(") == len([plan, docs])
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, plan_mix(docs, cycled_weights(docs))).collect() == []

@@ -34,7 +34,8 @@ def row_key(docs: DataFrame) -> Column:
     """Equal for repeated rows, and different for rows that merely share a ``doc_id``. It is never null."""
     others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != "text"]
     content = F.xxhash64(F.to_json(F.struct(*others)), "text")
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
+    # With the type that it has once stored, it needs no cast in a join, which would cost the rows a second shuffle.
+    return F.struct("doc_id", content).cast("struct<doc_id: long, content: long>")
 
 
 def fits_broadcast(keys: DataFrame) -> bool:

@@ -108,8 +108,7 @@ def _fly(units: DataFrame, land: bool) -> DataFrame:
         copies = certain + (landing(chances, sizes) if land else chances)
         return block.drop_columns("copies").append_column("copies", pa.array(copies))
 
-    plain = units.withColumn("key", F.col("key").cast("struct<doc_id: long, content: long>"))
-    flown = plain.groupBy("source", "block").applyInArrow(fly_block, plain.schema)
+    flown = units.groupBy("source", "block").applyInArrow(fly_block, units.schema)
     return flown.withColumn("draw", F.xxhash64("draw"))
 
 
