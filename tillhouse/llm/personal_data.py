@@ -23,7 +23,6 @@ LABELERS = ("format", "placeholder", "first_word", "last_word", "denying_word",
 
 _CONTEXT_CHARACTERS = 32
 _PLACEHOLDER = r"(?i)xxxx|example|your_|^(?:[^0-9]*+0){6,}+$"
-_CANDIDATES = "array<struct<start: int, kind: int, end: int, value: string, before: string, after: string>>"
 # Besides the votes, the classifier sees a constant, whether the span is assigned or quoted, and whether it is long.
 _SHAPE_FEATURES = 3
 
@@ -111,45 +110,38 @@ def _candidates(text: Column | str) -> Column:
     """An array of every candidate's ``start``, the number of its ``kind``, its ``end`` and its ``features``."""
 
     def of_all_kinds(whole: Column, has_digit: Column) -> Column:
-        def is_possible(kind: Kind) -> Column:
-            return has_digit if kind.needs is A_DIGIT else reduce(or_, map(whole.contains, kind.needs or [""]))
+        def of_kind(kind: Kind) -> Column:
+            is_possible = has_digit if kind.needs is A_DIGIT else reduce(or_, map(whole.contains, kind.needs or [""]))
+            values = F.when(is_possible, F.regexp_extract_all(whole, F.lit(kind.pattern), 0))
+            return let(values, lambda found: F.when(F.size(found) > 0, F.array(found, F.split(whole, kind.pattern))))
 
-        nothing = F.array().cast(_CANDIDATES)
-        return F.concat(*(F.coalesce(F.when(is_possible(kind), _matches(whole, kind)), nothing) for kind in KINDS))
+        return F.flatten(F.array_compact(F.transform(F.array(*map(of_kind, KINDS)), _located)))
 
-    def with_features(match: Column) -> Column:
-        return match.dropFields("value", "before", "after").withField("features", _features(match))
+    return let(whole_text(text), lambda whole: let(whole.rlike("[0-9]"), lambda digit: of_all_kinds(whole, digit)))
 
-    matches = let(whole_text(text), lambda whole: let(whole.rlike("[0-9]"), lambda digit: of_all_kinds(whole, digit)))
-    return F.transform(matches, with_features)
 
+def _located(pieces: Column, kind: Column) -> Column:
+    """The candidates for a kind's matches and the gaps around them, whose lengths add up to their positions."""
+    values, gaps, reach = pieces[0], pieces[1], F.lit(_CONTEXT_CHARACTERS)
 
-def _matches(text: Column, kind: Kind) -> Column:
-    """A kind's leftmost matches, or null. Their positions are summed from their lengths and those of the gaps."""
+    def candidate(end: Column, at: Column) -> Column:
+        context = F.array(values[at], F.right(gaps[at], reach), F.left(gaps[at + 1], reach))
+        features = let(context, lambda texts: _features(kind, texts[0], texts[1], texts[2]))
+        start = end - F.length(values[at])
+        return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"), features.alias("features"))
 
-    def located(values: Column, gaps: Column) -> Column:
-        def match(end: Column, at: Column) -> Column:
-            reach = F.lit(_CONTEXT_CHARACTERS)
-            context = F.right(gaps[at], reach), F.left(gaps[at + 1], reach)
-            return F.struct(end - F.length(values[at]), F.lit(KINDS.index(kind)), end, values[at], *context)
+    ends = running_sums(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)))
+    return F.transform(ends, candidate)
 
-        ends = running_sums(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)))
-        return F.transform(ends, match).cast(_CANDIDATES)
 
-    def if_any(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split(text, kind.pattern), lambda gaps: located(values, gaps)))
-
-    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), if_any)
-
-
-def _features(match: Column) -> Column:
-    """The votes of the ``LABELERS`` on a match, and then its shape."""
-    value, before, after = match["value"], match["before"], match["after"]
+def _features(number: Column, value: Column, before: Column, after: Column) -> Column:
+    """The votes of the ``LABELERS`` on a match of the kind with that number, and then its shape."""
+    is_of_kind = [number == each for each in range(len(KINDS))]
 
     def by_kind(knowledge: str, test: Callable[..., Column]) -> Column:
         """The test on what the match's kind has under that name; null if it has nothing."""
-        known = [(number, getattr(kind, knowledge)) for number, kind in enumerate(KINDS)]
-        return F.coalesce(*(F.when(match["kind"] == number, test(what)) for number, what in known if what))
+        known = zip(is_of_kind, (getattr(kind, knowledge) for kind in KINDS))
+        return F.coalesce(*(F.when(applies, test(what)) for applies, what in known if what))
 
     def has_word(text: Column, words: str, lead: str = "", trail: str = "") -> Column:
         def test(listed: str) -> Column:
