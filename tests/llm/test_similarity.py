@@ -38,7 +38,11 @@ def test_classes_and_links_are_those_of_brute_force(with_other_cases, threshold,
         spark.conf.set(MAX_BROADCAST_KEYS, max_keys)
         rows = [((place * 37) % 401, text) for place, text in enumerate(families())] + ODD_ROWS + [(None, "alone")]
         found = similarity_classes(documents(spark, rows), ChosenPaths(threshold), stripe_texts=stripe_texts)
-        assert bag(found) == brute_force(rows, threshold)
+        expected = brute_force(rows, threshold)
+        assert bag(found) == expected
+        kept = drop_near_duplicates(documents(spark, rows), ChosenPaths(threshold), stripe_texts=stripe_texts).collect()
+        # Two unrelated texts share the id 907.
+        assert Counter(row.doc_id for row in kept) == Counter([*{class_id for _, class_id, _ in expected}, 907])
 
     with_other_cases(check)
 

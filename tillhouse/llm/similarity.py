@@ -1,22 +1,19 @@
 """The Jaccard self-join of documents on word shingles, and removing the near duplicates that it finds."""
 
-import numpy as np
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_slices
 from tillhouse.llm.chosen_paths import ChosenPaths, min_hash_tokens
-from tillhouse.llm.corpus import fits_broadcast, read_corpus_table, row_key, text_digest, texts_of
-from tillhouse.llm.vectors import distinct, expand, is_first, mix
-from tillhouse.llm.words import Words
+from tillhouse.llm.corpus import read_corpus_table, row_key, text_digest, texts_of
+from tillhouse.llm.tiles import BruteForce, shingles_of
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import attach
 from tillhouse.session import materialize
 
-_STRIPE_BYTES = 2 * 2**20
-_MATRIX_COLUMNS = 2048
-
 
 def similarity_classes(
     docs: DataFrame, search: ChosenPaths = ChosenPaths(), width: int = 5, stripe_texts: int = 512
@@ -33,7 +30,7 @@ def similarity_classes(
     like any other, and a class of only such rows has a null ``class_id``.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"))
-    classes = _classes_of_texts(docs, search, width, stripe_texts)
+    classes = _classes_of_texts(docs, search, width, stripe_texts, BruteForce.all_links)
     return attach(rows, classes, ["digest"]).select("doc_id", "class_id", "n_links")
 
 
@@ -42,27 +39,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each class of :func:`similarity_classes`.
 
-    It is the row with the smallest id, where null comes last. Between rows with the same id, a hash decides.
+    It is the row with the smallest id, where null comes last. Between rows with the same id, a hash decides. Links
+    aren't counted here, so texts that are already known to be connected aren't compared.
     """
-    leaders = _classes_of_texts(docs, search, width, stripe_texts).where("leads_class").select("digest")
+    classes = _classes_of_texts(docs, search, width, stripe_texts, BruteForce.connecting_links)
+    leaders = classes.where("leads_class").select("digest")
     rank = F.struct(F.col("doc_id").isNull(), row_key(docs))
     rows = docs.select(text_digest().alias("digest"), rank.alias("rank"), F.struct("*").alias("row"))
     firsts = rows.groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
     return firsts.join(leaders, "digest").select("row.*")
 
 
-def _classes_of_texts(docs: DataFrame, search: ChosenPaths, width: int, stripe_texts: int) -> DataFrame:
+def _classes_of_texts(
+    docs: DataFrame, search: ChosenPaths, width: int, stripe_texts: int, find_links: Callable[[BruteForce], DataFrame]
+) -> DataFrame:
     """For the ``digest`` of each distinct text, its ``class_id``, ``n_links`` and whether it ``leads_class``."""
     rows = texts_of(docs, digest=text_digest())
     texts = _distinct_texts(rows, width)
     candidates = materialize(texts.drop("tokens", "first_id").join(search.cells(texts), "key"), "candidates")
-    threshold = search.threshold
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, threshold, width)
-
-    tiles = _tiles(rows, candidates, stripe_texts).groupBy("cell", "low", "high")
-    links = materialize(tiles.applyInArrow(compare, "node long, root long, links long"), "links")
+    links = find_links(BruteForce(rows, candidates, search.threshold, width, stripe_texts))
     roots = connected_components(links.select("node", "root")).withColumn("links", F.lit(0))
     linked = links.unionByName(roots).groupBy("node").agg(F.min("root").alias("root"), F.sum("links").alias("links"))
 
@@ -87,7 +82,7 @@ def _distinct_texts(rows: DataFrame, width: int) -> DataFrame:
 
     def embed(batch: pa.RecordBatch) -> dict:
         passed_on = {name: batch[name] for name in ("doc_id", "digest", "bytes")}
-        return passed_on | {"tokens": min_hash_tokens(*_shingles(batch["text"], width))}
+        return passed_on | {"tokens": min_hash_tokens(*shingles_of(batch["text"], width))}
 
     sized = rows.withColumn("bytes", F.octet_length("text"))
     embedded = map_slices(sized, embed, "doc_id long, digest binary, bytes int, tokens binary")
@@ -97,87 +92,6 @@ def _distinct_texts(rows: DataFrame, width: int) -> DataFrame:
     return materialize(texts.withColumns(names), "texts")
 
 
-def _tiles(rows: DataFrame, candidates: DataFrame, stripe_texts: int) -> DataFrame:
-    """Each candidate's text, once for every tile of two stripes, ``low`` and ``high``, that it belongs to."""
-    members = candidates.withColumn("cell", F.explode("cells"))
-    by_size = F.sum(F.least("bytes", F.lit(_STRIPE_BYTES))) / _STRIPE_BYTES
-    stripes = F.ceil(F.greatest(F.count("*") / stripe_texts, by_size))
-    members = attach(members, members.groupBy("cell").agg(stripes.alias("stripes")), ["cell"])
-    if fits_broadcast(candidates):
-        rows = rows.join(F.broadcast(candidates.select("digest")), "digest", "left_semi")
-    members = rows.select("digest", "text").dropDuplicates(["digest"]).join(members, "digest")
-    members = members.selectExpr("*", "pmod(key, stripes) AS stripe", "explode(sequence(0, stripes - 1)) AS other")
-    tile = ("cell", "least(stripe, other) AS low", "greatest(stripe, other) AS high")
-    earlier_cells = "filter(cells, earlier -> earlier < cell) AS earlier_cells"
-    return members.selectExpr(*tile, "stripe", "node", "copies", "text", earlier_cells)
-
-
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle's text and hash, in the order of the texts. A text too short for a shingle is one."""
-    words = Words(texts)
-    first_words, hashes = words.windows(width)
-    owner, short = words.owner[first_words], np.flatnonzero(words.counts < width)
-    if len(short) == 0:
-        return owner, hashes
-    text, place = expand(words.counts[short])
-    word = words.firsts[short][text] + place
-    wholes = np.zeros(len(short), np.uint64)
-    np.add.at(wholes, text, mix(words.span_hashes(words.starts[word], words.ends[word]) + place.view(np.uint64)))
-    gaps = np.searchsorted(owner, short)
-    return np.insert(owner, gaps, short), np.insert(hashes, gaps, mix(wholes))
-
-
-def _compare(tile: pa.Table, threshold: float, width: int) -> pa.Table:
-    """For each text with links in this tile, how many rows they lead to, and the smallest node that they connect.
-
-    A pair that meets in several cells counts in the smallest only.
-    """
-    tile = tile.sort_by("node").combine_chunks().to_batches()[0]
-    shared = _overlaps(*_shingles(tile["text"], width), tile.num_rows)
-    sizes = shared.diagonal()
-    is_link = shared / (sizes[:, None] + sizes - shared) >= threshold
-    np.fill_diagonal(is_link, False)
-    if tile["low"][0] != tile["high"][0]:
-        stripe = tile["stripe"].to_numpy()
-        is_link &= stripe[:, None] != stripe
-    nodes = tile["node"].to_numpy()
-    roots = nodes[_smallest_connected(is_link)]
-    earlier = tile["earlier_cells"]
-    if len(earlier.flatten()) and is_link.any():
-        owner = expand(earlier.value_lengths().to_numpy())[0]
-        is_link &= _overlaps(owner, earlier.flatten().to_numpy(), tile.num_rows) == 0
-    links = is_link @ tile["copies"].to_numpy()
-    return pa.table({"node": nodes[links > 0], "root": roots[links > 0], "links": links[links > 0]})
-
-
-def _overlaps(owner: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """How many distinct values each two of ``count`` sets share, as products of 0/1 matrices of bounded size."""
-    column = distinct(values)[1]
-    is_new = is_first(distinct(column * count + owner)[1])
-    owner, column = owner[is_new], column[is_new]
-    sizes = np.bincount(owner, minlength=count)
-    is_shared = np.bincount(column) > 1
-    owner, column = owner[is_shared[column]], (np.cumsum(is_shared) - 1)[column[is_shared[column]]]
-    overlaps, columns = np.zeros((count, count)), is_shared.sum()
-    for start in range(0, columns, _MATRIX_COLUMNS):
-        inside = (column >= start) & (column < start + _MATRIX_COLUMNS)
-        holds = np.zeros((count, min(_MATRIX_COLUMNS, columns - start)), np.float32)
-        holds[owner[inside], column[inside] - start] = 1
-        overlaps += holds @ holds.T
-    np.fill_diagonal(overlaps, sizes)
-    return overlaps
-
-
-def _smallest_connected(is_link: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row of its component."""
-    labels = np.arange(len(is_link))
-    while True:
-        lowered = np.where(is_link, labels, labels[:, None]).min(axis=1)
-        if (lowered == labels).all():
-            return labels
-        labels = lowered[lowered]
-
-
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and how many documents are directly similar to it."""
     return similarity_classes(read_corpus_table(spark, data_dir))
