@@ -93,4 +93,5 @@ class IntervalJoin:
             "_other_part", F.explode(F.sequence(F.lit(0), parts[other] - 1))
         )
         cell = places["left"].cast("bigint") * parts["right"] + places["right"]
-        return repeated.select(*rows.columns, cell.alias(f"_{side}_cell"))
+        # A stream's state only accepts the cell if it is declared non-null, as it is while no key is cut.
+        return repeated.select(*rows.columns, F.coalesce(cell, F.lit(0)).alias(f"_{side}_cell"))
