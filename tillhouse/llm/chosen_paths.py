@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import as_binary, from_binary
+from tillhouse.llm.corpus import fits_broadcast
 from tillhouse.llm.vectors import expand, mix, permutations
 from tillhouse.operators.joins import attach
 from tillhouse.session import materialize
@@ -87,6 +88,8 @@ class ChosenPaths:
             unfinished = outcome.where("size(paths) > 0").drop("cells")
             if unfinished.isEmpty():
                 break
+            if fits_broadcast(unfinished):
+                sets = sets.join(F.broadcast(unfinished.select("key")), "key", "left_semi")
             pending = sets.join(unfinished, "key")
         return reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set("cell").alias("cells"))
 
