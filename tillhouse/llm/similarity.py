@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import map_slices
 from tillhouse.llm.chosen_paths import ChosenPaths, min_hash_tokens
 from tillhouse.llm.corpus import read_corpus_table, row_key, text_digest, texts_of
-from tillhouse.llm.tiles import BruteForce, shingles_of
+from tillhouse.llm.tiles import BruteForce
+from tillhouse.llm.words import shingles_of
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import attach
 from tillhouse.session import materialize
@@ -22,8 +23,9 @@ def similarity_classes(
 
     Two rows are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``search.threshold`` or
     more. A class is what links connect, and is named by its smallest id. Links are verified exactly, and counted where
-    they are found without ever being listed. Exact copies take part as one text. A cell of more than ``stripe_texts``
-    candidates is cut into stripes, and each task compares two of them.
+    they are found without ever being listed. Exact copies take part as one text. In a cell of over ``stripe_texts``
+    candidates, those close to the common core are proven to be linked without comparing them with each other. The rest
+    is cut into stripes, and each task compares two stripes.
 
     A text of fewer than ``width`` words is a single shingle, so all texts without words are copies of each other.
     Repeated rows are linked to each other, and rows that share only an id are unrelated. A row without id is linked

@@ -1,6 +1,6 @@
 """Comparing the texts of each candidate cell exactly, in tiles of bounded size and without ever listing pairs.
 
-A cell that is too large for one task is cut into stripes, and a tile holds one stripe or two. Members of one ``family``
+A cell that is too large for one task is cut into stripes, and a tile holds one stripe or two. Members of one family
 are known not to need comparing with each other, so the stripes of a cell's largest family share no tile.
 """
 
@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.cliques import find_cliques, links_within
 from tillhouse.llm.corpus import fits_broadcast
-from tillhouse.llm.vectors import distinct, expand, is_first, mix
-from tillhouse.llm.words import Words
+from tillhouse.llm.vectors import distinct, expand, is_first
+from tillhouse.llm.words import shingles_of
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import attach
 from tillhouse.session import materialize
@@ -28,33 +29,53 @@ class BruteForce:
     """
 
     def __init__(self, rows: DataFrame, candidates: DataFrame, threshold: float, width: int, stripe_texts: int):
-        if fits_broadcast(candidates):
-            rows = rows.join(F.broadcast(candidates.select("digest")), "digest", "left_semi")
-        self._texts = rows.select("digest", "text").dropDuplicates(["digest"])
+        self._rows, self._texts = rows, _texts_for(rows, candidates)
         load = F.expr(f"greatest({_STRIPE_BYTES // stripe_texts}, least(bytes, {_STRIPE_BYTES})) AS load")
         self._members = candidates.select("*", load, F.explode("cells").alias("cell"))
         self._threshold, self._width = threshold, width
 
     def all_links(self) -> DataFrame:
-        """Every link, counted once: in the smallest cell that its two texts share."""
-        members = self._members.withColumn("earlier_cells", F.filter("cells", lambda other: other < F.col("cell")))
-        return self._links_in(_across_families(members.withColumn("family", F.array_min("earlier_cells"))))
+        """Every link, counted once: in the clique of its two texts, or else in the smallest cell that they share."""
+        cliques, clique = self._cliques(), F.col("clique")
+        earlier = F.filter("cells", lambda other: other < F.col("cell"))
+        members = self._members.join(cliques.drop("copies"), "node", "left").withColumns(
+            {
+                "counted_in": F.array_compact(F.array_append(earlier, clique)),
+                "families": F.array_compact(F.array(F.array_min(earlier), clique)),
+            }
+        )
+        return self._links_in(_across_families(members)).union(links_within(cliques))
 
     def connecting_links(self) -> DataFrame:
         """Enough links to connect what all of them would, at a cost that is linear in a crowd of near copies.
 
         Each stripe is first compared only with itself and the cell's leader. What that connects is one family.
         """
-        members = self._members.withColumn("earlier_cells", F.array().cast("array<long>"))
-        sizes = members.groupBy("cell").agg(F.ceil(F.sum("load") / _STRIPE_BYTES).alias("cut_into"))
-        members = attach(members, sizes, ["cell"])
+        members = attach(self._members, self._cell_sizes(), ["cell"])
+        members = members.withColumn("counted_in", F.array().cast("array<long>"))
         stripe = "explode(IF(key = cell, sequence(0, cut_into - 1), array(pmod(key, cut_into)))) AS stripe"
         links = self._links_in(members.selectExpr("*", stripe).selectExpr("*", "stripe AS low", "stripe AS high"))
         crowded = materialize(members.where("cut_into > 1"), "crowded")
         if crowded.isEmpty():
             return links
         related = crowded.join(connected_components(links.select("node", "root")), "node", "left")
-        return links.union(self._links_in(_across_families(related.withColumn("family", F.coalesce("root", "node")))))
+        related = related.withColumn("families", F.array(F.coalesce("root", "node")))
+        return links.union(self._links_in(_across_families(related)))
+
+    def _cell_sizes(self) -> DataFrame:
+        load = F.sum("load")
+        return self._members.groupBy("cell").agg(load.alias("size"), F.ceil(load / _STRIPE_BYTES).alias("cut_into"))
+
+    def _cliques(self) -> DataFrame:
+        """The cliques of the cells that are too large for one task. A text is tried in the largest of its cells."""
+        crowded = attach(self._members, self._cell_sizes().where("cut_into > 1"), ["cell"])
+        homes = crowded.groupBy("node", "key", "digest", "copies").agg(F.expr("max((size, cell, cut_into)) AS home"))
+        homes = homes.selectExpr("node", "digest", "copies", "home.*", "pmod(key, home.cut_into) AS stripe")
+        homes = materialize(homes, "crowded")
+        if homes.isEmpty():
+            return homes.selectExpr("node", "copies", "cell AS clique")
+        crowds = materialize(_texts_for(self._rows, homes).join(homes, "digest").drop("digest"), "crowds")
+        return materialize(find_cliques(crowds, self._threshold, self._width), "cliques")
 
     def _links_in(self, tiles: DataFrame) -> DataFrame:
         threshold, width = self._threshold, self._width
@@ -62,49 +83,44 @@ class BruteForce:
         def compare(tile: pa.Table) -> pa.Table:
             return _compare(tile, threshold, width)
 
-        placed = tiles.select("cell", "low", "high", "stripe", "node", "copies", "earlier_cells", "digest")
+        placed = tiles.select("cell", "low", "high", "stripe", "node", "copies", "counted_in", "digest")
         by_tile = self._texts.join(placed, "digest").drop("digest").groupBy("cell", "low", "high")
         return materialize(by_tile.applyInArrow(compare, "node long, root long, links long"), "links")
 
 
+def _texts_for(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One ``text`` for each ``digest``: at least for those of the stored table ``wanted``."""
+    if fits_broadcast(wanted):
+        rows = rows.join(F.broadcast(wanted.select("digest")), "digest", "left_semi")
+    return rows.select("digest", "text").dropDuplicates(["digest"])
+
+
 def _across_families(members: DataFrame) -> DataFrame:
     """Each member with its ``stripe``, once for every tile of two stripes, ``low`` and ``high``, that it belongs to."""
-    families = members.groupBy("cell", "family").agg(F.sum("load").alias("load"))
+    # Families may overlap. The null one stands for the whole cell.
+    loads = members.selectExpr("cell", "load", "explode(array_append(families, CAST(NULL AS LONG))) AS family")
+    families = loads.groupBy("cell", "family").agg(F.sum("load").alias("load"))
     largest = F.expr("max(IF(family IS NULL, NULL, struct(load, family))) AS main")
-    cells = families.groupBy("cell").agg(F.sum("load").alias("total"), largest).where("NOT main.load <=> total")
+    cells = families.groupBy("cell").agg(F.max("load").alias("total"), largest).where("NOT main.load <=> total")
     cells = cells.withColumn("main", F.when(F.col("total") > _STRIPE_BYTES, F.col("main"))).selectExpr(
         "cell",
         "main.family AS main_family",
         f"ceil(coalesce(main.load, 0) / {_STRIPE_BYTES}) AS main_stripes",
         f"ceil((total - coalesce(main.load, 0)) / {_STRIPE_BYTES}) AS stripes",
     )
-    placed = attach(members, cells, ["cell"]).selectExpr(
+    placed = attach(members, cells, ["cell"]).withColumn("in_main", F.expr("array_contains(families, main_family)"))
+    placed = placed.selectExpr(
         "*",
-        "IF(family = main_family, stripes + pmod(key, main_stripes), pmod(key, stripes)) AS stripe",
-        "explode(sequence(0, stripes + IF(family = main_family, 0, main_stripes) - 1)) AS other",
+        "IF(in_main, stripes + pmod(key, main_stripes), pmod(key, stripes)) AS stripe",
+        "explode(sequence(0, stripes + IF(in_main, 0, main_stripes) - 1)) AS other",
     )
     return placed.selectExpr("*", "least(stripe, other) AS low", "greatest(stripe, other) AS high")
 
 
-def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle's text and hash, in the order of the texts. A text too short for a shingle is one."""
-    words = Words(texts)
-    first_words, hashes = words.windows(width)
-    owner, short = words.owner[first_words], np.flatnonzero(words.counts < width)
-    if len(short) == 0:
-        return owner, hashes
-    text, place = expand(words.counts[short])
-    word = words.firsts[short][text] + place
-    wholes = np.zeros(len(short), np.uint64)
-    np.add.at(wholes, text, mix(words.span_hashes(words.starts[word], words.ends[word]) + place.view(np.uint64)))
-    gaps = np.searchsorted(owner, short)
-    return np.insert(owner, gaps, short), np.insert(hashes, gaps, mix(wholes))
-
-
 def _compare(tile: pa.Table, threshold: float, width: int) -> pa.Table:
     """For each text with links in this tile, how many rows they lead to, and the smallest node that they connect.
 
-    A pair that meets in several cells counts in the smallest only.
+    A pair doesn't count here if its texts share a clique or a smaller cell, which they list as ``counted_in``.
     """
     tile = tile.sort_by("node").combine_chunks().to_batches()[0]
     shared = _overlaps(*shingles_of(tile["text"], width), tile.num_rows)
@@ -116,10 +132,10 @@ def _compare(tile: pa.Table, threshold: float, width: int) -> pa.Table:
         is_link &= stripe[:, None] != stripe
     nodes = tile["node"].to_numpy()
     roots = nodes[_smallest_connected(is_link)]
-    earlier = tile["earlier_cells"]
-    if len(earlier.flatten()) and is_link.any():
-        owner = expand(earlier.value_lengths().to_numpy())[0]
-        is_link &= _overlaps(owner, earlier.flatten().to_numpy(), tile.num_rows) == 0
+    elsewhere = tile["counted_in"]
+    if len(elsewhere.flatten()) and is_link.any():
+        owner = expand(elsewhere.value_lengths().to_numpy())[0]
+        is_link &= _overlaps(owner, elsewhere.flatten().to_numpy(), tile.num_rows) == 0
     links = is_link @ tile["copies"].to_numpy()
     return pa.table({"node": nodes[links > 0], "root": roots[links > 0], "links": links[links > 0]})
 
