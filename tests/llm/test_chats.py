@@ -11,6 +11,7 @@ from tests.llm.corpora import with_clashing_columns
 from tillhouse.llm.chat_template import masked_texts, read_turns, render
 from tillhouse.llm.chats import format_reply_trees, format_transcripts
 from tillhouse.llm.corpus import read_corpus_table
+from tillhouse.operators.sequences import MIN_BLOCK_ROWS
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -50,8 +51,10 @@ def test_any_turns_are_read_back_exactly(spark):
 
 
 @pytest.mark.parametrize("branches", [2, None])
-def test_the_chosen_paths_are_those_of_a_plain_walk(with_other_cases, branches):
-    def check(spark, branches):
+@pytest.mark.parametrize("tree_rows", [15, 10_000], ids=["large trees", "small trees"])
+def test_the_chosen_paths_are_those_of_a_plain_walk(with_other_cases, branches, tree_rows):
+    def check(spark, branches, tree_rows):
+        spark.conf.set(MIN_BLOCK_ROWS, tree_rows)
         chance, rows, expected = random.Random(9), [], {}
         for conv_id, size in enumerate((1, 2, 3, 9, 20, 40)):
             parents = [None] + [chance.randrange(max(0, node - 3), node) for node in range(1, size)]
@@ -71,7 +74,9 @@ def test_the_chosen_paths_are_those_of_a_plain_walk(with_other_cases, branches):
     with_other_cases(check)
 
 
-def test_orphans_are_roots_and_cycles_have_no_path(spark):
+@pytest.mark.parametrize("tree_rows", ["1", "100"], ids=["large trees", "small trees"])
+def test_orphans_are_roots_and_cycles_have_no_path(spark, configure, tree_rows):
+    configure({MIN_BLOCK_ROWS: tree_rows})
     links = [(1, 1, 99), (1, 2, 1), (1, 2, 1), (2, 1, 2), (2, 2, 1), (2, 3, 1), (3, 1, 1), (None, 1, None)]
     rows = [(*link, None, "user", str(link[1])) for link in [*links, (None, None, 1)]]
     formatted = format_reply_trees(spark.createDataFrame(rows, MESSAGES), None)
@@ -89,10 +94,12 @@ def test_every_row_of_a_transcript_is_a_turn(spark):
     assert format_transcripts(spark.createDataFrame([], TURNS)).collect() == []
 
 
-def test_the_sample_conversations_are_formatted_without_python(spark, shop):
+def test_the_sample_conversations_are_formatted_with_one_shuffle_and_no_python(spark, shop):
     turns, expected = read_corpus_table(spark, shop, "conversations"), {}
     for row in sorted(turns.collect()):
         expected.setdefault((row.conv_id, 1), []).append(row.text)
     formatted = format_transcripts(turns)
     assert texts_by_branch(formatted) == expected
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(formatted))
+    plan = final_plan(formatted)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)

@@ -1,5 +1,6 @@
 """Turning trees of replies into formatted conversations, with joins and built-in functions only."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.chat_template import render
 from tillhouse.llm.corpus import whole_text
+from tillhouse.operators.joins import match_keys
+from tillhouse.operators.sequences import min_block_rows, most_blocks
 from tillhouse.session import materialize
 
 
@@ -66,16 +69,41 @@ def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     """For each path, its ``conv_id``, ``branch`` and ``score``, its formatted ``text`` and its ``loss_mask``.
 
     A null role or text is empty. Several rows of one message are as many turns, in the order of role and text.
+
+    The texts of an ordinary tree are shuffled once, to the task that places and gathers them. Those of a tree that is
+    too large for one task meet their paths by message, and only the chosen ones go on to be gathered by path.
     """
-    contents = messages.select(
-        _node("message_id").alias("node"), whole_text("role").alias("role"), whole_text().alias("text")
-    )
-    turns = paths.withColumn("node", _node("message_id")).join(contents, "node")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "role", "text")))
-    conversations = turns.groupBy("conv_id", "branch", "score").agg(in_order.alias("turns"))
+    contents = messages.select("conv_id", "message_id", whole_text("role").alias("role"), whole_text().alias("text"))
+    places = materialize(paths.selectExpr("conv_id", "message_id", "(branch, score, position) AS place"), "places")
+    large = F.broadcast(_large_trees(contents.select("conv_id").union(places.select("conv_id"))))
+
+    def gathered(place_turns: Callable[[DataFrame, DataFrame], DataFrame], trees: str) -> DataFrame:
+        turns = place_turns(*(match_keys(rows, large, ["conv_id"], trees) for rows in (places, contents)))
+        in_order = F.sort_array(F.collect_list(F.struct("place.position", "role", "text")))
+        return turns.groupBy("conv_id", "place.branch", "place.score").agg(in_order.alias("turns"))
+
+    conversations = gathered(_place_by_tree, "left_anti").union(gathered(_place_by_message, "left_semi"))
     return conversations.select("conv_id", "branch", "score", F.inline(F.array(render(F.col("turns")))))
 
 
+def _large_trees(rows: DataFrame) -> DataFrame:
+    """The ``conv_id`` of the trees with more than a block's share of the rows, so there are fewer than blocks."""
+    spark = rows.sparkSession
+    most_rows = max(min_block_rows(spark), rows.count() / most_blocks(spark))
+    return materialize(rows.groupBy("conv_id").count().where(F.col("count") > most_rows).drop("count"), "large-trees")
+
+
+def _place_by_tree(places: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each text with each of its places, partitioned by tree. A join would insist on partitioning by both ids."""
+    both = contents.unionByName(places, allowMissingColumns=True).repartition("conv_id")
+    met = both.withColumn("places", F.collect_list("place").over(Window.partitionBy("conv_id", "message_id")))
+    return met.where("text IS NOT NULL").withColumn("place", F.explode("places"))
+
+
+def _place_by_message(places: DataFrame, contents: DataFrame) -> DataFrame:
+    return match_keys(places, contents, ["conv_id", "message_id"])
+
+
 def _node(message_id: str) -> Column:
     """A message's key. As a struct, it matches in joins even where a part is null."""
     return F.struct("conv_id", F.col(message_id).alias("message_id"))
