@@ -186,6 +186,19 @@ def test_days_turn_at_midnight_in_the_shop_s_zone_also_across_daylight_saving(sp
         assert [row[0] for row in sorted_rows(report)] == ["2025-02-28", "2025-03-01", "2025-03-10", "2025-03-11"]
 
 
+def test_audits_and_profiles_count_the_days_of_the_shop_s_zone(spark, tmp_path):
+    around_midnight = list(enumerate((16 * HOUR - 1, 16 * HOUR)))
+    deliver(tmp_path, "db_changes", [change(n, "user_info", "c", {"id": "7"}, at=at) for n, at in around_midnight])
+    data_dir = deliver(tmp_path, "page_log", [view(n, at=at, uid="7") for n, at in around_midnight])
+    assert sorted_rows(catalog.partition_gap_report(spark, data_dir, zone="+08:00")) == [
+        ("user_info", 20250301, 1, False), ("user_info", 20250302, 1, False)
+    ]
+    audit = catalog.late_row_audit(spark, data_dir, zone="+08:00")
+    assert {row.cur_date for row in audit.collect()} == {"2025-03-01", "2025-03-02"}
+    for profile in (catalog.user_wide_profile, catalog.user_behaviour_segments):
+        assert profile(spark, data_dir, zone="+08:00").first().active_days == 2
+
+
 def test_a_refresh_repairs_flags_and_labels_windows_in_the_shop_s_zone(spark, tmp_path):
     claims = [{"common": {"mid": "m", "is_new": "1"}, "ts": T0 + 16 * HOUR + step} for step in (-1, 0)]
     data_dir, job = deliver(tmp_path, "app_log", list(map(log_line, (1, 2), claims))), "traffic_page_view_window"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import digest
-from tillhouse.functions.times import day_digits, epoch_day
+from tillhouse.functions.times import UTC_ZONE, day_digits, epoch_day
 from tillhouse.operators.sequences import KeyOrder
 from tillhouse.session import materialize
 from tillhouse.sources.changelog import CHANGE_ORDER, changed_row, row_changes, source_table
@@ -42,9 +42,9 @@ def changelog_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity_report(read_table(spark, data_dir, "db_changes"))
 
 
-def daily_coverage(changes: DataFrame) -> DataFrame:
+def daily_coverage(changes: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Each source table's message count for every day from the log's first to its last, 0 where it has none."""
-    counts = changes.groupBy(source_table().alias("source_table"), epoch_day("ts_ms").alias("day")).count()
+    counts = changes.groupBy(source_table().alias("source_table"), epoch_day("ts_ms", zone).alias("day")).count()
     counts = materialize(counts, "counts")
     days = counts.selectExpr("sequence(min(day), max(day))").scalar()
     tables = counts.select("source_table").dropna().distinct().withColumn("days", days)
@@ -55,6 +55,6 @@ def daily_coverage(changes: DataFrame) -> DataFrame:
     )
 
 
-def partition_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_gap_report(spark: SparkSession, data_dir: str, zone: str = UTC_ZONE) -> DataFrame:
     """Every day of the change log for each source table, showing the days without data."""
-    return daily_coverage(read_table(spark, data_dir, "db_changes"))
+    return daily_coverage(read_table(spark, data_dir, "db_changes"), zone)

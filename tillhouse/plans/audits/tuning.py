@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import hash_bucket
-from tillhouse.functions.times import day_text, epoch_day, window_start
+from tillhouse.functions.times import UTC_ZONE, day_text, epoch_day, window_start
 from tillhouse.operators.sequences import KeyOrder
 from tillhouse.sources.tables import read_table
 
@@ -15,14 +15,14 @@ from tillhouse.sources.tables import read_table
 PINNED_DEVICES = MappingProxyType({"mid_0": "9001"})
 
 
-def lateness(rows: DataFrame, delays_ms: Sequence[int], window_ms: int) -> DataFrame:
+def lateness(rows: DataFrame, delays_ms: Sequence[int], window_ms: int, zone: str = UTC_ZONE) -> DataFrame:
     """Per delay and day, the rows that a watermark moved by every earlier arrival would find behind, or would drop.
 
     The high mark is a running maximum over the whole topic, which is computed in blocks, not in one task.
     """
     times = rows.select("seq", "ts")
     marked = KeyOrder(times, [], ["seq"]).running(times, maxima={"high_mark": F.col("ts")}, inclusive=False)
-    trials = marked.withColumns({"day": epoch_day("ts"), "window_end": window_start("ts", window_ms) + window_ms})
+    trials = marked.withColumns({"day": epoch_day("ts", zone), "window_end": window_start("ts", window_ms) + window_ms})
     counts = trials.withColumn("delay_ms", F.explode(F.lit(sorted(set(delays_ms))))).groupBy("delay_ms", "day").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(ts < high_mark - delay_ms) AS behind_count"),
@@ -32,10 +32,14 @@ def lateness(rows: DataFrame, delays_ms: Sequence[int], window_ms: int) -> DataF
 
 
 def late_row_audit(
-    spark: SparkSession, data_dir: str, delays_ms: Sequence[int] = (0, 1000, 3000), window_ms: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    delays_ms: Sequence[int] = (0, 1000, 3000),
+    window_ms: int = 10_000,
+    zone: str = UTC_ZONE,
 ) -> DataFrame:
     """How many page views each allowed delay would lose."""
-    return lateness(read_table(spark, data_dir, "page_log"), delays_ms, window_ms)
+    return lateness(read_table(spark, data_dir, "page_log"), delays_ms, window_ms, zone)
 
 
 def bucket_loads(rows: DataFrame, key: str, buckets: int, pinned: Mapping[str, str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import TOTAL, amount, total
 from tillhouse.functions.people import age_on, birth_date, decade, zodiac_sign
-from tillhouse.functions.times import day_date, epoch_day, second_text, window_start
+from tillhouse.functions.times import UTC_ZONE, day_date, epoch_day, second_text, window_start
 from tillhouse.operators.intervals import IntervalJoin
 from tillhouse.operators.picks import latest
 from tillhouse.plans.profiles.browsing import COMBINATION, LISTED, NOT_GIVEN, sightings, user_views
@@ -166,7 +166,7 @@ def _current_users(changes: DataFrame, day: date) -> DataFrame:
     return users.select("uid", "user_level", "gender", age_on(birth_date("birthday"), day).alias("age"))
 
 
-def wide_profiles(changes: DataFrame, pages: DataFrame, day: date) -> DataFrame:
+def wide_profiles(changes: DataFrame, pages: DataFrame, day: date, zone: str = UTC_ZONE) -> DataFrame:
     """One row per current user. Every source is first reduced to a row per user, so the joins share a partitioning."""
     extracts = [
         Extract("measures", "user_info_sup_msg", ("uid", "height", "weight")),
@@ -177,7 +177,7 @@ def wide_profiles(changes: DataFrame, pages: DataFrame, day: date) -> DataFrame:
     bought = orders.where(f"order_status IS DISTINCT FROM '{ORDER_CANCELLED}'").groupBy(F.col("user_id").alias("uid"))
     buying = bought.agg(F.count("*").alias("order_count"), total(amount("total_amount")).alias("order_amount"))
 
-    views = pages.select("common.uid", epoch_day("ts").alias("day"), "page.item", "page.item_type")
+    views = pages.select("common.uid", epoch_day("ts", zone).alias("day"), "page.item", "page.item_type")
     browsing = views.groupBy("uid").agg(F.expr("count(*) AS pv"), F.expr("count(DISTINCT day) AS active_days"))
     terms = views.where("item_type = 'keyword' AND item IS NOT NULL").groupBy("uid", "item").count()
     searching = terms.groupBy("uid").agg(F.expr("min(struct(-count, item)).item AS top_term"))
@@ -191,6 +191,6 @@ def wide_profiles(changes: DataFrame, pages: DataFrame, day: date) -> DataFrame:
     )
 
 
-def user_wide_profile(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
+def user_wide_profile(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY, zone: str = UTC_ZONE) -> DataFrame:
     """Each current user's master data, body measures, buying and browsing in one row."""
-    return wide_profiles(read_table(spark, data_dir, "db_changes"), read_table(spark, data_dir, "page_log"), day)
+    return wide_profiles(read_table(spark, data_dir, "db_changes"), read_table(spark, data_dir, "page_log"), day, zone)

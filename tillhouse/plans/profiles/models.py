@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.people import AGE_BANDS, age_band, age_on, birth_date
 from tillhouse.functions.text import HAN, keywords
-from tillhouse.functions.times import epoch_day
+from tillhouse.functions.times import UTC_ZONE, epoch_day
 from tillhouse.operators.bayes import classify
 from tillhouse.plans.dimensions.products import top_categories
 from tillhouse.plans.profiles.labels import REPORTING_DAY
@@ -90,14 +90,14 @@ def comment_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_ratings(latest_images(changes, "comment_info", "appraise", "comment_txt"))
 
 
-def behaviour_segments(pages: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
+def behaviour_segments(pages: DataFrame, segments: int = 6, seed: int = 1, zone: str = UTC_ZONE) -> DataFrame:
     """Each user's activity counts and k-means ``segment``, on the logarithms of the counts.
 
     Most users share their counts with many others, so k-means runs over the distinct points, weighted by their users.
     """
     users = pages.where("common.uid <> ''").groupBy("common.uid").agg(
         F.count("*").alias("pv"),
-        F.count_distinct(epoch_day("ts")).alias("active_days"),
+        F.count_distinct(epoch_day("ts", zone)).alias("active_days"),
         F.expr("count_if(page.item_type = 'keyword') AS searches"),
         F.expr("count_if(page.page_id = 'good_detail') AS detail_views"),
         F.expr("count_if(page.page_id = 'payment') AS payment_views"),
@@ -111,6 +111,6 @@ def behaviour_segments(pages: DataFrame, segments: int = 6, seed: int = 1) -> Da
     return k_means.fit(points).transform(users.withColumn("features", point)).drop("features")
 
 
-def user_behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> DataFrame:
+def user_behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 6, zone: str = UTC_ZONE) -> DataFrame:
     """Up to six user segments learned from browsing activity."""
-    return behaviour_segments(read_table(spark, data_dir, "page_log"), segments)
+    return behaviour_segments(read_table(spark, data_dir, "page_log"), segments, zone=zone)
