@@ -56,12 +56,10 @@ def best_paths(links: DataFrame, branches: int | None = 1) -> DataFrame:
     leaves = rooted.join(nodes.selectExpr("above AS node").distinct(), "node", "left_anti")
     leaves = leaves.select("node", "steps", F.try_divide("total", "scored").alias("score"))
     ranking = Window.partitionBy("node.conv_id").orderBy(F.desc_nulls_last("score"), F.desc("steps"), "node.message_id")
-    paths = leaves.withColumns({"branch": F.row_number().over(ranking), "position": F.col("steps") - 1})
+    chosen = leaves.select(F.row_number().over(ranking).alias("branch"), "score", "node", F.expr("steps - 1 position"))
     if branches is not None:
-        paths = paths.where(F.col("branch") <= branches)
-    for power, jump in reversed(list(enumerate(jumps))):
-        stops = f"stack(2, node, position, above, position - {2**power}) AS (node, position)"
-        paths = paths.join(jump, "node", "left").selectExpr("branch", "score", stops).where("position >= 0")
+        chosen = chosen.where(F.col("branch") <= branches)
+    paths = _spell_out(materialize(chosen, "leaves"), jumps)
     return paths.select("node.conv_id", "branch", "score", "position", "node.message_id")
 
 
@@ -75,14 +73,16 @@ def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     """
     contents = messages.select("conv_id", "message_id", whole_text("role").alias("role"), whole_text().alias("text"))
     places = materialize(paths.selectExpr("conv_id", "message_id", "(branch, score, position) AS place"), "places")
-    large = F.broadcast(_large_trees(contents.select("conv_id").union(places.select("conv_id"))))
+    large = _large_trees(contents.select("conv_id").union(places.select("conv_id")))
 
-    def gathered(place_turns: Callable[[DataFrame, DataFrame], DataFrame], trees: str) -> DataFrame:
-        turns = place_turns(*(match_keys(rows, large, ["conv_id"], trees) for rows in (places, contents)))
-        in_order = F.sort_array(F.collect_list(F.struct("place.position", "role", "text")))
-        return turns.groupBy("conv_id", "place.branch", "place.score").agg(in_order.alias("turns"))
+    def of_trees(how: str) -> list[DataFrame]:
+        return [match_keys(rows, F.broadcast(large), ["conv_id"], how) for rows in (places, contents)]
 
-    conversations = gathered(_place_by_tree, "left_anti").union(gathered(_place_by_message, "left_semi"))
+    if large.isEmpty():
+        conversations = _gather(_place_by_tree(places, contents))
+    else:
+        by_message = match_keys(*of_trees("left_semi"), ["conv_id", "message_id"])
+        conversations = _gather(_place_by_tree(*of_trees("left_anti"))).union(_gather(by_message))
     return conversations.select("conv_id", "branch", "score", F.inline(F.array(render(F.col("turns")))))
 
 
@@ -100,8 +100,22 @@ def _place_by_tree(places: DataFrame, contents: DataFrame) -> DataFrame:
     return met.where("text IS NOT NULL").withColumn("place", F.explode("places"))
 
 
-def _place_by_message(places: DataFrame, contents: DataFrame) -> DataFrame:
-    return match_keys(places, contents, ["conv_id", "message_id"])
+def _gather(turns: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("place.position", "role", "text")))
+    return turns.groupBy("conv_id", "place.branch", "place.score").agg(in_order.alias("turns"))
+
+
+def _spell_out(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Each leaf's row once for every node above it too. A path enters at the longest jump that it takes.
+
+    So the joins are small where the jumps are, and no table of jumps has to be held in memory.
+    """
+    paths = leaves.limit(0)
+    for power, jump in reversed(list(enumerate(jumps))):
+        paths = paths.union(leaves.where(F.shiftright("position", power) == 1)).join(jump.hint("merge"), "node", "left")
+        stops = f"stack(2, node, position, above, position - {2**power}) AS (node, position)"
+        paths = paths.selectExpr("branch", "score", stops).where("position >= 0")
+    return paths.union(leaves.where("position = 0"))
 
 
 def _node(message_id: str) -> Column:
