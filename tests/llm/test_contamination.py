@@ -4,10 +4,10 @@ from collections import Counter
 
 import pytest
 
-from tests.comparing import bag
+from tests.comparing import bag, final_plan
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, windows_of, words_of
-from tillhouse.llm.contamination import benchmark_leaks, decontaminate, find_benchmark_items
-from tillhouse.llm.corpus import MAX_BROADCAST_KEYS, read_corpus_table
+from tillhouse.llm.contamination import ContainmentSearch, benchmark_leaks, decontaminate, find_benchmark_items
+from tillhouse.llm.corpus import read_corpus_table
 
 ITEMS = [(number, prose(100 + number, length)) for number, length in enumerate((5, 6, 9, 14, 21, 37, 54, 130, 700))]
 ODD_ITEMS = [ITEMS[3], (None, prose(907, 60)), (20, None), (21, ""), (22, "one"), (23, ITEMS[4][1])]
@@ -43,8 +43,9 @@ def planted_texts():
 @pytest.mark.parametrize("threshold, index_bytes", [(0.8, 2**20), (0.4, 2000)])
 def test_the_search_finds_what_brute_force_does(spark, threshold, index_bytes):
     rows, items = [*enumerate(planted_texts()), *ODD_ROWS], ITEMS + ODD_ITEMS
-    found = find_benchmark_items(documents(spark, rows), benchmark(spark, items), threshold, index_bytes=index_bytes)
-    assert bag(found.drop("digest")) == brute_force(rows, items, threshold)
+    search = ContainmentSearch(threshold, index_bytes=index_bytes)
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, items), search)
+    assert bag(found) == brute_force(rows, items, threshold)
 
 
 def test_the_sample_corpus_has_the_leaks_of_brute_force(spark, shop):
@@ -53,13 +54,13 @@ def test_the_sample_corpus_has_the_leaks_of_brute_force(spark, shop):
     assert expected and bag(benchmark_leaks(spark, shop)) == expected
 
 
-@pytest.mark.parametrize("max_keys", ["0", "100"])
-def test_rows_go_by_their_text_and_not_by_their_id(spark, configure, max_keys):
-    configure({MAX_BROADCAST_KEYS: max_keys})
-    docs = documents(spark, ODD_ROWS)
-    kept = decontaminate(docs, benchmark(spark, ODD_ITEMS))
+@pytest.mark.parametrize("index_bytes", [2**20, 1500])
+def test_rows_go_by_their_text_and_without_a_shuffle(spark, index_bytes):
+    docs = documents(spark, [*ODD_ROWS, (1, ITEMS[3][1]), (2, ITEMS[4][1])])
+    kept = decontaminate(docs, benchmark(spark, ODD_ITEMS), ContainmentSearch(index_bytes=index_bytes))
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == Counter(row for row in ODD_ROWS if row[1] != prose(907, 60))
+    assert "Exchange" not in final_plan(kept)
 
 
 def test_empty_tables_have_no_leaks(spark):

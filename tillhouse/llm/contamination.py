@@ -9,6 +9,7 @@ more. That says how many MinHashes the partition needs.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -17,8 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import slices
-from tillhouse.llm.corpus import fits_broadcast, read_corpus_table, text_digest, texts_of, whole_text
+from tillhouse.llm.batches import map_slices, per_text
+from tillhouse.llm.corpus import read_corpus_table, texts_of, whole_text
 from tillhouse.llm.vectors import expand, is_first, offsets_of, permutations, places_within
 from tillhouse.llm.words import Words
 from tillhouse.session import materialize
@@ -27,49 +28,54 @@ from tillhouse.session import materialize
 _ITEM_BYTES = 256
 
 
-def find_benchmark_items(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    min_containment: float = 0.8,
-    width: int = 5,
-    miss_probability: float = 1e-6,
-    index_bytes: int = 16 * 2**20,
-) -> DataFrame:
-    """The pairs of ``doc_id`` and ``item_id`` where the document holds ``min_containment`` of the item's shingles.
-
-    A shingle is ``width`` words, without case and punctuation. Each pair comes with its exact ``containment`` and the
-    ``digest`` of the document's text, and is missed with ``miss_probability`` at most. A benchmark of more than
-    ``index_bytes`` is searched in several parts, with one pass over the documents for each.
+@dataclass(frozen=True)
+class ContainmentSearch:
+    """A search for the items of which a document holds ``min_containment`` of the shingles.
 
-    Every document row is searched by itself, whatever its id. Repeated benchmark rows count once, a null ``item_id``
-    is reported as it is, and an item of fewer than ``width`` words has no shingle and is never found.
+    A shingle is ``width`` words, without case and punctuation. Such an item is missed with ``miss_probability`` at
+    most. A benchmark of more than ``index_bytes`` is searched in parts, with one pass over the documents for each.
     """
-    if not 0 < min_containment <= 1:
-        raise ValueError("min_containment must be above 0 and at most 1")
-    rows = texts_of(docs, digest=text_digest())
 
-    def search(items: pa.Table) -> DataFrame:
-        index = _Index(items, min_containment, width, miss_probability)
-        # Unlike a broadcast's own pickling, this takes the index's code along.
-        shipped = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
+    min_containment: float = 0.8
+    width: int = 5
+    miss_probability: float = 1e-6
+    index_bytes: int = 16 * 2**20
 
-        def search_slices(batches):
-            return map(cloudpickle.loads(shipped.value).search, slices(batches))
+    def __post_init__(self):
+        if not (0 < self.min_containment <= 1 and 0 < self.miss_probability < 1):
+            raise ValueError("min_containment must be above 0 and at most 1, and miss_probability between 0 and 1")
 
-        schema = "doc_id long, item_id long, containment double, digest binary"
-        found = materialize(rows.mapInArrow(search_slices, schema), "benchmark-items")
-        shipped.destroy()
-        return found
 
-    return reduce(DataFrame.union, map(search, _parts(benchmark, index_bytes)))
+def find_benchmark_items(
+    docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
+) -> DataFrame:
+    """The pairs of ``doc_id`` and ``item_id`` that the search finds, each with its exact ``containment``.
+
+    Every document row is searched by itself, whatever its id. Repeated benchmark rows count once, a null ``item_id``
+    is reported as it is, and an item that is shorter than a shingle is never found.
+    """
+    found, schema = [], "doc_id long, item_id long, containment double"
+    for items in _parts(benchmark, search.index_bytes):
+        index = _SharedIndex(docs.sparkSession, _Index(items, search))
+        found.append(materialize(map_slices(texts_of(docs), index.pairs, schema), "benchmark-items"))
+        index.release()
+    return reduce(DataFrame.union, found)
+
 
+def decontaminate(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
+    """The rows, with all their columns, in whose text :func:`find_benchmark_items` finds no item.
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **search_options) -> DataFrame:
-    """The rows, with all their columns, in whose text :func:`find_benchmark_items` finds no item."""
-    found = find_benchmark_items(docs, benchmark, **search_options)
-    leaks = materialize(found.select("digest").distinct(), "leaks")
-    rows = docs.select(F.struct("*").alias("row"), text_digest().alias("digest"))
-    return rows.join(F.broadcast(leaks) if fits_broadcast(leaks) else leaks, "digest", "left_anti").select("row.*")
+    The search filters the rows as they are read, so none is shuffled however many hold an item.
+    """
+    index = None
+    for items in _parts(benchmark, search.index_bytes):
+        if index is not None:
+            # Finishing the pass before keeps one index in memory at a time.
+            docs = materialize(docs, "decontaminated")
+            index.release()
+        index = _SharedIndex(docs.sparkSession, _Index(items, search))
+        docs = docs.where(per_text("text", index.is_clean, "boolean"))
+    return docs
 
 
 def _parts(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
@@ -94,13 +100,36 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return words.owner[first_words], hashes
 
 
+class _SharedIndex:
+    """An index that is broadcast, and that each task unpacks once."""
+
+    def __init__(self, spark: SparkSession, index: "_Index"):
+        # Unlike a broadcast's own pickling, this takes the index's code along.
+        self._packed, self._index = spark.sparkContext.broadcast(cloudpickle.dumps(index)), None
+
+    def pairs(self, rows: pa.RecordBatch) -> dict:
+        texts, item_ids, containment = self._search(rows["text"])
+        return {"doc_id": rows["doc_id"].take(texts), "item_id": item_ids, "containment": containment}
+
+    def is_clean(self, texts: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(self._search(texts)[0], minlength=len(texts)) == 0)
+
+    def release(self) -> None:
+        self._packed.destroy()
+
+    def _search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        if self._index is None:
+            self._index = cloudpickle.loads(self._packed.value)
+        return self._index.search(texts)
+
+
 class _Index:
     """Benchmark items with their sets of shingles, and their MinHashes by size partition."""
 
-    def __init__(self, items: pa.Table, min_containment: float, width: int, miss_probability: float):
-        self._min_containment, self._width = min_containment, width
+    def __init__(self, items: pa.Table, search: ContainmentSearch):
+        self._min_containment, self._width = search.min_containment, search.width
         self._item_ids = items["item_id"].combine_chunks()
-        owner, shingles = _shingles(items["text"].combine_chunks(), width)
+        owner, shingles = _shingles(items["text"].combine_chunks(), search.width)
         is_new = is_first(places_within(owner, shingles))
         owner, self._shingles = owner[is_new], shingles[is_new]
         self._sizes = np.bincount(owner, minlength=items.num_rows)
@@ -111,13 +140,14 @@ class _Index:
         for upper in np.unique(upper_sizes):
             inside = upper_sizes == upper
             smallest = self._sizes[owner[inside]].min()
-            agreement = min_containment * smallest / (smallest + upper)
-            hash_count = math.ceil(math.log(miss_probability) / math.log1p(-agreement))
+            agreement = search.min_containment * smallest / (smallest + upper)
+            hash_count = math.ceil(math.log(search.miss_probability) / math.log1p(-agreement))
             self._partitions.append(_Partition(owner[inside], self._shingles[inside], upper, hash_count))
 
-    def search(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        owner, shingles = _shingles(rows["text"], self._width)
-        offsets = np.searchsorted(owner, np.arange(rows.num_rows + 1))
+    def search(self, documents: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """For each find, the number of the text, the item's id and its containment."""
+        owner, shingles = _shingles(documents, self._width)
+        offsets = np.searchsorted(owner, np.arange(len(documents) + 1))
         texts, items, shares = [], [], []
         for partition in self._partitions:
             for text, candidates in partition.candidates(shingles, offsets):
@@ -126,9 +156,7 @@ class _Index:
                 texts += [text] * is_contained.sum()
                 items += list(candidates[is_contained])
                 shares += list(containment[is_contained])
-        texts, items, shares = np.array(texts, np.int64), np.array(items, np.int64), np.array(shares, np.float64)
-        pairs = {"doc_id": rows["doc_id"].take(texts), "item_id": self._item_ids.take(items)}
-        return pa.record_batch(pairs | {"containment": shares, "digest": rows["digest"].take(texts)})
+        return np.array(texts, np.int64), self._item_ids.take(np.array(items, np.int64)), np.array(shares, np.float64)
 
     def _containment(self, items: np.ndarray, document: np.ndarray) -> np.ndarray:
         """The exact share of each item's shingles that are among the document's."""
@@ -177,4 +205,4 @@ class _Partition:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the share of it that is there."""
     docs, benchmark = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
-    return find_benchmark_items(docs, benchmark).drop("digest")
+    return find_benchmark_items(docs, benchmark)
