@@ -60,6 +60,30 @@ def test_losses_are_those_of_models_counted_without_the_row(with_other_cases, or
     with_other_cases(check)
 
 
+def test_every_word_seen_twice_is_modelled_in_a_target_of_millions(spark):
+    texts, length, smoothing = 2200, 1000, 200.0
+    words = f"transform(sequence(1, {length}), place -> concat('w', id % {texts} * {length} + place))"
+    twice = spark.range(2 * texts).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    scores = cross_entropy_difference(twice, F.lit(True), smoothing=smoothing).collect()
+
+    others = 2 * texts - 1
+
+    def bits(token_count, context_count):
+        """Without the row itself, its copy holds each of its words and pairs once."""
+        alone = (token_count + 1) / (others * (length + 1) + texts * length + 2)
+        return -math.log2((1 + smoothing * alone) / (context_count + smoothing))
+
+    expected = (bits(1, others) + (length - 1) * bits(1, 1) + bits(others, 1)) / (length + 1)
+    assert len(scores) == 2 * texts
+    assert np.allclose([row.target_loss for row in scores], expected, rtol=1e-10, atol=0)
+
+
+def test_blocks_without_any_word_are_scored(spark):
+    rows = [(0, None, "target"), (1, " ", "target"), (2, "", "web")]
+    scores = sorted(cross_entropy_difference(documents(spark, rows), F.expr(IS_TARGET)).collect())
+    assert np.allclose([row[1:4] for row in scores], list(brute_force(rows, 2, 200.0)))
+
+
 def test_without_a_target_nothing_differs(spark):
     scores = cross_entropy_difference(documents(spark, ODD_ROWS), F.expr(IS_TARGET))
     assert [row.difference for row in scores.collect()] == [0] * len(ODD_ROWS)

@@ -4,20 +4,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.blocks import BLOCK_BYTES, Blocks, Reply, shard_of
+from tillhouse.llm.blocks import BLOCK_BYTES, Answers, Blocks, Reply, shard_of
 from tillhouse.llm.corpus import fits_broadcast, read_corpus_table, texts_of
-from tillhouse.llm.vectors import distinct, expand, mix
+from tillhouse.llm.vectors import distinct, expand, is_first, mix
 from tillhouse.llm.words import Words
 from tillhouse.session import materialize
 
-# The tokens besides the vocabulary's words. None is 0, so n-grams of different lengths have different codes.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_TOKEN_BITS = 21
+# The tokens besides the vocabulary's words, each of which is its hash.
+_BOUNDARY, _UNKNOWN = np.uint64(1), np.uint64(2)
+_MIN_WORD_COUNT = 2
+# What a block is told about a word. Just one block hears that it is the first, so these answers count the vocabulary.
+_RARE, _KNOWN, _KNOWN_AND_FIRST = 0, 1, 2
 _COUNT_PAIR = np.dtype((np.int64, 2))
 
 
@@ -25,7 +25,6 @@ def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
     order: int = 2,
-    min_word_share: float = 1e-6,
     smoothing: float = 200.0,
     ngrams_per_shard: int = 2**20,
     block_bytes: int = BLOCK_BYTES,
@@ -35,8 +34,8 @@ def cross_entropy_difference(
     The lower the difference, the more a text is like the rows for which ``is_target`` holds. The background is the
     whole corpus. Both models count all n-grams up to ``order``, and are matched so that only their data differ:
 
-    - They share a vocabulary: the words that occur twice in the target and make up ``min_word_share`` of it, which
-      bounds their number. All others are one unknown token, and a last token ends each text.
+    - They share a vocabulary: all words that occur at least twice in the target, however large it is. The others are
+      one unknown token, and a last token ends each text. Words and n-grams are told apart by 64-bit hashes.
     - The background's counts are scaled down to the target's size.
     - Each order is smoothed towards the next lower one with ``smoothing`` pseudo-counts, and words with one each.
 
@@ -45,27 +44,41 @@ def cross_entropy_difference(
     Every row counts and is scored by itself, whatever its id; a null ``is_target`` is false. Without any target row
     the two models are the same and every difference is 0.
     """
-    if not 1 <= order * _TOKEN_BITS <= 63 or min_word_share * (2**_TOKEN_BITS - _FIRST_WORD) < 1:
-        raise ValueError("order must be 1, 2 or 3, and min_word_share at least 5e-7")
+    if order < 1:
+        raise ValueError("order must be at least 1")
     blocks = Blocks(texts_of(docs, is_target=F.coalesce(is_target, F.lit(False))), block_bytes)
-    vocabulary, text_counts, token_counts = _vocabulary_and_sizes(blocks, min_word_share)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    shard_count = max(1, order - 1) * blocks.shard_count(ngrams_per_shard)
-    models = _Models(shared, text_counts, token_counts, order, smoothing, shard_count)
-    question_types = {"code": np.int64, "target": np.uint32, "background": np.uint32}
-    counts = blocks.ask(models.count, question_types, _add_up, _COUNT_PAIR)
+    word_shards = blocks.shard_count(ngrams_per_shard)
+    vocabulary, vocabulary_size = _vocabulary(blocks, word_shards)
+    models = _Models(vocabulary_size, *_sizes(blocks), order, smoothing, word_shards, max(1, order - 1) * word_shards)
+    question_types = {"code": np.uint64, "target": np.uint32, "background": np.uint32}
+    counts = blocks.ask(models.count, question_types, _add_up, _COUNT_PAIR, [vocabulary])
     schema = "doc_id long, n_tokens long, target_loss double, background_loss double"
-    losses = blocks.map(models.score, schema, [counts])
+    losses = blocks.map(models.score, schema, [vocabulary, counts])
     return losses.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary_and_sizes(blocks: Blocks, min_word_share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the vocabulary's words, and the texts and the tokens of the target and the background."""
+def _vocabulary(blocks: Blocks, shard_count: int) -> tuple[Answers, int]:
+    """Which of each block's distinct words are in the vocabulary, and its size. No machine holds all of it."""
 
-    def target_words(rows: pa.RecordBatch) -> dict:
-        words = Words(rows["text"].filter(rows["is_target"]))
-        hashes, counts = np.unique(words.hashes().view(np.int64), return_counts=True)
-        return {"word": hashes, "count": counts}
+    def words_of_block(rows: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+        words = Words(rows["text"])
+        hashes, places = distinct(words.hashes())
+        in_target = rows["is_target"].to_numpy(zero_copy_only=False)[words.owner]
+        target = np.bincount(places[in_target], minlength=len(hashes))
+        return shard_of(hashes, shard_count), {"word": hashes, "target": np.minimum(target, _MIN_WORD_COUNT)}
+
+    def standing(word: np.ndarray, target: np.ndarray) -> np.ndarray:
+        places = distinct(word)[1]
+        is_rare = np.bincount(places, target)[places] < _MIN_WORD_COUNT
+        return np.select([is_rare, is_first(places)], [_RARE, _KNOWN_AND_FIRST], _KNOWN).astype(np.uint8)
+
+    vocabulary = blocks.ask(words_of_block, {"word": np.uint64, "target": np.uint8}, standing, np.uint8).stored()
+    firsts = F.regexp_count(F.col("answer").cast("string"), F.lit(chr(_KNOWN_AND_FIRST)))
+    return vocabulary, vocabulary.rows.agg(F.sum(firsts)).first()[0] or 0
+
+
+def _sizes(blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
+    """The texts and the tokens of the target and the background."""
 
     def sizes(rows: pa.RecordBatch) -> dict:
         words = Words(rows["text"].filter(rows["is_target"]))
@@ -73,38 +86,37 @@ def _vocabulary_and_sizes(blocks: Blocks, min_word_share: float) -> tuple[np.nda
 
     totals = blocks.map(sizes, "texts long, target_texts long, target_words long").groupBy().sum().first()
     texts, target_texts, target_size = (total or 0 for total in totals)
-    counts = blocks.map(target_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = counts.where(F.col("count") >= max(2.0, min_word_share * target_size)).select("word")
     text_counts = np.array([target_texts, texts])
-    return np.sort(frequent.toArrow()["word"].to_numpy()), text_counts, text_counts + [target_size, blocks.word_count]
+    return text_counts, text_counts + [target_size, blocks.word_count]
 
 
 @dataclass(frozen=True)
 class _Models:
     """The steps that run on a block. Counts and losses come in pairs: the target's, then the background's."""
 
-    vocabulary: Broadcast
+    vocabulary_size: int
     text_counts: np.ndarray
     token_counts: np.ndarray
     order: int
     smoothing: float
-    shard_count: int
+    word_shards: int
+    ngram_shards: int
 
-    def count(self, rows: pa.RecordBatch) -> tuple[np.ndarray, dict]:
-        owner, _, codes, places = self._ngrams(rows)
+    def count(self, rows: pa.RecordBatch, vocabulary: Reply) -> tuple[np.ndarray, dict]:
+        owner, _, codes, places = self._ngrams(rows, vocabulary)
         in_target = rows["is_target"].to_numpy(zero_copy_only=False)[owner]
         target = np.bincount(places[:, in_target].ravel(), minlength=len(codes))
         counts = {"code": codes, "target": target, "background": np.bincount(places.ravel())}
-        return shard_of(mix(codes), self.shard_count), counts
+        return shard_of(codes, self.ngram_shards), counts
 
-    def score(self, rows: pa.RecordBatch, corpus_counts: Reply) -> dict:
-        owner, position, codes, places = self._ngrams(rows)
-        counts = corpus_counts(shard_of(mix(codes), self.shard_count))
+    def score(self, rows: pa.RecordBatch, vocabulary: Reply, corpus_counts: Reply) -> dict:
+        owner, position, codes, places = self._ngrams(rows, vocabulary)
+        counts = corpus_counts(shard_of(codes, self.ngram_shards))
         lengths = np.bincount(owner)
         own_counts = [_occurrences(place * rows.num_rows + owner) for place in places]
         is_target = rows["is_target"].to_numpy(zero_copy_only=False)
         target_size = (self.token_counts[0] - is_target * lengths)[owner]
-        token_kinds = len(self.vocabulary.value) + _FIRST_WORD - 1
+        token_kinds = self.vocabulary_size + len((_BOUNDARY, _UNKNOWN))
 
         def loss(model: int, is_member: np.ndarray) -> np.ndarray:
             scale = target_size / np.maximum(self.token_counts[model] - is_member * lengths[owner], 1)
@@ -120,17 +132,17 @@ class _Models:
         losses = {"target_loss": loss(0, is_target[owner]), "background_loss": loss(1, np.ones(len(owner), bool))}
         return {"doc_id": rows["doc_id"], "n_tokens": lengths, **losses}
 
-    def _ngrams(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _ngrams(self, rows: pa.RecordBatch, vocabulary: Reply) -> tuple[np.ndarray, ...]:
         """Each token's text and position, the distinct n-grams, and per order which of them ends at each token."""
         words = Words(rows["text"])
-        known = pc.index_in(words.hashes().view(np.int64), value_set=pa.array(self.vocabulary.value))
-        word_tokens = known.fill_null(_UNKNOWN - _FIRST_WORD).to_numpy().astype(np.int64) + _FIRST_WORD
+        hashes, word_places = distinct(words.hashes())
+        word_tokens = np.where(vocabulary(shard_of(hashes, self.word_shards)) == _RARE, _UNKNOWN, hashes)[word_places]
         tokens = np.insert(word_tokens, words.firsts[1:], _BOUNDARY)
         owner, position = expand(words.counts + 1)
-        codes = [tokens]
+        codes = [mix(tokens)]
         for back in range(1, self.order):
             before = np.where(position >= back, np.roll(tokens, back), _BOUNDARY)
-            codes.append(codes[-1] | before << (_TOKEN_BITS * back))
+            codes.append(mix(codes[-1] + before))
         codes, places = distinct(np.concatenate(codes))
         return owner, position, codes, places.reshape(self.order, -1)
 
