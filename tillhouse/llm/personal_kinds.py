@@ -175,7 +175,6 @@ KINDS = (
     Kind(
         "secret",
         r"[\w-]{20,}+",
-        needs=A_DIGIT,
         well_formed=_is_key,
         cues_before="apikey bearer key passwd password secret token",
         denials_before="checksum commit hash sha uuid",
