@@ -13,15 +13,18 @@ ITEMS = [(number, prose(100 + number, length)) for number, length in enumerate((
 ODD_ITEMS = [ITEMS[3], (None, prose(907, 60)), (20, None), (21, ""), (22, "one"), (23, ITEMS[4][1])]
 
 
-def shingles_of(text):
+def folded_words(text):
     folded = re.sub(f"[{re.escape(string.punctuation)} -‿]", " ", (text or "").lower())
-    return set(windows_of(words_of(folded), 5))
+    return words_of(folded)
 
 
 def brute_force(rows, items, threshold=0.8):
-    items = [(item_id, shingles) for item_id, text in set(items) if (shingles := shingles_of(text))]
-    docs = [(doc_id, shingles_of(text)) for doc_id, text in rows]
-    shares = [(doc_id, item_id, len(item & doc) / len(item)) for doc_id, doc in docs for item_id, item in items]
+    items = [(item_id, words, min(5, len(words))) for item_id, text in set(items) if (words := folded_words(text))]
+    shares = []
+    for width in {width for _, _, width in items}:
+        wanted = [(item_id, set(windows_of(words, width))) for item_id, words, own in items if own == width]
+        docs = [(doc_id, set(windows_of(folded_words(text), width))) for doc_id, text in rows]
+        shares += [(doc_id, item_id, len(item & doc) / len(item)) for doc_id, doc in docs for item_id, item in wanted]
     return Counter((doc_id, item_id, round(share, 12)) for doc_id, item_id, share in shares if share >= threshold)
 
 
@@ -48,6 +51,15 @@ def test_the_search_finds_what_brute_force_does(spark, threshold, index_bytes):
     assert bag(found) == brute_force(rows, items, threshold)
 
 
+def test_items_shorter_than_a_shingle_are_found_where_they_stand_whole(spark):
+    short = ["kumé", "ba de", "Ba, DE!", "fi go la", "no pu ri sa", "?!"]
+    texts = ["KUMÉ", f"{prose(1, 50, 'vu we')} ba de; ba de fi go la", "no pu ri sa", "de ba kuméba no pu ri", "sa fi"]
+    docs, items = documents(spark, enumerate(texts), partitions=1), benchmark(spark, list(enumerate(short)))
+    expected = [(0, 0, 1.0), (1, 1, 1.0), (1, 2, 1.0), (1, 3, 1.0), (2, 4, 1.0)]
+    assert bag(find_benchmark_items(docs, items)) == Counter(expected)
+    assert sorted(row.doc_id for row in decontaminate(docs, items).collect()) == [3, 4]
+
+
 def test_the_sample_corpus_has_the_leaks_of_brute_force(spark, shop):
     rows = read_corpus_table(spark, shop).select("doc_id", "text").collect()
     expected = brute_force(rows, read_corpus_table(spark, shop, "benchmark").collect())
@@ -59,7 +71,8 @@ def test_rows_go_by_their_text_and_without_a_shuffle(spark, index_bytes):
     docs = documents(spark, [*ODD_ROWS, (1, ITEMS[3][1]), (2, ITEMS[4][1])])
     kept = decontaminate(docs, benchmark(spark, ODD_ITEMS), ContainmentSearch(index_bytes=index_bytes))
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text")) == Counter(row for row in ODD_ROWS if row[1] != prose(907, 60))
+    leaked = (prose(907, 60), "one")
+    assert bag(kept.select("doc_id", "text")) == Counter(row for row in ODD_ROWS if row[1] not in leaked)
     assert "Exchange" not in final_plan(kept)
 
 

@@ -5,6 +5,8 @@ An item that lies in a long document has next to no Jaccard similarity with it.
 ``u`` shingles, documents are cut into passages of ``u`` shingles. If a document holds a share ``t`` of an item's ``q``
 shingles, wherever in it, one MinHash of the item equals that of some passage with probability ``t q / (q + u)`` or
 more. That says how many MinHashes the partition needs.
+
+An item that is shorter than a shingle is looked up exactly, among a document's windows of its own length.
 """
 
 import math
@@ -52,7 +54,8 @@ def find_benchmark_items(
     """The pairs of ``doc_id`` and ``item_id`` that the search finds, each with its exact ``containment``.
 
     Every document row is searched by itself, whatever its id. Repeated benchmark rows count once, a null ``item_id``
-    is reported as it is, and an item that is shorter than a shingle is never found.
+    is reported as it is, and an item that is shorter than a shingle is found where all its words stand in a row.
+    An item without any word has nothing that a document could hold.
     """
     found, schema = [], "doc_id long, item_id long, containment double"
     for items in _parts(benchmark, search.index_bytes):
@@ -93,9 +96,8 @@ def _parts(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
         count = math.ceil(count * largest / index_bytes)
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each shingle's text and hash."""
-    words = Words(texts, folded=True)
     first_words, hashes = words.windows(width)
     return words.owner[first_words], hashes
 
@@ -129,7 +131,9 @@ class _Index:
     def __init__(self, items: pa.Table, search: ContainmentSearch):
         self._min_containment, self._width = search.min_containment, search.width
         self._item_ids = items["item_id"].combine_chunks()
-        owner, shingles = _shingles(items["text"].combine_chunks(), search.width)
+        words = Words(items["text"].combine_chunks(), folded=True)
+        self._short = [_ShortItems(words, length) for length in np.unique(words.counts) if 0 < length < search.width]
+        owner, shingles = _shingles(words, search.width)
         is_new = is_first(places_within(owner, shingles))
         owner, self._shingles = owner[is_new], shingles[is_new]
         self._sizes = np.bincount(owner, minlength=items.num_rows)
@@ -146,7 +150,8 @@ class _Index:
 
     def search(self, documents: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
         """For each find, the number of the text, the item's id and its containment."""
-        owner, shingles = _shingles(documents, self._width)
+        words = Words(documents, folded=True)
+        owner, shingles = _shingles(words, self._width)
         offsets = np.searchsorted(owner, np.arange(len(documents) + 1))
         texts, items, shares = [], [], []
         for partition in self._partitions:
@@ -156,6 +161,11 @@ class _Index:
                 texts += [text] * is_contained.sum()
                 items += list(candidates[is_contained])
                 shares += list(containment[is_contained])
+        for short in self._short:
+            holders, held = short.matches(words)
+            texts += list(holders)
+            items += list(held)
+            shares += [1.0] * len(held)
         return np.array(texts, np.int64), self._item_ids.take(np.array(items, np.int64)), np.array(shares, np.float64)
 
     def _containment(self, items: np.ndarray, document: np.ndarray) -> np.ndarray:
@@ -165,6 +175,25 @@ class _Index:
         return np.bincount(item, is_held) / self._sizes[items]
 
 
+class _ShortItems:
+    """The items of exactly ``length`` words, too few for a shingle, sorted by the hash of their only window."""
+
+    def __init__(self, words: Words, length: int):
+        owner, hashes = _shingles(words, length)
+        whole = np.flatnonzero(words.counts[owner] == length)
+        order = whole[np.argsort(hashes[whole])]
+        self._length, self._hashes, self._items = length, hashes[order], owner[order]
+
+    def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each text and item that it holds, once however often it does."""
+        owner, hashes = _shingles(words, self._length)
+        first = np.searchsorted(self._hashes, hashes)
+        is_item = self._hashes.take(first, mode="clip") == hashes
+        texts, first = np.divmod(np.unique(owner[is_item] * len(self._items) + first[is_item]), len(self._items))
+        hit, place = expand(np.searchsorted(self._hashes, self._hashes[first], side="right") - first)
+        return texts[hit], self._items[first[hit] + place]
+
+
 class _Partition:
     """The MinHashes of the items with up to ``upper`` shingles, as sorted keys of permutation number and value."""
 
