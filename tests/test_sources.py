@@ -1,10 +1,14 @@
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import final_plan, sorted_rows
 from tests.rows import T0, deliver, frame, log_line, moment, run_on, table, view
+from tillhouse.plans.logs.archive import stream_archive
+from tillhouse.plans.logs.split import stream_log_split
+from tillhouse.plans.profiles.browsing import stream_device_search_records
 from tillhouse.plans.traffic.visits import stream_distinct_views
 from tillhouse.sources.applog import parse_lines, records_with
 from tillhouse.sources.schemas import SCHEMAS
@@ -88,6 +92,41 @@ def test_raw_log_lines_are_numbered_in_the_order_of_their_file(spark, tmp_path):
     assert list(numbered.values()) == ["same", "same", "", "last"]
 
 
+def _deliver_raw(folder, name, lines, arrived_ms):
+    (folder / "log").mkdir(exist_ok=True)
+    (folder / "log" / name).write_text("\n".join(lines) + "\n")
+    os.utime(folder / "log" / name, ns=(arrived_ms * 10**6,) * 2)
+    return StreamRun(f"{folder}/log", f"{folder}/output", f"{folder}/checkpoint", input_format="json")
+
+
+def test_raw_log_files_of_any_length_and_time_have_numbers_of_their_own(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2m"})
+    count = 2**21 + 1
+    _deliver_raw(tmp_path, "z.log", map(str, range(count)), T0)
+    _deliver_raw(tmp_path, "b.log", [str(count + 1)], T0 + 1)
+    lines = _deliver_raw(tmp_path, "a.log", [str(count)], T0 + 1).backlog(spark, "app_log")
+    assert lines.selectExpr("count(*)", "count(DISTINCT seq - BIGINT(line))").first() == (count + 2, 1)
+
+
+@pytest.mark.parametrize("job", [stream_log_split, stream_device_search_records, stream_archive])
+def test_jobs_read_raw_log_files_in_splits_and_number_on_after_a_restart(with_other_cases, tmp_path_factory, job):
+    def check(spark, job):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+        folder = tmp_path_factory.mktemp(job.__name__)
+        records = [{"common": {"mid": "m", "uid": str(n)}, "page": {"page_id": "p"}, "ts": T0 + n} for n in range(12)]
+        lines = list(map(json.dumps, records))
+        _deliver_raw(folder, "a.log", lines[:7], T0)
+        job(spark, _deliver_raw(folder, "b.log", lines[7:9], T0)).wait()
+        stored = job(spark, _deliver_raw(folder, "c.log", lines[9:], T0)).finish()
+        if job is stream_archive:
+            assert sorted(row.line for row in stored.collect()) == sorted(lines)
+            assert len(stored.inputFiles()) > 3
+        else:
+            assert sorted_rows(stored.select("seq", "ts")) == [(n, T0 + n) for n in range(12)]
+
+    with_other_cases(check)
+
+
 def test_a_malformed_json_message_stops_the_job(spark, tmp_path):
     (tmp_path / "topic.json").write_text('{"mid": "m", "ts": 1}\n{"mid": "m", "ts"\n')
     run = StreamRun(f"{tmp_path}/topic.json", f"{tmp_path}/output", f"{tmp_path}/checkpoint", input_format="json")

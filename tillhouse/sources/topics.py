@@ -4,16 +4,22 @@
 ``json``      files with one JSON message per line; a job that needs ``seq`` stops at a message that lacks it
 ``kafka``     a topic given as ``kafka://host:port,host:port/topic``; needs Spark's Kafka connector on the class path
 
-The raw lines of the app log can't state a ``seq``. In files, they are numbered by the file's time and their place.
+The raw lines of the app log can't state a ``seq``. In a stream of files, theirs is a struct that sorts by the file's
+time, its path and their place in it, until :func:`numbered` makes it a number, batch by batch.
 Read as ``page_log``, a page topic has each view once; as ``revised_page_log``, it has the revisions of their flags too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from tillhouse.session import materialize
 from tillhouse.sinks.files import Location
 from tillhouse.sources.schemas import COMMON, REVISED_PAGE_LOG, REVISION, SCHEMAS, TEXT, fields_of, record
 
@@ -22,7 +28,7 @@ KAFKA_PREFIX = "kafka://"
 
 _TOPICS = SCHEMAS | {"revised_page_log": REVISED_PAGE_LOG}
 _MAX_KAFKA_PARTITIONS = 4096
-_LINE_NUMBER_BITS = 21
+_PLACE_IN_FILES = ["arrived_at", "file_path", "file_block_start", "place"]
 _NO_POSITION = "raise_error('this job follows arrival order, so every JSON message has to state its seq')"
 
 
@@ -44,7 +50,8 @@ def read_topic(
 
 def read_backlog(spark: SparkSession, location: str, topic: str, topic_format: str = "parquet") -> DataFrame:
     """What a topic holds now, as a table."""
-    return _load(spark.read, location, topic, topic_format)
+    rows = _load(spark.read, location, topic, topic_format)
+    return numbered(materialize(rows, "lines")) if needs_numbers(rows) else rows
 
 
 def _load(reader: DataFrameReader | DataStreamReader, location: str, topic: str, topic_format: str) -> DataFrame:
@@ -59,14 +66,40 @@ def _load(reader: DataFrameReader | DataStreamReader, location: str, topic: str,
         return reader.schema(_TOPICS[topic]).parquet(location)
     arrived_at = "_metadata.file_modification_time AS arrived_at"
     if topic == "app_log":
-        return _numbered_lines(reader.text(location, wholetext=True).selectExpr("value", arrived_at))
+        split = ("_metadata.file_path", "_metadata.file_block_start")
+        return _placed_lines(reader.text(location).selectExpr("value AS line", arrived_at, *split))
     return decode(reader.text(location).selectExpr("NULL AS seq", arrived_at, "STRING(NULL) AS key", "value"), topic)
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    lines = F.regexp_extract_all("value", F.lit(r"(?!\z)([^\r\n]*+)\r?\n?"), 1)
-    position = f"shiftleft(unix_millis(arrived_at), {_LINE_NUMBER_BITS}) + pos AS seq"
-    return files.select("arrived_at", F.posexplode(lines)).selectExpr(position, "arrived_at", "col AS line")
+def _placed_lines(lines: DataFrame) -> DataFrame:
+    """A stream may not use ``monotonically_increasing_id``, so each task counts the lines that it reads."""
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = 0
+        for batch in batches:
+            yield pa.array(range(seen, seen + len(batch)), pa.int64())
+            seen += len(batch)
+
+    placed = lines.withColumn("place", F.arrow_udf(count, "long").asNondeterministic()("file_block_start"))
+    return placed.select(F.struct(*_PLACE_IN_FILES).alias("seq"), "arrived_at", "line")
+
+
+def needs_numbers(rows: DataFrame) -> bool:
+    """Whether the rows' ``seq`` is still a place in a raw log file."""
+    seq = fields_of(rows.schema).get("seq")
+    return isinstance(seq, StructType) and seq.names == _PLACE_IN_FILES
+
+
+def numbered(rows: DataFrame, first: int = 0) -> DataFrame:
+    """Stored or cached rows, with consecutive numbers from ``first`` on for their places in raw log files.
+
+    Each split of a file is numbered by itself; only their sizes meet in one task.
+    """
+    placed = rows.withColumn("_split", F.col("seq").dropFields("place"))
+    earlier = F.sum("count").over(Window.orderBy("_split")) - F.col("count")
+    starts = placed.groupBy("_split").count().select("_split", (earlier + first).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_split").orderBy("seq.place")) - 1
+    return placed.join(starts, "_split").withColumn("seq", F.col("_start") + place).select(rows.columns)
 
 
 def kafka_address(location: str) -> tuple[str, str]:

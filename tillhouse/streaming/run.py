@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.times import UTC_ZONE
-from tillhouse.session import cached, default_settings, is_local, scratch_folder, scratch_scope
+from tillhouse.session import cached, default_settings, is_local, materialize, scratch_folder, scratch_scope
 from tillhouse.sinks.files import Location
+from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sinks.tables import KeyedTable, Merge
 from tillhouse.sources.tables import table_path
-from tillhouse.sources.topics import KAFKA_PREFIX, read_backlog, read_topic
+from tillhouse.sources.topics import KAFKA_PREFIX, needs_numbers, numbered, read_backlog, read_topic
 
 # The settings below are defaults; those that the session sets itself are left alone.
 
@@ -125,6 +126,7 @@ class StreamRun:
         A step may use its batch several times. Parquet is simply scanned again; messages are decoded only once.
         """
         keep = nullcontext if self.input_format == "parquet" else cached
+        step = self._with_numbers(stream, step)
 
         def run_step(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(), keep(batch):
@@ -134,6 +136,7 @@ class StreamRun:
 
     def for_each_update(self, aggregate: DataFrame, step: BatchStep) -> StreamingQuery:
         """Start passing the rows that each batch changes in a streaming aggregate to ``step``."""
+        step = self._with_numbers(aggregate, step)
 
         def run_step(updates: DataFrame, batch_id: int) -> None:
             # Reading a batch commits its state, so it is read exactly once, whatever the step skips or repeats.
@@ -151,6 +154,19 @@ class StreamRun:
         query = self._start(spark, writer, _STATE_SETTINGS)
         return StreamJob(query, lambda: spark.read.format(file_format).schema(stream.schema).load(self.output))
 
+    def _with_numbers(self, stream: DataFrame, step: BatchStep) -> BatchStep:
+        """The step, with rows from raw log files numbered on from where the batch before has ended."""
+        if not needs_numbers(stream):
+            return step
+        ends = BatchFolder(stream.sparkSession, self.state("next_seq"))
+
+        def numbered_step(rows: DataFrame, batch_id: int) -> None:
+            first = ends.read_batch(batch_id - 1).first()[0] if batch_id else 0
+            ends.append(rows.selectExpr(f"{first} + count(*) AS next_seq"), batch_id)
+            step(materialize(numbered(rows, first), "numbered"), batch_id)
+
+        return numbered_step
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
         checkpoint = Location(spark, self.checkpoint)
         outputs = [] if self.output.startswith(KAFKA_PREFIX) else [Location(spark, self.output)]
