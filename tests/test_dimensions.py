@@ -2,6 +2,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, final_plan, run_sql, run_sql, sorted_rows
 from tests.rows import change, deliver, read_rows, rule, run_on, version
+from tests.tasks import job_group, task_metrics
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.dimensions.lifecycle import rebuild_dimension_tables, stream_dimension_lifecycle
@@ -94,6 +95,18 @@ def test_the_running_job_follows_rule_changes_however_late_they_come(spark, tmp_
         job.query.stop()
 
 
+@pytest.mark.parametrize("start", [stream_dimension_lifecycle, stream_dimensions])
+def test_the_messages_and_cells_of_one_table_are_spread_over_tasks(spark, configure, tmp_path, start):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    messages = [change(seq, "t", "r", {"id": str(seq), "a": "1"}, at=1) for seq in range(2000)]
+    deliver(tmp_path, "route_config", [_dim_rule(1, "r", "t")])
+    job = start(spark, run_on(deliver(tmp_path, "db_changes", messages), "db_changes"), str(tmp_path))
+    with job_group(spark) as reading:
+        assert len(job.finish().collect()) == len(messages)
+    tasks = task_metrics(spark, str(job.query.runId), reading)
+    assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in tasks) < len(messages) / 4
+
+
 def test_merging_the_same_log_again_changes_nothing(spark, awkward_shop, tmp_path):
     once = merge_skus(spark, awkward_shop, str(tmp_path)).toArrow()
     assert_same_rows(merge_skus(spark, awkward_shop, str(tmp_path)), once)
