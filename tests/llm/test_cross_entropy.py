@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from tests.tasks import job_group, task_metrics
 from tillhouse.llm.corpus import read_corpus_table
 from tillhouse.llm.cross_entropy import cross_entropy_difference, likeness_to_good_documents
 
@@ -78,6 +79,17 @@ def test_every_word_seen_twice_is_modelled_in_a_target_of_millions(spark):
     assert np.allclose([row.target_loss for row in scores], expected, rtol=1e-10, atol=0)
 
 
+def test_words_and_ngrams_are_shuffled_in_less_room_than_their_hashes_take(spark):
+    texts, length = 300, 1000
+    words = f"transform(sequence(1, {length}), place -> concat('w', id % {texts} * {length} + place))"
+    twice = spark.range(2 * texts, numPartitions=2).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    with job_group(spark) as group:
+        assert len(cross_entropy_difference(twice, F.lit(True)).collect()) == 2 * texts
+    # Each word is asked about three times: for the vocabulary, by itself and as the end of a pair.
+    hash_bytes = 3 * 8 * 2 * texts * length
+    assert 0 < sum(task.shuffleWriteMetrics().bytesWritten() for task in task_metrics(spark, group)) < 0.9 * hash_bytes
+
+
 def test_blocks_without_any_word_are_scored(spark):
     rows = [(0, None, "target"), (1, " ", "target"), (2, "", "web")]
     scores = sorted(cross_entropy_difference(documents(spark, rows), F.expr(IS_TARGET)).collect())

@@ -9,7 +9,7 @@ A key that fills the corpus therefore costs one question per block, and no id, s
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -47,6 +47,11 @@ def shard_of(hashes: np.ndarray, shard_count: int) -> np.ndarray:
     return ((hashes >> 32) % shard_count).astype(np.min_scalar_type(shard_count))
 
 
+def range_of(hashes: np.ndarray, shard_count: int) -> np.ndarray:
+    """Like :func:`shard_of`, but each shard is one range of hashes, so those that it gets lie close together."""
+    return ((hashes >> 32) * shard_count >> 32).astype(np.min_scalar_type(shard_count))
+
+
 class Blocks:
     """Rows with a ``text``, stored in blocks on shared storage so that every step sees the same ones."""
 
@@ -69,25 +74,31 @@ class Blocks:
         answer: Callable[..., np.ndarray],
         answer_type: np.dtype,
         given: Sequence[Answers] = (),
+        ascending: Collection[str] = (),
     ) -> Answers:
         """Let each block ask, and each shard answer.
 
         ``questions`` is called like the function of :meth:`map`, and returns each question's shard and the named
         arrays that make up the questions. ``answer`` takes all of a shard's by name and returns a value for each.
+
+        The integer arrays named in ``ascending`` travel as the gaps between their values. They arrive unchanged in
+        any order, and take less room if they mostly ascend.
         """
 
         def send(block, *arguments):
             shards, columns = questions(*arguments)
             order = np.argsort(shards, kind="stable")
             asked, sizes = np.unique(shards, return_counts=True)
-            typed = {name: columns[name].astype(dtype) for name, dtype in question_types.items()}
-            packed = {name: _to_planes(values[order], sizes) for name, values in typed.items()}
+            typed = {name: columns[name].astype(dtype)[order] for name, dtype in question_types.items()}
+            typed |= {name: _to_gaps(typed[name], sizes) for name in ascending}
+            packed = {name: _to_planes(values, sizes) for name, values in typed.items()}
             return {"block": np.full(len(asked), block), "shard": asked.astype(np.int64), **packed}
 
         def reply(asked: pa.Table) -> pa.Table:
-            answers = answer(**{name: _from_planes(asked[name], dtype) for name, dtype in question_types.items()})
+            columns = {name: _from_planes(asked[name], dtype) for name, dtype in question_types.items()}
             name, dtype = next(iter(question_types.items()))
             sizes = pc.binary_length(asked[name]).to_numpy() // np.dtype(dtype).itemsize
+            answers = answer(**(columns | {name: _from_gaps(columns[name], sizes) for name in ascending}))
             return asked.select(["block", "shard"]).append_column("answer", _to_planes(answers, sizes))
 
         schema = ", ".join(["block long", "shard long", *(f"{name} binary" for name in question_types)])
@@ -126,6 +137,18 @@ def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
+def _to_gaps(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each run of values as its first one and the steps from there on. A step down wraps around."""
+    gaps, starts = values - np.roll(values, 1), offsets_of(sizes)[:-1]
+    gaps[starts] = values[starts]
+    return gaps
+
+
+def _from_gaps(gaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    sums, starts = np.cumsum(gaps, dtype=gaps.dtype), offsets_of(sizes)[:-1]
+    return sums - np.repeat(sums[starts] - gaps[starts], sizes)
+
+
 def _to_planes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Each run of values as all their first bytes, then all their second ones, and so on.
 

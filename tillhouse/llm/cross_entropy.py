@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.blocks import BLOCK_BYTES, Answers, Blocks, Reply, shard_of
+from tillhouse.llm.blocks import BLOCK_BYTES, Answers, Blocks, Reply, range_of
 from tillhouse.llm.corpus import fits_broadcast, read_corpus_table, texts_of
 from tillhouse.llm.vectors import distinct, expand, is_first, mix
 from tillhouse.llm.words import Words
@@ -51,7 +51,7 @@ def cross_entropy_difference(
     vocabulary, vocabulary_size = _vocabulary(blocks, word_shards)
     models = _Models(vocabulary_size, *_sizes(blocks), order, smoothing, word_shards, max(1, order - 1) * word_shards)
     question_types = {"code": np.uint64, "target": np.uint32, "background": np.uint32}
-    counts = blocks.ask(models.count, question_types, _add_up, _COUNT_PAIR, [vocabulary])
+    counts = blocks.ask(models.count, question_types, _add_up, _COUNT_PAIR, [vocabulary], ascending=["code"])
     schema = "doc_id long, n_tokens long, target_loss double, background_loss double"
     losses = blocks.map(models.score, schema, [vocabulary, counts])
     return losses.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
@@ -62,17 +62,17 @@ def _vocabulary(blocks: Blocks, shard_count: int) -> tuple[Answers, int]:
 
     def words_of_block(rows: pa.RecordBatch) -> tuple[np.ndarray, dict]:
         words = Words(rows["text"])
-        hashes, places = distinct(words.hashes())
-        in_target = rows["is_target"].to_numpy(zero_copy_only=False)[words.owner]
-        target = np.bincount(places[in_target], minlength=len(hashes))
-        return shard_of(hashes, shard_count), {"word": hashes, "target": np.minimum(target, _MIN_WORD_COUNT)}
+        tally = _Tally(words.hashes(), _is_target(rows)[words.owner])
+        target = np.minimum(tally.target, _MIN_WORD_COUNT)
+        return range_of(tally.hashes, shard_count), {"word": tally.hashes, "target": target}
 
     def standing(word: np.ndarray, target: np.ndarray) -> np.ndarray:
         places = distinct(word)[1]
         is_rare = np.bincount(places, target)[places] < _MIN_WORD_COUNT
         return np.select([is_rare, is_first(places)], [_RARE, _KNOWN_AND_FIRST], _KNOWN).astype(np.uint8)
 
-    vocabulary = blocks.ask(words_of_block, {"word": np.uint64, "target": np.uint8}, standing, np.uint8).stored()
+    question_types = {"word": np.uint64, "target": np.uint8}
+    vocabulary = blocks.ask(words_of_block, question_types, standing, np.uint8, ascending=["word"]).stored()
     firsts = F.regexp_count(F.col("answer").cast("string"), F.lit(chr(_KNOWN_AND_FIRST)))
     return vocabulary, vocabulary.rows.agg(F.sum(firsts)).first()[0] or 0
 
@@ -90,6 +90,25 @@ def _sizes(blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
     return text_counts, text_counts + [target_size, blocks.word_count]
 
 
+class _Tally:
+    """A block's distinct ``hashes``, their counts in both models, and the ``places`` of the given ones among them.
+
+    Their order makes them small in a shuffle. Those seen once outside the target come first, then those seen once in
+    it, then the rest, so that equal counts stand together; within each kind they ascend, so that their gaps are short.
+    """
+
+    def __init__(self, hashes: np.ndarray, in_target: np.ndarray):
+        found, places = distinct(hashes)
+        target, background = np.bincount(places[in_target], minlength=len(found)), np.bincount(places)
+        kind = np.where(background == 1, target, 2).astype(np.uint8)
+        by_hash = np.argsort(found)
+        order = by_hash[np.argsort(kind[by_hash], kind="stable")]
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        self.hashes, self.target, self.background = found[order], target[order], background[order]
+        self.places = rank[places]
+
+
 @dataclass(frozen=True)
 class _Models:
     """The steps that run on a block. Counts and losses come in pairs: the target's, then the background's."""
@@ -103,18 +122,17 @@ class _Models:
     ngram_shards: int
 
     def count(self, rows: pa.RecordBatch, vocabulary: Reply) -> tuple[np.ndarray, dict]:
-        owner, _, codes, places = self._ngrams(rows, vocabulary)
-        in_target = rows["is_target"].to_numpy(zero_copy_only=False)[owner]
-        target = np.bincount(places[:, in_target].ravel(), minlength=len(codes))
-        counts = {"code": codes, "target": target, "background": np.bincount(places.ravel())}
-        return shard_of(codes, self.ngram_shards), counts
+        _, _, ngrams = self._ngrams(rows, vocabulary)
+        counts = {"code": ngrams.hashes, "target": ngrams.target, "background": ngrams.background}
+        return range_of(ngrams.hashes, self.ngram_shards), counts
 
     def score(self, rows: pa.RecordBatch, vocabulary: Reply, corpus_counts: Reply) -> dict:
-        owner, position, codes, places = self._ngrams(rows, vocabulary)
-        counts = corpus_counts(shard_of(codes, self.ngram_shards))
+        owner, position, ngrams = self._ngrams(rows, vocabulary)
+        places = ngrams.places.reshape(self.order, -1)
+        counts = corpus_counts(range_of(ngrams.hashes, self.ngram_shards))
         lengths = np.bincount(owner)
         own_counts = [_occurrences(place * rows.num_rows + owner) for place in places]
-        is_target = rows["is_target"].to_numpy(zero_copy_only=False)
+        is_target = _is_target(rows)
         target_size = (self.token_counts[0] - is_target * lengths)[owner]
         token_kinds = self.vocabulary_size + len((_BOUNDARY, _UNKNOWN))
 
@@ -132,19 +150,23 @@ class _Models:
         losses = {"target_loss": loss(0, is_target[owner]), "background_loss": loss(1, np.ones(len(owner), bool))}
         return {"doc_id": rows["doc_id"], "n_tokens": lengths, **losses}
 
-    def _ngrams(self, rows: pa.RecordBatch, vocabulary: Reply) -> tuple[np.ndarray, ...]:
-        """Each token's text and position, the distinct n-grams, and per order which of them ends at each token."""
+    def _ngrams(self, rows: pa.RecordBatch, vocabulary: Reply) -> tuple[np.ndarray, np.ndarray, _Tally]:
+        """Each token's text and position, and the n-grams that end at each token, one order after the other."""
         words = Words(rows["text"])
-        hashes, word_places = distinct(words.hashes())
-        word_tokens = np.where(vocabulary(shard_of(hashes, self.word_shards)) == _RARE, _UNKNOWN, hashes)[word_places]
+        tally = _Tally(words.hashes(), _is_target(rows)[words.owner])
+        is_rare = vocabulary(range_of(tally.hashes, self.word_shards)) == _RARE
+        word_tokens = np.where(is_rare, _UNKNOWN, tally.hashes)[tally.places]
         tokens = np.insert(word_tokens, words.firsts[1:], _BOUNDARY)
         owner, position = expand(words.counts + 1)
         codes = [mix(tokens)]
         for back in range(1, self.order):
             before = np.where(position >= back, np.roll(tokens, back), _BOUNDARY)
             codes.append(mix(codes[-1] + before))
-        codes, places = distinct(np.concatenate(codes))
-        return owner, position, codes, places.reshape(self.order, -1)
+        return owner, position, _Tally(np.concatenate(codes), np.tile(_is_target(rows)[owner], self.order))
+
+
+def _is_target(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["is_target"].to_numpy(zero_copy_only=False)
 
 
 def _occurrences(values: np.ndarray) -> np.ndarray:
