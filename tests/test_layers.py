@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, run_sql, sorted_rows
-from tests.rows import DAY, HOUR, T0, change, deliver, log_line
+from tests.rows import DAY, HOUR, T0, change, deliver, log_line, rule
+from tests.tasks import task_metrics
 from tillhouse.plans import layers
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.layers import running_warehouse, stream_warehouse
@@ -139,6 +140,19 @@ def test_allowed_delays_reach_their_jobs(spark, only, tmp_path):
     assert [row.stt[11:] for row in sorted(jobs["dws/cart_users"].read().collect())] == ["01:00:00", "02:00:00"]
 
 
+def test_a_replay_never_gathers_the_messages_of_one_rule_in_a_task(spark, configure, only, tmp_path):
+    only("dim/tables", "dwd/routed")
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    fields = dict(source_table="t", source_type="c", sink_table="out", sink_columns="id", sink_row_key="id")
+    messages = [change(seq, "t", "c", {"id": str(seq)}) for seq in range(2000)]
+    deliver(tmp_path, "route_config", [rule(1, "dim", "r", **fields), rule(2, "fact", "r", **fields)])
+    run = StreamRun(deliver(tmp_path, "db_changes", messages), f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    with running_warehouse(spark, run) as jobs:
+        assert [job.finish().count() for job in jobs.values()] == [len(messages)] * 2
+    tasks = task_metrics(spark, *[str(job.query.runId) for job in jobs.values()])
+    assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in tasks) < len(messages) / 4
+
+
 def test_two_runs_over_half_the_topics_each_leave_what_one_replay_does(spark, awkward_shop, tmp_path):
     run = StreamRun(str(tmp_path), f"{tmp_path}/output", f"{tmp_path}/checkpoint", zone=layers.SHOP_ZONE)
     for half in (0, 1):

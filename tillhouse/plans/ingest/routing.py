@@ -17,11 +17,16 @@ def _routable(changes: DataFrame) -> DataFrame:
     return messages.selectExpr("seq", "source['table'] AS source_table", "op AS source_type", "ts_ms", "after")
 
 
+def _with_rules(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rules are broadcast, since a shuffle by rule would send all its messages to one task."""
+    return _routable(changes).join(F.broadcast(rules), IDENTITY["fact"])
+
+
 def routed_records(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """The messages that a rule matches, each as its ``sink_table`` and a ``record`` of the listed entries and time."""
     kept = F.map_filter(keep_entries("after", "sink_columns"), lambda name, _: name != "ts_ms")
     record = F.map_concat(kept, F.expr("map('ts_ms', CAST(ts_ms AS STRING))"))
-    return _routable(changes).join(rules, IDENTITY["fact"]).select("seq", record.alias("record"), "sink_table")
+    return _with_rules(changes, rules).select("seq", record.alias("record"), "sink_table")
 
 
 def stream_routed_facts(spark: SparkSession, run: StreamRun, data_dir: str) -> StreamJob:
@@ -54,7 +59,7 @@ def rule_periods(config: DataFrame) -> DataFrame:
 def route_by_rule_history(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Route the change log by the rule in force at each message's time, into a new version with a folder per sink."""
     periods = rule_periods(read_table(spark, data_dir, "route_config"))
-    matched = _routable(read_table(spark, data_dir, "db_changes")).join(periods, IDENTITY["fact"])
+    matched = _with_rules(read_table(spark, data_dir, "db_changes"), periods)
     routed = matched.where("ts_ms >= from_ms AND (until_ms IS NULL OR ts_ms < until_ms)")
     record = keep_entries("after", "sink_columns").alias("record")
     records = routed.select("seq", "rule_seq", "ts_ms", record, "sink_table")
