@@ -27,3 +27,8 @@ def task_metrics(spark: SparkSession, *groups: str) -> list:
     stages = [store.taskList(stage, 0, 2**20) for stage in {stage for job in jobs for stage in job.stageIds}]
     metrics = [tasks.apply(index).taskMetrics() for tasks in stages for index in range(tasks.size())]
     return [found.get() for found in metrics if found.isDefined()]
+
+
+def scanned_rows(spark: SparkSession, *groups: str) -> int:
+    """The records that the scans of the job groups have returned."""
+    return sum(task.inputMetrics().recordsRead() for task in task_metrics(spark, *groups))

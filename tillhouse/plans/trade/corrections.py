@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import as_of_join
 from tillhouse.operators.sequences import KeyOrder
 from tillhouse.plans.trade.facts import ACTIVITIES, COUPONS, LINE_STAR, LINES, ORDERS, as_line_facts
-from tillhouse.session import materialize, side_by_side
+from tillhouse.session import materialize, materialize_by, side_by_side
 from tillhouse.sinks.folders import BatchFolder
 from tillhouse.sources.changelog import CHANGE_ORDER, Extract, by_extract
 from tillhouse.sources.schemas import ORDER_LINE
@@ -122,7 +122,7 @@ def stream_line_corrections(spark: SparkSession, run: StreamRun) -> StreamJob:
         topic.append(correction_messages(versions).withColumn("arrived_at", F.current_timestamp()), batch_id)
 
     def step(messages: DataFrame, batch_id: int) -> None:
-        batch = materialize(messages, "messages")
+        batch = materialize_by(messages, "extract", "messages")
         side_by_side(spark, lambda: publish(batch, batch_id), lambda: state.add(batch, batch_id))
 
     return StreamJob(run.for_each_batch(state.messages(run.read(spark, "db_changes")), step), topic.read)
