@@ -3,8 +3,11 @@
 import pytest
 
 from tests.comparing import assert_same_rows, sorted_rows
-from tests.rows import change, deliver, frame, run_on
+from tests.rows import change, deliver, frame, rule, run_on, view
 from tests.tasks import job_group, scanned_rows, task_metrics
+from tillhouse.plans.dimensions.products import read_catalogue
+from tillhouse.plans.dimensions.sync import stream_dimensions
+from tillhouse.plans.texts.searches import stream_keywords
 from tillhouse.plans.trade.corrections import stream_line_corrections
 from tillhouse.session import materialize_by
 
@@ -36,3 +39,29 @@ def test_corrections_go_on_after_a_batch_without_a_usable_message(spark, tmp_pat
     assert after(change(0, "order_detail", "c", {"id": None}), change(1, "order_info", "c")) == []
     assert after(change(2, "order_detail", "c", line), change(3, "order_detail", "c", line)) == []
     assert after(change(4, "order_info", "c", {"id": "7"})) == [(4, "1", None)]
+
+
+def test_the_synced_products_of_a_batch_are_merged_once(spark, tmp_path):
+    fields = dict(source_table="sku_info", sink_table="dim_sku_info", sink_columns="sku_name", sink_row_key="id")
+    writes = [change(1, "sku_info", "u", {"id": "1", "sku_name": "new"}), change(2, "sku_info", "d", None, {"id": "2"})]
+    deliver(tmp_path, "route_config", [rule(1, "dim", "r", **fields)])
+    deliver(tmp_path, "dim_sku_info", [{"id": key, "sku_name": "old"} for key in ("1", "1", "2", None)])
+    deliver(tmp_path, "dim_spu_info", [])
+    deliver(tmp_path, "dim_base", [])
+    run = run_on(deliver(tmp_path, "db_changes", writes), "db_changes")
+    stream_dimensions(spark, run, str(tmp_path)).wait()
+
+    skus, _, _ = read_catalogue(spark, str(tmp_path), run.output, frame(spark, "id string", [("1",), ("2",), (None,)]))
+    with job_group(spark) as group:
+        assert sorted_rows(skus.select("id", "sku_name")) == [(None, "old"), ("1", "new"), ("1", "new")]
+    assert scanned_rows(spark, group) == 3
+
+
+def test_keywords_by_lexicon_scan_the_page_views_once(spark, tmp_path):
+    search = {"last_page_id": "search", "item_type": "keyword"}
+    pages = [search | {"item": term} for term in ("tea", "tea", "", None)] + [None] * 500
+    deliver(tmp_path, "word_lists", [{"word": "手机", "list_name": "lexicon"}])
+    data_dir = deliver(tmp_path, "page_log", [view(seq, page=page) for seq, page in enumerate(pages)])
+    job = stream_keywords(spark, run_on(data_dir, "page_log"), lexicon="lexicon", data_dir=data_dir)
+    assert sorted_rows(job.finish().select("keyword", "keyword_count")) == [("tea", 2)]
+    assert scanned_rows(spark, str(job.query.runId)) < 1.5 * len(pages)

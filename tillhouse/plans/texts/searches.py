@@ -9,6 +9,7 @@ from tillhouse.functions.text import keywords
 from tillhouse.functions.times import UTC_ZONE
 from tillhouse.operators.joins import attach
 from tillhouse.operators.segments import best_reading, longest_match
+from tillhouse.session import materialize
 from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.tables import read_table, read_word_list
 from tillhouse.streaming.run import StreamJob, StreamRun
@@ -57,6 +58,8 @@ def stream_keywords(
         raise ValueError("a lexicon needs the data_dir that holds the word lists")
 
     def contribute(searches: DataFrame, _: int) -> DataFrame:
+        # The searches are used twice, and each use of the batch would scan all its page views.
+        searches = materialize(searches, "searches")
         segmenter = longest_match(read_word_list(spark, data_dir, lexicon))
         words = _one_row_per_segment(segmenter.split(searches.select("term").distinct(), "term"))
         return attach(searches, words, ["term"]).selectExpr("ts", "keyword", "1 AS keyword_count")
