@@ -4,7 +4,8 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql, sorted_rows
-from tests.rows import deliver
+from tests.rows import change, deliver
+from tests.tasks import job_group, scanned_rows
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.warehouse import TABLES, refresh_warehouse
 
@@ -13,6 +14,16 @@ def _fail(*_):
     raise RuntimeError("failure made up for the test")
 
 
+def _shop(folder, **inputs):
+    for name in ("app_log", "db_changes", "route_config", "base_dic"):
+        deliver(folder, name, inputs.get(name, []))
+    return str(folder)
+
+
+def _stored(spark, output, name):
+    return spark.read.parquet(f"{output}/{TABLES[name].layer}/{name}/batch=0")
+
+
 def test_a_failed_refresh_resumes_and_stores_what_the_jobs_define(spark, awkward_shop, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made up"):
         patch.setitem(TABLES, "order_cancel_fact", replace(TABLES["order_cancel_fact"], build=_fail))
@@ -41,3 +52,33 @@ def test_nothing_is_written_if_an_input_has_the_wrong_schema(spark, tmp_path):
     with pytest.raises(ValueError, match=problems):
         refresh_warehouse(spark, str(tmp_path), f"{tmp_path}/warehouse", job="log_quarantine")
     assert not (tmp_path / "warehouse").exists()
+
+
+def test_tables_share_scans_of_the_change_log_and_finished_ones_need_none(spark, tmp_path):
+    messages = [change(seq, "favor_info", "c", {"id": str(seq)}) for seq in range(1000)]
+    data_dir = _shop(tmp_path, db_changes=messages)
+
+    def scans():
+        with job_group(spark) as group:
+            refresh_warehouse(spark, data_dir, f"{tmp_path}/warehouse")
+        return scanned_rows(spark, group) // len(messages)
+
+    assert 0 < scans() <= 5
+    assert scans() == 0
+
+
+@pytest.mark.parametrize("job", ["order_refund_fact", "cart_user_window"])
+def test_a_named_job_gets_its_rows_from_null_keys_and_repeated_messages(spark, tmp_path, job):
+    refund = {"id": "1", "order_id": "7", "refund_type": "a", "refund_reason_type": "a"}
+    images = {
+        "order_info": [{"id": "7"}, {"id": None}, None],
+        "order_refund_info": [refund, refund | {"id": None}, refund | {"id": "2", "order_id": None}],
+        "cart_info": [{"user_id": "1", "sku_num": "many"}, {"user_id": ""}, {"user_id": None}, None],
+    }
+    rows = [(table, image) for table in images for image in images[table]]
+    messages = [change(seq, table, "u", image) for seq, (table, image) in enumerate(2 * rows)]
+    data_dir = _shop(tmp_path, db_changes=messages, base_dic=[{"dic_code": "a"}])
+    refresh_warehouse(spark, data_dir, f"{tmp_path}/warehouse", job)
+    expected = run_sql(definition(job), data_dir)
+    assert expected.num_rows == 1
+    assert_same_rows(_stored(spark, f"{tmp_path}/warehouse", job), expected)

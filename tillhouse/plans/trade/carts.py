warehouse_full_refresh: share scans of the change log

Symptom: A refresh scanned the whole change log eight times.
Evidence: The four order facts each made their own extracts, the orders twice, and cart_user_window searched the log again for the rows that cart_add_fact had stored.
Fix: The order facts that are still missing share two scans, so the largest sort doesn't grow. cart_user_window reads the stored cart_add_fact, which running it by name now builds too.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 830 -> 689 s, shuffle 1.31 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.66 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 2368 -> 2218 s, shuffle 9.36 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 22.91 -> 15.80 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 701 -> 917 s, shuffle 1.31 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.66 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -34,8 +34,8 @@ def cart_add_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_cart_additions(spark, StreamRun.replay(spark, data_dir, "db_changes")).finish()
 
 
-def _cart_users(changes: DataFrame) -> DataFrame:
-    return of_table(changes, "cart_info").selectExpr(*entries("user_id"), "ts_ms").where("user_id IS NOT NULL")
+def _cart_users(facts: DataFrame) -> DataFrame:
+    return facts.selectExpr("user_id", "ts AS ts_ms").where("user_id IS NOT NULL")
 
 
 CART_USERS = DailyFirsts(
@@ -52,7 +52,7 @@ def stream_cart_users(spark: SparkSession, run: StreamRun, delay_ms: int = 0, fr
     The input is the change log or, with ``from_facts``, the output of the cart fact job.
     """
     if not from_facts:
-        return CART_USERS.over_stream(run, run.read(spark, "db_changes"), delay_ms)
+        return CART_USERS.over_stream(run, cart_additions(run.read(spark, "db_changes")), delay_ms)
     facts = spark.readStream.json(run.input, "value struct<user_id: string, ts: bigint>")
     users = facts.selectExpr("value.user_id", "value.ts AS ts_ms")
     return replace(CART_USERS, select=lambda rows: rows.dropna()).over_stream(run, users, delay_ms)

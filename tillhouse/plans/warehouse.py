@@ -5,10 +5,11 @@ It uses the same functions as the streaming jobs, on whole tables, so it keeps n
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from inspect import signature
 
 from pyspark import inheritable_thread_target
@@ -22,39 +23,50 @@ from tillhouse.plans.texts.searches import keyword_counts
 from tillhouse.plans.trade import facts
 from tillhouse.plans.trade.carts import CART_USERS, cart_additions
 from tillhouse.plans.traffic.windows import HOME_AND_DETAIL_VISITORS, LOGINS, PAGE_VIEWS
-from tillhouse.session import scratch_folder, scratch_scope
+from tillhouse.session import scratch_folder, scratch_scope, side_by_side
 from tillhouse.sinks.folders import BatchFolder
-from tillhouse.sources.changelog import read_extracts
+from tillhouse.sources.changelog import Extract, read_extracts
 from tillhouse.sources.tables import check_schema, read_table
+from tillhouse.streaming.joins import Inputs
 
 
 @dataclass(frozen=True)
 class Table:
     """A warehouse table: ``build`` makes it from its ``inputs``, which are sources or earlier warehouse tables.
 
-    It also gets the shop's ``zone`` if it takes one.
+    It also gets the shop's ``zone`` if it takes one. Tables that only need ``extracts`` of the change log get those
+    in its place, from scans that they share.
     """
 
     layer: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
+    extracts: Callable[[], Sequence[Extract]] = list
 
 
-def _order_lines(changes: DataFrame, zone: str) -> DataFrame:
+def _cancel_extracts() -> list[Extract]:
+    return [facts.cancellations()]
+
+
+def _payment_extracts() -> list[Extract]:
+    return [facts.successes(table) for table in facts.PAYMENT_TABLES]
+
+
+def _order_lines(changes: Inputs, zone: str) -> DataFrame:
     return facts.order_lines(facts.LINE_STAR.read(changes), zone)
 
 
-def _cancellations(lines: DataFrame, changes: DataFrame, zone: str) -> DataFrame:
-    return facts.cancelled_lines(lines, *read_extracts(changes, [facts.cancellations()]).values(), zone=zone)
+def _cancellations(lines: DataFrame, changes: Inputs, zone: str) -> DataFrame:
+    return facts.cancelled_lines(lines, *read_extracts(changes, _cancel_extracts()).values(), zone=zone)
 
 
-def _payments(lines: DataFrame, changes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    succeeded = read_extracts(changes, [facts.successes(table) for table in facts.PAYMENT_TABLES])
+def _payments(lines: DataFrame, changes: Inputs, dictionary: DataFrame) -> DataFrame:
+    succeeded = read_extracts(changes, _payment_extracts())
     paid = [facts.paid_lines(lines, rows, dictionary, table) for table, rows in succeeded.items()]
     return reduce(DataFrame.union, paid)
 
 
-def _refunds(changes: DataFrame, dictionary: DataFrame, zone: str) -> DataFrame:
+def _refunds(changes: Inputs, dictionary: DataFrame, zone: str) -> DataFrame:
     return facts.refund_requests(facts.REFUND_STAR.read(changes), dictionary, zone)
 
 
@@ -67,13 +79,13 @@ TABLES = {
     "dim_sync_job": Table("dim", ("db_changes", "route_config"), synced_cells),
     "log_page_table": Table("dwd", ("app_log",), page_views),
     "log_quarantine": Table("dwd", ("app_log",), bad_lines),
-    "order_detail_fact": Table("dwd", ("db_changes",), _order_lines),
-    "order_cancel_fact": Table("dwd", ("order_detail_fact", "db_changes"), _cancellations),
-    "payment_success_fact": Table("dwd", ("order_detail_fact", "db_changes", "base_dic"), _payments),
-    "order_refund_fact": Table("dwd", ("db_changes", "base_dic"), _refunds),
+    "order_detail_fact": Table("dwd", ("db_changes",), _order_lines, lambda: facts.LINE_STAR.extracts),
+    "order_cancel_fact": Table("dwd", ("order_detail_fact", "db_changes"), _cancellations, _cancel_extracts),
+    "payment_success_fact": Table("dwd", ("order_detail_fact", "db_changes", "base_dic"), _payments, _payment_extracts),
+    "order_refund_fact": Table("dwd", ("db_changes", "base_dic"), _refunds, lambda: facts.REFUND_STAR.extracts),
     "comment_fact": Table("dwd", ("db_changes", "base_dic"), new_comments),
     "cart_add_fact": Table("dwd", ("db_changes",), cart_additions),
-    "cart_user_window": Table("dws", ("db_changes",), CART_USERS.over_table),
+    "cart_user_window": Table("dws", ("cart_add_fact",), CART_USERS.over_table),
     "search_keyword_window": _summary_of_views(keyword_counts),
     "traffic_page_view_window": _summary_of_views(PAGE_VIEWS.over_table),
     "home_detail_visitor_window": _summary_of_views(HOME_AND_DETAIL_VISITORS.over_table),
@@ -86,6 +98,14 @@ def _with_inputs(name: str) -> set[str]:
     return {name}.union(*[_with_inputs(source) for source in TABLES[name].inputs]) if name in TABLES else {name}
 
 
+def _read_together(changes: DataFrame, extracts: Iterable[Extract]) -> Inputs:
+    """Each extract once, in two scans at most. A single one would add the others to the order lines' large sort."""
+    others = {extract.name: extract for extract in extracts}
+    of_lines = [others.pop(extract.name) for extract in facts.LINE_STAR.extracts if extract.name in others]
+    scans = [partial(read_extracts, changes, group) for group in (of_lines, list(others.values())) if group]
+    return {name: rows for found in side_by_side(changes.sparkSession, *scans) for name, rows in found.items()}
+
+
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, output: str, job: str | None = None, refresh_no: int = 0, zone: str = UTC_ZONE
 ) -> DataFrame:
@@ -99,25 +119,34 @@ def refresh_warehouse(
     needed = set().union(*[_with_inputs(name) for name in ([job] if job else TABLES)])
     for source in sorted(needed - TABLES.keys()):
         check_schema(spark, data_dir, source)
+    folders = {name: BatchFolder(spark, f"{output}/{TABLES[name].layer}/{name}") for name in TABLES if name in needed}
+    missing = {name: TABLES[name] for name, folder in folders.items() if not folder.has(refresh_no)}
+    extracts = [extract for table in missing.values() for extract in table.extracts()]
     stored: dict[str, Future[DataFrame]] = {}
 
-    def read(name: str) -> DataFrame:
+    def start(action: Callable, *arguments) -> Future:
+        return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
+    def read(table: Table, name: str) -> DataFrame | Inputs:
+        if name == "db_changes" and table.extracts():
+            return extracted.result()
         return stored[name].result() if name in TABLES else read_table(spark, data_dir, name)
 
     def store(name: str) -> DataFrame:
-        folder = BatchFolder(spark, f"{output}/{TABLES[name].layer}/{name}")
-        if not folder.has(refresh_no):
-            build = TABLES[name].build
-            options = {"zone": zone} if "zone" in signature(build).parameters else {}
+        folder = folders[name]
+        if table := missing.get(name):
+            options = {"zone": zone} if "zone" in signature(table.build).parameters else {}
             with scratch_scope():
-                folder.append(build(*map(read, TABLES[name].inputs), **options), refresh_no)
+                folder.append(table.build(*[read(table, source) for source in table.inputs], **options), refresh_no)
         for older in [number for number in folder.batches() if number < refresh_no]:
             folder.retire(older)
         return folder.read_batch(refresh_no)
 
-    with ThreadPoolExecutor(len(TABLES)) as pool:
-        for name in filter(needed.__contains__, TABLES):
-            stored[name] = pool.submit(inheritable_thread_target(spark)(store), name)
+    with scratch_scope(), ThreadPoolExecutor(len(needed)) as pool:
+        if extracts:
+            extracted = start(_read_together, read_table(spark, data_dir, "db_changes"), extracts)
+        for name in folders:
+            stored[name] = start(store, name)
     counts = [
         rows.result().selectExpr(f"'{name}' AS job", f"'{TABLES[name].layer}' AS layer", "count(*) AS row_count")
         for name, rows in stored.items()

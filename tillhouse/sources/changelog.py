@@ -126,8 +126,13 @@ def by_extract(messages: DataFrame, extracts: Sequence[Extract]) -> dict[str, Da
     return {extract.name: extract.own_columns(messages.where(f"extract = '{extract.name}'")) for extract in extracts}
 
 
-def read_extracts(changes: DataFrame, extracts: Sequence[Extract]) -> dict[str, DataFrame]:
-    """The rows of several extracts by name, at the cost of one scan and one shuffle for all of them."""
+def read_extracts(changes: DataFrame | dict[str, DataFrame], extracts: Sequence[Extract]) -> dict[str, DataFrame]:
+    """The rows of several extracts by name, at the cost of one scan and one shuffle for all of them.
+
+    Jobs can share that cost: given the result of a call for all their extracts in place of the log, each gets its own.
+    """
+    if isinstance(changes, dict):
+        return {extract.name: changes[extract.name] for extract in extracts}
     spark = changes.sparkSession
     folder = SplitFolder(spark, scratch_folder(spark, "extracts"), "extract")
     folder.append(last_messages(extract_messages(changes, extracts)), 0, always=[extract.name for extract in extracts])

@@ -68,8 +68,8 @@ class Star:
     def linked_to(self, link: Link) -> Star:
         return Star(self.root, [*self.links, link])
 
-    def read(self, changes: DataFrame) -> Inputs:
-        """The inputs over a complete change log."""
+    def read(self, changes: DataFrame | Inputs) -> Inputs:
+        """The inputs over a complete change log, or out of the extracts that have been read from it."""
         return read_extracts(changes, self.extracts)
 
 
