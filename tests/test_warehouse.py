@@ -1,13 +1,16 @@
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql, sorted_rows
-from tests.rows import change, deliver
+from tests.rows import T0, change, deliver, log_line
 from tests.tasks import job_group, scanned_rows
 from tillhouse.plans.definitions import definition
+from tillhouse.plans.logs.events import log_quarantine
 from tillhouse.plans.warehouse import TABLES, refresh_warehouse
+from tillhouse.sources import applog
 
 
 def _fail(*_):
@@ -82,3 +85,19 @@ def test_a_named_job_gets_its_rows_from_null_keys_and_repeated_messages(spark, t
     expected = run_sql(definition(job), data_dir)
     assert expected.num_rows == 1
     assert_same_rows(_stored(spark, f"{tmp_path}/warehouse", job), expected)
+
+
+def test_page_views_and_quarantine_share_one_parse_of_the_log(spark, tmp_path, monkeypatch):
+    # Broken lines, made up for the test.
+    valid = {"common": {"mid": "m"}, "ts": T0}
+    texts = [valid, valid | {"page": 5}, valid | {"start": {}}, valid | {"ts": 1}, {"ts": T0}, '{"page": {', "", None]
+    data_dir = _shop(tmp_path, app_log=[log_line(seq, text) for seq, text in enumerate(texts)] * 2)
+    parser = Mock(wraps=applog.with_json_object)
+    monkeypatch.setattr(applog, "with_json_object", parser)
+
+    refresh_warehouse(spark, data_dir, f"{tmp_path}/warehouse")
+    assert parser.call_count == 1
+    views, bad = (_stored(spark, f"{tmp_path}/warehouse", name) for name in ("log_page_table", "log_quarantine"))
+    assert sorted_rows(views.select("seq")) == [(0,), (0,), (1,), (1,)]
+    assert bad.count() == 10
+    assert_same_rows(bad, log_quarantine(spark, data_dir))

@@ -27,14 +27,28 @@ def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(spark, data_dir, scratch_folder(spark, "quarantine"))
 
 
+def parsed_log(lines: DataFrame) -> DataFrame:
+    """The lines parsed into a scratch table, which :func:`page_views` and :func:`bad_lines` both take in their place.
+
+    Only bad lines keep their text.
+    """
+    if "reason" in lines.columns:
+        return lines
+    parsed = parse_lines(lines, "page", "start").selectExpr(
+        "seq", "reason", "IF(reason IS NULL, NULL, line) AS line", "mid", "ts", "start",
+        f"struct({', '.join(f'common.{name}' for name in _DEVICE)}, common.is_new) AS common",
+        f"struct({', '.join(f'page.{name}' for name in _PAGE)}) AS page",
+    )
+    return materialize(parsed, "records")
+
+
 def page_views(lines: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """The records that aren't launches, flat and with the new-visitor flag repaired. Each line is parsed once."""
-    records = valid_records(lines, "page", "start").selectExpr(
+    records = valid_records(parsed_log(lines), "page", "start").selectExpr(
         "seq", "mid", "ts", "common.is_new AS claimed_new", "start IS NOT NULL AS is_launch",
         *[f"common.{name}" for name in _DEVICE],
         *[f"page.{name}" for name in _PAGE],
     )
-    records = materialize(records, "records")
     views = with_repaired_flag(records.where("NOT is_launch"), first_records(records), zone)
     return views.select("seq", "mid", *_DEVICE, "claimed_new", "is_new", *_PAGE, "ts")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import UTC_ZONE
 from tillhouse.plans.dimensions.sync import synced_cells
-from tillhouse.plans.logs.events import as_page_log, bad_lines, page_views
+from tillhouse.plans.logs.events import as_page_log, bad_lines, page_views, parsed_log
 from tillhouse.plans.texts.comments import new_comments
 from tillhouse.plans.texts.searches import keyword_counts
 from tillhouse.plans.trade import facts
@@ -130,7 +130,7 @@ def refresh_warehouse(
     def read(table: Table, name: str) -> DataFrame | Inputs:
         if name == "db_changes" and table.extracts():
             return extracted.result()
-        return stored[name].result() if name in TABLES else read_table(spark, data_dir, name)
+        return stored[name].result() if name in stored else read_table(spark, data_dir, name)
 
     def store(name: str) -> DataFrame:
         folder = folders[name]
@@ -143,6 +143,8 @@ def refresh_warehouse(
         return folder.read_batch(refresh_no)
 
     with scratch_scope(), ThreadPoolExecutor(len(needed)) as pool:
+        if "log_page_table" in missing:
+            stored["app_log"] = start(parsed_log, read_table(spark, data_dir, "app_log"))
         if extracts:
             extracted = start(_read_together, read_table(spark, data_dir, "db_changes"), extracts)
         for name in folders:
@@ -150,6 +152,7 @@ def refresh_warehouse(
     counts = [
         rows.result().selectExpr(f"'{name}' AS job", f"'{TABLES[name].layer}' AS layer", "count(*) AS row_count")
         for name, rows in stored.items()
+        if name in TABLES
     ]
     return reduce(DataFrame.union, counts)
 

@@ -45,8 +45,11 @@ def parse_lines(lines: DataFrame, *members: str) -> DataFrame:
     """Add ``mid``, ``ts``, ``common`` and the named members, and the ``reason`` why a line is no valid record.
 
     A valid record is a JSON object with a non-empty text ``common.mid`` and a 13-digit integer ``ts``; its reason is
-    null. Members that aren't named are skipped by the parser.
+    null. Members that aren't named are skipped by the parser. Lines that have their reason and the named members
+    already aren't parsed again.
     """
+    if {"reason", *members} <= set(lines.columns):
+        return lines
     schema = record(
         common=record(**fields_of(COMMON), mid=VariantType()), ts=LONG, **{name: LOG_MEMBERS[name] for name in members}
     )
