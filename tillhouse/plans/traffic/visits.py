@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_text, epoch_day
+from tillhouse.operators.copies import fold_floods
 from tillhouse.operators.joins import match_keys
 from tillhouse.operators.picks import earliest
 from tillhouse.sinks.tables import KeyedTable, with_stored
@@ -47,10 +48,11 @@ def stream_distinct_views(spark: SparkSession, run: StreamRun) -> StreamJob:
     its own times, and no second copy of the log has to be kept as state.
     """
     views = run.read(spark, "page_log").select("mid", "ts", "common.*", "page.*")
-    seen = KeyedTable(spark, run.output, ["ts", *views.drop("ts").columns], lambda rows: rows, lookup_by=["ts"])
+    keys = ["ts", *views.drop("ts").columns]
+    seen = KeyedTable(spark, run.output, keys, lambda rows: rows, lookup_by=["ts"], distinct=True)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
+        new = fold_floods(batch)
         if (known := seen.lookup(batch, batch_id)) is not None:
             new = match_keys(new, known, seen.keys, "left_anti")
         seen.upsert(new, batch_id)
