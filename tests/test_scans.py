@@ -6,10 +6,11 @@ from tests.comparing import assert_same_rows, sorted_rows
 from tests.rows import change, deliver, frame, rule, run_on, view
 from tests.tasks import job_group, scanned_rows, task_metrics
 from tillhouse.plans.dimensions.products import read_catalogue
-from tillhouse.plans.dimensions.sync import stream_dimensions
+from tillhouse.plans.dimensions.sync import stream_dimensions, synced_cells
 from tillhouse.plans.texts.searches import stream_keywords
 from tillhouse.plans.trade.corrections import stream_line_corrections
 from tillhouse.session import materialize_by
+from tillhouse.sources.tables import read_table
 
 
 @pytest.mark.parametrize("values", [[], [("a", 1), (None, 2), ("007", None), ("a", 1), (None, None)]])
@@ -65,3 +66,28 @@ def test_keywords_by_lexicon_scan_the_page_views_once(spark, tmp_path):
     job = stream_keywords(spark, run_on(data_dir, "page_log"), lexicon="lexicon", data_dir=data_dir)
     assert sorted_rows(job.finish().select("keyword", "keyword_count")) == [("tea", 2)]
     assert scanned_rows(spark, str(job.query.runId)) < 1.5 * len(pages)
+
+
+def test_deletes_are_applied_without_reading_the_cells_again(spark, tmp_path):
+    def message(seq, op, key, at):
+        image = {"id": key, "a": str(seq)}
+        return change(seq, "t", op, *((None, image) if op == "d" else (image, None))) | {"ts_ms": at}
+
+    histories = {
+        "gone": [("c", 1), ("d", 1)],
+        "back": [("d", 1), ("c", 1)],
+        "untimed write": [("d", 1), ("c", None)],
+        "untimed delete": [("c", 1), ("d", None)],
+        None: [("c", 1)],
+        "": [("c", 1)],
+    }
+    steps = [(op, key, at) for key, history in histories.items() for op, at in history]
+    messages = [message(seq, *step) for seq, step in enumerate(steps)] * 2
+    fields = dict(source_table="t", sink_table="out", sink_columns="a", sink_row_key="id")
+    deliver(tmp_path, "route_config", [rule(1, "dim", "r", **fields)])
+    data_dir = deliver(tmp_path, "db_changes", messages)
+    with job_group(spark) as group:
+        cells = synced_cells(read_table(spark, data_dir, "db_changes"), read_table(spark, data_dir, "route_config"))
+        standing = sorted_rows(cells.select("row_key", "column_value"))
+    assert standing == [("", "9"), ("back", "3"), ("untimed delete", "6")]
+    assert scanned_rows(spark, group) == len(messages) + 1
